@@ -1,9 +1,6 @@
 """Missing-value policy, rounding and the logistic link."""
 
-import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,15 +14,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_finite(*values: Column | str) -> Column:
-    """True if none of the values is null, NaN or infinite. Never null."""
-    tests = (F.abs(value) < math.inf for value in values)
-    return F.coalesce(reduce(operator.and_, tests, F.lit(True)), F.lit(False))
+def is_finite(*names: str) -> Column:
+    """True if none of the columns is null, NaN or infinite. Never null."""
+    tests = " AND ".join(f"abs(`{name}`) < double('inf')" for name in names)
+    return F.expr(f"coalesce({tests or 'true'}, false)")
 
 
 def finite_or_null(name: str) -> Column:
     """The column under its own name, with NaN and infinities turned into null."""
-    return F.when(F.abs(name) < math.inf, F.col(name)).alias(name)
+    return F.expr(f"if(abs(`{name}`) < double('inf'), `{name}`, null)").alias(name)
 
 
 def rounded(value: Column | str, decimals: int = SCORE_DECIMALS) -> Column:

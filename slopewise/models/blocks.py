@@ -77,7 +77,7 @@ def score_per_group(
     blocks = with_block_no(rows, by, key, block_rows)
     keys = [*by, "block_no"]
     # The planner cannot know how large fitted models are, so it must not broadcast them.
-    copies = models.join(blocks.select(keys).distinct().hint("shuffle_hash"), list(by))
+    copies = blocks.select(keys).distinct().hint("shuffle_hash").join(models, list(by))
     kept = rows.drop("features").schema
     kept_names, name = kept.names, field.split()[0]
 

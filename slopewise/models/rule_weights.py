@@ -34,26 +34,23 @@ def fit_weights(sites: DataFrame, terms: Mapping[str, Term] = UNIT_TERMS) -> Dat
     This is an unpenalised logistic regression on usable `sites`, solved by MLlib's reweighted
     least squares in a handful of passes. A term that is 0 everywhere gets weight 0.
     """
-    values = sites.select(
-        "label",
-        F.lit(1.0).alias("intercept"),
-        *(term.points().alias(name) for name, term in terms.items()),
-    )
-    names = ["intercept", *terms]
+    values = sites.select("label", *(term.points().alias(name) for name, term in terms.items()))
     with cached(values):
-        found = values.agg(*class_counters(), *(F.bool_or(F.col(n) != 0).alias(n) for n in names))
-        found = found.first()
+        occurs = (F.bool_or(F.col(name) != 0).alias(name) for name in terms)
+        found = values.agg(*class_counters(), *occurs).first()
         require_both_classes((found.n_safe, found.n_landslide))
-        used = [name for name in names if found[name]]
-        regression = GeneralizedLinearRegression(family="binomial", fitIntercept=False, tol=1e-8)
-        model = regression.fit(VectorAssembler(inputCols=used, outputCol="features").transform(values))
+
+        used = [name for name in terms if found[name]]
+        assembled = VectorAssembler(inputCols=used, outputCol="features").transform(values)
+        model = GeneralizedLinearRegression(family="binomial", tol=1e-8).fit(assembled)
         slopes = dict(zip(used, model.coefficients.toArray().tolist(), strict=True))
-        log_odds = sum(F.col(name) * slope for name, slope in slopes.items())
+        log_odds = sum((F.col(name) * slopes[name] for name in used), F.lit(model.intercept))
         loss = values.agg(F.avg(log_loss(log_odds))).first()[0]
 
+    slopes = {"intercept": model.intercept, **dict.fromkeys(terms, 0.0), **slopes}
     n_sites = found.n_safe + found.n_landslide
     return small_frame(
         sites.sparkSession,
-        ((name, POINTS_PER_LOG_ODDS * slopes.get(name, 0.0), n_sites, loss) for name in names),
+        ((name, POINTS_PER_LOG_ODDS * slope, n_sites, loss) for name, slope in slopes.items()),
         "term string, weight double, n_sites bigint, log_loss double",
     )

@@ -8,6 +8,7 @@ cells are left, and a cell is then measured against its own tile's features only
 A line has one null coordinate. Its tiles are strips, cut along the other axis only.
 """
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -169,7 +170,7 @@ def _without_hopeless(pairs: DataFrame) -> DataFrame:
     farthest = F.sqrt(
         _squared_length(lambda axis: F.greatest(*(F.abs(feature(axis) - s) for s in sides(axis))))
     )
-    is_hopeless = is_finite(lag) & (lag > 2 * farthest * _TIE_SLACK)
+    is_hopeless = (lag > 2 * farthest * _TIE_SLACK) & (lag < math.inf)
     return lookup(pairs, favourites, _RIVALS).where(~is_hopeless)
 
 

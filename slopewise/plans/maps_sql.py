@@ -19,17 +19,17 @@ SELECT cell_id, area_id, grid_row, grid_col, score, probability FROM {RULE_MAP}
 """
 
 RASTER_ROWS = f"""
-WITH extents AS (
-    SELECT area_id, min(grid_col) AS first_col, max(grid_col) AS last_col
-    FROM grid_cells GROUP BY area_id
-), positions AS (
-    SELECT area_id, grid_row, first_col, unnest(generate_series(first_col, last_col)) AS grid_col
-    FROM (SELECT DISTINCT area_id, grid_row FROM grid_cells) JOIN extents USING (area_id)
+WITH cells AS (
+    SELECT *, min(grid_col) OVER area AS first_col, max(grid_col) OVER area AS last_col
+    FROM {RULE_MAP} WINDOW area AS (PARTITION BY area_id)
+), folded AS (
+    SELECT area_id, grid_row, first_col, last_col, count(probability) AS n_scored,
+           map_from_entries(list((grid_col, probability))) AS by_col
+    FROM cells GROUP BY ALL
 )
-SELECT area_id, grid_row, first_col, count(probability) AS n_scored,
-       list(probability ORDER BY grid_col) AS probabilities
-FROM positions LEFT JOIN {RULE_MAP} USING (area_id, grid_row, grid_col)
-GROUP BY ALL
+SELECT area_id, grid_row, first_col, n_scored,
+       [by_col[col] FOR col IN generate_series(first_col, last_col)] AS probabilities
+FROM folded
 """
 
 SCENARIO_SWEEP = f"""

@@ -1,5 +1,6 @@
 """Comma-separated survey files, whose headers differ from file to file."""
 
+import math
 import operator
 import string
 from functools import reduce
@@ -8,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopewise.factors import BASIC, FACTORS, NUMERIC_FACTORS
-from slopewise.functions.numeric import is_finite
 from slopewise.runtime import checkpointed, lookup
 from slopewise.schema import declared_types
 
@@ -93,7 +93,7 @@ def _field_text(name: str) -> Column:
 
 def _has_valid_values() -> Column:
     numbers = (
-        text.isNull() | (text.rlike(_NUMBER) & is_finite(text.try_cast("double")))
+        text.isNull() | (text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < math.inf))
         for text in map(F.col, NUMERIC_FACTORS)
     )
     keys = F.col("site_id").rlike(_SITE_ID) & F.col("label").isin("0", "1")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.runtime import cached
+from slopewise.runtime import cached, shuffle_width
 from slopewise.sources.store import StoredTable
 from slopewise.sources.workspace import Workspace
 
@@ -27,8 +27,9 @@ def catch_up(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution off, and with it the splitting of
-        # hot join keys. The view hands the batch over to the job's session.
-        batch.createOrReplaceGlobalTempView(view)
+        # hot join keys; the view hands the batch over to the job's session. Coalescing forgets the
+        # sort order of an aggregate, with which Spark cannot cache a batch.
+        batch.coalesce(shuffle_width(spark)).createOrReplaceGlobalTempView(view)
         try:
             with cached(spark.table(f"global_temp.{view}")) as rows:
                 # State is committed only if the batch is read whole, even when a replay skips it.

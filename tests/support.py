@@ -1,16 +1,20 @@
-"""Comparing results with DuckDB, and writing small input tables."""
+"""Writing small input tables, and checking results against DuckDB or brute force."""
 
 import datetime
-from collections.abc import Iterable, Mapping
+import io
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.factors import NUMERIC_FACTORS
 from slopewise.schema import TABLES
 
 _ARROW_TYPES = {
@@ -103,3 +107,57 @@ def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     """The share of landslide-safe pairs that the landslide wins, ties counting half."""
     labels, scores = np.array(list(labels)), np.array(list(scores))
     return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def input_frame(data_dir: str, table: str) -> pd.DataFrame:
+    """An input table in pandas, for brute-force checks."""
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pandas()
+
+
+def usable_frame(data_dir: str, numeric: Sequence[str] = NUMERIC_FACTORS) -> pd.DataFrame:
+    """The sites with label 0 or 1 and finite values in the `numeric` columns."""
+    sites = input_frame(data_dir, "sites")
+    return sites[sites.label.isin([0, 1]) & np.isfinite(sites[list(numeric)]).all(axis=1)]
+
+
+def walk_trees(nodes: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    """The margins of a node table, by plain recursion."""
+
+    def values_of(feature: str) -> np.ndarray:
+        if feature.startswith("lithology_"):
+            return (rows.lithology == feature.removeprefix("lithology_")).to_numpy(float)
+        return rows[feature].to_numpy() if feature in NUMERIC_FACTORS else np.zeros(len(rows))
+
+    def walk(tree: int, number: int) -> np.ndarray | float:
+        node = by_number.get((tree, number))
+        if node is None or not np.isfinite(node.node_value):
+            return 0.0
+        if node.feature is None:
+            return node.node_value
+        goes_left = columns[node.feature] < node.node_value
+        return np.where(goes_left, walk(tree, 2 * number), walk(tree, 2 * number + 1))
+
+    columns = {feature: values_of(feature) for feature in nodes.feature.dropna().unique()}
+    by_number = {(node.tree_id, node.node_no): node for node in nodes.itertuples()}
+    return np.round(sum(walk(tree, 1) for tree in nodes.tree_id.unique()), 6)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query, and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
