@@ -67,8 +67,8 @@ def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, **op
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
     given = _parser().parse_args(arguments)
-    result = run_job(build_session(given.master), given.job, given.data, given.output, **dict(given.set))
-    result.show()
+    spark = build_session(given.master)
+    run_job(spark, given.job, given.data, given.output, **dict(given.set)).show()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -16,8 +16,8 @@ def as_column(value: Column | str) -> Column:
 
 def is_finite(*names: str) -> Column:
     """True if none of the columns is null, NaN or infinite. Never null."""
-    tests = " AND ".join(f"abs(`{name}`) < double('inf')" for name in names)
-    return F.expr(f"coalesce({tests or 'true'}, false)")
+    tests = (f"`{name}` IS NOT NULL AND abs(`{name}`) < double('inf')" for name in names)
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def finite_or_null(name: str) -> Column:
@@ -26,14 +26,8 @@ def finite_or_null(name: str) -> Column:
 
 
 def rounded(value: Column | str, decimals: int = SCORE_DECIMALS) -> Column:
-    """Round as `F.round` does, but only values near a tie pay for its decimal arithmetic."""
-    scale = 10.0**decimals
-    scaled = as_column(value) * scale
-    nearest = F.rint(scaled)
-    without_negative_zero = nearest / scale + 0.0
-    return F.when(F.abs(scaled - nearest) < 0.49, without_negative_zero).otherwise(
-        F.round(value, decimals)
-    )
+    """The value rounded, by default to the six decimals at which scores are compared."""
+    return F.round(value, decimals)
 
 
 def logistic(log_odds: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Handing rows to NumPy in blocks of a bounded size."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from slopewise.runtime import core_count, lookup, shuffle_width
 
 BLOCK_ROWS = 100_000
+_TASKS_PER_CORE = 4
 
 
 def feature_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,13 +41,15 @@ def run_per_block(
     jobs: Sequence,
     run: Callable[[pa.Table, Sequence], pa.Table],
     schema: str,
+    n_groups: int = 1,
 ) -> DataFrame:
     """Run all `jobs` on every group of `rows`; the caller has checked that the groups are small.
 
-    Each group is sent to several tasks, which share the jobs between them.
+    While there are fewer groups than cores, each is sent to several tasks that share its jobs.
     """
     spark = rows.sparkSession
-    lanes, width = min(len(jobs), core_count(spark)), shuffle_width(spark)
+    lanes = min(len(jobs), math.ceil(core_count(spark) / max(n_groups, 1)))
+    width = shuffle_width(spark) * (_TASKS_PER_CORE if n_groups > 1 else 1)
     first_task = F.pmod(F.xxhash64(*by), F.lit(width))
 
     def run_lane(block: pa.Table) -> pa.Table:

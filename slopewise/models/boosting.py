@@ -26,7 +26,7 @@ from slopewise.models.ensemble import NODE_FIELDS, TreeEnsemble, with_feature_na
 from slopewise.models.histograms import Block, Booster, BoostSettings, Request, bin_edges, to_bins
 from slopewise.models.training_rows import training_rows
 from slopewise.operators.sampling import SEED, random_draw
-from slopewise.runtime import checkpointed, shared_folder, shuffle_width
+from slopewise.runtime import checkpointed, shared_folder, shuffle_width, stashed
 
 BINS = 64
 EDGE_SAMPLE_ROWS = 20_000
@@ -88,8 +88,10 @@ def fit_group_models(
 ) -> DataFrame:
     """Train a model for each value of the integer column `group`: one row of node arrays each."""
     prepared, fits = _prepared(rows, F.col(group), factors, key, seed), [Fit(settings)]
-    large = checkpointed(prepared.groupBy("group").count().where(F.col("count") > block_rows))
-    models = _fit_single_blocks(prepared.join(large, "group", "left_anti"), fits, seed)
+    sizes = stashed(prepared.groupBy("group").count())
+    large = sizes.where(F.col("count") > block_rows)
+    small = prepared.join(large, "group", "left_anti")
+    models = _fit_single_blocks(small, fits, seed, n_groups=sizes.count())
     for wave in batched(large.toLocalIterator(), GROUPS_PER_WAVE):
         packed = _fit_across_blocks(prepared, dict(wave), fits, seed, block_rows)
         models = models.unionByName(checkpointed(rows.sparkSession.createDataFrame(packed)))
@@ -104,7 +106,7 @@ def group_margins(
     def predict(model: pa.Table, features: np.ndarray) -> pa.Array:
         if not len(model):
             return pa.nulls(features.shape[1], pa.float64())
-        return pa.array(TreeEnsemble.from_packed(factors, model).margins(features)[0])
+        return pa.array(TreeEnsemble.from_packed(factors, model).margins(features).ravel())
 
     with_features = rows.select("*", feature_array(factors))
     return score_per_group(with_features, models, [group], key, predict, "margin double")
@@ -160,7 +162,9 @@ def _packed(fit_id: FitId, booster: Booster) -> pa.Table:
     return pa.table({"group": [group], "fit_no": [fit_no], **arrays})
 
 
-def _fit_single_blocks(rows: DataFrame, fits: Sequence[Fit], seed: int) -> DataFrame:
+def _fit_single_blocks(
+    rows: DataFrame, fits: Sequence[Fit], seed: int, n_groups: int = 1
+) -> DataFrame:
     """Fit groups that are known to be no larger than one block."""
 
     def run(rows: pa.Table, jobs: Sequence[tuple[int, Fit]]) -> pa.Table:
@@ -178,7 +182,7 @@ def _fit_single_blocks(rows: DataFrame, fits: Sequence[Fit], seed: int) -> DataF
             models.append(_packed((rows["group"][0].as_py(), fit_no), booster))
         return pa.concat_tables(models)
 
-    return run_per_block(rows, ["group"], list(enumerate(fits)), run, _PACKED)
+    return run_per_block(rows, ["group"], list(enumerate(fits)), run, _PACKED, n_groups)
 
 
 def _fit_across_blocks(

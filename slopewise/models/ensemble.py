@@ -6,8 +6,10 @@ feature, and its value is in log-odds. Models trained here and elsewhere share t
 """
 
 import json
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,10 @@ from slopewise.functions.features import feature_array
 from slopewise.functions.labels import predicted_class
 from slopewise.functions.numeric import SCORE_DECIMALS, is_finite, logistic
 from slopewise.models.blocks import feature_matrix, list_column
+from slopewise.models.leaf_tables import LEAF, LeafTables
 from slopewise.runtime import small_frame
 from slopewise.schema import require_factors
 
-LEAF = -1
 MAX_NODES = 2_000_000
 NODE_FIELDS = {
     "tree_id": "bigint",
@@ -82,11 +84,12 @@ class TreeEnsemble:
     def margin(self) -> Column:
         """The model's log-odds for a row, to six decimals; null if a factor is not finite."""
 
-        @F.arrow_udf("double")
+        @_scoring_udf("double")
         def ensemble_margin(features: pa.Array) -> pa.Array:
-            return pa.array(self.margins(feature_matrix(features))[0])
+            return pa.array(self.margins(feature_matrix(features)).ravel())
 
-        return F.when(is_finite(*self.factors.numeric), ensemble_margin(feature_array(self.factors)))
+        is_complete = is_finite(*self.factors.numeric)
+        return F.when(is_complete, ensemble_margin(feature_array(self.factors)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `margin`, `probability` and `prediction`. A missing factor column is an error."""
@@ -111,34 +114,14 @@ class TreeEnsemble:
         mean_gain = np.bincount(used, self.gain[is_split], size) / splits
         return ranked_importances(spark, self.factors, mean_gain.tolist())
 
-    def margins(self, features: np.ndarray, sizes: Sequence[int] = ()) -> list[np.ndarray]:
-        """Rounded margins under the first trees, for each of the ascending `sizes` or for all."""
-        total = np.zeros(features.shape[1])
-        staged = []
-        for size, values in enumerate(self._tree_values(features), start=1):
-            total += values
-            if size in sizes:
-                staged.append(total.copy())
-        return [margin.round(SCORE_DECIMALS) + 0.0 for margin in staged or [total]]
-
-    def _tree_values(self, features: np.ndarray) -> Iterator[np.ndarray]:
-        """Each tree's leaf values, resolved from the leaves upwards with whole-column steps."""
-        starts = np.unique(self.tree_id, return_index=True)[1].tolist()
-        for start, end in zip(starts, [*starts[1:], len(self.tree_id)], strict=False):
-            values = np.append(self.node_value[start:end], 0.0)
-            absent = end - start
-            index_type = np.min_scalar_type(absent)
-            numbers, columns = self.node_no[start:end].tolist(), self.feature_no[start:end].tolist()
-            leaf_of = {}
-            for index in reversed(range(absent)):
-                node = numbers[index]
-                if columns[index] == LEAF:
-                    leaf_of[node] = index
-                    continue
-                left, right = leaf_of.pop(2 * node, absent), leaf_of.pop(2 * node + 1, absent)
-                goes_left = (features[columns[index]] < values[index]).astype(index_type)
-                leaf_of[node] = right ^ goes_left * (left ^ right)
-            yield values.take(leaf_of.get(1, absent))
+    def margins(self, features: np.ndarray, sizes: Sequence[float] = (math.inf,)) -> np.ndarray:
+        """Rounded margins, a row per input row and a column per ascending number of trees."""
+        return self._tables.margins(features, np.array(sizes)).round(SCORE_DECIMALS) + 0.0
+
+    @cached_property
+    def _tables(self) -> LeafTables:
+        nodes = (self.tree_id, self.node_no, self.feature_no, self.node_value)
+        return LeafTables(*nodes, len(self.factors.features))
 
 
 def with_probability(rows: DataFrame) -> DataFrame:
@@ -148,7 +131,9 @@ def with_probability(rows: DataFrame) -> DataFrame:
     )
 
 
-def ranked_importances(spark: SparkSession, factors: FactorSet, gains: Sequence[float]) -> DataFrame:
+def ranked_importances(
+    spark: SparkSession, factors: FactorSet, gains: Sequence[float]
+) -> DataFrame:
     """The features by descending share of the `gains`, and then by name."""
     total = sum(gains) or 1.0
     ranked = sorted(zip(factors.features, gains, strict=True), key=lambda f: (-f[1], f[0]))
@@ -165,14 +150,14 @@ def staged_margins(
     """For each model of a row's own fold, its margins after each of the ascending tree counts."""
     width = len(models_by_fold[0]) * len(sizes)
 
-    @F.arrow_udf("array<double>")
+    @_scoring_udf("array<double>")
     def fold_margins(features: pa.Array, folds: pa.Array) -> pa.Array:
         matrix, folds = feature_matrix(features), folds.to_numpy()
         margins = np.empty((len(folds), width))
         for number in np.unique(folds):
             rows = np.flatnonzero(folds == number)
             own = matrix.take(rows, axis=1)
-            margins[rows] = np.vstack([m.margins(own, sizes) for m in models_by_fold[number]]).T
+            margins[rows] = np.hstack([m.margins(own, sizes) for m in models_by_fold[number]])
         return list_column(margins)
 
     return fold_margins(feature_array(models_by_fold[0][0].factors), fold)
@@ -192,11 +177,12 @@ def node_problems(nodes: DataFrame) -> DataFrame:
     """The flaws of a node table: unknown features, non-finite values and absent nodes."""
     feature = F.col("feature")
     is_known = feature.isin(*NUMERIC_FACTORS) | feature.startswith(INDICATOR_PREFIX)
-    problem = F.when(~is_finite("node_value"), "non_finite_value").when(~is_known, "unknown_feature")
+    is_sound = is_finite("node_value")
+    problem = F.when(~is_sound, "non_finite_value").when(~is_known, "unknown_feature")
     flawed = nodes.select("tree_id", "node_no", feature, problem.alias("problem"))
 
     left = F.try_multiply("node_no", F.lit(2))
-    children = nodes.where(feature.isNotNull() & is_finite("node_value")).select(
+    children = nodes.where(feature.isNotNull() & is_sound).select(
         "tree_id", F.explode(F.array(left, left + 1)).alias("node_no")
     )
     roots = nodes.select("tree_id", F.lit(1).alias("node_no")).distinct()
@@ -206,11 +192,20 @@ def node_problems(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _scoring_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """An Arrow UDF that runs once per row.
+
+    It is deterministic, but saying so would let the optimiser copy it into pushed-down filters.
+    """
+    return lambda function: F.arrow_udf(function, return_type).asNondeterministic()
+
+
 def _factors_of(nodes: pa.Table) -> FactorSet:
     """The recorded factors; for a foreign model, all numeric ones and the rocks that it names."""
     if "factors" in nodes.column_names and len(nodes):
         recorded = json.loads(nodes["factors"][0].as_py())
         return FactorSet(**{name: tuple(values) for name, values in recorded.items()})
     names = sorted(nodes["feature"].drop_null().unique().to_pylist())
-    rocks = (name.removeprefix(INDICATOR_PREFIX) for name in names if name.startswith(INDICATOR_PREFIX))
+    indicators = (name for name in names if name.startswith(INDICATOR_PREFIX))
+    rocks = (name.removeprefix(INDICATOR_PREFIX) for name in indicators)
     return FactorSet(NUMERIC_FACTORS, tuple(rocks))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from slopewise.models.ensemble import LEAF
+from slopewise.models.leaf_tables import LEAF
 
 # A gradient and a curvature share one 64-bit integer, which has room for this many rows.
 MAX_BLOCK_ROWS = 2**18 - 1
@@ -147,7 +147,7 @@ class Booster:
     ):
         self._settings, self._edges, self._prior = settings, edges, prior
         self._n_bins = 1 + max(map(len, edges))
-        self._random = np.random.default_rng(seed)
+        self._random = np.random.default_rng(seed % 2**64)
         self._trees: list[Tree] = []
         self.is_done = False
         self._begin_tree()

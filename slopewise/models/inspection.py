@@ -61,11 +61,12 @@ def shuffled_aucs(
         paired.withColumn("factor", F.explode(F.lit([_UNSHUFFLED, *names]))),
         {name: F.col("donor")[name] for name in names},
     )
-    base_auc = F.max(F.when(F.col("factor") == _UNSHUFFLED, F.col("auc"))).over(Window.partitionBy())
+    is_base = F.col("factor") == _UNSHUFFLED
+    base_auc = F.max(F.when(is_base, F.col("auc"))).over(Window.partitionBy())
     return (
         margin_summary(model.score(variants), ["factor"])
         .select("factor", base_auc.alias("base_auc"), F.col("auc").alias("shuffled_auc"))
-        .where(F.col("factor") != _UNSHUFFLED)
+        .where(~is_base)
         .withColumn("auc_drop", F.col("base_auc") - F.col("shuffled_auc"))
     )
 

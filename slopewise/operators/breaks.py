@@ -78,7 +78,9 @@ def _lloyd(
     is_divided = np.zeros(len(bins["count"]), dtype=bool)
     seen = set()
     while True:
-        of_low, of_high = (np.abs(bins[end][:, None] - centres).argmin(1) for end in ("low", "high"))
+        of_low, of_high = (
+            np.abs(bins[end][:, None] - centres).argmin(1) for end in ("low", "high")
+        )
         is_divided |= of_low != of_high
         counts, sums = (np.bincount(of_low, bins[name], len(centres)) for name in ("count", "sum"))
         centres = np.divide(sums, counts, out=centres, where=counts > 0)

@@ -25,7 +25,7 @@ MAX_SCENARIOS = 10_000
 
 def with_score(rows: DataFrame, rule: Rule = EXTENDED_RULE, name: str = "score") -> DataFrame:
     """Add the rule's score, rounded to six decimals; null if a number it needs is missing."""
-    return rows.withColumn(name, rule.points()).withColumn(name, rounded(name))
+    return rows.withColumn(name, rounded(rule.points()))
 
 
 def with_hazard(rows: DataFrame, rule: Rule = EXTENDED_RULE) -> DataFrame:

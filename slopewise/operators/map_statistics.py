@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.labels import CLASS_COUNTS, class_counters
@@ -49,17 +49,21 @@ def class_frequency_ratios(cells: DataFrame, bounds: Sequence[float]) -> DataFra
     found = cells.groupBy(class_no.alias("class_no")).agg(
         F.count("*").alias("n_cells"), *(F.sum(name).alias(name) for name in CLASS_COUNTS)
     )
-    classes = cells.sparkSession.range(1, len(bounds) + 2, numPartitions=1)
 
-    def share(name: str) -> Column:
-        return F.try_divide(name, F.sum(name).over(Window.partitionBy()))
+    def line(number: int) -> Column:
+        counts = {
+            name: F.zeroifnull(F.sum(F.when(F.col("class_no") == number, F.col(name))))
+            for name in ("n_cells", *CLASS_COUNTS)
+        }
+        shares = (F.try_divide(counts[name], F.sum(name)) for name in ("n_landslide", "n_cells"))
+        return F.struct(
+            F.lit(number).alias("class_no"),
+            *(count.alias(name) for name, count in counts.items()),
+            F.try_divide(*shares).alias("frequency_ratio"),
+        )
 
-    return (
-        classes.select(F.col("id").cast("int").alias("class_no"))
-        .join(found, "class_no", "left")
-        .fillna(0)
-        .withColumn("frequency_ratio", F.try_divide(share("n_landslide"), share("n_cells")))
-    )
+    lines = F.array(*map(line, range(1, len(bounds) + 2)))
+    return found.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
 def success_rates(cells: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def is_countable() -> Column:
     return is_labelled() & is_finite("score")
 
 
-def confusion_counts(scored: DataFrame, by: Sequence[str] = (), threshold: float = 0.5) -> DataFrame:
+def confusion_counts(
+    scored: DataFrame, by: Sequence[str] = (), threshold: float = 0.5
+) -> DataFrame:
     """`tn`, `fp`, `fn` and `tp` per group, predicting a landslide strictly above `threshold`."""
     return scored.where(is_countable()).groupBy(*by).agg(*confusion_counters(threshold))
 

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.geometry import METRES_PER_UNIT
 from slopewise.functions.numeric import is_finite, quotient, rounded
-from slopewise.runtime import checkpointed, lookup
+from slopewise.runtime import checkpointed, lookup, shuffle_width, stashed
 
 DISTANCE_DECIMALS = 3
 FEW = 64
 _FAN_OUT = 8
+_BUNDLE_SIZE = 256
 _FINEST = _FAN_OUT**16
 # A feature survives if it could tie with the nearest one once distances are rounded.
 _TIE_SLACK = 2 * 10.0**-DISTANCE_DECIMALS / METRES_PER_UNIT
@@ -52,23 +53,23 @@ def with_nearest(
 
     Ties in the rounded distance go to the smallest id. Both are null if the area has no such
     feature or the cell no finite position. `few` tunes the cutting and never changes a result.
+    Every column of `cells` is repeated per candidate, so pass only an id and the position.
     """
     placed = cells.where(is_point()).select("area_id", *_AXES)
     usable = features.where(F.col("kind").isin(*kinds) & (is_point() | is_line()))
-    candidates = tile_candidates(placed, usable, few)
+    candidates = stashed(tile_candidates(placed, usable, few))
 
     probes = _in_tiles(cells, candidates, "left")
-    measured = lookup(probes, candidates.select(*_TILE, *_FEATURE), _TILE, "left")
+    measured = probes.join(candidates.select(*_TILE, *_FEATURE), _TILE, "left")
     metres = METRES_PER_UNIT * F.sqrt(_squared_length(lambda a: F.col(a) - F.col(f"feature_{a}")))
-    measured = measured.withColumn("_metres", F.when(is_point(), metres)).withColumn(
-        "_metres", rounded("_metres", DISTANCE_DECIMALS)
-    )
+    measured = measured.withColumn("_metres", F.when(is_point(), metres))
+    ranking = F.struct(F.floor(F.col("_metres") * 10**DISTANCE_DECIMALS + 0.5), "feature_id")
     nearest = []
     for kind in kinds:
         counts = (F.col("kind") == kind) & F.col("_metres").isNotNull()
         nearest += [
-            F.min(F.when(counts, F.col("_metres"))).alias(f"{kind}_m"),
-            F.min(F.when(counts, F.struct("_metres", "feature_id"))).feature_id.alias(f"{kind}_id"),
+            rounded(F.min(F.when(counts, F.col("_metres"))), DISTANCE_DECIMALS).alias(f"{kind}_m"),
+            F.min(F.when(counts, ranking)).feature_id.alias(f"{kind}_id"),
         ]
     return measured.groupBy(cells.columns).agg(*nearest)
 
@@ -92,12 +93,13 @@ def tile_candidates(cells: DataFrame, features: DataFrame, few: int = FEW) -> Da
 
     settled = []
     while True:
-        pairs = checkpointed(_mark_crowded(pairs, few))
-        settled.append(pairs.where(~F.col("is_crowded")))
-        crowded = pairs.where("is_crowded")
+        pairs = checkpointed(pairs)
+        crowded = checkpointed(_crowded_tiles(pairs, few))
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled).drop("is_crowded")
-        pairs = _without_hopeless(_cut(crowded, cells))
+            columns = [*_TILE, *_FEATURE, *_EXTENT]
+            return reduce(DataFrame.union, (part.select(columns) for part in [*settled, pairs]))
+        settled.append(pairs.join(crowded, _RIVALS, "left_anti"))
+        pairs = _without_hopeless(_cut(pairs, crowded, cells))
 
 
 def _boxes(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,31 +122,47 @@ def _in_tiles(cells: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
     return lookup(cells, grids, ["area_id"], how).withColumns(tiles)
 
 
-def _mark_crowded(pairs: DataFrame, few: int) -> DataFrame:
+def _crowded_tiles(pairs: DataFrame, few: int) -> DataFrame:
+    """The tiles that hold many cells and many rival features, and whose cells can be told apart."""
     x_can_be_cut, y_can_be_cut = (
         F.col(f"has_{axis}")
         & (F.col(f"{axis}_low") < F.col(f"{axis}_high"))
         & (F.col(f"{axis}_parts") < _FINEST)
         for axis in _AXES
     )
-    is_crowded = (F.least("count", "n_cells") > few) & (x_can_be_cut | y_can_be_cut)
-    counted = lookup(pairs, pairs.groupBy(_RIVALS).count(), _RIVALS)
-    return counted.select(*_TILE, *_FEATURE, *_EXTENT, is_crowded.alias("is_crowded"))
+    worth_cutting = pairs.where((F.col("n_cells") > few) & (x_can_be_cut | y_can_be_cut))
+    return worth_cutting.groupBy(*_RIVALS, *_EXTENT).count().where(F.col("count") > few)
 
 
-def _cut(crowded: DataFrame, cells: DataFrame) -> DataFrame:
-    """Hand each crowded tile's features down to those of its sub-tiles that hold cells."""
-    finer = {
-        f"{axis}_parts": F.when(F.col(f"has_{axis}"), F.col(f"{axis}_parts") * _FAN_OUT).otherwise(1)
-        for axis in _AXES
-    }
-    parents = crowded.withColumns(finer).withColumnsRenamed(
-        {f"{axis}_tile": f"{axis}_parent" for axis in _AXES}
+def _cut(pairs: DataFrame, crowded: DataFrame, cells: DataFrame) -> DataFrame:
+    """Hand each crowded tile's features down to those of its sub-tiles that hold cells.
+
+    A tile's features are salted into bundles, so even the whole of a hot area spreads evenly.
+    """
+    finer, as_parent, parent_of = {}, {}, {}
+    for axis in _AXES:
+        cuts = F.when(F.col(f"has_{axis}"), _FAN_OUT).otherwise(1)
+        finer[f"{axis}_parts"] = F.col(f"{axis}_parts") * cuts
+        as_parent[f"{axis}_tile"] = f"{axis}_parent"
+        parent_of[f"{axis}_parent"] = quotient(F.col(f"{axis}_tile"), _FAN_OUT)
+    family = [*_GRID, *parent_of]
+    n_bundles = F.ceil(F.col("count") / _BUNDLE_SIZE)
+
+    parents = crowded.withColumns(finer).withColumnsRenamed(as_parent)
+    children = checkpointed(
+        _boxes(_in_tiles(cells, parents, "inner"), _TILE)
+        .withColumns(parent_of)
+        .join(parents.groupBy(family).agg(F.max("count").alias("count")), family)
+        .withColumn("bundle", F.explode(F.sequence(F.lit(0), n_bundles - 1)))
     )
-    children = _boxes(_in_tiles(cells, parents, "inner"), _TILE).withColumns(
-        {f"{axis}_parent": quotient(F.col(f"{axis}_tile"), _FAN_OUT) for axis in _AXES}
+    return (
+        pairs.select(*_TILE, *_FEATURE)
+        .join(crowded, _RIVALS)
+        .withColumns({**finer, "bundle": F.pmod(F.xxhash64("feature_id"), n_bundles)})
+        .withColumnsRenamed(as_parent)
+        .repartition(shuffle_width(cells.sparkSession), *family, "bundle")
+        .join(children, [*family, "bundle"])
     )
-    return lookup(parents, children, [*_GRID, "x_parent", "y_parent"])
 
 
 def _without_hopeless(pairs: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def hash_slice(spark: SparkSession, draw: Column) -> Column:
 
 def rounded_slice(value: str) -> Column:
     """The slice of a score rounded to six decimals; it holds 125,000 distinct scores at most."""
-    limit = float(1 << MAX_SLICE_BITS - 1)
-    return F.floor(F.greatest(F.lit(-limit), F.least(F.lit(limit), F.col(value) * _SLICES_PER_UNIT)))
+    limit = F.lit(2.0 ** (MAX_SLICE_BITS - 1))
+    return F.floor(F.greatest(-limit, F.least(limit, F.col(value) * _SLICES_PER_UNIT)))
 
 
 def quantile_edges(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:

@@ -22,7 +22,9 @@ from slopewise.operators.ordering import SLICE, running_totals, tally
 Z_95 = 1.96
 
 
-def score_tally(scored: DataFrame, by: Sequence[str] = (), *, is_rounded: bool = False) -> DataFrame:
+def score_tally(
+    scored: DataFrame, by: Sequence[str] = (), *, is_rounded: bool = False
+) -> DataFrame:
     """`n_safe` and `n_landslide` per group and distinct `score`; see `ordering.tally`."""
     return tally(scored.where(is_countable()), by, "score", class_counters(), is_rounded=is_rounded)
 
@@ -122,32 +124,31 @@ def auc_intervals(counts: DataFrame, by: Sequence[str] = (), z: float = Z_95) ->
 
     `std_error` is what endless resampling of both classes would give, in closed form: the variance
     of a two-sample U-statistic, from each row's placement in the other class (DeLong et al., 1988).
-    Placements are doubled to keep the sums integral, and so identical from run to run.
+    A placement is wins minus losses, so the sums are integers and identical from run to run.
     """
     safe, landslide = map(F.col, CLASS_COUNTS)
-    beaten = _exact(2 * F.col("n_safe_before") + safe)
-    beaten_by = _exact(2 * (F.col("n_landslide_total") - F.col("n_landslide_before")) - landslide)
-    sums = (
-        _ranked(counts, by, min_class_size=2)
-        .groupBy(*by, "n_safe_total", "n_landslide_total")
-        .agg(
-            F.sum(beaten * landslide).cast("double").alias("wins"),
-            F.sum(beaten * beaten * landslide).cast("double").alias("landslide_squares"),
-            F.sum(beaten_by * beaten_by * safe).cast("double").alias("safe_squares"),
-            F.sum(_exact(safe) * landslide).cast("double").alias("ties"),
-        )
+    among_safe, among_landslides = (
+        _exact(2 * F.col(f"{name}_before") + F.col(name) - F.col(f"{name}_total"))
+        for name in CLASS_COUNTS
     )
     n_safe, n_landslide = (F.col(f"{name}_total").cast("double") for name in CLASS_COUNTS)
-    pairs = n_safe * n_landslide
+
+    def per_pair(value: Column) -> Column:
+        return F.sum(value).cast("double") / (n_safe * n_landslide)
+
+    lead = per_pair(among_safe * landslide)
+    spread = (
+        (n_safe - 1) * per_pair(among_safe * among_safe * landslide) / n_safe
+        + (n_landslide - 1) * per_pair(among_landslides * among_landslides * safe) / n_landslide
+        + (1 - per_pair(_exact(safe) * landslide))
+        - (n_safe + n_landslide - 1) * lead * lead
+    )
+    variance = F.greatest(spread, F.lit(0.0)) / (4 * n_safe * n_landslide)
     auc, error = F.col("auc"), F.col("std_error")
-    variance = (
-        (n_safe - 1) * (F.col("landslide_squares") / (4 * pairs * n_safe) - auc * auc)
-        + (n_landslide - 1) * (F.col("safe_squares") / (4 * pairs * n_landslide) - auc * auc)
-        + (auc - F.col("ties") / (4 * pairs) - auc * auc)
-    ) / pairs
     return (
-        sums.withColumn("auc", F.col("wins") / (2 * pairs))
-        .withColumn("std_error", F.sqrt(F.greatest(variance, F.lit(0.0))))
+        _ranked(counts, by, min_class_size=2)
+        .groupBy(*by, "n_safe_total", "n_landslide_total")
+        .agg(((1 + lead) / 2).alias("auc"), F.sqrt(variance).alias("std_error"))
         .select(
             *by,
             *(F.col(f"{name}_total").alias(name) for name in CLASS_COUNTS),

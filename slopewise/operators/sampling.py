@@ -49,7 +49,9 @@ def exact_share(share: float) -> Fraction:
     return Fraction(share).limit_denominator(1_000_000)
 
 
-def shuffled_index(rows: DataFrame, key: str, seed: int = SEED, purpose: str = "shuffle") -> DataFrame:
+def shuffled_index(
+    rows: DataFrame, key: str, seed: int = SEED, purpose: str = "shuffle"
+) -> DataFrame:
     """Add `row_no`, which numbers the rows from 0 without gaps in a random order."""
     return _counted_off(rows, key, seed, purpose).withColumnRenamed("_one_before", "row_no")
 
@@ -72,9 +74,8 @@ def with_class_draws(
     ordered = _in_random_order(rows.where(is_labelled()).withColumns(marks), key, seed, "balance")
     drawn_before = for_own_class(F.col("n_safe_before"), F.col("n_landslide_before"))
     n_keep = F.least("n_safe_total", "n_landslide_total")
-    ranked = running_totals(
-        ordered, by, [_DRAW, key], CLASS_COUNTS, keep_while=drawn_before < n_keep if balance else None
-    )
+    is_wanted = drawn_before < n_keep if balance else None
+    ranked = running_totals(ordered, by, [_DRAW, key], CLASS_COUNTS, keep_while=is_wanted)
     return ranked.select(
         *rows.columns,
         (drawn_before + 1).alias("draw_no"),
@@ -247,8 +248,9 @@ class _ClassOrder:
             return {}
         places = {}
         for label, rank in ranks:
-            index = bisect_right(self._starts[label], rank) - 1
-            places[label, rank] = label, self._slices[label][index], rank - self._starts[label][index]
+            starts = self._starts[label]
+            index = bisect_right(starts, rank) - 1
+            places[label, rank] = label, self._slices[label][index], rank - starts[index]
         _, slices, offsets = zip(*places.values(), strict=True)
         offset = F.row_number().over(Window.partitionBy("label", SLICE).orderBy(_DRAW)) - 1
         found = (

@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.runtime import checkpointed, lookup, shuffle_width
+from slopewise.runtime import checkpointed, lookup, shuffle_width, stashed
 
 TILE_BITS = 8
 _MERGE_BITS = 3
 _AXES = ("grid_row", "grid_col")
+_STEPS = ((1, 0), (0, 1), (-1, 0), (0, -1))
 
 
 def with_zone_ids(cells: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:
@@ -24,7 +25,7 @@ def with_zone_ids(cells: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:
     Tiles have `2 ** tile_bits` cells per side. Zones never cross areas.
     """
     tile = {f"_tile_{axis}": F.shiftright(axis, tile_bits) for axis in _AXES}
-    pieces = checkpointed(
+    pieces = stashed(
         cells.withColumns(tile)
         .repartition(shuffle_width(cells.sparkSession), "area_id", *tile)
         .groupBy("area_id", *tile)
@@ -37,7 +38,7 @@ def with_zone_ids(cells: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:
     merges = None
     while not links.isEmpty():
         tile_bits += _MERGE_BITS
-        links, merged = _merge_tiles(links, min(tile_bits, 63))
+        links, merged = _merge_tiles(links, tile_bits)
         merges = merged if merges is None else _renamed(merges, "into", merged).unionByName(merged)
     return pieces if merges is None else _renamed(pieces, "zone_id", merges)
 
@@ -56,9 +57,10 @@ def _label_tile(tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("cell_id")
     row, col = (tile[axis].to_numpy().astype(np.int64) for axis in _AXES)
     row, col = row - row.min(), col - col.min()
+    # The spare last row and column serve as an empty border on all four sides.
     occupant = np.full((row.max() + 2, col.max() + 2), -1)
     occupant[row, col] = np.arange(len(row))
-    neighbours = np.stack([occupant[row + 1, col], occupant[row, col + 1]])
+    neighbours = np.stack([occupant[row + down, col + right] for down, right in _STEPS])
     side, cell = np.nonzero(neighbours >= 0)
     root = smallest_connected(len(row), cell, neighbours[side, cell])
     return tile.append_column("zone_id", tile["cell_id"].take(root))
@@ -84,7 +86,9 @@ def _border_links(pieces: DataFrame, tile_bits: int) -> DataFrame:
             )
             for axis in _AXES
         )
-        sides = pieces.select("area_id", F.col("zone_id").alias(name), F.inline(F.array(*crossings)))
+        sides = pieces.select(
+            "area_id", F.col("zone_id").alias(name), F.inline(F.array(*crossings))
+        )
         return sides.where("is_on_edge").drop("is_on_edge")
 
     return facing("near", last, 1).join(facing("far", 0, 0), ["area_id", "axis", *_AXES])

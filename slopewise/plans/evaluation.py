@@ -38,7 +38,7 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_candidate(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) -> DataFrame:
-    """Rank the listed candidates by mean fold AUC. One without an AUC in every fold has no place."""
+    """Rank the listed candidates that have an AUC in every fold by its mean, and pick the best."""
     scores = _scores(spark, data_dir, "fold").where(F.col("fold").between(0, folds - 1))
     means = (
         roc.score_summary(scores, [*_MODEL, "fold"])
@@ -69,7 +69,8 @@ def area_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which study areas each model does well or badly."""
     by = [*_MODEL, "area_id"]
     areas = read_table(spark, data_dir, "sites", "site_id", "area_id").dropna(subset="area_id")
-    scores = _scores(spark, data_dir, "site_id").where(metrics.is_countable()).join(areas, "site_id")
+    scores = _scores(spark, data_dir, "site_id").where(metrics.is_countable())
+    scores = scores.join(areas, "site_id")
     site_counts = scores.groupBy(by).agg(F.count_distinct("site_id").alias("n_sites"))
     summary = roc.score_summary(scores, by).join(site_counts, by)
     return summary.select(*by, "n_rows", "n_sites", *_QUALITY)

@@ -22,11 +22,17 @@ def lithology_one_hot(
     return encode(sites, vocabulary).select("site_id", "lithology", "level_no", "indicators")
 
 
-def aligned_cell_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each grid cell its features in the order and vocabulary of the labelled sites."""
+def aligned_cell_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give each grid cell its features in the order and vocabulary of the labelled sites.
+
+    Writes `vocabulary`, which names the indicators at the end of the features.
+    """
     sites = read_table(spark, data_dir, "sites", "lithology", "label").where(is_labelled())
     cells = read_table(spark, data_dir, "grid_cells", "cell_id", *FACTORS)
-    aligned = align_features(cells, NUMERIC_FACTORS, learn_vocabulary(sites))
+    vocabulary = Workspace(spark, output_dir).write("vocabulary", learn_vocabulary(sites))
+    aligned = align_features(cells, NUMERIC_FACTORS, vocabulary)
     return aligned.select("cell_id", "features", "is_unseen")
 
 

@@ -60,7 +60,8 @@ def landslide_site_extract(
 ) -> DataFrame:
     """Extract the sites of one class, by default the landslides, with the chosen factors."""
     sites = read_table(spark, data_dir, "sites", "site_id", "area_id", *factors, "label")
-    return sites.where(F.col("label") == label).select("site_id", "area_id", *clean_factors(factors))
+    members = sites.where(F.col("label") == label)
+    return members.select("site_id", "area_id", *clean_factors(factors))
 
 
 def union_site_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def union_site_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rows_of(table: str, factors: Sequence[str]) -> DataFrame:
         rows = read_table(spark, data_dir, table, "site_id", *factors, "label")
-        return rows.select(F.lit(table).alias("origin"), "site_id", *clean_factors(factors), "label")
+        origin = F.lit(table).alias("origin")
+        return rows.select(origin, "site_id", *clean_factors(factors), "label")
 
     revisions = rows_of("site_revisions", FACTORS)
     return rows_of("sites", (*FACTORS, "relief")).unionByName(revisions, allowMissingColumns=True)

@@ -14,6 +14,7 @@ from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
 
 FEATURE_KINDS = ("fault", "river", "road")
+_POSITION = ("cell_id", "area_id", "x", "y")
 _LAYER_NAMES = {
     "slope": "slope_trend",
     "rainfall": "rainfall_trend",
@@ -69,12 +70,12 @@ def new_feature_impact(
     cells = workspace.stage(
         layers, lambda: with_score(read_table(spark, data_dir, "grid_cells"), name="score_before")
     )
-    measured = with_nearest(
-        cells.where(is_finite("x", "y", *NUMERIC_FACTORS)),
-        read_table(spark, data_dir, "map_features"),
-        FEATURE_KINDS,
-    )
-    lowered = {f"{kind}_distance": F.least(f"{kind}_distance", f"{kind}_m") for kind in FEATURE_KINDS}
+    positions = cells.where(is_finite(*NUMERIC_FACTORS)).select(*_POSITION)
+    nearest = with_nearest(positions, read_table(spark, data_dir, "map_features"), FEATURE_KINDS)
+    measured = cells.join(nearest.drop("area_id", "x", "y"), "cell_id")
+    lowered = {
+        f"{kind}_distance": F.least(f"{kind}_distance", f"{kind}_m") for kind in FEATURE_KINDS
+    }
     is_closer = count_true(distance < F.col(name) for name, distance in lowered.items()) > 0
     layers.upsert(measured.where(is_closer).withColumns(lowered).select(cells.columns))
 
@@ -93,4 +94,4 @@ def new_feature_impact(
 
 
 def _cell_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "grid_cells", "cell_id", "area_id", "x", "y")
+    return read_table(spark, data_dir, "grid_cells", *_POSITION)

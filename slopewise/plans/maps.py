@@ -154,7 +154,8 @@ def natural_break_classes(
     return small_frame(
         spark,
         ((number, *astuple(found)) for number, found in enumerate(classes, start=1)),
-        "class_no int, centre double, n_cells bigint, min_probability double, max_probability double",
+        "class_no int, centre double, n_cells bigint,"
+        " min_probability double, max_probability double",
     )
 
 

@@ -73,7 +73,9 @@ def stratified_folds(
 ) -> DataFrame:
     """Deal the labelled sites into folds of equal size that keep the class shares."""
     sites = read_table(spark, data_dir, "sites", "site_id", "label")
-    split = sampling.split_classes(sites, "site_id", seed, test_share=0, folds=folds, balance="none")
+    split = sampling.split_classes(
+        sites, "site_id", seed, test_share=0, folds=folds, balance="none"
+    )
     class_rows = for_own_class(*split.class_sizes).cast("bigint").alias("class_rows")
     return split.rows.select(*sites.columns, class_rows, "fold")
 

@@ -43,7 +43,7 @@ def mudstone_scenario_map(
     factor: str = "lithology",
     value: str | float = WEAKEST_ROCK,
 ) -> DataFrame:
-    """Rescore the map with one factor pinned, by default to mudstone, and flag the cells that tip."""
+    """Rescore the map with a factor pinned, by default to mudstone, and flag cells that tip."""
     cells = read_table(spark, data_dir, "grid_cells", "cell_id", *FACTORS)
     complete = spread(cells, "cell_id").where(is_finite(*NUMERIC_FACTORS))
     return (

@@ -29,6 +29,8 @@ from slopewise.runtime import run_together, spread
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
 
+_MEMBERSHIP = ("site_id", "label", "subset")
+
 
 def base_model_evaluation(
     spark: SparkSession,
@@ -153,7 +155,7 @@ def prior_corrected_scores(
     n_safe, n_landslide = (n - t for n, t in zip(split.class_sizes, split.test_sizes, strict=True))
     corrected = prior_corrected("probability", n_landslide / n_safe).alias("corrected_probability")
     scored = fit_model(split.train, factors, settings, seed).score(split.test)
-    return _with_untested(split, scored.select("site_id", "label", "subset", "probability", corrected))
+    return _with_untested(split, scored.select(*_MEMBERSHIP, "probability", corrected))
 
 
 def susceptibility_map(
@@ -213,7 +215,7 @@ def saved_model_scoring(
 
 
 def score_revisions(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
-    """Score each delivered survey once, with the `model` that an earlier job saved in `model_dir`."""
+    """Score each delivered survey once with the `model` saved in `model_dir`; never refits."""
     model = TreeEnsemble.from_nodes(Workspace(spark, model_dir).table("model").read())
     keys = ("revision_id", "site_id", "label")
     revisions = read_table(
@@ -225,12 +227,12 @@ def score_revisions(spark: SparkSession, data_dir: str, *, model_dir: str) -> Da
 
 
 def _evaluate(workspace: Workspace, split: Split, scored_test: DataFrame) -> DataFrame:
-    columns = ("site_id", "label", "subset", "probability", "prediction")
+    columns = (*_MEMBERSHIP, "probability", "prediction")
     stored = workspace.write("test_scores", scored_test.select(*columns))
     write_evaluation(stored.withColumnRenamed("probability", "score"), [], workspace.rebuild)
     return _with_untested(split, stored)
 
 
 def _with_untested(split: Split, scored_test: DataFrame) -> DataFrame:
-    untested = split.rows.where(F.col("subset") != "test").select("site_id", "label", "subset")
+    untested = split.rows.where(F.col("subset") != "test").select(*_MEMBERSHIP)
     return scored_test.unionByName(untested, allowMissingColumns=True)

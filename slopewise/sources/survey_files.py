@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopewise.factors import BASIC, FACTORS, NUMERIC_FACTORS
-from slopewise.runtime import checkpointed, lookup
+from slopewise.runtime import lookup, stashed
 from slopewise.schema import declared_types
 
 FIELDS = ("site_id", *FACTORS, "label")
@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Lines are numbered within each input split and then shifted by the lines of the earlier
     splits, so a huge file is still read by many tasks.
     """
-    lines = checkpointed(
+    lines = stashed(
         spark.read.text(str(folder)).select(
             F.xxhash64("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),

@@ -28,7 +28,7 @@ def stream_cell_scoring(
     workspace = Workspace(spark, output_dir)
     cell_map, totals = workspace.area_map("map"), workspace.table("area_totals", key=["area_id"])
 
-    def store(cells: DataFrame, batch: int) -> None:
+    def store(cells: DataFrame, batch: int | None) -> None:
         cell_map.append(cells, batch)
         arrived = cells.groupBy("area_id").agg(
             F.count("*").alias("n_cells"),

@@ -34,16 +34,16 @@ def stream_map_refresh(
     current = workspace.table("map", key=["cell_id"])
     quarantine = workspace.table("quarantine", key=["update_id"])
 
-    def rescore(newest: DataFrame, batch: int) -> None:
+    def rescore(newest: DataFrame, batch: int | None) -> None:
         scored = with_hazard(newest.join(cells.drop("rainfall"), "cell_id"))
         columns = ("area_id", "update_id", "observed_at", "rainfall", "score", "probability")
         current.upsert(scored.select("cell_id", *columns), batch)
 
-    def set_aside(arrived: DataFrame, batch: int) -> None:
+    def set_aside(arrived: DataFrame, batch: int | None) -> None:
         known = cells.select("cell_id", F.lit(True).alias("is_known"))
         reason = F.coalesce(_reading_problem(), F.when(F.isnull("is_known"), "cell is unknown"))
-        checked = arrived.join(known, "cell_id", "left").select(*arrived.columns, reason.alias("reason"))
-        quarantine.upsert(checked.dropna(subset="reason").distinct(), batch)
+        checked = arrived.join(known, "cell_id", "left").withColumn("reason", reason)
+        quarantine.upsert(checked.drop("is_known").dropna(subset="reason").distinct(), batch)
 
     newest = latest(readings.where(_reading_problem().isNull()), "cell_id", _READING_ORDER)
     run_together(
@@ -71,7 +71,7 @@ def stream_rainfall_alerts(
     workspace = Workspace(spark, output_dir)
     history, alerts = workspace.table("readings"), workspace.table("alerts", key=["update_id"])
 
-    def review(arrived: DataFrame, batch: int) -> None:
+    def review(arrived: DataFrame, batch: int | None) -> None:
         scored = with_score(arrived.join(cells.drop("rainfall"), "cell_id"))
         history.append(scored.select("cell_id", *_READING_ORDER, "mapped_score", "score"), batch)
         with cached(_readings_to_replay(history.read(), arrived)) as replayed:

@@ -19,8 +19,8 @@ from slopewise.sources.workspace import Workspace
 from slopewise.streaming.runner import catch_up
 
 _LOG = (
-    "model_no int, n_new_labels bigint, n_train bigint, n_test bigint, auc double,"
-    " incumbent_auc double, is_promoted boolean, mapping_model_no int"
+    "model_no int, mapping_model_no int, n_new_labels bigint, n_train bigint, n_test bigint,"
+    " auc double, incumbent_auc double, is_promoted boolean"
 )
 
 
@@ -61,13 +61,13 @@ class _LogEntry:
     """What became of one batch. The sizes and AUCs are None if it did not lead to training."""
 
     model_no: int
-    n_new_labels: int
-    n_train: int | None
-    n_test: int | None
-    auc: float | None
-    incumbent_auc: float | None
-    is_promoted: bool
     mapping_model_no: int
+    n_new_labels: int
+    n_train: int | None = None
+    n_test: int | None = None
+    auc: float | None = None
+    incumbent_auc: float | None = None
+    is_promoted: bool = False
 
 
 class _Trainer:
@@ -92,9 +92,9 @@ class _Trainer:
         if not self.log.exists():
             self._record(self._challenge(model_no=0, n_new_labels=0, incumbent_no=None), None)
 
-    def take_batch(self, revisions: DataFrame, batch: int) -> None:
+    def take_batch(self, revisions: DataFrame, batch: int | None) -> None:
         """Merge one batch of distinct revisions, and retrain if enough labels have gathered."""
-        if self.log.has_batch(batch):
+        if batch is None or self.log.has_batch(batch):
             return
         versions = site_versions(revisions).unionByName(self._sites.read_matching(revisions))
         self._sites.upsert(latest(versions, "site_id", VERSION_ORDER), batch)
@@ -105,7 +105,7 @@ class _Trainer:
         if waiting >= self._min_new_labels:
             entry = self._challenge(batch + 1, waiting, last.mapping_model_no)
         else:
-            entry = _LogEntry(batch + 1, waiting, None, None, None, None, False, last.mapping_model_no)
+            entry = _LogEntry(batch + 1, last.mapping_model_no, waiting)
         self._record(entry, batch)
 
     def _challenge(self, model_no: int, n_new_labels: int, incumbent_no: int | None) -> _LogEntry:
@@ -126,14 +126,14 @@ class _Trainer:
         auc, incumbent_auc = (results[at].auc if at in results else None for at in (0, 1))
         is_promoted = incumbent_no is None or (auc is not None and auc > incumbent_auc)
         return _LogEntry(
-            model_no,
-            n_new_labels,
-            split.n_train,
-            results[0].n_rows if results else 0,
-            auc,
-            incumbent_auc,
-            is_promoted,
-            model_no if is_promoted else incumbent_no,
+            model_no=model_no,
+            mapping_model_no=model_no if is_promoted else incumbent_no,
+            n_new_labels=n_new_labels,
+            n_train=split.n_train,
+            n_test=results[0].n_rows if results else 0,
+            auc=auc,
+            incumbent_auc=incumbent_auc,
+            is_promoted=is_promoted,
         )
 
     def _record(self, entry: _LogEntry, batch: int | None) -> None:

@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.runtime import cached, shuffle_width
+from slopewise.runtime import cached, shuffle_width, small_frame
+from slopewise.sources.files import Folder
 from slopewise.sources.store import StoredTable
 from slopewise.sources.workspace import Workspace
 
@@ -15,14 +16,15 @@ def catch_up(
     stream: DataFrame,
     workspace: Workspace,
     name: str,
-    handle: Callable[[DataFrame, int], object],
+    handle: Callable[[DataFrame, int | None], object],
     output_mode: str = "append",
 ) -> None:
     """Call `handle(rows, batch_id)` for every batch that the checkpoint `name` has not yet seen.
 
     The last batch is replayed after a stop, so `handle` must pass its id to each table it writes.
+    If no file has ever arrived, it is called once with no rows and no id, to create its tables.
     """
-    spark = workspace.spark
+    spark, checkpoint = workspace.spark, f"{workspace.path}/_checkpoints/{name}"
     view = f"batch_{uuid.uuid4().hex}"
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +43,7 @@ def catch_up(
     query = (
         stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{workspace.path}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
@@ -49,6 +51,8 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+    if not Folder(spark, checkpoint).find("commits/[0-9]*"):
+        handle(small_frame(spark, [], stream.schema.toDDL()), None)
 
 
 def updated_totals(totals: StoredTable, changes: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def stream_site_scoring(
     scores, quarantine = workspace.table("site_scores"), workspace.table("quarantine")
     columns = ("revision_id", "site_id", "surveyed_at", "score", "probability", "prediction")
 
-    def store(surveys: DataFrame, batch: int) -> None:
+    def store(surveys: DataFrame, batch: int | None) -> None:
         scores.append(scored_rows(surveys).select(*columns), batch)
         explained = surveys.withColumn("reason", missing_factor_reason(NUMERIC_FACTORS))
         quarantine.append(explained.dropna(subset="reason"), batch)
@@ -62,7 +62,7 @@ def stream_class_counts(
             "area_id", (sign * (1 - label)).alias("n_safe"), (sign * label).alias("n_landslide")
         )
 
-    def store(current: DataFrame, batch: int) -> None:
+    def store(current: DataFrame, batch: int | None) -> None:
         changes = contributions(current, +1)
         if sites.exists():
             changes = changes.unionByName(contributions(sites.read_matching(current), -1))
@@ -78,7 +78,8 @@ def stream_class_counts(
     revisions = read_stream(spark, data_dir, "site_revisions", files_per_batch).select(
         "site_id", *VERSION_ORDER, "area_id", "label", "withdrawn"
     )
-    catch_up(latest(revisions, "site_id", VERSION_ORDER), workspace, "class_counts", store, "update")
+    newest = latest(revisions, "site_id", VERSION_ORDER)
+    catch_up(newest, workspace, "class_counts", store, "update")
     return counts.read()
 
 
@@ -94,7 +95,7 @@ def stream_factor_correlation(
     table = workspace.table("correlations")
     pairs = correlation.distinct_pairs(NUMERIC_FACTORS)
 
-    def store(current: DataFrame, batch: int) -> None:
+    def store(current: DataFrame, batch: int | None) -> None:
         table.replace(correlation.name_pairs(current, pairs), batch)
 
     surveys = _distinct_surveys(spark, data_dir, files_per_batch)

@@ -29,7 +29,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "map_features": _map_features(rng),
         "rain_updates": _rain_updates(rng),
         "holdout_scores": _holdout_scores(rng),
-        "candidates": [{"candidate_id": n, "trees": 100 * n or None} for n in (0, 1, 2, 3, 4, 5, 9)],
+        "candidates": [
+            {"candidate_id": n, "trees": 100 * n or None} for n in (0, 1, 2, 3, 4, 5, 9)
+        ],
         "tree_nodes": _tree_nodes(),
         "rule_terms": _rule_terms(),
         "scenarios": _scenarios(),
@@ -105,11 +107,12 @@ def _site_revisions(rng: random.Random) -> list[dict]:
 
 def _site_lines() -> list[dict]:
     numbers = "1. .5 +1e3 -2E-2 1e999 1e-999 NaN Infinity 1d 0x10 １２ 1e . - 12mm".split()
+    ids = ["", "-1", "007", "9" * 18, "9" * 19, "٣", "1\n"]
     files = {
         1: [
             HEADER,
             *(f"7,{number},1,Granite,2,1" for number in [*numbers, "5\n", "\t5", "9" * 5000 + "x"]),
-            *(f"{key},1,1,Granite,2,0" for key in ["", "-1", "007", "9" * 18, "9" * 19, "٣", "1\n"]),
+            *(f"{key},1,1,Granite,2,0" for key in ids),
             *(f"8,1,1,Granite,2,{label}" for label in ["", "2", "1.0", " 1 ", "01"]),
             " 9 , , 3 , grey  Granite ,,0",
             '9,1,1,"Granite, weathered",2,1',
@@ -117,7 +120,10 @@ def _site_lines() -> list[dict]:
             "",
             None,
         ],
-        2: [" LABEL ,Slope,note,slope,Rainfall,TWI,Lithology,Fault_Distance,Site_ID", "1,2,x,y,3,4,,5,6"],
+        2: [
+            " LABEL ,Slope,note,slope,Rainfall,TWI,Lithology,Fault_Distance,Site_ID",
+            "1,2,x,y,3,4,,5,6",
+        ],
         3: ["site_id,slope,lithology,fault_distance,label", "1,2,Granite,3,1"],
         4: [None, "1,2,3,Granite,4,1"],
         5: [HEADER.replace("site_id", "sİte_id"), "1,2,3,Granite,4,1"],
@@ -148,7 +154,9 @@ def _grid_cells(rng: random.Random) -> list[dict]:
             for col in range(area - 1, width + area - 1):
                 if area == 5 or rng.random() < 0.9:
                     position = {"grid_row": row, "grid_col": col, "x": 2.0 * col, "y": 1.5 * row}
-                    cells.append({"cell_id": len(cells), "area_id": area, **position, **_factors(rng)})
+                    cells.append(
+                        {"cell_id": len(cells), "area_id": area, **position, **_factors(rng)}
+                    )
     for cell in cells:
         if cell["area_id"] == 3:
             cell.update(twi=0.1, slope=2.0 * cell["x"], rainfall=100 - 3.0 * cell["x"])
@@ -165,8 +173,11 @@ def _map_features(rng: random.Random) -> list[dict]:
         return rng.choice([float(rng.randrange(-4, 40))] * 6 + [None, None, math.nan, 9000.5])
 
     kinds = ("fault", "fault", "river", "road", "Fault", None)
-    rows = [(rng.choice([1, 1, 2, 4, 8]), rng.choice(kinds), coordinate(), coordinate()) for _ in range(70)]
-    return _records("feature_id area_id kind x y", ((100 - n, *r) for n, r in enumerate(rows + rows[:9])))
+    areas = (1, 1, 2, 4, 8)
+    rows = [(rng.choice(areas), rng.choice(kinds), coordinate(), coordinate()) for _ in range(70)]
+    return _records(
+        "feature_id area_id kind x y", ((100 - n, *r) for n, r in enumerate(rows + rows[:9]))
+    )
 
 
 def _rain_updates(rng: random.Random) -> list[dict]:
@@ -198,7 +209,8 @@ def _holdout_scores(rng: random.Random) -> list[dict]:
             8: 0.9 if label == 1 else math.inf,
         }
         site = rng.choice([2, 3 * rng.randrange(260) - 10, 3 * rng.randrange(260) - 10])
-        fold, scored_at = rng.choice([0, 1, 2, 3, 4] * 3 + [None, 7]), moment(rng.randrange(-30, 30))
+        fold = rng.choice([0, 1, 2, 3, 4] * 3 + [None, 7])
+        scored_at = moment(rng.randrange(-30, 30))
         rows += [(site, model, fold, label, score, scored_at) for model, score in scores.items()]
     return _with_copies(rng, _records("site_id candidate_id fold label score scored_at", rows))
 
@@ -240,7 +252,8 @@ def _rule_terms() -> list[dict]:
         ("void", "square", "slope", 30.0, None, 0.01),
         ("void", "category", "slope", None, "steep", 1.0),
     ]
-    return _records("term_id rule_set kind factor anchor category weight", ((50 - n, *r) for n, r in enumerate(rows)))
+    numbered = ((50 - number, *row) for number, row in enumerate(rows))
+    return _records("term_id rule_set kind factor anchor category weight", numbered)
 
 
 def _scenarios() -> list[dict]:

@@ -1,6 +1,8 @@
 """Writing small input tables, and checking results against DuckDB or brute force."""
 
 import datetime
+import importlib
+import importlib.util
 import io
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -14,6 +16,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.cli import jobs
 from slopewise.factors import NUMERIC_FACTORS
 from slopewise.schema import TABLES
 
@@ -59,6 +62,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
     return str(folder)
 
 
+def sql_of(job_name: str) -> str | None:
+    """The SQL that states a job's result: a constant of the same name, in the module beside it."""
+    module = f"{jobs()[job_name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job_name.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

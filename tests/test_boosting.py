@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from slopewise.factors import BASIC, EXTENDED, FactorSet
 from slopewise.models import boosting
 from slopewise.models.boosting import Fit
-from slopewise.models.ensemble import LEAF, NODE_FIELDS, TreeEnsemble
+from slopewise.models.ensemble import NODE_FIELDS, TreeEnsemble
 from slopewise.models.histograms import BoostSettings
+from slopewise.models.leaf_tables import LEAF
 from slopewise.operators.validation import usable_sites
 from slopewise.plans.steps import read_sites
 
@@ -106,7 +107,8 @@ def test_small_and_large_groups_each_get_their_own_model(sites):
     scored = boosting.group_margins(grouped, models, "part", BASIC).select("site_id", "margin")
     expected = []
     for own in (grouped.where("part = 0"), grouped.where("part = 1")):
-        expected += boosting.fit_model(own, BASIC, SHORT).score(own).select(scored.columns).collect()
+        model = boosting.fit_model(own, BASIC, SHORT)
+        expected += model.score(own).select(scored.columns).collect()
     assert sorted(scored.collect()) == sorted(expected)
 
 

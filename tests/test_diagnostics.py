@@ -16,7 +16,8 @@ def brute_force_vif(frame: pd.DataFrame, name: str) -> float:
 
 def test_correlation_skips_missing_pairs_and_constants(spark):
     values = zip([1.0, 2.0, 3.0, 4.0], [2.0, None, 7.0, 8.0], strict=True)
-    rows = small_frame(spark, ((a, b, 0.1, a + 1e9) for a, b in values), "a double, b double, flat double, far double")
+    schema = "a double, b double, flat double, far double"
+    rows = small_frame(spark, ((a, b, 0.1, a + 1e9) for a, b in values), schema)
     matrix = {row[:2]: row[2:] for row in correlation.full_matrix(rows, rows.columns).collect()}
     assert len(matrix) == 16
     assert matrix["a", "b"] == matrix["b", "a"] == pytest.approx((3, 0.984324), abs=1e-6)
@@ -36,7 +37,8 @@ def test_collinearity_check_flags_slope_and_relief(spark, small_dir):
     weights = 1 / sites.groupby("label").label.transform("size")
     covariance = np.cov(sites[found.index].T, aweights=weights)
     spreads = np.sqrt(covariance.diagonal())
-    assert np.abs(found.to_numpy() - covariance / np.outer(spreads, spreads)).max() < 5 / n_rows**0.5
+    weighted = covariance / np.outer(spreads, spreads)
+    assert np.abs(found.to_numpy() - weighted).max() < 5 / n_rows**0.5
 
 
 def test_pruning_agrees_with_regressions_on_the_rows(spark, small_dir):
@@ -49,12 +51,16 @@ def test_pruning_agrees_with_regressions_on_the_rows(spark, small_dir):
     assert set(report.n_sites) == {len(sites)}
     assert report.first_vif.to_dict() == pytest.approx(first)
     assert report.dropped_round.dropna().to_dict() == {worst: 1}
-    assert report.last_vif.to_dict() == pytest.approx(first | {n: brute_force_vif(rest, n) for n in rest})
+    assert report.last_vif.to_dict() == pytest.approx(
+        first | {n: brute_force_vif(rest, n) for n in rest}
+    )
 
 
 def test_pruning_drops_the_last_of_infinite_inflations_first(spark):
     a, b, c = np.random.default_rng(5).normal(size=(3, 60))
-    rows = spark.createDataFrame(pd.DataFrame({"a": a, "flat": 0.1, "b": b, "sum": a + 3 * b, "c": c}))
+    rows = spark.createDataFrame(
+        pd.DataFrame({"a": a, "flat": 0.1, "b": b, "sum": a + 3 * b, "c": c})
+    )
     report = {row.factor: row for row in correlation.prune_by_vif(rows, rows.columns).collect()}
     assert [row.dropped_round for row in report.values()] == [None, 2, None, 1, None]
     assert [name for name, row in report.items() if row.first_vif is not None] == ["c"]
@@ -79,6 +85,7 @@ def test_sketched_percentiles_are_values_of_nearly_the_right_rank(spark, request
         if n_values:
             wanted, slack = pct * n_values / 100, 0.001 * n_values + 1
             assert estimate in values
-            assert (values < estimate).sum() + 1 - slack <= wanted <= (values <= estimate).sum() + slack
+            first, last = (values < estimate).sum() + 1, (values <= estimate).sum()
+            assert first - slack <= wanted <= last + slack
         else:
             assert estimate is None

@@ -1,21 +1,11 @@
 """Every job whose result SQL can state must agree with DuckDB, on ordinary and awkward tables."""
 
-import importlib
-import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from slopewise.cli import jobs
-from tests.support import assert_same_rows, run_sql
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{jobs()[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
+from tests.support import assert_same_rows, run_sql, sql_of
 
 EXACT_JOBS = [name for name in jobs() if sql_of(name)]
 # The jobs that return rows, or need care, when there is no input at all.

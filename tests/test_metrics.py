@@ -40,6 +40,10 @@ def hard_scores_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("scores"), holdout_scores=rows)
 
 
+def by_candidate(result):
+    return {row.candidate_id: row for row in result.collect()}
+
+
 def counted_scores(data_dir):
     scores = input_frame(data_dir, "holdout_scores")
     return scores[scores.label.isin([0, 1]) & np.isfinite(scores.score)].groupby("candidate_id")
@@ -78,7 +82,7 @@ def test_curve_of_the_worked_example(worked_example):
 
 
 def test_sketched_auc_is_within_its_error_bound(spark, hard_scores_dir):
-    found = {row.candidate_id: row for row in evaluation.approx_roc_auc(spark, hard_scores_dir).collect()}
+    found = by_candidate(evaluation.approx_roc_auc(spark, hard_scores_dir))
     assert len(found) == 7
     for candidate, rows in counted_scores(hard_scores_dir):
         _, n_safe, n_landslide, auc = found[candidate]
@@ -102,7 +106,7 @@ def test_sketched_points_lie_next_to_the_exact_curve(spark, hard_scores_dir):
 
 
 def test_standard_error_matches_a_bootstrap(spark, odd_dir):
-    found = {row.candidate_id: row for row in evaluation.auc_confidence_interval(spark, odd_dir).collect()}
+    found = by_candidate(evaluation.auc_confidence_interval(spark, odd_dir))
     assert set(found) == {1, 2, 3, 4, 6}
     assert found[4].std_error == 0
     rng = np.random.default_rng(0)

@@ -57,7 +57,8 @@ def test_tiling_finds_what_brute_force_finds(spark):
     found = found.toPandas().set_index("cell_id").sort_index()
     assert len(found) == len(cells)
 
-    pairs = pd.DataFrame(cells).dropna().merge(pd.DataFrame(features).query("area_id != 3"), on="area_id")
+    valid_features = pd.DataFrame(features).query("area_id != 3")
+    pairs = pd.DataFrame(cells).dropna().merge(valid_features, on="area_id")
     offsets = ((pairs[f"{axis}_x"] - pairs[f"{axis}_y"]).fillna(0) for axis in "xy")
     pairs["metres"] = (50 * np.hypot(*offsets)).round(3)
     for kind, own in pairs.sort_values(["metres", "feature_id"]).groupby("kind"):

@@ -2,13 +2,10 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from slopewise.functions.numeric import rounded
 from slopewise.functions.rules import BASIC_RULE
 from slopewise.operators import hazard
 from slopewise.plans import rules
-from slopewise.runtime import small_frame
 from slopewise.sources.workspace import Workspace
 from tests.support import NEUTRAL, arrow_table, usable_frame, write_tables
 
@@ -23,19 +20,14 @@ def test_bounds_are_strict_and_bands_do_not_add_up(spark):
         ((-1e308, 80, "mudstone", 500, 8, 800, 500, 0), (-5e307, -5e307, 0.0)),
     ]
     sites = arrow_table("sites", (dict(zip(NEUTRAL, values, strict=True)) for values, _ in cases))
-    scored = hazard.with_hazard(hazard.with_score(spark.createDataFrame(sites), BASIC_RULE, "basic"))
+    scored = hazard.with_hazard(
+        hazard.with_score(spark.createDataFrame(sites), BASIC_RULE, "basic")
+    )
     found = scored.select("basic", "score", "probability").collect()
     for row, (_, expected) in zip(found, cases, strict=True):
         assert tuple(row) == pytest.approx(expected, abs=1e-6)
 
 
-def test_fast_rounding_equals_decimal_rounding(spark):
-    near_ties = [step / 2e6 for step in range(-41, 42)]
-    values = [*near_ties, *np.random.default_rng(0).normal(0, 50, 2000).tolist(), 1e308, None]
-    rows = small_frame(spark, zip(values), "value double")
-    assert rows.where(~rounded("value").eqNullSafe(F.round("value", 6))).isEmpty()
-
-
 def test_ignored_terms_are_reported_with_a_reason(spark, odd_dir, tmp_path):
     rules.custom_rule_scores(spark, odd_dir, tmp_path)
     ignored = Workspace(spark, tmp_path).table("ignored_terms").read()

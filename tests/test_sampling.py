@@ -16,7 +16,9 @@ class_sizes = st.tuples(st.integers(0, 10**12), st.integers(0, 10**12))
 
 
 def labelled(spark, n_safe, n_landslide):
-    return spark.range(n_safe + n_landslide).withColumn("label", (F.col("id") >= n_safe).cast("int"))
+    return spark.range(n_safe + n_landslide).withColumn(
+        "label", (F.col("id") >= n_safe).cast("int")
+    )
 
 
 def spread_of(counts):
@@ -58,7 +60,8 @@ def test_a_tied_leftover_test_row_goes_to_the_safe_class():
 )
 def test_split_has_exactly_the_sizes_it_reports(spark, sizes, balance, test_sizes, train_sizes):
     split = sampling.split_classes(labelled(spark, *sizes), "id", folds=5, balance=balance)
-    assert (split.class_sizes, split.test_sizes, split.train_sizes) == (sizes, test_sizes, train_sizes)
+    assert split.class_sizes == sizes
+    assert (split.test_sizes, split.train_sizes) == (test_sizes, train_sizes)
     rows = split.rows.toPandas()
     for subset, expected in (("test", test_sizes), ("train", train_sizes)):
         assert tuple(np.bincount(rows.label[rows.subset == subset], minlength=2)) == expected
@@ -106,13 +109,16 @@ def test_balancing_keeps_the_smaller_class_whole(spark, odd_dir):
 
 @pytest.mark.parametrize("job", [jobs.balance_classes, jobs.training_set_build])
 def test_balancing_needs_both_classes(spark, tmp_path, job):
-    data_dir = write_tables(tmp_path, sites=[{"site_id": 1, "label": 1}, {"site_id": 2, "label": 2}])
+    data_dir = write_tables(
+        tmp_path, sites=[{"site_id": 1, "label": 1}, {"site_id": 2, "label": 2}]
+    )
     with pytest.raises(sampling.EmptyClassError, match="safe"):
         job(spark, data_dir)
 
 
 def test_each_area_is_balanced_on_its_own(spark, small_dir):
-    sites, marked = input_frame(small_dir, "sites"), jobs.balance_by_area(spark, small_dir).toPandas()
+    sites = input_frame(small_dir, "sites")
+    marked = jobs.balance_by_area(spark, small_dir).toPandas()
     assert len(marked) == (sites.label.isin([0, 1]) & sites.area_id.notna()).sum()
     for _, area in marked.groupby("area_id"):
         smaller = np.bincount(area.label, minlength=2).min()

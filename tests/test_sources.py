@@ -47,7 +47,9 @@ def test_columns_are_matched_by_name_and_widened(spark, tmp_path):
 def test_a_failed_write_leaves_the_previous_table_readable(spark, table):
     assert not table.exists()
     table.replace(pairs(spark, (1, "old")))
-    failing = spark.range(1).select(F.lit(1).alias("key"), F.raise_error("stop").cast("string").alias("value"))
+    failing = spark.range(1).select(
+        F.lit(1).alias("key"), F.raise_error("stop").cast("string").alias("value")
+    )
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert table.read().collect() == [(1, "old")]
@@ -75,7 +77,9 @@ def test_a_resumed_run_must_have_the_same_settings(spark, tmp_path):
 
 def test_one_area_of_a_map_can_be_replaced_and_read_alone(spark, odd_dir, tmp_path):
     before = set(maps.rule_susceptibility_map(spark, odd_dir, tmp_path).collect())
-    after = maps.rule_susceptibility_map(spark, odd_dir, tmp_path, rule=BASIC_RULE, areas=[2]).collect()
+    after = maps.rule_susceptibility_map(
+        spark, odd_dir, tmp_path, rule=BASIC_RULE, areas=[2]
+    ).collect()
     assert len(after) == len(before)
     assert {row.area_id for row in set(after) - before} == {2}
     area = Workspace(spark, tmp_path).area_map("map").read_area(2)
@@ -115,4 +119,5 @@ def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     assert load() == [("bad_width", None), ("ok", 1)]
     (deliveries / "b.csv").write_text(f"{HEADER.upper()}\n3,2,3,,4,0\n")
     assert load() == [("bad_width", None), ("ok", 1), ("ok", 3)]
-    assert Workspace(spark, tmp_path / "out").table("quarantine").read().first().line_text == "2,cut"
+    quarantine = Workspace(spark, tmp_path / "out").table("quarantine").read()
+    assert quarantine.first().line_text == "2,cut"

@@ -7,27 +7,19 @@ from pyspark.errors import StreamingQueryException
 from slopewise.models.histograms import BoostSettings
 from slopewise.sources.files import Folder
 from slopewise.sources.workspace import Workspace
-from slopewise.streaming import (
-    monitoring,
-    monitoring_sql,
-    rainfall,
-    rainfall_sql,
-    retraining,
-    surveys,
-    surveys_sql,
-)
+from slopewise.streaming import monitoring, rainfall, retraining, surveys
 from tests.odd_tables import odd_tables
-from tests.support import NEUTRAL, arrow_table, assert_matches_sql, moment, write_tables
+from tests.support import NEUTRAL, arrow_table, assert_matches_sql, moment, sql_of, write_tables
 
-# Job, its SQL, the table that arrives, and the last table that a batch writes.
+# The job, the table that arrives, and the last table that a batch writes.
 STREAMS = [
-    (surveys.stream_site_scoring, surveys_sql.STREAM_SITE_SCORING, "site_revisions", "quarantine"),
-    (surveys.stream_class_counts, surveys_sql.STREAM_CLASS_COUNTS, "site_revisions", "counted_sites"),
-    (surveys.stream_factor_correlation, surveys_sql.STREAM_FACTOR_CORRELATION, "site_revisions", "correlations"),
-    (rainfall.stream_map_refresh, rainfall_sql.STREAM_MAP_REFRESH, "rain_updates", "map"),
-    (rainfall.stream_rainfall_alerts, rainfall_sql.STREAM_RAINFALL_ALERTS, "rain_updates", "alerts"),
-    (monitoring.stream_cell_scoring, monitoring_sql.STREAM_CELL_SCORING, "grid_cells", "area_totals"),
-    (monitoring.stream_daily_metrics, monitoring_sql.STREAM_DAILY_METRICS, "holdout_scores", "daily_metrics"),
+    (surveys.stream_site_scoring, "site_revisions", "quarantine"),
+    (surveys.stream_class_counts, "site_revisions", "counted_sites"),
+    (surveys.stream_factor_correlation, "site_revisions", "correlations"),
+    (rainfall.stream_map_refresh, "rain_updates", "map"),
+    (rainfall.stream_rainfall_alerts, "rain_updates", "alerts"),
+    (monitoring.stream_cell_scoring, "grid_cells", "area_totals"),
+    (monitoring.stream_daily_metrics, "holdout_scores", "daily_metrics"),
 ]
 
 
@@ -49,10 +41,8 @@ def stop_before_commit(patch, table, batch):
     patch.setattr(Folder, "create_text", create_unless_marker)
 
 
-@pytest.mark.parametrize(
-    ("job", "sql", "table", "last_write"), STREAMS, ids=[case[0].__name__ for case in STREAMS]
-)
-def test_stream_resumes_after_a_stop(spark, tmp_path, monkeypatch, job, sql, table, last_write):
+@pytest.mark.parametrize(("job", "table", "last_write"), STREAMS)
+def test_stream_resumes_after_a_stop(spark, tmp_path, monkeypatch, job, table, last_write):
     tables = odd_tables()
     rows = tables.pop(table)
     data_dir = write_tables(tmp_path, **tables)
@@ -63,7 +53,15 @@ def test_stream_resumes_after_a_stop(spark, tmp_path, monkeypatch, job, sql, tab
         job(spark, data_dir, tmp_path / "out", files_per_batch=1)
 
     deliver(tmp_path, table, arrow_table(table, rows[2::3]))
-    assert_matches_sql(job(spark, data_dir, tmp_path / "out", files_per_batch=1), data_dir, sql)
+    result = job(spark, data_dir, tmp_path / "out", files_per_batch=1)
+    assert_matches_sql(result, data_dir, sql_of(job.__name__))
+
+
+def test_a_stream_without_deliveries_has_an_empty_result(spark, tmp_path):
+    (tmp_path / "site_revisions.parquet").mkdir()
+    counts = surveys.stream_class_counts(spark, tmp_path, tmp_path / "out")
+    assert counts.columns == ["area_id", "n_safe", "n_landslide", "n_balanced"]
+    assert counts.isEmpty()
 
 
 def test_a_late_reading_moves_an_alert(spark, tmp_path):
@@ -85,7 +83,9 @@ def test_invalid_readings_are_quarantined_once_with_a_reason(spark, tmp_path):
     valid = {"update_id": 0, "cell_id": 1, "observed_at": moment(0), "rainfall": 1.0}
     flaws = [{"observed_at": None}, {"rainfall": float("inf")}, {"cell_id": 2}]
     updates = [valid, *(valid | flaw | {"update_id": n} for n, flaw in enumerate(flaws, 1))]
-    data_dir = write_tables(tmp_path, grid_cells=[NEUTRAL | {"cell_id": 1}], rain_updates=updates * 2)
+    data_dir = write_tables(
+        tmp_path, grid_cells=[NEUTRAL | {"cell_id": 1}], rain_updates=updates * 2
+    )
     rainfall.stream_map_refresh(spark, data_dir, tmp_path / "out")
     quarantine = Workspace(spark, tmp_path / "out").table("quarantine").read()
     assert sorted(quarantine.select("update_id", "reason").collect()) == [
@@ -101,12 +101,16 @@ def test_retraining_waits_for_labels_and_promotes_only_better_models(
     sites = pq.read_table(f"{medium_dir}/sites.parquet").to_pylist()
 
     def deliver_surveys(rows):
-        revisions = (row | {"revision_id": row["site_id"], "surveyed_at": moment(0)} for row in rows)
+        revisions = (
+            row | {"revision_id": row["site_id"], "surveyed_at": moment(0)} for row in rows
+        )
         deliver(tmp_path, "site_revisions", arrow_table("site_revisions", revisions))
 
     def run(trees):
         settings = BoostSettings(trees=trees)
-        log = retraining.stream_model_retraining(spark, data_dir, tmp_path / "out", settings=settings)
+        log = retraining.stream_model_retraining(
+            spark, data_dir, tmp_path / "out", settings=settings
+        )
         return sorted(log.collect())
 
     data_dir = write_tables(tmp_path, sites=sites[:60])

@@ -37,7 +37,9 @@ def test_held_out_quality_and_reports_agree_with_the_test_rows(spark, medium_dir
         return Workspace(spark, tmp_path).table(name).read().toPandas()
 
     quality = stored("metrics").iloc[0]
-    assert (quality.auc, quality.accuracy) == pytest.approx((auc, (test.label == test.prediction).mean()))
+    assert (quality.auc, quality.accuracy) == pytest.approx(
+        (auc, (test.label == test.prediction).mean())
+    )
     cells = stored("confusion_matrix").set_index(["label", "prediction"]).n_rows
     assert cells.to_dict() == test.groupby(["label", "prediction"]).size().to_dict()
     assert len(stored("classification_report")) == 5
@@ -83,7 +85,8 @@ def test_prior_correction_restores_the_landslide_share(spark, medium_dir):
     assert rows.label[rows.subset == "train"].mean() == 0.5
     odds, p = rest.label.mean() / (1 - rest.label.mean()), test.probability
     np.testing.assert_allclose(test.corrected_probability, p * odds / (p * odds + 1 - p))
-    assert abs(test.corrected_probability.mean() - test.label.mean()) < 0.03 < test.label.mean() - p.mean()
+    assert abs(test.corrected_probability.mean() - test.label.mean()) < 0.03
+    assert test.label.mean() - p.mean() > 0.03
 
 
 def test_trained_map_covers_every_cell_and_follows_the_terrain(spark, medium_dir):
@@ -102,9 +105,12 @@ def test_trained_map_covers_every_cell_and_follows_the_terrain(spark, medium_dir
 def test_hazard_on_a_sketched_extent_rises_to_the_east_and_north(spark, medium_dir, tmp_path):
     area = {"area_id": 1, "x_min": 0.0, "x_max": 100.0, "y_min": 0.0, "y_max": 100.0}
     sites = pq.read_table(f"{medium_dir}/sites.parquet")
-    grid = training.extent_susceptibility_map(spark, write_tables(tmp_path, sites=sites, study_areas=[area]))
+    grid = training.extent_susceptibility_map(
+        spark, write_tables(tmp_path, sites=sites, study_areas=[area])
+    )
     raster = grid.toPandas().pivot(index="grid_row", columns="grid_col", values="probability")
-    (south_west, south_east), (north_west, north_east) = raster.to_numpy().reshape(2, 25, 2, 25).mean((1, 3))
+    quarters = raster.to_numpy().reshape(2, 25, 2, 25).mean((1, 3))
+    (south_west, south_east), (north_west, north_east) = quarters
     assert south_west < min(south_east, north_west) and max(south_east, north_west) < north_east
 
 
@@ -116,12 +122,16 @@ def test_a_saved_model_scores_each_survey_once_from_its_own_factors(spark, mediu
     assert sorted(scored.revision_id) == sorted(revisions.revision_id)
     scored = scored[scored.is_scored].merge(revisions[["revision_id", *BASIC.columns]])
     nodes = Workspace(spark, model_dir).table("model").read().toPandas()
-    np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-walk_trees(nodes, scored))), atol=1e-6)
+    np.testing.assert_allclose(
+        scored.probability, 1 / (1 + np.exp(-walk_trees(nodes, scored))), atol=1e-6
+    )
     assert 0.68 < pairwise_auc(scored.label, scored.probability) < 0.90
 
     lacking = arrow_table("site_revisions", []).drop_columns(["twi", "rainfall"])
     with pytest.raises(SchemaError, match=r"column rainfall is missing$"):
-        training.score_revisions(spark, write_tables(tmp_path, site_revisions=lacking), model_dir=model_dir)
+        training.score_revisions(
+            spark, write_tables(tmp_path, site_revisions=lacking), model_dir=model_dir
+        )
 
 
 def test_out_of_fold_scores_are_honest_and_calibrated(spark, medium_dir):
@@ -160,6 +170,6 @@ def test_areas_with_enough_sites_get_a_saved_model(spark, medium_dir, tmp_path):
     tested = stored("samples").read().where("subset = 'test'").groupBy("area_id").count()
     assert dict(tested.collect()) == fitted.set_index("area_id").n_test.to_dict()
     nodes = stored("area_models").read()
-    assert {row.area_id for row in nodes.select("area_id").distinct().collect()} == set(fitted.area_id)
+    assert set(nodes.select("area_id").distinct().toPandas().area_id) == set(fitted.area_id)
     model = TreeEnsemble.from_nodes(nodes.where(nodes.area_id == int(fitted.area_id.min())))
     assert model.factors == EXTENDED and len(set(model.tree_id)) == BoostSettings().trees
