@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slopewise.factors import FACTORS, FactorSet
-from slopewise.functions.numeric import finite_or_null
+from slopewise.functions.numeric import as_column, finite_or_null
 
 
 def clean_factors(names: Iterable[str] = FACTORS) -> list[Column]:
@@ -14,15 +14,18 @@ def clean_factors(names: Iterable[str] = FACTORS) -> list[Column]:
     return [F.col(name) if name == "lithology" else finite_or_null(name) for name in names]
 
 
-def rock_indicator(rock: str) -> Column:
+def rock_indicator(rock: str, lithology: Column | str = "lithology") -> Column:
     """1 where the lithology is exactly `rock`; 0 for any other, and for null."""
-    return F.col("lithology").eqNullSafe(rock).cast("int")
+    return as_column(lithology).eqNullSafe(rock).cast("int")
 
 
-def feature_array(factors: FactorSet) -> Column:
-    """The features of a row as `array<double>`, in training order."""
-    values = [*map(F.col, factors.numeric), *map(rock_indicator, factors.rock_types)]
-    return F.array(*(value.cast("double") for value in values)).alias("features")
+def feature_array(factors: FactorSet, **pinned: float | str) -> Column:
+    """The features of a row as `array<double>` in training order, with any factors `pinned`."""
+    if unknown := pinned.keys() - factors.columns:
+        raise ValueError(f"cannot pin {', '.join(sorted(unknown))}: not among the factors")
+    *numbers, lithology = (F.lit(pinned[n]) if n in pinned else F.col(n) for n in factors.columns)
+    indicators = (rock_indicator(rock, lithology) for rock in factors.rock_types)
+    return F.array(*numbers, *indicators).cast("array<double>").alias("features")
 
 
 def one_hot(level_no: Column, n_levels: int) -> Column:

@@ -81,7 +81,7 @@ class TreeEnsemble:
         nodes = spark.createDataFrame(pa.table({name: getattr(self, name) for name in NODE_FIELDS}))
         return with_feature_names(nodes, self.factors)
 
-    def margin(self) -> Column:
+    def margin(self, **pinned: float | str) -> Column:
         """The model's log-odds for a row, to six decimals; null if a factor is not finite."""
 
         @_scoring_udf("double")
@@ -89,7 +89,7 @@ class TreeEnsemble:
             return pa.array(self.margins(feature_matrix(features)).ravel())
 
         is_complete = is_finite(*self.factors.numeric)
-        return F.when(is_complete, ensemble_margin(feature_array(self.factors)))
+        return F.when(is_complete, ensemble_margin(feature_array(self.factors, **pinned)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `margin`, `probability` and `prediction`. A missing factor column is an error."""
@@ -98,13 +98,9 @@ class TreeEnsemble:
 
     def score_pinned(self, rows: DataFrame, factor: str, value: float | str) -> DataFrame:
         """`score`, plus the `pinned_margin` that each row would have with `factor` at `value`."""
-        return (
-            self.score(rows)
-            .withColumns({"_actual": F.col(factor), factor: F.lit(value)})
-            .withColumn("pinned_margin", self.margin())
-            .withColumn(factor, F.col("_actual"))
-            .drop("_actual")
-        )
+        require_factors(rows, self.factors)
+        margins = {"margin": self.margin(), "pinned_margin": self.margin(**{factor: value})}
+        return with_probability(rows.withColumns(margins))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's mean gain per split, scaled to sum to 1, and its `place`."""

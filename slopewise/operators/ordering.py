@@ -17,6 +17,7 @@ from slopewise.runtime import checkpointed, shuffle_width
 SLICE = "_slice"
 MAX_SLICE_BITS = 16
 _SLICES_PER_UNIT = 8
+_SAMPLE_PER_SLICE = 32
 _PART = "_part"
 
 
@@ -37,12 +38,17 @@ def rounded_slice(value: str) -> Column:
 
 
 def quantile_edges(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
-    """For each column, values that cut it into slices of about equal size. Scans `rows` once."""
-    count = 1 << slice_bits(rows.sparkSession)
-    shares = [step / count for step in range(1, count)]
-    found = rows.approxQuantile(list(columns), shares, 0.25 / count)
+    """For each column, values that cut it into slices of about equal size.
+
+    As in a range sort, they come from a sample whose size depends on the number of slices alone.
+    """
+    wanted = _SAMPLE_PER_SLICE << slice_bits(rows.sparkSession)
+    fraction = min(1.0, wanted / max(rows.count(), 1))
+    sample = rows.select(*columns).sample(fraction, seed=0).toArrow()
+    step = max(1, len(sample) * _SAMPLE_PER_SLICE // wanted)
+    picks = (sorted(sample[name].to_pylist())[step::step] for name in columns)
     # Zero is always an edge, so that an empty table has one too.
-    return [sorted({0.0, *filter(math.isfinite, edges)}) for edges in found]
+    return [sorted({0.0, *edges}) for edges in picks]
 
 
 def with_range_no(rows: DataFrame, column: str, edges: Sequence[float], name: str) -> DataFrame:
@@ -75,7 +81,7 @@ def tally(
     """Aggregate `counters` per group and distinct finite `value`, sliced for `running_totals`.
 
     Ties collapse before the shuffle. Say `is_rounded` for scores with six decimals: they are
-    sliced by arithmetic, which saves the scan that finds quantiles.
+    sliced by arithmetic, which saves the scans that find quantiles.
     """
     counted = rows.groupBy(*by, value).agg(*counters)
     if is_rounded:

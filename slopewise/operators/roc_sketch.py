@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.labels import CLASS_COUNTS, class_counters
 from slopewise.functions.numeric import quotient
 from slopewise.operators.metrics import is_countable
+from slopewise.runtime import for_sketching
 
 QUANTILES = 1_000
 SKETCH_ACCURACY = 5_000
@@ -59,7 +60,7 @@ def _segments(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     descending = Window.partitionBy(*by).orderBy(F.desc("score"))
     return (
-        scored.where(is_countable())
+        for_sketching(scored.where(is_countable()))
         .groupBy(*by)
         .agg(*class_counters(), F.array(*sketches).alias("sketches"))
         .select(*by, *CLASS_COUNTS, F.posexplode("sketches").alias("label", "quantiles"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions.labels import CLASS_COUNTS, CLASS_NAMES, for_own_class, is_labelled
-from slopewise.functions.numeric import count_true, quotient
+from slopewise.functions.numeric import quotient
 from slopewise.operators.ordering import SLICE, hash_slice, running_totals
 from slopewise.runtime import small_frame
 
@@ -183,14 +183,12 @@ def split_classes(
         train_sizes = (min(train_sizes),) * 2
 
     stretches = zip(test_sizes, fold_sizes(train_sizes, folds), strict=True)
-    stretch_no = order.stretch_no([[test, *per_fold] for test, per_fold in stretches])
-    fold = F.col("fold")
-    placed = rows.withColumn("fold", stretch_no - 1).withColumns(
-        {
-            "subset": F.when(fold < 0, "test").when(fold < folds, "train").otherwise("dropped"),
-            "fold": F.when(fold.between(0, folds - 1), fold),
-        }
-    )
+    in_test, *up_to_fold = order.within([[test, *per_fold] for test, per_fold in stretches])
+    subset = F.when(in_test, "test").when(up_to_fold[-1], "train").otherwise("dropped")
+    fold = F.when(in_test, None)
+    for number, is_reached in enumerate(up_to_fold):
+        fold = fold.when(is_reached, number)
+    placed = rows.withColumns({"subset": subset, "fold": fold})
     return Split(placed, order.sizes, test_sizes, train_sizes)
 
 
@@ -227,20 +225,16 @@ class _ClassOrder:
         ]
         self.sizes = tuple(starts[-1] for starts in self._starts)
 
-    def stretch_no(self, lengths: Sequence[Sequence[int]]) -> Column:
-        """Which stretch a row lies in when each class is cut into stretches of these lengths."""
-        ends = [
-            (label, end)
-            for label in (0, 1)
-            for end in accumulate(lengths[label])
-            if end < self.sizes[label]
+    def within(self, lengths: Sequence[Sequence[int]]) -> list[Column]:
+        """Cut each class into stretches of these lengths: is a row in the first, first two, ...?"""
+        ends = [list(accumulate(stretches)) for stretches in lengths]
+        inner = [(c, end - 1) for c in (0, 1) for end in ends[c] if 0 < end < self.sizes[c]]
+        last_draw = {(label, self.sizes[label] - 1): 2**63 - 1 for label in (0, 1)}
+        last_draw |= self._draws_at(inner)
+        return [
+            self._draw <= for_own_class(last_draw.get((0, safe - 1)), last_draw.get((1, slid - 1)))
+            for safe, slid in zip(*ends, strict=True)
         ]
-        cuts = self._draws_at(ends)
-        passed = (
-            count_true(self._draw >= cuts[end] for end in ends if end[0] == label)
-            for label in (0, 1)
-        )
-        return for_own_class(*passed)
 
     def _draws_at(self, ranks: Sequence[tuple[int, int]]) -> Mapping[tuple[int, int], int]:
         """The hash at each `(label, rank)`. Only the slices that hold one are sorted."""

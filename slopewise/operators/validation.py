@@ -10,7 +10,7 @@ from slopewise.factors import EXTENDED, NUMERIC_FACTORS, FactorSet
 from slopewise.functions.labels import class_counters, is_labelled
 from slopewise.functions.numeric import finite_or_null, is_finite, quotient
 from slopewise.operators.ordering import running_totals, tally
-from slopewise.runtime import lookup
+from slopewise.runtime import for_sketching, lookup
 from slopewise.schema import require_columns, require_factors
 
 PERCENTILE_ACCURACY = 5_000
@@ -69,7 +69,7 @@ def factor_percentiles(
         )
 
     return (
-        rows.select(*map(finite_or_null, names))
+        for_sketching(rows.select(*map(finite_or_null, names)))
         .agg(F.array(*map(sketch, names)).alias("all"))
         .select(F.inline("all"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))

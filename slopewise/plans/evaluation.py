@@ -7,6 +7,7 @@ from slopewise.functions.numeric import STATISTIC_DECIMALS
 from slopewise.operators import metrics, roc, roc_sketch
 from slopewise.operators.sampling import FOLDS
 from slopewise.plans.steps import write_evaluation
+from slopewise.runtime import stashed
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
 
@@ -70,7 +71,7 @@ def area_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     by = [*_MODEL, "area_id"]
     areas = read_table(spark, data_dir, "sites", "site_id", "area_id").dropna(subset="area_id")
     scores = _scores(spark, data_dir, "site_id").where(metrics.is_countable())
-    scores = scores.join(areas, "site_id")
+    scores = stashed(scores.join(areas, "site_id"))
     site_counts = scores.groupBy(by).agg(F.count_distinct("site_id").alias("n_sites"))
     summary = roc.score_summary(scores, by).join(site_counts, by)
     return summary.select(*by, "n_rows", "n_sites", *_QUALITY)

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.runtime import core_count
 from slopewise.schema import declared_types, require_columns
 from slopewise.sources.files import Folder, escape_glob
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """Read `columns` (by default all) with their declared types; fail naming any that is unfit."""
@@ -17,11 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) ->
 def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of arriving files, with its declared schema."""
+    """Read a table as a stream of arriving files, with its declared schema.
+
+    A backlog is worked off in batches of `files_per_batch`, or else of a size that suits the cores.
+    """
     schema = ", ".join(f"{name} {kind}" for name, kind in declared_types(table).items())
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * core_count(spark))
     name = f"{table}.parquet"
     # The file source takes a folder or a pattern, so a lone file is given as a pattern.
     pattern = f"{{{name}}}" if Folder(spark, data_dir).is_file(name) else name

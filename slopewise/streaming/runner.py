@@ -25,7 +25,7 @@ def catch_up(
     If no file has ever arrived, it is called once with no rows and no id, to create its tables.
     """
     spark, checkpoint = workspace.spark, f"{workspace.path}/_checkpoints/{name}"
-    view = f"batch_{uuid.uuid4().hex}"
+    views, view = spark.conf.get("spark.sql.globalTempDatabase"), f"batch_{uuid.uuid4().hex}"
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution off, and with it the splitting of
@@ -33,7 +33,7 @@ def catch_up(
         # sort order of an aggregate, with which Spark cannot cache a batch.
         batch.coalesce(shuffle_width(spark)).createOrReplaceGlobalTempView(view)
         try:
-            with cached(spark.table(f"global_temp.{view}")) as rows:
+            with cached(spark.table(f"{views}.{view}")) as rows:
                 # State is committed only if the batch is read whole, even when a replay skips it.
                 rows.write.format("noop").mode("append").save()
                 handle(rows, batch_id)
