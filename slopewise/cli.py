@@ -2,6 +2,7 @@
 
 import argparse
 import ast
+import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 
@@ -57,11 +58,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, **options) -> DataFrame:
-    """Run a job, and store what it returns as the table `result` beside its other tables."""
+    """Run a job, and store what it returns as the table `result` beside its other tables.
+
+    An option such as `settings.trees` changes one field of a parameter's default.
+    """
     job = jobs()[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = output_dir
-    return Workspace(spark, output_dir).write("result", job(spark, data_dir, **options))
+    parameters = inspect.signature(job).parameters
+    arguments = {"output_dir": output_dir} if "output_dir" in parameters else {}
+    for option, value in options.items():
+        parameter, _, field = option.partition(".")
+        if field:
+            whole = arguments.get(parameter, parameters[parameter].default)
+            value = dataclasses.replace(whole, **{field: value})
+        arguments[parameter] = value
+    return Workspace(spark, output_dir).write("result", job(spark, data_dir, **arguments))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -91,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
             default=[],
             type=_option,
             metavar="NAME=VALUE",
-            help="a keyword argument of the job, such as seed=7",
+            help="a keyword argument of the job, such as seed=7 or settings.trees=100",
         )
     return parser
 

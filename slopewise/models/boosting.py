@@ -135,12 +135,14 @@ def _is_in_edge_sample(lot: Column | np.ndarray, size: Column | int) -> Column |
 
 
 def _prior(n_safe: int, n_landslide: int) -> float:
+    """The log-odds that a model starts from, smoothed so that a lone class stays finite."""
     return math.log((n_landslide + 0.5) / (n_safe + 0.5))
 
 
 def _edges_by_fold(
     sample: pa.Table, held_out: Iterable[int | None]
 ) -> dict[int | None, list[np.ndarray]]:
+    """Bin edges for each held-out fold, found without that fold's rows."""
     features, folds = feature_matrix(sample["features"]), sample["fold"].to_numpy()
     return {fold: bin_edges(features[:, folds != fold], BINS) for fold in held_out}
 
@@ -156,6 +158,7 @@ def _binned(rows: pa.Table, held_out: int | None, edges: Sequence[np.ndarray]) -
 
 
 def _packed(fit_id: FitId, booster: Booster) -> pa.Table:
+    """A finished model as one row, with an array per node field."""
     group, fit_no = fit_id
     fields = zip(NODE_FIELDS, zip(*booster.nodes(), strict=True), strict=True)
     arrays = {name: [np.array(values)] for name, values in fields}
@@ -215,6 +218,7 @@ def _fit_across_blocks(
 
 
 def _per_group(values: Mapping[int, int]) -> Column:
+    """The value that belongs to a row's `group`."""
     entries = (F.lit(item).cast("bigint") for pair in values.items() for item in pair)
     return F.create_map(*entries)[F.col("group")]
 
@@ -222,6 +226,7 @@ def _per_group(values: Mapping[int, int]) -> Column:
 def _sampled_edges(
     rows: DataFrame, sizes: Mapping[int, int], held_out: Sequence[int | None]
 ) -> dict[tuple[int, int | None], list[np.ndarray]]:
+    """Bin edges by group and held-out fold."""
     def find_edges(sample: pa.Table) -> pa.Table:
         by_fold = _edges_by_fold(sample, held_out)
         return pa.table({"group": sample["group"][:1], "edges": [list(by_fold.values())]})
@@ -241,6 +246,7 @@ def _sampled_edges(
 def _priors(
     rows: DataFrame, groups: Iterable[int], held_out: Sequence[int | None]
 ) -> dict[tuple[int, int | None], float]:
+    """Starting log-odds by group and held-out fold."""
     counts = rows.groupBy("group", "fold").agg(*class_counters()).collect()
 
     def prior(group: int, fold: int | None) -> float:

@@ -1,0 +1,87 @@
+"""Cutting feature space into regions that each hold a bounded number of distinct points.
+
+The whole space is region 1, and a region r that is too full is cut at one feature's quartiles into
+4r to 4r + 3. The cuts are a table, so there can be any number of them.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.runtime import lookup, small_frame, stashed
+
+_QUARTILES = [0.25, 0.5, 0.75]
+_QUARTILE_ACCURACY = 100
+_CUTS = "step int, region bigint, feature_no int, bounds array<double>"
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The table of cuts, which are made in `n_steps` steps."""
+
+    cuts: DataFrame
+    n_steps: int
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Add the `region` that each row's `features` lie in."""
+        rows = _in_first_region(rows)
+        for step in range(self.n_steps):
+            rows = _descend(rows, self.cuts.where(F.col("step") == step))
+        return rows
+
+
+def cut_into_regions(
+    points: DataFrame, n_features: int, max_points: int
+) -> tuple[Regions, DataFrame, int]:
+    """The regions for distinct `points`, the points with their `region`, and how many there are."""
+    points = _in_first_region(points)
+    cuts, step = small_frame(points.sparkSession, [], _CUTS), 0
+    while True:
+        sizes = points.groupBy("region").agg(F.count("*").alias("size"))
+        n_regions, largest = sizes.agg(F.count("*"), F.max("size")).first()
+        if not n_regions or largest <= max_points:
+            break
+        crowded = lookup(points, sizes.where(F.col("size") > max_points), ["region"])
+        new_cuts = stashed(_quartile_cuts(crowded, n_features, step))
+        if new_cuts.isEmpty():
+            break
+        points = stashed(_descend(points, new_cuts))
+        cuts, step = cuts.unionByName(new_cuts), step + 1
+    return Regions(cuts, step), points, n_regions
+
+
+def _in_first_region(rows: DataFrame) -> DataFrame:
+    """Stored, because the planner would turn a join on a constant into a nested loop."""
+    return stashed(rows.withColumn("region", F.lit(1).cast("bigint")))
+
+
+def _quartile_cuts(points: DataFrame, n_features: int, step: int) -> DataFrame:
+    """Per region, the feature with the most distinct quartiles; equally good ones take turns."""
+    above_least = F.array_distinct(F.filter("quartiles", lambda bound: bound > F.col("least")))
+    bounds = F.when(F.array_size(above_least) > 0, above_least).otherwise(F.array("greatest"))
+    turn = F.pmod(F.col("feature_no") - step, F.lit(n_features))
+    choice = F.max_by(
+        F.struct("feature_no", bounds.alias("bounds")), F.struct(F.array_size(above_least), -turn)
+    )
+    return (
+        points.select("region", F.posexplode("features").alias("feature_no", "value"))
+        .groupBy("region", "feature_no")
+        .agg(
+            F.percentile_approx("value", _QUARTILES, _QUARTILE_ACCURACY).alias("quartiles"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        )
+        .where(F.col("least") < F.col("greatest"))
+        .groupBy("region")
+        .agg(choice.alias("choice"))
+        .select(F.lit(step).alias("step"), "region", "choice.*")
+    )
+
+
+def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move the rows of every region that has a cut into one of its four parts."""
+    value = F.get("features", "feature_no")
+    part = F.array_size(F.filter("bounds", lambda bound: bound <= value))
+    region = F.coalesce(4 * F.col("region") + part, "region")
+    return rows.join(cuts, "region", "left").withColumn("region", region).select(rows.columns)

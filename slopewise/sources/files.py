@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,14 @@ class Folder:
         """Whether `name` exists and is not a folder."""
         return self._system.isFile(self._resolve(name))
 
-    def find(self, pattern: str) -> list[str]:
-        """The names that match a glob pattern."""
+    def size(self, name: str) -> int:
+        """The number of bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._resolve(name)).getLength()
+
+    def last_names(self, pattern: str) -> Iterator[str]:
+        """The base names that match a glob pattern, last first. They are fetched as needed."""
         matches = self._system.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}"))
-        depth = pattern.count("/") + 1
-        return ["/".join(item.getPath().toString().split("/")[-depth:]) for item in matches or ()]
+        return (match.getPath().getName() for match in reversed(matches or ()))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -1,10 +1,11 @@
 """Result tables that a stopped or repeated job cannot damage.
 
-Every write goes to a new Parquet folder, `version=N`, and counts only once its commit marker is
-there. Nothing is overwritten or deleted, so readers always see the last complete state.
+Every write goes to a new Parquet folder, `version=N`, and counts only once its marker is in
+`_commits`. Nothing is overwritten or deleted, so readers always see the last complete state.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,38 +15,40 @@ from slopewise.runtime import lookup
 from slopewise.sources.files import Folder, escape_glob
 
 AREA_GROUP_BITS = 6
-UPSERTS_BEFORE_COMPACTION = 32
+# A table made of more versions than this is rewritten as one. Upserts cost more to read.
+COMPACT_AFTER = {"upsert": 32, "append": 1024}
+_COMMITS = "_commits"
 _AREA_GROUP = "area_group"
 _DELETED = "_deleted"
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Commit:
-    """A finished write. Its marker file holds the schema of the rows."""
+    """A finished write. Its marker file holds the table's schema and key."""
 
     version: int
     mode: str
-    batch: str
+    batch: int | None
+
+    @property
+    def folder(self) -> str:
+        return f"version={self.version:09}"
 
     @property
     def marker(self) -> str:
-        return f"version={self.version}/_COMMIT-{self.mode}-{self.batch}"
+        return f"{_COMMITS}/{self.version:09}-{self.mode}-{self.batch}"
 
     @classmethod
-    def from_marker(cls, marker: str) -> "_Commit":
-        _, mode, batch = marker.split("-")
-        return cls(_version_of(marker), mode, batch)
-
-
-def _version_of(name: str) -> int:
-    return int(name.partition("/")[0].removeprefix("version="))
+    def from_name(cls, name: str) -> "_Commit":
+        version, mode, batch = name.split("-")
+        return cls(int(version), mode, int(batch) if batch.isdigit() else None)
 
 
 class StoredTable:
     """A table with one writer at a time.
 
     A write that names a streaming `batch` is skipped if that batch was committed before, which
-    makes replays after a stop harmless.
+    makes replays after a stop harmless. The column name `version` is reserved.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -55,11 +58,13 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._commits())
+        return any(self._history())
 
     def has_batch(self, batch: int | None) -> bool:
-        """Whether the streaming batch has been committed."""
-        return batch is not None and bool(self._folder.find(f"version=*/_COMMIT-*-{batch}"))
+        """Whether the streaming batch has been committed. Batches come in ascending order."""
+        if batch is None:
+            return False
+        return batch <= next((c.batch for c in self._history() if c.batch is not None), -1)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -67,7 +72,8 @@ class StoredTable:
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `rows`."""
-        return self._read(lambda stored: stored.join(rows, self.key, "left_semi"))
+        keys = rows.select(self.key).distinct()
+        return self._read(lambda stored: stored.join(keys, self.key, "left_semi"))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as read back."""
@@ -91,8 +97,6 @@ class StoredTable:
         if delete_if is not None:
             rows = rows.withColumn(_DELETED, delete_if)
         self._commit(rows, "upsert", batch)
-        if len(self._live_commits()) > UPSERTS_BEFORE_COMPACTION:
-            self._commit(self.read(), "replace", None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
@@ -100,35 +104,43 @@ class StoredTable:
     def _commit(self, rows: DataFrame, mode: str, batch: int | None) -> None:
         if self.has_batch(batch):
             return
-        version = 1 + max(map(_version_of, self._folder.find("version=*")), default=0)
-        self._writer(rows).parquet(f"{self._folder.path}/version={version}")
-        commit = _Commit(version, mode, "none" if batch is None else str(batch))
-        self._folder.create_text(commit.marker, rows.drop(_DELETED).schema.toNullable().toDDL())
+        last_begun = next(self._folder.last_names("version=*"), "0").removeprefix("version=")
+        commit = _Commit(int(last_begun) + 1, mode, batch)
+        self._writer(rows).parquet(f"{self._folder.path}/{commit.folder}")
+        layout = {"fields": rows.drop(_DELETED).schema.toNullable().toDDL(), "key": self.key}
+        self._folder.create_text(commit.marker, json.dumps(layout))
+        if mode in COMPACT_AFTER and len(self._live_commits()) > COMPACT_AFTER[mode]:
+            self._commit(self.read(), "replace", None)
 
-    def _commits(self) -> list[_Commit]:
-        return sorted(map(_Commit.from_marker, self._folder.find("version=*/_COMMIT-*")))
+    def _history(self) -> Iterator[_Commit]:
+        """The commits, newest first."""
+        return map(_Commit.from_name, self._folder.last_names(f"{_COMMITS}/[0-9]*"))
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((c.version for c in commits if c.mode == "replace"), default=0)
-        return [commit for commit in commits if commit.version >= start]
+        """The last replacement and the commits after it, oldest first."""
+        commits = []
+        for commit in self._history():
+            commits.append(commit)
+            if commit.mode == "replace":
+                break
+        return commits[::-1]
 
     def _read(self, pick: Callable[[DataFrame], DataFrame], *folder_fields: str) -> DataFrame:
         """The current rows of the keys that `pick` keeps."""
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
-        fields = self._folder.read_text(commits[-1].marker)
-        schema = ", ".join([fields, f"{_DELETED} boolean", "version int", *folder_fields])
-        folders = [escape_glob(f"{self._folder.path}/version={c.version}") for c in commits]
+        layout = json.loads(self._folder.read_text(commits[-1].marker))
+        schema = ", ".join([layout["fields"], f"{_DELETED} boolean", "version int", *folder_fields])
+        folders = [escape_glob(f"{self._folder.path}/{c.folder}") for c in commits]
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         stored = reader.parquet(*folders)
         rows, columns = pick(stored), stored.columns[: stored.columns.index(_DELETED)]
         upserts = [commit.version for commit in commits[1:] if commit.mode == "upsert"]
         if upserts:
             changes = rows.where(F.col("version").isin(upserts))
-            newest = changes.groupBy(self.key).agg(F.max("version").alias("_newest"))
-            rows = lookup(rows, newest, self.key, "left")
+            newest = changes.groupBy(layout["key"]).agg(F.max("version").alias("_newest"))
+            rows = lookup(rows, newest, layout["key"], "left")
             rows = rows.where(F.col("version") >= F.coalesce("_newest", "version"))
         if any(commit.mode == "upsert" for commit in commits):
             rows = rows.where(~F.col(_DELETED).eqNullSafe(True))

@@ -17,6 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) ->
     return rows.selectExpr(*(f"CAST(`{name}` AS {to}) AS `{name}`" for name, to in types.items()))
 
 
+def table_sizes(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, int]:
+    """Each table's size in bytes, by which a resumed job notices that its input has changed."""
+    folder = Folder(spark, data_dir)
+    return {table: folder.size(f"{table}.parquet") for table in tables}
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -48,4 +48,4 @@ class Workspace:
         if not folder.is_file(_SETTINGS_FILE):
             folder.create_text(_SETTINGS_FILE, text)
         elif folder.read_text(_SETTINGS_FILE) != text:
-            raise ValueError(f"{self.path} holds a run with other settings; use a new folder")
+            raise ValueError(f"{self.path} holds a run with other settings or inputs")

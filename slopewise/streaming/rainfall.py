@@ -11,7 +11,7 @@ from slopewise.operators.revisions import latest
 from slopewise.runtime import cached, lookup, run_together
 from slopewise.sources.tables import read_stream, read_table
 from slopewise.sources.workspace import Workspace
-from slopewise.streaming.runner import catch_up
+from slopewise.streaming.runner import catch_up, without_copies
 
 _READING_ORDER = ("observed_at", "update_id")
 
@@ -79,7 +79,7 @@ def stream_rainfall_alerts(
             alerts.upsert(_hazardous_readings(replayed), batch, delete_if=was_hazardous)
 
     readings = read_stream(spark, data_dir, "rain_updates", files_per_batch)
-    valid = readings.where(_reading_problem().isNull()).dropDuplicates(["update_id"])
+    valid = without_copies(readings.where(_reading_problem().isNull()), "update_id")
     catch_up(valid, workspace, "alerts", review)
     return alerts.read()
 

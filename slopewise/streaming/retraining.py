@@ -16,7 +16,7 @@ from slopewise.plans.steps import staged_model
 from slopewise.runtime import cached, small_frame
 from slopewise.sources.tables import read_stream, read_table
 from slopewise.sources.workspace import Workspace
-from slopewise.streaming.runner import catch_up
+from slopewise.streaming.runner import catch_up, without_copies
 
 _LOG = (
     "model_no int, mapping_model_no int, n_new_labels bigint, n_train bigint, n_test bigint,"
@@ -43,11 +43,11 @@ def stream_model_retraining(
     a site that tests it. Returns `training_log`, one row per batch; see also `load_mapping_model`.
     """
     workspace = Workspace(spark, output_dir)
-    workspace.pin_settings(data_dir=data_dir, factors=factors, seed=seed)
+    workspace.pin_settings(factors=factors, seed=seed)
     trainer = _Trainer(workspace, factors, settings, min_new_labels, seed)
     trainer.start(read_table(spark, data_dir, "sites"))
     revisions = read_stream(spark, data_dir, "site_revisions", files_per_batch)
-    catch_up(revisions.dropDuplicates(["revision_id"]), workspace, "retraining", trainer.take_batch)
+    catch_up(without_copies(revisions, "revision_id"), workspace, "retraining", trainer.take_batch)
     return trainer.log.read()
 
 

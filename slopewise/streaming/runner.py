@@ -1,8 +1,10 @@
-"""Running a stream through a batch handler until it has caught up."""
+"""What the streaming jobs share: catching up, dropping copies and keeping totals."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,24 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
-    if not Folder(spark, checkpoint).find("commits/[0-9]*"):
+    if not any(Folder(spark, checkpoint).last_names("commits/[0-9]*")):
         handle(small_frame(spark, [], stream.schema.toDDL()), None)
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, however often or late its integer `key` arrives. The state is the keys.
+
+    Streaming deduplication has no partial step of its own, so copies are first thinned out where
+    they are read. Otherwise a row that is repeated without end would flood one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def updated_totals(totals: StoredTable, changes: DataFrame) -> DataFrame:
     """For the keys in `changes`, the stored totals plus the sums of the changes' other columns."""
     sums = [F.sum(name).alias(name) for name in changes.columns if name not in totals.key]

@@ -11,7 +11,7 @@ from slopewise.operators.revisions import VERSION_ORDER, is_active, latest
 from slopewise.operators.validation import missing_factor_reason
 from slopewise.sources.tables import read_stream
 from slopewise.sources.workspace import Workspace
-from slopewise.streaming.runner import catch_up, updated_totals
+from slopewise.streaming.runner import catch_up, updated_totals, without_copies
 
 
 def stream_site_scoring(
@@ -105,6 +105,6 @@ def stream_factor_correlation(
 
 
 def _distinct_surveys(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Each revision that is no withdrawal, once. The state is one id per revision."""
+    """Each revision that is no withdrawal, once."""
     revisions = read_stream(spark, data_dir, "site_revisions", files_per_batch)
-    return revisions.where(is_active()).dropDuplicates(["revision_id"])
+    return without_copies(revisions.where(is_active()), "revision_id")

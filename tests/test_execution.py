@@ -9,7 +9,7 @@ from slopewise import cli
 from slopewise.plans import evaluation, inventory, maps, rules, sampling, stored_model
 from slopewise.runtime import lookup, shared_folder, spread
 from slopewise.sources.workspace import Workspace
-from tests.support import final_plan, session_settings
+from tests.support import final_plan, session_settings, write_tables
 
 
 @pytest.mark.parametrize(
@@ -73,3 +73,10 @@ def test_command_line_passes_options_and_stores_the_result(spark, odd_dir, tmp_p
     cli.main(["site_preview", "--data", odd_dir, "--output", str(tmp_path), "--set", "count=2"])
     result = Workspace(spark, tmp_path).table("result").read()
     assert sorted(row.site_id for row in result.collect()) == [-10, -7]
+
+
+def test_a_dotted_option_changes_one_field_of_a_default(spark, tmp_path):
+    data_dir = write_tables(tmp_path, grid_cells=[{"cell_id": 1, "x": 4.0, "y": 21.0}])
+    options = {"terrain.river_x": 1, "terrain.metres_per_unit": 10}
+    cell = cli.run_job(spark, "coordinate_factor_layers", data_dir, tmp_path, **options).first()
+    assert (cell.river_m, cell.road_m) == (30, 10)

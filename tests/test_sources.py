@@ -57,7 +57,7 @@ def test_a_failed_write_leaves_the_previous_table_readable(spark, table):
 
 
 def test_upserts_replace_delete_and_ignore_replays_across_a_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setitem(store.COMPACT_AFTER, "upsert", 2)
     table.upsert(pairs(spark, (1, "a"), (2, "a"), (3, "a")), batch=0)
     table.upsert(pairs(spark, (2, "b"), (3, None)), batch=1, delete_if=F.isnull("value"))
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
@@ -68,6 +68,14 @@ def test_upserts_replace_delete_and_ignore_replays_across_a_compaction(spark, ta
     assert table.read_matching(pairs(spark, (2, "x"), (2, "y"), (4, "z"))).collect() == [(2, "b")]
 
 
+def test_a_reader_need_not_know_the_key(spark, tmp_path):
+    keyed = Workspace(spark, tmp_path).table("pairs", key=["key"])
+    keyed.replace(pairs(spark, (1, "a"), (2, "a")))
+    keyed.upsert(pairs(spark, (2, "b")))
+    rows = Workspace(spark, tmp_path).table("pairs").read()
+    assert sorted(rows.collect()) == [(1, "a"), (2, "b")]
+
+
 def test_a_resumed_run_must_have_the_same_settings(spark, tmp_path):
     Workspace(spark, tmp_path).pin_settings(seed=1)
     Workspace(spark, tmp_path).pin_settings(seed=1)
