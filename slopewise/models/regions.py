@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.runtime import lookup, small_frame, stashed
+from slopewise.runtime import small_frame, stashed
 
 _QUARTILES = [0.25, 0.5, 0.75]
 _QUARTILE_ACCURACY = 100
@@ -42,7 +42,7 @@ def cut_into_regions(
         n_regions, largest = sizes.agg(F.count("*"), F.max("size")).first()
         if not n_regions or largest <= max_points:
             break
-        crowded = lookup(points, sizes.where(F.col("size") > max_points), ["region"])
+        crowded = points.join(stashed(sizes.where(F.col("size") > max_points)), "region")
         new_cuts = stashed(_quartile_cuts(crowded, n_features, step))
         if new_cuts.isEmpty():
             break

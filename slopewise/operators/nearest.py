@@ -94,7 +94,7 @@ def tile_candidates(cells: DataFrame, features: DataFrame, few: int = FEW) -> Da
     settled = []
     while True:
         pairs = checkpointed(pairs)
-        crowded = checkpointed(_crowded_tiles(pairs, few))
+        crowded = stashed(_crowded_tiles(pairs, few))
         if crowded.isEmpty():
             columns = [*_TILE, *_FEATURE, *_EXTENT]
             return reduce(DataFrame.union, (part.select(columns) for part in [*settled, pairs]))

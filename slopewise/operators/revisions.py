@@ -32,9 +32,10 @@ def latest(rows: DataFrame, key: str, order: Sequence[str], *aggregates: Column)
 
     As an aggregate, this reduces a hot key before the shuffle, and also works on a stream.
     """
-    values = [name for name in rows.columns if name != key]
-    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    return rows.groupBy(key).agg(last, *aggregates).select("*", "_last.*").drop("_last")
+    last = F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("_last")
+    # A wrapped key gets its own shuffle, which leaves a preceding join free to split hot keys.
+    reduced = rows.groupBy(F.struct(key).alias("_key")).agg(last, *aggregates)
+    return reduced.select("_last.*", "*").drop("_key", "_last")
 
 
 def merge_revisions(sites: DataFrame, revisions: DataFrame) -> DataFrame:

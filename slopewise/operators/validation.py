@@ -10,7 +10,7 @@ from slopewise.factors import EXTENDED, NUMERIC_FACTORS, FactorSet
 from slopewise.functions.labels import class_counters, is_labelled
 from slopewise.functions.numeric import finite_or_null, is_finite, quotient
 from slopewise.operators.ordering import running_totals, tally
-from slopewise.runtime import for_sketching, lookup
+from slopewise.runtime import for_sketching, lookup, stashed
 from slopewise.schema import require_columns, require_factors
 
 PERCENTILE_ACCURACY = 5_000
@@ -85,7 +85,7 @@ def frequency_ratios(sites: DataFrame, names: Sequence[str] = NUMERIC_FACTORS) -
         .where(is_finite("value"))
     )
     counts = tally(values, ["factor"], "value", [F.count("*").alias("n"), *class_counters()])
-    ranked = running_totals(counts, ["factor"], ["value"], ["n", "n_landslide"])
+    ranked = running_totals(stashed(counts), ["factor"], ["value"], ["n", "n_landslide"])
     decile = quotient(10 * F.col("n_before"), F.col("n_total")).cast("int")
     overall_share = F.max("n_landslide_total") / F.max("n_total")
     return ranked.groupBy("factor", decile.alias("decile")).agg(

@@ -24,6 +24,7 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -62,7 +63,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def stashed(rows: DataFrame) -> DataFrame:
-    """`checkpointed` for large tables: as Parquet, which is compact and has a known size."""
+    """`checkpointed` as Parquet, which is compact and tells the planner the table's true size.
+
+    A stashed side of a join is thus broadcast if it is small, before the other side is shuffled.
+    """
     path = f"{shared_folder(rows.sparkSession)}/slopewise-stash-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

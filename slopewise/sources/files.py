@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,5 +55,15 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The path of a new, uniquely named subfolder, which is removed after the `with` block."""
+        name = f"slopewise-scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._resolve(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._resolve(name), True)
+
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")

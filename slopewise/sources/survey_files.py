@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopewise.factors import BASIC, FACTORS, NUMERIC_FACTORS
-from slopewise.runtime import lookup, stashed
+from slopewise.runtime import stashed
 from slopewise.schema import declared_types
 
 FIELDS = ("site_id", *FACTORS, "label")
@@ -52,7 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of `bad_header`, `bad_width`, `bad_value` and `ok`. Only
     `ok` lines carry values; empty fields and columns that the file lacks are null.
     """
-    body = lookup(lines.where(F.col("line_no") != 1), _headers(lines), ["file_id"], "left")
+    body = lines.where(F.col("line_no") != 1).join(stashed(_headers(lines)), "file_id", "left")
     body = body.withColumn("fields", F.split("line_text", ","))
     body = body.withColumns({name: _field_text(name) for name in FIELDS})
     status = (

@@ -1,6 +1,5 @@
 """What the streaming jobs share: catching up, dropping copies and keeping totals."""
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -8,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.runtime import cached, shuffle_width, small_frame
+from slopewise.runtime import shared_folder, small_frame
 from slopewise.sources.files import Folder
 from slopewise.sources.store import StoredTable
 from slopewise.sources.workspace import Workspace
@@ -27,20 +26,13 @@ def catch_up(
     If no file has ever arrived, it is called once with no rows and no id, to create its tables.
     """
     spark, checkpoint = workspace.spark, f"{workspace.path}/_checkpoints/{name}"
-    views, view = spark.conf.get("spark.sql.globalTempDatabase"), f"batch_{uuid.uuid4().hex}"
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution off, and with it the splitting of
-        # hot join keys; the view hands the batch over to the job's session. Coalescing forgets the
-        # sort order of an aggregate, with which Spark cannot cache a batch.
-        batch.coalesce(shuffle_width(spark)).createOrReplaceGlobalTempView(view)
-        try:
-            with cached(spark.table(f"{views}.{view}")) as rows:
-                # State is committed only if the batch is read whole, even when a replay skips it.
-                rows.write.format("noop").mode("append").save()
-                handle(rows, batch_id)
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        # Landing the batch runs its stateful operators exactly once. Reading it back gives the
+        # handler a table of known size in the job's session, where adaptive execution is on.
+        with Folder(spark, shared_folder(spark)).scratch() as folder:
+            batch.write.parquet(f"{folder}/batch")
+            handle(spark.read.schema(batch.schema).parquet(f"{folder}/batch"), batch_id)
 
     query = (
         stream.writeStream.foreachBatch(run_batch)
