@@ -48,8 +48,9 @@ def run_per_block(
     While there are fewer groups than cores, each is sent to several tasks that share its jobs.
     """
     spark = rows.sparkSession
-    lanes = min(len(jobs), math.ceil(core_count(spark) / max(n_groups, 1)))
-    width = shuffle_width(spark) * (_TASKS_PER_CORE if n_groups > 1 else 1)
+    cores, n_groups = core_count(spark), max(n_groups, 1)
+    lanes = min(len(jobs), math.ceil(cores / n_groups))
+    width = min(n_groups * lanes, max(_TASKS_PER_CORE * cores, shuffle_width(spark)))
     first_task = F.pmod(F.xxhash64(*by), F.lit(width))
 
     def run_lane(block: pa.Table) -> pa.Table:

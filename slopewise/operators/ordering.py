@@ -133,9 +133,11 @@ def _slice_offsets(
     sums: Sequence[str],
     carry: Sequence[str],
 ) -> DataFrame:
+    # A plain column keeps the aggregation hash-based; a struct would make it sort.
+    position = F.struct(*order) if len(order) > 1 else order[0]
     slices = rows.groupBy(*by, SLICE).agg(
         *(F.sum(name).alias(name) for name in sums),
-        *(F.max_by(name, F.struct(*order)).alias(f"{name}_last") for name in carry),
+        *(F.max_by(name, position).alias(f"{name}_last") for name in carry),
     )
     across = Window.partitionBy(*by).orderBy(SLICE)
     so_far = across.rowsBetween(Window.unboundedPreceding, Window.currentRow)
