@@ -28,7 +28,7 @@ def list_column(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def with_block_no(rows: DataFrame, by: Sequence[str], key: str, block_rows: int) -> DataFrame:
+def _with_block_no(rows: DataFrame, by: Sequence[str], key: str, block_rows: int) -> DataFrame:
     """Add `block_no`, which cuts each group at random into blocks of about `block_rows` or less."""
     n_blocks = F.ceil(F.count("*") / block_rows).alias("_n_blocks")
     counted = lookup(rows, rows.groupBy(*by).agg(n_blocks), by)
@@ -79,7 +79,7 @@ def score_per_group(
     The models stay a table and meet the rows in a shuffle. A large group is scored in several
     blocks, each with a copy of its model.
     """
-    blocks = with_block_no(rows, by, key, block_rows)
+    blocks = _with_block_no(rows, by, key, block_rows)
     keys = [*by, "block_no"]
     # The planner cannot know how large fitted models are, so it must not broadcast them.
     copies = blocks.select(keys).distinct().hint("shuffle_hash").join(models, list(by))
@@ -91,6 +91,7 @@ def score_per_group(
         return block.select(kept_names).append_column(name, scores)
 
     width = shuffle_width(rows.sparkSession)
+    # Both sides descend from `rows`; fresh column aliases let Spark tell them apart.
     left, right = (
         side.toDF(*side.columns).repartition(width, *keys).groupBy(*map(F.col, keys))
         for side in (blocks, copies)

@@ -32,7 +32,10 @@ def hash_slice(spark: SparkSession, draw: Column) -> Column:
 
 
 def rounded_slice(value: str) -> Column:
-    """The slice of a score rounded to six decimals; it holds 125,000 distinct scores at most."""
+    """The slice of a score rounded to six decimals, which has 125,000 distinct scores at most.
+
+    Only scores beyond ±4,096, far outside what rules and models give, share the two end slices.
+    """
     limit = F.lit(2.0 ** (MAX_SLICE_BITS - 1))
     return F.floor(F.greatest(-limit, F.least(limit, F.col(value) * _SLICES_PER_UNIT)))
 

@@ -24,6 +24,7 @@ SEED = 42
 TEST_SHARE = 0.3
 FOLDS = 5
 _DRAW = "_draw"
+_MAX_DRAW = 2**63 - 1
 
 
 class EmptyClassError(ValueError):
@@ -226,15 +227,17 @@ class _ClassOrder:
         self.sizes = tuple(starts[-1] for starts in self._starts)
 
     def within(self, lengths: Sequence[Sequence[int]]) -> list[Column]:
-        """Cut each class into stretches of these lengths: is a row in the first, first two, ...?"""
-        ends = [list(accumulate(stretches)) for stretches in lengths]
-        inner = [(c, end - 1) for c in (0, 1) for end in ends[c] if 0 < end < self.sizes[c]]
-        last_draw = {(label, self.sizes[label] - 1): 2**63 - 1 for label in (0, 1)}
-        last_draw |= self._draws_at(inner)
-        return [
-            self._draw <= for_own_class(last_draw.get((0, safe - 1)), last_draw.get((1, slid - 1)))
-            for safe, slid in zip(*ends, strict=True)
-        ]
+        """For each stretch of these lengths per class: does a row lie in it or an earlier one?
+
+        The answer is null rather than false while the class's stretches so far are all empty.
+        """
+        last_draws = [[] for _ in lengths]
+        ends = [(label, end) for label in (0, 1) for end in accumulate(lengths[label])]
+        found = self._draws_at([(c, end - 1) for c, end in ends if 0 < end < self.sizes[c]])
+        for label, end in ends:
+            is_whole_class = end == self.sizes[label]
+            last_draws[label].append(_MAX_DRAW if is_whole_class else found.get((label, end - 1)))
+        return [self._draw <= for_own_class(*pair) for pair in zip(*last_draws, strict=True)]
 
     def _draws_at(self, ranks: Sequence[tuple[int, int]]) -> Mapping[tuple[int, int], int]:
         """The hash at each `(label, rank)`. Only the slices that hold one are sorted."""

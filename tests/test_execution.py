@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -80,3 +82,8 @@ def test_a_dotted_option_changes_one_field_of_a_default(spark, tmp_path):
     options = {"terrain.river_x": 1, "terrain.metres_per_unit": 10}
     cell = cli.run_job(spark, "coordinate_factor_layers", data_dir, tmp_path, **options).first()
     assert (cell.river_m, cell.road_m) == (30, 10)
+
+
+def test_the_job_list_names_every_job():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listed, re.MULTILINE) == list(cli.jobs())

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from slopewise.plans import diagnostics, features, inventory, maps
 from slopewise.runtime import small_frame
 from slopewise.schema import SchemaError
 from slopewise.sources import store
+from slopewise.sources.files import Folder
 from slopewise.sources.survey_files import read_lines
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
@@ -76,6 +79,13 @@ def test_a_reader_need_not_know_the_key(spark, tmp_path):
     assert sorted(rows.collect()) == [(1, "a"), (2, "b")]
 
 
+def test_a_scratch_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "kept.txt").touch()
+    with Folder(spark, tmp_path).scratch() as scratch:
+        Path(scratch, "batch").touch()
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+
+
 def test_a_resumed_run_must_have_the_same_settings(spark, tmp_path):
     Workspace(spark, tmp_path).pin_settings(seed=1)
     Workspace(spark, tmp_path).pin_settings(seed=1)

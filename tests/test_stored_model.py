@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from slopewise.factors import FACTORS, NUMERIC_FACTORS
-from slopewise.models import ensemble
+from slopewise.models import ensemble, leaf_tables
 from slopewise.plans import stored_model
 from slopewise.sources.tables import read_table
 from tests.support import input_frame, pairwise_auc, usable_frame, walk_trees
@@ -46,6 +46,27 @@ def test_a_tree_with_hundreds_of_leaves(spark, odd_dir):
     np.testing.assert_allclose(scored.margin, walk_trees(nodes, sites))
 
 
+def test_margins_after_some_trees_are_right_across_several_tables(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(leaf_tables, "_WORDS_PER_TABLE", 32)
+    sites, nodes = usable_frame(small_dir), input_frame(small_dir, "tree_nodes")
+    model = ensemble.TreeEnsemble.from_nodes(read_table(spark, small_dir, "tree_nodes"))
+    rocks = (sites.lithology == rock for rock in model.factors.rock_types)
+    features = np.array([*(sites[name] for name in model.factors.numeric), *rocks], dtype=float)
+    sizes = (1, 32, 75, 200)
+    for size, margins in zip(sizes, model.margins(features, sizes).T, strict=True):
+        first_trees = nodes[nodes.tree_id.rank(method="dense") <= size]
+        np.testing.assert_allclose(margins, walk_trees(first_trees, sites), atol=1e-9)
+
+
+def test_a_numeric_factor_can_be_pinned(spark, odd_dir):
+    pinned = stored_model.mudstone_scenario_map(spark, odd_dir, factor="slope", value=5).toPandas()
+    cells = pinned.merge(input_frame(odd_dir, "grid_cells")).assign(slope=5.0)
+    margins = walk_trees(input_frame(odd_dir, "tree_nodes"), cells)
+    np.testing.assert_allclose(cells.scenario_probability, 1 / (1 + np.exp(-margins)))
+    with pytest.raises(ValueError, match="cannot pin snow"):
+        stored_model.mudstone_scenario_map(spark, odd_dir, factor="snow", value=1)
+
+
 def test_partial_dependence_equals_rescoring_every_pinned_copy(spark, odd_dir):
     sites, nodes = input_frame(odd_dir, "sites"), input_frame(odd_dir, "tree_nodes")
     sites = sites[np.isfinite(sites[list(NUMERIC_FACTORS)]).all(axis=1)]
