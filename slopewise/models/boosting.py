@@ -31,7 +31,7 @@ from slopewise.runtime import checkpointed, shared_folder, shuffle_width, stashe
 BINS = 64
 EDGE_SAMPLE_ROWS = 20_000
 GROUPS_PER_WAVE = 64
-_TREES_PER_CACHE = 4
+_TREES_PER_CACHE = 2
 _CACHES_PER_CHECKPOINT = 8
 _PACKED = "group bigint, fit_no bigint, " + ", ".join(
     f"{name} array<{kind}>" for name, kind in NODE_FIELDS.items()

@@ -80,7 +80,6 @@ def test_many_blocks_give_the_same_models_as_one_even_if_their_cache_is_lost(sit
 
     tree_reduce = RDD.treeReduce
     monkeypatch.setattr(RDD, "treeReduce", reduce_then_lose_cache)
-    monkeypatch.setattr(boosting, "_TREES_PER_CACHE", 2)
     monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 2)
     found = boosting.fit_models(sites.repartition(3), EXTENDED, fits, block_rows=150)
     for pair in zip(found, expected, strict=True):
