@@ -1,6 +1,6 @@
 """Missing-value policy, rounding and the logistic link."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,9 +40,17 @@ def linear(name: str, gradient: float, intercept: float = 0.0) -> Column:
     return intercept + gradient * finite_or_null(name)
 
 
+def total_of(values: Sequence[Column]) -> Column:
+    """The sum of the values as a balanced expression, which stays shallow however many they are."""
+    if len(values) < 2:
+        return values[0] if values else F.lit(0)
+    middle = len(values) // 2
+    return total_of(values[:middle]) + total_of(values[middle:])
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row."""
-    return sum((condition.cast("int") for condition in conditions), F.lit(0))
+    return total_of([condition.cast("int") for condition in conditions])
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slopewise.functions.numeric import is_finite, logistic
+from slopewise.functions.numeric import is_finite, logistic, total_of
 
 POINTS_PER_LOG_ODDS = 10.0
 
@@ -76,7 +76,7 @@ class Rule:
 
     def points(self) -> Column:
         """The unrounded sum of the terms; null if a number that they read is not finite."""
-        total = sum((term.points() for term in self.terms), F.lit(0.0))
+        total = total_of([term.points() for term in self.terms])
         return F.when(is_finite(*self.numeric_factors), total)
 
 

@@ -1,10 +1,12 @@
 """Applying hazard rules to tables: presets, user-written rule sets and what-if scenarios."""
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from slopewise.factors import NUMERIC_FACTORS
 from slopewise.functions.labels import predicted_class
@@ -77,12 +79,12 @@ def under_scenarios(cells: DataFrame, scenarios: DataFrame) -> DataFrame:
         F.coalesce(finite_or_null("rain_shift"), F.lit(0.0)).alias("rain_shift"),
     )
     listed = collect_settings(settings, MAX_SCENARIOS, "scenarios")
-    literals = F.array(*(F.struct(*map(F.lit, row)) for row in listed))
+    literals = F.from_json(
+        F.lit(json.dumps([row.asDict() for row in listed])), ArrayType(settings.schema)
+    )
     scenario = F.col("_scenario")
     return (
-        cells.withColumn(
-            "_scenario", F.explode(literals.cast(f"array<{settings.schema.simpleString()}>"))
-        )
+        cells.withColumn("_scenario", F.explode(literals))
         .withColumns(
             {
                 "scenario_id": scenario.scenario_id,

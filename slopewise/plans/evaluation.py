@@ -51,6 +51,7 @@ def best_candidate(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) ->
             ),
         )
     )
+    # The only unpartitioned step: it sees one row per candidate.
     place = F.row_number().over(Window.orderBy(F.desc_nulls_last("mean_auc"), *_MODEL))
     return (
         read_table(spark, data_dir, "candidates")

@@ -41,6 +41,14 @@ def test_ignored_terms_are_reported_with_a_reason(spark, odd_dir, tmp_path):
     ]
 
 
+def test_a_rule_set_can_have_a_thousand_terms(spark, tmp_path):
+    term = {"rule_set": "long", "kind": "linear", "factor": "slope", "weight": 0.5}
+    terms = [term | {"term_id": number, "anchor": float(number)} for number in range(1000)]
+    data_dir = write_tables(tmp_path, rule_terms=terms, sites=[NEUTRAL | {"site_id": 1}])
+    score = rules.custom_rule_scores(spark, data_dir).first().score
+    assert score == sum(0.5 * (20 - number) for number in range(1000))
+
+
 def test_fitted_weights_maximise_the_likelihood(spark, small_dir, tmp_path):
     sites = usable_frame(small_dir).query("lithology != 'Granite'")
     records = sites[["site_id", "label", *NEUTRAL]].to_dict("records")
