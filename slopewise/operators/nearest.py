@@ -60,9 +60,13 @@ def with_nearest(
     candidates = stashed(tile_candidates(placed, usable, few))
 
     probes = _in_tiles(cells, candidates, "left")
-    measured = probes.join(candidates.select(*_TILE, *_FEATURE), _TILE, "left")
-    metres = METRES_PER_UNIT * F.sqrt(_squared_length(lambda a: F.col(a) - F.col(f"feature_{a}")))
-    measured = measured.withColumn("_metres", F.when(is_point(), metres))
+    to_feature, to_favourite = _distance_to("feature_"), _distance_to("favourite.feature_")
+    is_beaten = to_feature > to_favourite + _TIE_SLACK
+    measured = (
+        probes.join(candidates.select(*_TILE, *_FEATURE, "favourite"), _TILE, "left")
+        .where(~is_beaten.eqNullSafe(True))
+        .withColumn("_metres", F.when(is_point(), METRES_PER_UNIT * to_feature))
+    )
     ranking = F.struct(F.floor(F.col("_metres") * 10**DISTANCE_DECIMALS + 0.5), "feature_id")
     nearest = []
     for kind in kinds:
@@ -93,13 +97,13 @@ def tile_candidates(cells: DataFrame, features: DataFrame, few: int = FEW) -> Da
 
     settled = []
     while True:
-        pairs = checkpointed(pairs)
+        pairs = checkpointed(_without_hopeless(pairs))
         crowded = stashed(_crowded_tiles(pairs, few))
         if crowded.isEmpty():
-            columns = [*_TILE, *_FEATURE, *_EXTENT]
+            columns = [*_TILE, *_FEATURE, *_EXTENT, "favourite"]
             return reduce(DataFrame.union, (part.select(columns) for part in [*settled, pairs]))
         settled.append(pairs.join(crowded, _RIVALS, "left_anti"))
-        pairs = _without_hopeless(_cut(pairs, crowded, cells))
+        pairs = _cut(pairs, crowded, cells)
 
 
 def _boxes(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -166,7 +170,7 @@ def _cut(pairs: DataFrame, crowded: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _without_hopeless(pairs: DataFrame) -> DataFrame:
-    """Drop the features that the one nearest the tile's centre beats everywhere in the tile."""
+    """Add the `favourite`, nearest the tile's centre, and drop features it beats everywhere."""
 
     def sides(axis: str) -> list[Column]:
         return [F.col(f"{axis}_low"), F.col(f"{axis}_high")]
@@ -192,6 +196,11 @@ def _without_hopeless(pairs: DataFrame) -> DataFrame:
     return lookup(pairs, favourites, _RIVALS).where(~is_hopeless)
 
 
+def _distance_to(prefix: str) -> Column:
+    """A cell's distance, in map units, to the feature whose coordinates start with `prefix`."""
+    return F.sqrt(_squared_length(lambda axis: F.col(axis) - F.col(prefix + axis)))
+
+
 def _squared_length(offset: Callable[[str], Column]) -> Column:
     """The squared length of per-axis offsets; the null offset along a line counts as 0."""
     return reduce(operator.add, (F.zeroifnull(offset(axis) * offset(axis)) for axis in _AXES))

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slopewise import cli
+from slopewise.operators import roc
+from slopewise.operators.sampling import with_class_draws
 from slopewise.plans import evaluation, inventory, maps, rules, sampling, stored_model
 from slopewise.runtime import lookup, shared_folder, spread
 from slopewise.sources.workspace import Workspace
@@ -58,6 +60,27 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark)
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"], "left"))
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_class_draws(rows, "id", ["group"]),
+        lambda rows: roc.curve_points(roc.score_tally(rows, ["group"]), ["group"]),
+    ],
+    ids=["draws", "roc"],
+)
+def test_one_huge_group_is_ordered_by_many_tasks(spark, operator):
+    rows = spark.range(20_000).selectExpr(
+        "id", "int(id < 10) AS group", "int(id % 2) AS label", "0.5 + id * 1e-12 AS score"
+    )
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, many_tasks):
+        tasks = operator(rows).withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts(normalize=True).max() < 0.2
+
+
 def test_spread_leaves_a_well_partitioned_input_alone(spark):
     wide = spark.range(0, 100, numPartitions=50)
     assert spread(wide, "id") is wide
