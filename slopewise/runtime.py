@@ -1,18 +1,22 @@
 """Session set-up and the execution helpers that the operators share."""
 
-import operator
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import Context, ContextVar, copy_context
+from functools import partial
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slopewise.sources.files import Folder
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,6 +32,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("stash_scope", default=None)
 
 
 def build_session(
@@ -66,8 +71,28 @@ def stashed(rows: DataFrame) -> DataFrame:
     """`checkpointed` as Parquet, which is compact and tells the planner the table's true size.
 
     A stashed side of a join is thus broadcast if it is small, before the other side is shuffled.
+    Within a `stash_scope`, the stash lasts until the scope ends.
+    """
+    return _stashed_in(_SCOPE_FOLDER.get(), rows)
+
+
+@contextmanager
+def stash_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the stashes made in a `with` block when it ends.
+
+    Yields a function that stashes a result so that it outlives the block.
     """
-    path = f"{shared_folder(rows.sparkSession)}/slopewise-stash-{uuid.uuid4().hex}"
+    keep = partial(_stashed_in, _SCOPE_FOLDER.get())
+    with Folder(spark, shared_folder(spark)).scratch() as folder:
+        token = _SCOPE_FOLDER.set(folder)
+        try:
+            yield keep
+        finally:
+            _SCOPE_FOLDER.reset(token)
+
+
+def _stashed_in(folder: str | None, rows: DataFrame) -> DataFrame:
+    path = f"{folder or shared_folder(rows.sparkSession)}/slopewise-stash-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -88,7 +113,7 @@ def run_concurrently[T](
     """Run independent Spark actions side by side, and yield their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
         inherited = [inheritable_thread_target(spark)(action) for action in actions]
-        yield from pool.map(operator.call, inherited)
+        yield from pool.map(Context.run, [copy_context() for _ in actions], inherited)
 
 
 def run_together(spark: SparkSession, *actions: Callable) -> list:
@@ -96,6 +121,16 @@ def run_together(spark: SparkSession, *actions: Callable) -> list:
     return list(run_concurrently(spark, actions, len(actions)))
 
 
+def sent_to_executors[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object of bounded size together with its class, which executors may lack."""
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the session can run at once."""
     return spark.sparkContext.defaultParallelism
