@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.llm.cube import N_CONSTRAINTS, flight, landing
-from slopewise.llm.rows import packed, row_key
+from slopewise.llm.rows import packed, row_key, with_decisions
 from slopewise.operators.ordering import with_sorted_index
 from slopewise.runtime import stash_scope, stashed
 
@@ -107,7 +107,7 @@ def mix_sources(
     with stash_scope(docs.sparkSession) as keep:
         drawn = _drawn(_sized(docs, key, text, source), weigh, settings)
         wanted = keep(drawn.where("copies > 0").select("key", "copies"))
-    taken = packed(docs, row_key(source, key)).join(wanted, "key")
+    taken = with_decisions(packed(docs, row_key(source, key)), wanted, "key", "inner")
     return taken.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

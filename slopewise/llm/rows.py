@@ -18,6 +18,14 @@ def packed(rows: DataFrame, *extra: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *extra)
 
 
+def with_decisions(rows: DataFrame, decisions: DataFrame, on: str, how: str) -> DataFrame:
+    """Join texts to a table that has a row for a large share of them.
+
+    Such a table grows with the corpus, so it is never broadcast. Hashing it spares sorting texts.
+    """
+    return rows.join(decisions.hint("shuffle_hash"), on, how)
+
+
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose `row_key` is not in the table `unwanted`."""
     return packed(rows, key).join(unwanted, "key", "left_anti").select("row.*")

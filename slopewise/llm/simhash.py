@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from slopewise.llm.components import connected_components
 from slopewise.llm.golay import MAX_DISTANCE, bit_patterns, fuzzy_keys
-from slopewise.llm.rows import encoded_texts, packed, row_key
+from slopewise.llm.rows import encoded_texts, packed, row_key, with_decisions
 from slopewise.models.blocks import list_column
 from slopewise.runtime import stash_scope, stashed
 
@@ -70,7 +70,8 @@ def drop_near_duplicates(
         firsts = members.where(F.col("id").eqNullSafe(F.col("component_id")))
         chosen = firsts.groupBy("component", "id").agg(F.min("text_hash").alias("text_hash"))
         survivors = keep(chosen.select(row_key("id", "text_hash")))
-    kept = packed(docs, row_key(key, F.xxhash64(text))).join(survivors, "key", "left_semi")
+    keyed = packed(docs, row_key(key, F.xxhash64(text)))
+    kept = with_decisions(keyed, survivors, "key", "left_semi")
     repeat_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("repeat_no", repeat_no).where("repeat_no = 1").select("row.*")
 
