@@ -1,6 +1,5 @@
 """Handing rows to NumPy in blocks of a bounded size."""
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -8,14 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.runtime import core_count, lookup, shuffle_width
+from slopewise.runtime import lookup, shuffle_width
 
 BLOCK_ROWS = 100_000
-_TASKS_PER_CORE = 4
 
 
 def feature_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty `array<double>` column as a matrix with one contiguous row per feature."""
+    """A non-empty column of equally long arrays as a matrix with a contiguous row per feature."""
     if isinstance(features, pa.ChunkedArray):
         features = features.combine_chunks()
     values = features.flatten().to_numpy(zero_copy_only=False)
@@ -35,42 +33,12 @@ def _with_block_no(rows: DataFrame, by: Sequence[str], key: str, block_rows: int
     return counted.withColumn("block_no", F.pmod(F.xxhash64(key), "_n_blocks")).drop("_n_blocks")
 
 
-def run_per_block(
-    rows: DataFrame,
-    by: Sequence[str],
-    jobs: Sequence,
-    run: Callable[[pa.Table, Sequence], pa.Table],
-    schema: str,
-    n_groups: int = 1,
-) -> DataFrame:
-    """Run all `jobs` on every group of `rows`; the caller has checked that the groups are small.
-
-    While there are fewer groups than cores, each is sent to several tasks that share its jobs.
-    """
-    spark = rows.sparkSession
-    cores, n_groups = core_count(spark), max(n_groups, 1)
-    lanes = min(len(jobs), math.ceil(cores / n_groups))
-    width = min(n_groups * lanes, max(_TASKS_PER_CORE * cores, shuffle_width(spark)))
-    first_task = F.pmod(F.xxhash64(*by), F.lit(width))
-
-    def run_lane(block: pa.Table) -> pa.Table:
-        return run(block, jobs[block["_lane"][0].as_py() :: lanes])
-
-    return (
-        rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        .withColumn("_task", ((first_task + F.col("_lane")) % width).cast("int"))
-        .repartitionById(width, "_task")
-        .groupBy("_task", *by)
-        .applyInArrow(run_lane, schema)
-    )
-
-
 def score_per_group(
     rows: DataFrame,
     models: DataFrame,
     by: Sequence[str],
     key: str,
-    predict: Callable[[pa.Table, np.ndarray], pa.Array],
+    predict: Callable[[pa.Table, pa.Table], pa.Array],
     field: str,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
@@ -87,8 +55,7 @@ def score_per_group(
     kept_names, name = kept.names, field.split()[0]
 
     def score(block: pa.Table, model: pa.Table) -> pa.Table:
-        scores = predict(model, feature_matrix(block["features"]))
-        return block.select(kept_names).append_column(name, scores)
+        return block.select(kept_names).append_column(name, predict(model, block))
 
     width = shuffle_width(rows.sparkSession)
     # Both sides descend from `rows`; fresh column aliases let Spark tell them apart.

@@ -1,13 +1,15 @@
 """Gradient-boosted trees on Spark, many fits at a time.
 
-Spark cuts the training rows into blocks of a bounded size. Each tree level is one pass in which
-the blocks sum their gradients and Spark adds the sums up; all fits of a call (folds, candidates,
-study areas) share these passes. Training rows that make just one block have nothing to add up, so
-their fits run side by side in separate tasks instead. Both ways give the identical model.
+Spark deals the training rows into blocks of a bounded size, which are binned and cached once. In
+each pass the blocks sum their gradients and Spark adds the sums up; only those totals, whose size
+does not depend on the rows, leave the executors. All fits of a call (folds, candidates, study
+areas) share the passes.
 """
 
+import gc
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, batched
@@ -15,24 +17,27 @@ from itertools import accumulate, batched
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.factors import FactorSet
 from slopewise.functions.features import feature_array
 from slopewise.functions.labels import class_counters
-from slopewise.models.blocks import BLOCK_ROWS, feature_matrix, run_per_block, score_per_group
+from slopewise.models.binning import Binning, Edges, per_group, sampled_edges, to_bins
+from slopewise.models.blocks import BLOCK_ROWS, feature_matrix, score_per_group
 from slopewise.models.ensemble import NODE_FIELDS, TreeEnsemble, with_feature_names
-from slopewise.models.histograms import Block, Booster, BoostSettings, Request, bin_edges, to_bins
-from slopewise.models.training_rows import training_rows
-from slopewise.operators.sampling import SEED, random_draw
-from slopewise.runtime import checkpointed, shared_folder, shuffle_width, stashed
+from slopewise.models.histograms import MAX_BLOCK_ROWS, Block, Booster, BoostSettings, Tree
+from slopewise.models.training_rows import training_rows, training_size
+from slopewise.operators.sampling import SEED
+from slopewise.runtime import core_count, run_concurrently, shuffle_width, stash_scope, stashed
 
-BINS = 64
-EDGE_SAMPLE_ROWS = 20_000
 GROUPS_PER_WAVE = 64
-_TREES_PER_CACHE = 2
-_CACHES_PER_CHECKPOINT = 8
+CONCURRENT_WAVES = 4
+# Idle cores get blocks of their own as long as these stay large enough to be worth a task.
+_MIN_BLOCKS, _WORTHWHILE_ROWS = 2, 16_000
+_PASSES_PER_CACHE = 4
+_PASSES_PER_CHECKPOINT = 40
+_SUMS_PER_TASK = 16
 _PACKED = "group bigint, fit_no bigint, " + ", ".join(
     f"{name} array<{kind}>" for name, kind in NODE_FIELDS.items()
 )
@@ -47,6 +52,14 @@ class Fit:
     settings: BoostSettings
     held_out: int | None = None
 
+    @property
+    def binning(self) -> Binning:
+        """How the model's features are binned."""
+        return Binning(self.settings.bins, self.settings.edge_sample_rows, self.held_out)
+
+
+Trainer = Callable[[Sequence[Fit]], list[TreeEnsemble]]
+
 
 def fit_model(
     rows: DataFrame, factors: FactorSet, settings: BoostSettings, seed: int = SEED
@@ -56,24 +69,36 @@ def fit_model(
 
 
 def fit_models(
+    rows: DataFrame, factors: FactorSet, fits: Sequence[Fit], seed: int = SEED, **options
+) -> list[TreeEnsemble]:
+    """Train one model per fit; `options` are those of `trainer`."""
+    with trainer(rows, factors, fits, seed, **options) as train:
+        return train(fits)
+
+
+@contextmanager
+def trainer(
     rows: DataFrame,
     factors: FactorSet,
-    fits: Sequence[Fit],
+    fits: Collection[Fit],
     seed: int = SEED,
     *,
     key: str = "site_id",
     block_rows: int = BLOCK_ROWS,
-) -> list[TreeEnsemble]:
-    """Train one model per fit. Fits that hold out a fold need the column `fold`."""
-    prepared = _prepared(rows, F.lit(0), factors, key, seed)
-    size = prepared.count()
-    if not size:
-        raise ValueError("there are no rows to train on")
-    if size <= block_rows:
-        packed = _fit_single_blocks(prepared, fits, seed).toArrow().sort_by("fit_no")
-    else:
-        packed = _fit_across_blocks(prepared, {0: size}, fits, seed, block_rows)
-    return [TreeEnsemble.from_packed(factors, packed, index) for index in range(len(fits))]
+) -> Iterator[Trainer]:
+    """Prepare the rows once, and yield a function that trains any of the `fits`, in any thread.
+
+    Fits that hold out a fold need the column `fold`.
+    """
+
+    def train(some: Sequence[Fit]) -> list[TreeEnsemble]:
+        packed = blocks.fit(some, seed)
+        return [TreeEnsemble.from_packed(factors, packed, index) for index in range(len(some))]
+
+    with stash_scope(rows.sparkSession):
+        prepared = stashed(training_rows(rows, factors, key, seed))
+        with _Blocks(prepared, training_size(prepared), fits, block_rows) as blocks:
+            yield train
 
 
 def fit_group_models(
@@ -86,16 +111,31 @@ def fit_group_models(
     key: str = "site_id",
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Train a model for each value of the integer column `group`: one row of node arrays each."""
-    prepared, fits = _prepared(rows, F.col(group), factors, key, seed), [Fit(settings)]
-    sizes = stashed(prepared.groupBy("group").count())
-    large = sizes.where(F.col("count") > block_rows)
-    small = prepared.join(large, "group", "left_anti")
-    models = _fit_single_blocks(small, fits, seed, n_groups=sizes.count())
-    for wave in batched(large.toLocalIterator(), GROUPS_PER_WAVE):
-        packed = _fit_across_blocks(prepared, dict(wave), fits, seed, block_rows)
-        models = models.unionByName(checkpointed(rows.sparkSession.createDataFrame(packed)))
-    return models.select(F.col("group").alias(group), *NODE_FIELDS)
+    """Train a model for each value of the integer column `group`: one row of node arrays each.
+
+    Groups within one block are too many to be steered from one place, and have no sums to exchange,
+    so each runs its passes in the task that holds it. Larger ones are trained like any model.
+    """
+    spark, fit = rows.sparkSession, Fit(settings)
+
+    def fit_wave(sizes: Mapping[int, int]) -> DataFrame:
+        with _Blocks(prepared, sizes, [fit], block_rows) as blocks:
+            return stashed(spark.createDataFrame(blocks.fit([fit], seed)))
+
+    def fit_in_task(block: pa.Table) -> pa.Table:
+        return _fit_lone_block(block, fit, seed)
+
+    with stash_scope(spark) as keep:
+        prepared = training_rows(rows, factors, key, seed, group)
+        large = stashed(prepared.groupBy("group").count().where(F.col("count") > block_rows))
+        small = prepared.join(large, "group", "left_anti")
+        by_group = small.repartition(shuffle_width(spark), "group").groupBy("group")
+        models = by_group.applyInArrow(fit_in_task, _PACKED)
+        waves = batched(large.toLocalIterator(), GROUPS_PER_WAVE)
+        actions = [partial(fit_wave, dict(wave)) for wave in waves]
+        for more in run_concurrently(spark, actions, CONCURRENT_WAVES):
+            models = models.unionByName(more)
+        return keep(models.select(F.col("group").alias(group), *NODE_FIELDS))
 
 
 def group_margins(
@@ -103,9 +143,10 @@ def group_margins(
 ) -> DataFrame:
     """Add the `margin` that each row gets from its own group's model of `fit_group_models`."""
 
-    def predict(model: pa.Table, features: np.ndarray) -> pa.Array:
+    def predict(model: pa.Table, block: pa.Table) -> pa.Array:
         if not len(model):
-            return pa.nulls(features.shape[1], pa.float64())
+            return pa.nulls(len(block), pa.float64())
+        features = feature_matrix(block["features"])
         return pa.array(TreeEnsemble.from_packed(factors, model).margins(features).ravel())
 
     with_features = rows.select("*", feature_array(factors))
@@ -117,44 +158,58 @@ def group_nodes(models: DataFrame, group: str, factors: FactorSet) -> DataFrame:
     return with_feature_names(models.select(group, F.inline(F.arrays_zip(*NODE_FIELDS))), factors)
 
 
-def _prepared(rows: DataFrame, group: Column, factors: FactorSet, key: str, seed: int) -> DataFrame:
-    """Training rows with two independent 32-bit draws: for the trees, and for the layout."""
-    draw = random_draw(key, seed, "boost")
-    return training_rows(
-        rows,
-        factors,
-        group.cast("bigint").alias("group"),
-        draw.bitwiseAND(2**32 - 1).alias("draw"),
-        F.shiftrightunsigned(draw, 32).alias("lot"),
-    )
+@dataclass(eq=False, repr=False)
+class _Request:
+    """What a pass must sum for one fit, and the trees finished since its margins were cached."""
 
+    view_no: int
+    prior: float
+    finished: Sequence[Tree]
+    growing: Sequence[Tree]
 
-def _is_in_edge_sample(lot: Column | np.ndarray, size: Column | int) -> Column | np.ndarray:
-    """Bin edges come from a sample of bounded size; the trees still see every row."""
-    return lot / 2**32 * size < EDGE_SAMPLE_ROWS
 
+class _Blocks:
+    """The cached blocks of the groups whose `sizes` are given, for the length of a `with` block.
 
-def _prior(n_safe: int, n_landslide: int) -> float:
-    """The log-odds that a model starts from, smoothed so that a lone class stays finite."""
-    return math.log((n_landslide + 0.5) / (n_safe + 0.5))
+    They are an RDD because NumPy arrays pass through hundreds of jobs. The margins are a second RDD
+    with the same partitioning. Both are immutable: a pass replays the few trees grown since the
+    margins were cached, and lost margins are rebuilt from their last checkpoint.
+    """
 
+    def __init__(
+        self, rows: DataFrame, sizes: Mapping[int, int], fits: Collection[Fit], block_rows: int
+    ):
+        rows = rows.where(F.col("group").isin(*sizes))
+        self._binnings = list({fit.binning for fit in fits})
+        self._edges = sampled_edges(rows, sizes, self._binnings)
+        self._counts = rows.groupBy("group", "fold").agg(*class_counters()).collect()
+        self._blocks = _binned_blocks(rows, sizes, self._edges, block_rows)
+
+    def __enter__(self) -> "_Blocks":
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._blocks.unpersist()
+
+    def fit(self, fits: Sequence[Fit], seed: int) -> pa.Table:
+        """One row of node arrays for each group and fit."""
+        boosters = {
+            (group, no): Booster(fit.settings, seed, edges[fit.binning], self._prior(group, fit))
+            for group, edges in self._edges.items()
+            for no, fit in enumerate(fits)
+        }
+        _boost(self._blocks, boosters, [self._binnings.index(fit.binning) for fit in fits])
+        return pa.concat_tables(_packed(fit_id, booster) for fit_id, booster in boosters.items())
 
-def _edges_by_fold(
-    sample: pa.Table, held_out: Iterable[int | None]
-) -> dict[int | None, list[np.ndarray]]:
-    """Bin edges for each held-out fold, found without that fold's rows."""
-    features, folds = feature_matrix(sample["features"]), sample["fold"].to_numpy()
-    return {fold: bin_edges(features[:, folds != fold], BINS) for fold in held_out}
+    def _prior(self, group: int, fit: Fit) -> float:
+        kept = [row for row in self._counts if row.group == group and row.fold != fit.held_out]
+        return _prior(sum(row.n_safe for row in kept), sum(row.n_landslide for row in kept))
 
 
-def _binned(rows: pa.Table, held_out: int | None, edges: Sequence[np.ndarray]) -> tuple:
-    """The bins, labels and draws of a block's rows outside one fold."""
-    kept = rows["fold"].to_numpy() != held_out
-    return (
-        to_bins(feature_matrix(rows["features"])[:, kept], edges),
-        rows["label"].to_numpy()[kept].astype(np.uint8),
-        rows["draw"].to_numpy()[kept].astype(np.uint32),
-    )
+def _prior(n_safe: int, n_landslide: int) -> float:
+    """The log-odds that a model starts from, smoothed so that a lone class stays finite."""
+    return math.log((n_landslide + 0.5) / (n_safe + 0.5))
 
 
 def _packed(fit_id: FitId, booster: Booster) -> pa.Table:
@@ -165,99 +220,56 @@ def _packed(fit_id: FitId, booster: Booster) -> pa.Table:
     return pa.table({"group": [group], "fit_no": [fit_no], **arrays})
 
 
-def _fit_single_blocks(
-    rows: DataFrame, fits: Sequence[Fit], seed: int, n_groups: int = 1
-) -> DataFrame:
-    """Fit groups that are known to be no larger than one block."""
-
-    def run(rows: pa.Table, jobs: Sequence[tuple[int, Fit]]) -> pa.Table:
-        sample = rows.filter(_is_in_edge_sample(rows["lot"].to_numpy(), len(rows)))
-        edges = _edges_by_fold(sample, {fit.held_out for _, fit in jobs})
-        binned = {fold: _binned(rows, fold, edges[fold]) for fold in edges}
-        models = []
-        for fit_no, fit in jobs:
-            bins, labels, draws = binned[fit.held_out]
-            prior = _prior(*np.bincount(labels, minlength=2).tolist())
-            block = Block(bins, labels, draws, prior)
-            booster = Booster(fit.settings, seed, edges[fit.held_out], prior)
-            while not booster.is_done:
-                booster.grow(block.histogram(booster.request(since=booster.tree_no - 1)))
-            models.append(_packed((rows["group"][0].as_py(), fit_no), booster))
-        return pa.concat_tables(models)
-
-    return run_per_block(rows, ["group"], list(enumerate(fits)), run, _PACKED, n_groups)
-
-
-def _fit_across_blocks(
-    rows: DataFrame, sizes: Mapping[int, int], fits: Sequence[Fit], seed: int, block_rows: int
-) -> pa.Table:
-    """Fit the groups whose row counts are given in `sizes`, in shared passes over their blocks."""
-    rows = rows.where(F.col("group").isin(*sizes))
-    held_out = list({fit.held_out for fit in fits})
-    edges, priors = _sampled_edges(rows, sizes, held_out), _priors(rows, sizes, held_out)
-
-    def make_blocks(encoded: bytes) -> dict[FitId, Block]:
-        rows = pa.ipc.open_stream(encoded).read_all()
-        group = rows["group"][0].as_py()
-        binned = {fold: _binned(rows, fold, edges[group, fold]) for fold in held_out}
-        return {
-            (group, fit_no): Block(*binned[fit.held_out], priors[group, fit.held_out])
-            for fit_no, fit in enumerate(fits)
-        }
-
-    boosters = {
-        (group, fit_no): Booster(
-            fit.settings, seed, edges[group, fit.held_out], priors[group, fit.held_out]
-        )
-        for group in sizes
-        for fit_no, fit in enumerate(fits)
-    }
-    shared_folder(rows.sparkSession)
-    _boost(_encoded_blocks(rows, sizes, block_rows).map(make_blocks), boosters)
-    return pa.concat_tables(_packed(fit_id, booster) for fit_id, booster in boosters.items())
-
-
-def _per_group(values: Mapping[int, int]) -> Column:
-    """The value that belongs to a row's `group`."""
-    entries = (F.lit(item).cast("bigint") for pair in values.items() for item in pair)
-    return F.create_map(*entries)[F.col("group")]
-
-
-def _sampled_edges(
-    rows: DataFrame, sizes: Mapping[int, int], held_out: Sequence[int | None]
-) -> dict[tuple[int, int | None], list[np.ndarray]]:
-    """Bin edges by group and held-out fold."""
-    def find_edges(sample: pa.Table) -> pa.Table:
-        by_fold = _edges_by_fold(sample, held_out)
-        return pa.table({"group": sample["group"][:1], "edges": [list(by_fold.values())]})
-
-    found = (
-        rows.where(_is_in_edge_sample(F.col("lot"), _per_group(sizes)))
-        .groupBy("group")
-        .applyInArrow(find_edges, "group bigint, edges array<array<array<double>>>")
-    )
-    return {
-        (group, fold): [np.array(values, dtype=float) for values in edges]
-        for group, by_fold in found.collect()
-        for fold, edges in zip(held_out, by_fold, strict=True)
-    }
-
-
-def _priors(
-    rows: DataFrame, groups: Iterable[int], held_out: Sequence[int | None]
-) -> dict[tuple[int, int | None], float]:
-    """Starting log-odds by group and held-out fold."""
-    counts = rows.groupBy("group", "fold").agg(*class_counters()).collect()
+def _binned(rows: pa.Table, edges: Mapping[Binning, Edges]) -> dict:
+    """A block's rows, binned once on all the edges, with a `view` for each binning.
 
-    def prior(group: int, fold: int | None) -> float:
-        kept = [row for row in counts if row.group == group and row.fold != fold]
-        return _prior(sum(row.n_safe for row in kept), sum(row.n_landslide for row in kept))
-
-    return {(group, fold): prior(group, fold) for group in groups for fold in held_out}
-
-
-def _encoded_blocks(rows: DataFrame, sizes: Mapping[int, int], block_rows: int) -> RDD:
-    """One Arrow buffer per block, dealt evenly over the partitions."""
+    The rows are put in an order that a recomputed block would have too, as its margins rely on it.
+    """
+    if len(rows) > MAX_BLOCK_ROWS:
+        raise ValueError(f"a block holds at most {MAX_BLOCK_ROWS} rows")
+    fine = [np.unique(np.concatenate(same)) for same in zip(*edges.values(), strict=True)]
+    bins = to_bins(feature_matrix(rows["features"]), fine)
+    kinds = {"label": np.uint8, "fold": np.int16, "draw": np.uint32}
+    columns = {name: rows[name].to_numpy().astype(kind) for name, kind in kinds.items()}
+    order = np.lexsort([*bins, *columns.values()])
+
+    def coarser(own: Edges) -> list[np.ndarray]:
+        starts = (np.append(-np.inf, values) for values in fine)
+        return [to_bins([values], [e])[0] for values, e in zip(starts, own, strict=True)]
+
+    views = [(binning.held_out, coarser(own)) for binning, own in edges.items()]
+    ordered = {name: values[..., order] for name, values in {"bins": bins, **columns}.items()}
+    return {"group": rows["group"][0].as_py(), "views": views, **ordered}
+
+
+def _view(binned: Mapping, view_no: int) -> Block:
+    """A block as one binning sees it: in its own bins, and without its held-out fold."""
+    held_out, coarser = binned["views"][view_no]
+    kept = np.flatnonzero(binned["fold"] != held_out)
+    bins = [own.take(fine.take(kept)) for own, fine in zip(coarser, binned["bins"], strict=True)]
+    n_bins = [own.item(-1) + 1 for own in coarser]
+    return Block(np.array(bins), n_bins, binned["label"].take(kept), binned["draw"].take(kept))
+
+
+def _fit_lone_block(rows: pa.Table, fit: Fit, seed: int) -> pa.Table:
+    edges = fit.binning.edges(rows, len(rows))
+    block = _view(_binned(rows, {fit.binning: edges}), 0)
+    margins = _prior(*np.bincount(block.labels, minlength=2).tolist())
+    booster, n_added = Booster(fit.settings, seed, edges, margins), 0
+    while booster.growing:
+        margins = block.advanced(margins, booster.finished[n_added:])
+        n_added = len(booster.finished)
+        booster.grow(block.histograms(margins, booster.growing))
+    return _packed((rows["group"][0].as_py(), 0), booster)
+
+
+def _binned_blocks(
+    rows: DataFrame,
+    sizes: Mapping[int, int],
+    edges: Mapping[int, Mapping[Binning, Edges]],
+    block_rows: int,
+) -> RDD:
+    """Pairs of a block's number and its binned rows, dealt evenly over the partitions."""
 
     def encode(block: pa.Table) -> pa.Table:
         sink = pa.BufferOutputStream()
@@ -265,57 +277,89 @@ def _encoded_blocks(rows: DataFrame, sizes: Mapping[int, int], block_rows: int)
             writer.write_table(block)
         return pa.table({"encoded": [sink.getvalue().to_pybytes()]})
 
-    counts = {group: math.ceil(size / block_rows) for group, size in sizes.items()}
+    def numbered(row: Sequence[bytes]) -> tuple[int, dict]:
+        block = pa.ipc.open_stream(row[0]).read_all()
+        return block["block_no"][0].as_py(), _binned(block, edges[block["group"][0].as_py()])
+
+    def n_blocks(size: int) -> int:
+        worthwhile = min(core_count(rows.sparkSession), size // _WORTHWHILE_ROWS)
+        return max(_MIN_BLOCKS, worthwhile, math.ceil(size / block_rows))
+
+    counts = {group: n_blocks(size) for group, size in sizes.items()}
     ends = dict(zip(counts, accumulate(counts.values()), strict=True))
     width = min(sum(counts.values()), shuffle_width(rows.sparkSession))
     return (
-        rows.withColumn("block_no", _per_group(ends) - F.col("lot") % _per_group(counts))
-        .withColumn("task", (F.col("block_no") % width).cast("int"))
-        .repartitionById(width, "task")
-        .groupBy("task", "block_no")
+        rows.withColumn("block_no", per_group(ends) - F.col("lot") % per_group(counts))
+        .groupBy("block_no")
         .applyInArrow(encode, "encoded binary")
-        .rdd.map(lambda row: row.encoded)
+        .rdd.map(numbered)
+        .partitionBy(width, int)
     )
 
 
-def _boost(blocks: RDD, boosters: Mapping[FitId, Booster]) -> None:
-    """Run passes until every booster is done.
-
-    The blocks are an RDD because they carry NumPy state, the margins, through hundreds of passes.
-    They are immutable all the same: a pass replays the few trees grown since they were cached,
-    and a lost block is rebuilt from the last checkpoint.
-    """
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), 64)))
-    cached_up_to = dict.fromkeys(boosters, 0)
-    generations = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-    n_caches = 0
+def _boost(blocks: RDD, boosters: Mapping[FitId, Booster], view_nos: Sequence[int]) -> None:
+    """Run passes until every booster is done."""
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_TASK)))
+    n_cached, n_passes = dict.fromkeys(boosters, 0), 0
+    state, generations = blocks, []
     try:
-        while growing := {fit: b for fit, b in boosters.items() if not b.is_done}:
-            requests = {fit: booster.request(cached_up_to[fit]) for fit, booster in growing.items()}
-            if max(len(request.trees) for request in requests.values()) > _TREES_PER_CACHE:
-                newer = generations[-1].map(partial(_caught_up, requests))
-                generations.append(newer.persist(StorageLevel.MEMORY_AND_DISK))
-                cached_up_to = {fit: booster.tree_no for fit, booster in growing.items()}
-                n_caches += 1
-                if n_caches % _CACHES_PER_CHECKPOINT == 0:
-                    newer.checkpoint()
-            sums = generations[-1].map(partial(_histograms, requests)).treeReduce(_added, depth)
+        while growing := {fit: booster for fit, booster in boosters.items() if booster.growing}:
+            n_passes += 1
+            requests = {
+                fit: _Request(view_nos[fit[1]], b.prior, b.finished[n_cached[fit] :], b.growing)
+                for fit, b in growing.items()
+            }
+            if n_passes % _PASSES_PER_CACHE == 0:
+                margins = state.mapPartitions(partial(_margins, requests), True)
+                generations.append(margins.persist(StorageLevel.MEMORY_AND_DISK))
+                if n_passes % _PASSES_PER_CHECKPOINT == 0:
+                    margins.checkpoint()
+                # Equally partitioned RDDs are united partition by partition, without a shuffle.
+                state = margins.union(blocks)
+                for fit, booster in growing.items():
+                    n_cached[fit] = len(booster.finished)
+                    requests[fit] = _Request(view_nos[fit[1]], booster.prior, [], booster.growing)
+            sums = state.mapPartitions(partial(_histograms, requests)).treeReduce(_added, depth)
             while len(generations) > 1:
                 generations.pop(0).unpersist()
-            for fit, histogram in sums.items():
-                growing[fit].grow(histogram)
+            for fit, booster in growing.items():
+                booster.grow(sums[fit])
     finally:
         for generation in generations:
             generation.unpersist()
 
 
-def _caught_up(requests: Mapping[FitId, Request], blocks: Mapping[FitId, Block]) -> dict:
-    return {fit: blocks[fit].catch_up(requests[fit].trees) for fit in blocks.keys() & requests}
+def _caught_up(
+    requests: Mapping[FitId, _Request], partition: Iterable[tuple[int, dict]]
+) -> Iterator[tuple[int, dict[FitId, tuple[Block, np.ndarray]]]]:
+    """Each block's rows and current margins by fit. Cached margins come before the blocks."""
+    cached = {}
+    for block_no, content in partition:
+        if "bins" not in content:
+            cached[block_no] = content
+            continue
+        own = {fit: request for fit, request in requests.items() if fit[0] == content["group"]}
+        views = {number: _view(content, number) for number in {r.view_no for r in own.values()}}
+        earlier, current = cached.pop(block_no, {}), {}
+        for fit, request in own.items():
+            block = views[request.view_no]
+            current[fit] = block, block.advanced(earlier.get(fit, request.prior), request.finished)
+        yield block_no, current
+
+
+def _margins(requests: Mapping[FitId, _Request], partition: Iterable) -> Iterator[tuple[int, dict]]:
+    for block_no, fits in _caught_up(requests, partition):
+        yield block_no, {fit: margins for fit, (_, margins) in fits.items()}
 
 
-def _histograms(requests: Mapping[FitId, Request], blocks: Mapping[FitId, Block]) -> dict:
-    return {fit: blocks[fit].histogram(requests[fit]) for fit in blocks.keys() & requests}
+def _histograms(requests: Mapping[FitId, _Request], partition: Iterable) -> Iterator[dict]:
+    # A worker collects garbage after every task, and scanning its imports takes longer than a pass.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    for _, fits in _caught_up(requests, partition):
+        yield {f: b.histograms(margins, requests[f].growing) for f, (b, margins) in fits.items()}
 
 
 def _added(some: Mapping[FitId, np.ndarray], more: Mapping[FitId, np.ndarray]) -> dict:
-    return {fit: some.get(fit, 0) + more.get(fit, 0) for fit in some.keys() | more}
+    fits = some.keys() | more
+    return {fit: np.add(some.get(fit, 0), more.get(fit, 0), dtype=np.int64) for fit in fits}

@@ -1,4 +1,4 @@
-"""The two halves of a boosting step: summing gradients per block, and splitting on the sums.
+"""The two ends of a boosting pass: summing gradients per block, and splitting on the totals.
 
 The method is second-order boosting on binned features (Chen and Guestrin, 2016). Gradients are
 rounded to integers (Shi et al., 2022) and rows are sampled by hash, so the sums are exact and the
@@ -6,23 +6,31 @@ model is the same however the rows are divided into blocks.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
+from slopewise.models.binning import EDGE_SAMPLE_ROWS, Edges
 from slopewise.models.leaf_tables import LEAF
 
-# A gradient and a curvature share one 64-bit integer, which has room for this many rows.
-MAX_BLOCK_ROWS = 2**18 - 1
+# A block sums a gradient and a curvature in the halves of one integer, with room for so many rows.
+MAX_BLOCK_ROWS = 2**17 - 1
 _UNIT = 2**14
-_CURVATURE_BITS = 31
 _MIN_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """The settings of a boosted model. The defaults give the base model."""
+    """The settings of a boosted model. The defaults give the base model.
+
+    Splits lie on the edges of up to `bins` quantile bins per feature, which are found in a sample
+    of about `edge_sample_rows`; the trees see every row.
+
+    If `staggered`, a tree is begun one level behind the last, so a model takes one pass over the
+    rows per tree rather than one per level. Its upper splits are then chosen before the latest few
+    trees are finished, while its last splits and its leaf values see all earlier trees.
+    """
 
     trees: int = 200
     max_depth: int = 4
@@ -31,188 +39,141 @@ class BoostSettings:
     column_share: float = 0.8
     l2_penalty: float = 1.0
     min_child_weight: float = 1.0
+    bins: int = 64
+    edge_sample_rows: int = EDGE_SAMPLE_ROWS
+    staggered: bool = True
 
     def __post_init__(self) -> None:
         shares_fit = 0 < self.row_share <= 1 and 0 < self.column_share <= 1
         positive = min(self.trees, self.learning_rate, self.l2_penalty, self.min_child_weight) > 0
-        if not (shares_fit and positive and 1 <= self.max_depth <= 15):
+        bins_fit = 2 <= self.bins <= min(256, self.edge_sample_rows)
+        if not (shares_fit and positive and bins_fit and 1 <= self.max_depth <= 15):
             raise ValueError(f"invalid settings: {self}")
 
 
-@dataclass
+@dataclass(eq=False, repr=False)
 class Tree:
-    """Splits as `(node, feature, last bin on the left, gain)`, and a value for every node."""
+    """Splits as `(node, feature, last bin on the left, gain)`, and a value for every leaf.
 
+    The tree may split on `columns`, and learns from rows whose salted draw is at most `last_draw`.
+    """
+
+    columns: list[int]
+    salt: int
+    last_draw: int
     values: np.ndarray
+    leaves: list[int]
     splits: list[tuple[int, int, int, float]] = field(default_factory=list)
+    n_levels: int = 0
 
 
-@dataclass(frozen=True)
-class Request:
-    """What a block must sum next, with the recent trees, of which the last is still growing."""
-
-    trees: Mapping[int, Tree]
-    nodes: Sequence[int]
-    columns: Sequence[int]
-    n_bins: int
-    row_salt: int
-    row_share: float
-
-
-def bin_edges(features: np.ndarray, n_bins: int) -> list[np.ndarray]:
-    """Per feature, the values at which a new bin starts: all but the least, or else quantiles."""
-    edges = []
-    for values in features:
-        distinct = np.unique(values)
-        if len(distinct) > n_bins:
-            distinct = np.unique(np.quantile(values, np.arange(n_bins) / n_bins, method="higher"))
-        edges.append(distinct[1:])
-    return edges
-
-
-def to_bins(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """The bin number of every value."""
-    numbers = [np.searchsorted(e, x, side="right") for e, x in zip(edges, features, strict=True)]
-    return np.array(numbers, dtype=np.uint8)
-
-
+@dataclass(eq=False, repr=False)
 class Block:
-    """Binned training rows of one fit, and their margins under the trees seen so far."""
-
-    def __init__(self, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, prior: float):
-        if len(labels) > MAX_BLOCK_ROWS:
-            raise ValueError(f"a block holds at most {MAX_BLOCK_ROWS} rows")
-        self._bins, self._labels, self._draws = bins, labels, draws
-        self._margins = np.full(len(labels), prior, dtype=np.float32)
-        self._tree_no = 0
-        self._begin_tree()
-
-    def catch_up(self, trees: Mapping[int, Tree]) -> "Block":
-        """Add the finished ones of `trees` to the margins."""
-        while self._tree_no < max(trees):
-            tree = trees[self._tree_no]
-            self._margins += tree.values.take(self._route(tree))
-            self._tree_no += 1
-            self._begin_tree()
-        return self
-
-    def histogram(self, request: Request) -> np.ndarray:
-        """Gradient and curvature sums up to each bin, indexed `[which, node, column, bin]`."""
-        self.catch_up(request.trees)
-        if self._gradients is None:
-            self._gradients = self._packed_gradients(request)
-        tree = request.trees[self._tree_no]
-        sums = np.zeros((len(request.columns), len(request.nodes) * request.n_bins), np.int64)
-        if tree.splits:
-            nodes = self._route(tree)
-            members = [(nodes == node).nonzero()[0] for node in request.nodes]
-            rows = np.concatenate(members)
-            starts = np.arange(0, sums.shape[1], request.n_bins).repeat([len(m) for m in members])
-            gradients = self._gradients.take(rows)
-            for column_sums, column in zip(sums, request.columns, strict=True):
-                np.add.at(column_sums, starts + self._bins[column].take(rows), gradients)
-        else:
-            for column_sums, column in zip(sums, request.columns, strict=True):
-                np.add.at(column_sums, self._bins[column], self._gradients)
-        sums = sums.reshape(len(sums), -1, request.n_bins).transpose(1, 0, 2).cumsum(axis=2)
-        return np.array([sums >> _CURVATURE_BITS, sums & (1 << _CURVATURE_BITS) - 1], dtype=float)
-
-    def _begin_tree(self) -> None:
-        self._nodes = self._gradients = None
-        self._splits_applied = 0
-
-    def _route(self, tree: Tree) -> np.ndarray:
-        if self._nodes is None:
-            self._nodes = np.ones(len(self._labels), np.min_scalar_type(len(tree.values) - 1))
-        nodes = self._nodes
-        for node, column, last_bin, _ in tree.splits[self._splits_applied :]:
-            nodes += (nodes == node) * (nodes + (self._bins[column] > last_bin))
-        self._splits_applied = len(tree.splits)
+    """Training rows, with their bin in each feature and the number of bins that each has."""
+
+    bins: np.ndarray
+    n_bins: Sequence[int]
+    labels: np.ndarray
+    draws: np.ndarray
+
+    def advanced(self, margins: np.ndarray | float, trees: Sequence[Tree]) -> np.ndarray:
+        """The rows' margins once the finished `trees` are added."""
+        margins = np.full(len(self.labels), margins, np.float32)
+        for tree in trees:
+            margins += tree.values.take(self._leaves(tree))
+        return margins
+
+    def histograms(self, margins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+        """A row of summed curvature and gradient for every tree, column, bin and leaf."""
+        chance = 0.5 + 0.5 * np.tanh(0.5 * margins)
+        halves = np.stack([chance * (1 - chance), chance - self.labels], axis=1)
+        packed = np.rint(halves * _UNIT).astype("<i4").view("<i8").ravel()
+        sums = []
+        for tree in trees:
+            drawn = packed * (self.draws * np.uint32(tree.salt) <= tree.last_draw)
+            n_leaves = np.min_scalar_type(256 * len(tree.leaves)).type(len(tree.leaves))
+            slots = np.zeros(len(tree.values), n_leaves.dtype)
+            slots[tree.leaves] = range(n_leaves)
+            slots = slots.take(self._leaves(tree))
+            for column in tree.columns:
+                sums.append(np.zeros(self.n_bins[column] * n_leaves, "<i8"))
+                np.add.at(sums[-1], self.bins[column] * n_leaves + slots, drawn)
+        return np.concatenate(sums).view("<i4").reshape(-1, 2)
+
+    def _leaves(self, tree: Tree) -> np.ndarray:
+        nodes = np.ones(len(self.labels), np.min_scalar_type(len(tree.values) - 1))
+        for node, column, last_bin, _ in tree.splits:
+            goes_right = (self.bins[column] > last_bin).view(np.uint8)
+            nodes += (nodes == node).view(np.uint8) * (nodes + goes_right)
         return nodes
 
-    def _packed_gradients(self, request: Request) -> np.ndarray:
-        probability = 0.5 + 0.5 * np.tanh(0.5 * self._margins)
-        is_drawn = self._draws * np.uint32(request.row_salt) <= int(request.row_share * 2**32) - 1
-        weight = is_drawn * np.float32(_UNIT)
-        gradient = np.rint((probability - self._labels) * weight).astype(np.int64)
-        curvature = np.rint(probability * (1 - probability) * weight).astype(np.int64)
-        return (gradient << _CURVATURE_BITS) + curvature
-
 
 class Booster:
-    """Grows one model, a tree level at a time, from histograms summed over all its blocks."""
+    """Grows one model from histograms that were summed over all its blocks."""
 
-    def __init__(
-        self, settings: BoostSettings, seed: int, edges: Sequence[np.ndarray], prior: float
-    ):
-        self._settings, self._edges, self._prior = settings, edges, prior
-        self._n_bins = 1 + max(map(len, edges))
+    def __init__(self, settings: BoostSettings, seed: int, edges: Edges, prior: float):
+        self._settings, self._edges, self.prior = settings, edges, prior
+        self._bins = [[(column, n) for n in range(len(e) + 1)] for column, e in enumerate(edges)]
         self._random = np.random.default_rng(seed % 2**64)
-        self._trees: list[Tree] = []
-        self.is_done = False
-        self._begin_tree()
-
-    @property
-    def tree_no(self) -> int:
-        """The number, from 0, of the tree that is growing."""
-        return len(self._trees) - 1
-
-    def request(self, since: int) -> Request:
-        """The next request, for blocks that have seen the trees before number `since`."""
-        trees = {number: self._trees[number] for number in range(max(since, 0), len(self._trees))}
-        return Request(
-            trees, self._nodes, self._columns, self._n_bins, self._salt, self._settings.row_share
-        )
-
-    def grow(self, left: np.ndarray) -> None:
-        """Split the current level. Only one of two siblings is summed; the other is the rest."""
-        settings, tree, nodes = self._settings, self._trees[-1], self._nodes
-        if tree.splits:
-            left = np.concatenate([left, self._parents - left], axis=1)
-            nodes = [*nodes, *(node ^ 1 for node in nodes)]
-        penalty = settings.l2_penalty * _UNIT
-        flat = left.reshape(2, len(nodes), -1)
-        rest = flat[:, :, -1:] - flat
-        quality = flat[0] ** 2 / (flat[1] + penalty) + rest[0] ** 2 / (rest[1] + penalty)
-        quality *= np.minimum(flat[1], rest[1]) >= settings.min_child_weight * _UNIT
-
-        parents, lighter_children = [], []
-        for slot, (node, best) in enumerate(zip(nodes, quality.argmax(1).tolist(), strict=True)):
-            gradient, curvature = flat[:, slot, -1].tolist()
-            tree.values[node] = -settings.learning_rate * gradient / (curvature + penalty)
-            gain = (quality.item(slot, best) - gradient**2 / (curvature + penalty)) / _UNIT
-            if gain <= _MIN_GAIN:
-                continue
-            column, last_bin = divmod(best, self._n_bins)
-            tree.splits.append((node, self._columns[column], last_bin, gain))
-            halves = flat[:, slot, best].tolist(), rest[:, slot, best].tolist()
-            for child, (gradient, curvature) in enumerate(halves, start=2 * node):
-                tree.values[child] = -settings.learning_rate * gradient / (curvature + penalty)
-            parents.append(slot)
-            lighter_children.append(2 * node + (halves[1][1] < halves[0][1]))
-
-        if parents and nodes[0].bit_length() < settings.max_depth:
-            self._nodes, self._parents = lighter_children, left[:, parents]
-        elif len(self._trees) < settings.trees:
-            self._begin_tree()
-        else:
-            self.is_done = True
+        self.finished: list[Tree] = []
+        self.growing = [self._new_tree()]
+
+    def grow(self, histograms: np.ndarray) -> None:
+        """Add a level to each growing tree. Once none is left, the model is done."""
+        settings, sums = self._settings, histograms.T.astype(float, order="C")
+        for tree in self.growing:
+            size = len(tree.leaves) * sum(len(self._bins[column]) for column in tree.columns)
+            self._split_leaves(tree, sums[:, :size].reshape(2, -1, len(tree.leaves)))
+            sums = sums[:, size:]
+        if self.growing[0].n_levels == settings.max_depth:
+            self.finished.append(self.growing.pop(0))
+        is_due = settings.staggered or not self.growing
+        if is_due and len(self.finished) + len(self.growing) < settings.trees:
+            self.growing.append(self._new_tree())
 
     def nodes(self) -> list[tuple[int, int, int, float, float]]:
         """The model as `(tree, node, feature, value, gain)`; the first tree includes the prior."""
         nodes = []
-        for number, tree in enumerate(self._trees):
-            values = (tree.values.astype(float) + (self._prior if number == 0 else 0.0)).tolist()
-            found = {1: (LEAF, values[1], 0.0)}
+        for number, tree in enumerate(self.finished):
+            values = (tree.values.astype(float) + (self.prior if number == 0 else 0.0)).tolist()
+            found = {leaf: (LEAF, values[leaf], 0.0) for leaf in tree.leaves}
             for node, column, last_bin, gain in tree.splits:
                 found[node] = column, self._edges[column].item(last_bin), gain
-                found |= {child: (LEAF, values[child], 0.0) for child in (2 * node, 2 * node + 1)}
             nodes += [(number, node, *found[node]) for node in sorted(found)]
         return nodes
 
-    def _begin_tree(self) -> None:
-        count = max(1, math.floor(self._settings.column_share * len(self._edges) + 1e-9))
-        self._columns = sorted(self._random.permutation(len(self._edges))[:count].tolist())
-        self._salt = int(self._random.integers(2**32)) | 1
-        self._trees.append(Tree(np.zeros(2 << self._settings.max_depth, dtype=np.float32)))
-        self._nodes, self._parents = [1], None
+    def _new_tree(self) -> Tree:
+        settings, n_columns = self._settings, len(self._edges)
+        count = max(1, math.floor(settings.column_share * n_columns + 1e-9))
+        return Tree(
+            columns=sorted(self._random.permutation(n_columns)[:count].tolist()),
+            salt=int(self._random.integers(2**32)) | 1,
+            last_draw=int(settings.row_share * 2**32) - 1,
+            values=np.zeros(2 << settings.max_depth, dtype=np.float32),
+            leaves=[1],
+        )
+
+    def _split_leaves(self, tree: Tree, sums: np.ndarray) -> None:
+        rate, penalty = self._settings.learning_rate, self._settings.l2_penalty * _UNIT
+        n_bins = [len(self._bins[column]) for column in tree.columns]
+        whole = sums[:, : n_bins[0]].sum(axis=1, keepdims=True)
+        # Each column's bins add up to the whole leaf, so taking that off restarts the running sum.
+        sums[:, np.cumsum(n_bins)[:-1]] -= whole
+        left = sums.cumsum(axis=1)
+        right = whole - left
+        quality = left[1] ** 2 / (left[0] + penalty) + right[1] ** 2 / (right[0] + penalty)
+        quality *= np.minimum(left[0], right[0]) >= self._settings.min_child_weight * _UNIT
+
+        best, slots = quality.argmax(axis=0), np.arange(len(tree.leaves))
+        family = whole[:, 0], left[:, best, slots], right[:, best, slots]
+        curvature, gradient = np.stack(family, axis=1)
+        steps = gradient / (curvature + penalty)
+        gains = (quality[best, slots] - gradient[0] * steps[0]) / _UNIT
+        options = sum((self._bins[column] for column in tree.columns), [])
+        decisions = zip(tree.leaves, best.tolist(), gains.tolist(), -rate * steps.T, strict=True)
+        tree.leaves, tree.n_levels = [], tree.n_levels + 1
+        for node, option, gain, values in decisions:
+            tree.values[node], tree.values[2 * node : 2 * node + 2] = values[0], values[1:]
+            if gain > _MIN_GAIN:
+                tree.splits.append((node, *options[option], gain))
+            tree.leaves += (2 * node, 2 * node + 1) if gain > _MIN_GAIN else (node,)

@@ -1,22 +1,45 @@
 """The layout in which the learners take their rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.factors import FactorSet
 from slopewise.functions.features import feature_array
 from slopewise.functions.labels import is_labelled
 from slopewise.functions.numeric import is_finite
+from slopewise.operators.sampling import random_draw
 from slopewise.schema import require_factors
 
 NO_FOLD = -1
+ONLY_GROUP = 0
 
 
-def training_rows(rows: DataFrame, factors: FactorSet, *extra: Column) -> DataFrame:
-    """`features`, `label`, `fold` and any `extra` columns. An unusable row fails the job."""
+def training_rows(
+    rows: DataFrame, factors: FactorSet, key: str, seed: int, group: str | None = None
+) -> DataFrame:
+    """`features`, `label`, `fold` and the `group` whose models learn from a row.
+
+    Two independent 32-bit numbers come with them: the `draw` by which trees sample rows, and the
+    `lot` by which rows are dealt out. An unusable row fails the job.
+    """
     require_factors(rows, factors)
     label = F.when(is_labelled() & is_finite(*factors.numeric), F.col("label")).otherwise(
         F.raise_error("training rows need label 0 or 1 and finite factors; see usable_sites")
     )
     fold = F.coalesce("fold", F.lit(NO_FOLD)) if "fold" in rows.columns else F.lit(NO_FOLD)
-    return rows.select(feature_array(factors), label.alias("label"), fold.alias("fold"), *extra)
+    draw = random_draw(key, seed, "boost")
+    return rows.select(
+        feature_array(factors),
+        label.alias("label"),
+        fold.alias("fold"),
+        (F.col(group) if group else F.lit(ONLY_GROUP)).cast("bigint").alias("group"),
+        draw.bitwiseAND(2**32 - 1).alias("draw"),
+        F.shiftrightunsigned(draw, 32).alias("lot"),
+    )
+
+
+def training_size(rows: DataFrame) -> dict[int, int]:
+    """The size of ungrouped training rows, under their group number. No rows are an error."""
+    if not (size := rows.count()):
+        raise ValueError("there are no rows to train on")
+    return {ONLY_GROUP: size}

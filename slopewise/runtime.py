@@ -28,6 +28,7 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -110,7 +111,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_concurrently[T](
     spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int
 ) -> Iterator[T]:
-    """Run independent Spark actions side by side, and yield their results in order."""
+    """Run independent Spark actions side by side, and yield their results in order.
+
+    If one fails, those that have begun are completed before its error is raised.
+    """
     with ThreadPoolExecutor(at_once) as pool:
         inherited = [inheritable_thread_target(spark)(action) for action in actions]
         yield from pool.map(Context.run, [copy_context() for _ in actions], inherited)

@@ -12,7 +12,9 @@ from slopewise.models.ensemble import NODE_FIELDS, TreeEnsemble
 from slopewise.models.histograms import BoostSettings
 from slopewise.models.leaf_tables import LEAF
 from slopewise.operators.validation import usable_sites
+from slopewise.plans import training
 from slopewise.plans.steps import read_sites
+from tests.support import walk_trees
 
 SHORT = BoostSettings(trees=3, max_depth=3)
 
@@ -62,25 +64,61 @@ def test_model_and_importances_equal_exact_greedy_boosting(spark):
     factors = FactorSet(("a", "b", "c"), rock_types=())
     frame = pd.DataFrame(x, columns=factors.numeric).assign(label=labels, lithology="")
     rows = spark.createDataFrame(frame.reset_index(names="site_id"))
-    model = boosting.fit_model(rows, factors, BoostSettings(6, 3, 0.3, row_share=1, column_share=1))
+    settings = BoostSettings(6, 3, 0.3, row_share=1, column_share=1, staggered=False)
+    model = boosting.fit_model(rows, factors, settings)
     np.testing.assert_allclose(model.score(rows).toPandas().margin, margins, atol=1e-3)
     mean_gains = np.array([np.mean(found or 0) for found in gains])
     importances = [row.importance for row in sorted(model.importances(spark).collect())]
     assert importances == pytest.approx(mean_gains / mean_gains.sum(), abs=1e-3)
 
 
-def test_many_blocks_give_the_same_models_as_one_even_if_their_cache_is_lost(sites, monkeypatch):
-    fits = [Fit(BoostSettings(trees=6, max_depth=2), 1), Fit(SHORT)]
+def test_staggered_trees_take_exact_newton_steps_and_fit_about_as_well(spark, sites):
+    def nodes_of(**options):
+        settings = BoostSettings(20, row_share=1, **options)
+        return boosting.fit_model(sites, EXTENDED, settings).to_nodes(spark).toPandas()
+
+    def loss(nodes):
+        return np.logaddexp(0, (1 - 2 * rows.label) * walk_trees(nodes, rows)).mean()
+
+    rows, nodes = sites.toPandas(), nodes_of()
+    for tree in range(1, 20):
+        chance = 1 / (1 + np.exp(-walk_trees(nodes[nodes.tree_id < tree], rows)))
+        terms = pd.DataFrame({"gradient": chance - rows.label, "curvature": chance * (1 - chance)})
+        sums = terms.groupby(walk_trees(nodes[nodes.tree_id == tree], rows)).sum()
+        steps = -0.1 * sums.gradient / (sums.curvature + 1)
+        np.testing.assert_allclose(sums.index, steps, atol=1e-4)
+    assert loss(nodes) == pytest.approx(loss(nodes_of(staggered=False)), rel=0.03)
+
+
+def test_the_base_job_sums_over_several_partitions_once_per_tree(spark, medium_dir, monkeypatch):
+    def record_width(histograms, *arguments):
+        widths.append(histograms.getNumPartitions())
+        return tree_reduce(histograms, *arguments)
+
+    widths, tree_reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", record_width)
+    training.base_model_evaluation(spark, medium_dir, settings=BoostSettings(trees=10, max_depth=4))
+    assert widths == [2] * 13
+
+
+def test_bins_limit_the_split_bounds(sites):
+    model = boosting.fit_model(sites, BASIC, BoostSettings(trees=10, bins=4, edge_sample_rows=100))
+    assert len(set(model.node_value[model.feature_no == 0])) in (2, 3)
+
+
+def test_many_blocks_give_the_same_models_as_two_even_if_their_cache_is_lost(sites, monkeypatch):
+    fits = [Fit(BoostSettings(trees=14, max_depth=2), 1), Fit(SHORT)]
     expected = boosting.fit_models(sites, EXTENDED, fits)
 
     def reduce_then_lose_cache(histograms, *arguments):
         sums = tree_reduce(histograms, *arguments)
-        histograms.prev.unpersist(blocking=True)
+        for cached in histograms.context._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
         return sums
 
     tree_reduce = RDD.treeReduce
     monkeypatch.setattr(RDD, "treeReduce", reduce_then_lose_cache)
-    monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 8)
     found = boosting.fit_models(sites.repartition(3), EXTENDED, fits, block_rows=150)
     for pair in zip(found, expected, strict=True):
         assert_same_model(*pair)
