@@ -9,7 +9,7 @@ from slopewise.factors import FACTORS, INDICATOR_PREFIX, NUMERIC_FACTORS, ROCK_T
 from slopewise.functions.features import clean_factors, rock_indicator
 from slopewise.functions.labels import class_counters
 from slopewise.operators.revisions import merge_revisions
-from slopewise.runtime import cached
+from slopewise.runtime import run_together, stash_scope, stashed
 from slopewise.sources.survey_files import parse_lines, read_lines
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
@@ -100,18 +100,23 @@ def site_file_ingest(
 ) -> DataFrame:
     """Load delivered survey files into one typed table, setting bad lines aside.
 
-    The lines come from `text_folder` if given, else from the table `site_lines`. Good rows are
-    added to `ingested_sites` and bad lines to `quarantine`; lines loaded before are skipped.
-    Returns every loaded line with its status.
+    The lines come from `text_folder` if given, else from the table `site_lines`. Good rows go to
+    `ingested_sites` and bad lines to `quarantine`. A file that is delivered again replaces all of
+    its earlier lines in both. Returns every loaded line with its status.
     """
-    if text_folder:
-        lines = read_lines(spark, text_folder)
-    else:
-        lines = read_table(spark, data_dir, "site_lines")
-    workspace, key = Workspace(spark, output_dir), ["file_id", "line_no"]
+    workspace, key = Workspace(spark, output_dir), ["file_id"]
     good, bad = workspace.table("ingested_sites", key), workspace.table("quarantine", key)
-    with cached(parse_lines(lines)) as parsed:
+    with stash_scope(spark):
+        if text_folder:
+            lines = read_lines(spark, text_folder)
+        else:
+            lines = read_table(spark, data_dir, "site_lines")
+        parsed, files = stashed(parse_lines(lines)), lines.select(key)
         is_ok = F.col("status") == "ok"
-        good.append_new(parsed.where(is_ok).drop("line_text"))
-        bad.append_new(parsed.where(~is_ok).select(*key, "status", "line_text"))
+        rejected = parsed.where(~is_ok).select("file_id", "line_no", "status", "line_text")
+        run_together(
+            spark,
+            lambda: good.replace_keys(files, parsed.where(is_ok).drop("line_text")),
+            lambda: bad.replace_keys(files, rejected),
+        )
     return good.read().unionByName(bad.read().drop("line_text"), allowMissingColumns=True)

@@ -9,7 +9,8 @@ from slopewise.functions.rules import hazard_probability
 from slopewise.operators.hazard import with_score
 from slopewise.operators.nearest import is_line, is_point, with_nearest
 from slopewise.operators.rasters import GRID_SIDE, Terrain, regular_grid
-from slopewise.runtime import spread
+from slopewise.runtime import spread, stash_scope
+from slopewise.sources.store import StoredTable
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
 
@@ -62,22 +63,22 @@ def new_feature_impact(
 ) -> DataFrame:
     """Lower the distance layers to newly mapped features, and list the cells whose hazard rises.
 
-    The first run copies the grid to `layers`, with each cell's `score_before`. Every run then
-    upserts only the cells that a feature comes closer to, so repeating one changes nothing.
+    `layers` is a copy of the grid with each cell's `score_before`. A run first brings over the
+    cells that were added, changed or removed since the last. It then upserts only the cells that a
+    feature comes closer to, so repeating one changes nothing.
     """
-    workspace = Workspace(spark, output_dir)
-    layers = workspace.table("layers", key=["cell_id"])
-    cells = workspace.stage(
-        layers, lambda: with_score(read_table(spark, data_dir, "grid_cells"), name="score_before")
-    )
+    layers = Workspace(spark, output_dir).table("layers", key=["cell_id"])
+    cells = _synchronised(layers, read_table(spark, data_dir, "grid_cells"))
+    features = read_table(spark, data_dir, "map_features")
     positions = cells.where(is_finite(*NUMERIC_FACTORS)).select(*_POSITION)
-    nearest = with_nearest(positions, read_table(spark, data_dir, "map_features"), FEATURE_KINDS)
-    measured = cells.join(nearest.drop("area_id", "x", "y"), "cell_id")
     lowered = {
         f"{kind}_distance": F.least(f"{kind}_distance", f"{kind}_m") for kind in FEATURE_KINDS
     }
     is_closer = count_true(distance < F.col(name) for name, distance in lowered.items()) > 0
-    layers.upsert(measured.where(is_closer).withColumns(lowered).select(cells.columns))
+    with stash_scope(spark):
+        nearest = with_nearest(positions, features, FEATURE_KINDS)
+        measured = cells.join(nearest.drop("area_id", "x", "y"), "cell_id")
+        layers.upsert(measured.where(is_closer).withColumns(lowered).select(cells.columns))
 
     after = F.col("score_after")
     return (
@@ -93,5 +94,18 @@ def new_feature_impact(
     )
 
 
+def _synchronised(layers: StoredTable, grid: DataFrame) -> DataFrame:
+    """The stored layers, after copying anew each cell whose `grid_hash` is not the grid's."""
+    content = F.xxhash64(*grid.columns, *map(F.isnull, grid.columns))
+    fresh = with_score(grid, name="score_before").withColumn("grid_hash", content)
+    if not layers.exists():
+        return layers.replace(fresh)
+    copied = layers.read().select("cell_id", F.col("grid_hash").alias("copied_hash"))
+    is_same = F.col("grid_hash").eqNullSafe(F.col("copied_hash"))
+    changed = fresh.join(copied, "cell_id", "full").where(~is_same).drop("copied_hash")
+    layers.upsert(changed, delete_if=F.isnull("grid_hash"))
+    return layers.read()
+
+
 def _cell_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "grid_cells", *_POSITION)

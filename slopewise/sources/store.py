@@ -2,11 +2,17 @@
 
 Every write goes to a new Parquet folder, `version=N`, and counts only once its marker is in
 `_commits`. Nothing is overwritten or deleted, so readers always see the last complete state.
+
+When versions pile up, the newest ones are merged until an older one outweighs them all, so a row is
+rewritten a logarithmic number of times. Merged versions are cut into files by key range, which lets
+a lookup of a few keys skip the other ranges.
 """
 
 import json
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +21,9 @@ from slopewise.runtime import lookup
 from slopewise.sources.files import Folder, escape_glob
 
 AREA_GROUP_BITS = 6
-# A table made of more versions than this is rewritten as one. Upserts cost more to read.
+# In a table made of more versions than this, the newest are merged. Upserts cost more to read.
 COMPACT_AFTER = {"upsert": 32, "append": 1024}
+KEY_RANGES = 32
 _COMMITS = "_commits"
 _AREA_GROUP = "area_group"
 _DELETED = "_deleted"
@@ -24,11 +31,19 @@ _DELETED = "_deleted"
 
 @dataclass(frozen=True)
 class _Commit:
-    """A finished write. Its marker file holds the table's schema and key."""
+    """A finished write. Its marker file holds the table's schema and key.
+
+    A merge stands for all versions from `merged_from` on.
+    """
 
     version: int
     mode: str
     batch: int | None
+    merged_from: int | None = None
+
+    @property
+    def first_version(self) -> int:
+        return self.merged_from or self.version
 
     @property
     def folder(self) -> str:
@@ -36,24 +51,38 @@ class _Commit:
 
     @property
     def marker(self) -> str:
-        return f"{_COMMITS}/{self.version:09}-{self.mode}-{self.batch}"
+        return f"{_COMMITS}/{self.version:09}-{self.mode}-{self.merged_from}-{self.batch}"
 
     @classmethod
     def from_name(cls, name: str) -> "_Commit":
-        version, mode, batch = name.split("-")
-        return cls(int(version), mode, int(batch) if batch.isdigit() else None)
+        version, mode, *numbers = name.split("-")
+        return cls(int(version), mode, *(int(n) if n.isdigit() else None for n in numbers[::-1]))
+
+
+def in_key_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges covering the integer `key` of all `rows`, so that a scan can skip the rest."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    range_no = F.shiftright(F.col(key).cast("bigint"), ((high - low) // KEY_RANGES).bit_length())
+    ranges = rows.dropna(subset=key).groupBy(range_no).agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, (F.col(key).between(first, last) for _, first, last in ranges))
 
 
 class StoredTable:
     """A table with one writer at a time.
 
     A write that names a streaming `batch` is skipped if that batch was committed before, which
-    makes replays after a stop harmless. The column name `version` is reserved.
+    makes replays after a stop harmless. Merged versions are sorted by `sorted_by`, or else by the
+    key. The column name `version` is reserved.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.key = list(key)
+        self._sorted_by = list(sorted_by or key)
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -71,9 +100,13 @@ class StoredTable:
         return self._read(lambda stored: stored)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `rows`."""
-        keys = rows.select(self.key).distinct()
-        return self._read(lambda stored: stored.join(keys, self.key, "left_semi"))
+        """The current rows whose key, which must start with an integer, occurs in `rows`."""
+        keys, is_near = rows.select(self.key).distinct(), in_key_ranges(rows, self.key[0])
+        return self._read(lambda stored: stored.where(is_near).join(keys, self.key, "left_semi"))
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a condition on columns which no upsert changes."""
+        return self._read(lambda stored: stored.where(condition))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as read back."""
@@ -81,12 +114,13 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add `rows`."""
+        """Add `rows`, which in a table with a key must have new keys."""
         self._commit(rows, "append", batch)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add those of `rows` whose key is not stored yet."""
-        self.append(rows.join(self.read(), self.key, "left_anti") if self.exists() else rows)
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` all that is stored under the `keys`, even where they have none."""
+        erasures = keys.distinct().withColumn(_DELETED, F.lit(True))
+        self.upsert(rows.unionByName(erasures, allowMissingColumns=True))
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, delete_if: Column | None = None
@@ -101,26 +135,43 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _commit(self, rows: DataFrame, mode: str, batch: int | None) -> None:
+    def _commit(
+        self, rows: DataFrame, mode: str, batch: int | None, merged_from: int | None = None
+    ) -> None:
         if self.has_batch(batch):
             return
         last_begun = next(self._folder.last_names("version=*"), "0").removeprefix("version=")
-        commit = _Commit(int(last_begun) + 1, mode, batch)
+        commit = _Commit(int(last_begun) + 1, mode, batch, merged_from)
         self._writer(rows).parquet(f"{self._folder.path}/{commit.folder}")
         layout = {"fields": rows.drop(_DELETED).schema.toNullable().toDDL(), "key": self.key}
         self._folder.create_text(commit.marker, json.dumps(layout))
         if mode in COMPACT_AFTER and len(self._live_commits()) > COMPACT_AFTER[mode]:
-            self._commit(self.read(), "replace", None)
+            self._compact()
+
+    def _compact(self) -> None:
+        older = self._live_commits()
+        merged = [older.pop()]
+        size = self._folder.size(merged[0].folder)
+        # At least half are merged, or a table of ever smaller versions would be merged every time.
+        while older and (len(merged) <= len(older) or self._folder.size(older[-1].folder) <= size):
+            merged.insert(0, older.pop())
+            size += self._folder.size(merged[0].folder)
+        rows = self._newest_rows(merged, lambda stored: stored) if older else self.read()
+        if self._sorted_by:
+            rows = rows.orderBy(self._sorted_by)
+        mode = "upsert" if any(commit.mode == "upsert" for commit in merged) else "append"
+        self._commit(rows, mode if older else "replace", None, merged[0].first_version)
 
     def _history(self) -> Iterator[_Commit]:
         """The commits, newest first."""
         return map(_Commit.from_name, self._folder.last_names(f"{_COMMITS}/[0-9]*"))
 
     def _live_commits(self) -> list[_Commit]:
-        """The last replacement and the commits after it, oldest first."""
+        """The last replacement and the commits after it that no merge stands for, oldest first."""
         commits = []
         for commit in self._history():
-            commits.append(commit)
+            if not commits or commit.version < commits[-1].first_version:
+                commits.append(commit)
             if commit.mode == "replace":
                 break
         return commits[::-1]
@@ -130,20 +181,27 @@ class StoredTable:
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
+        rows = self._newest_rows(commits, pick, *folder_fields)
+        if any(commit.mode == "upsert" for commit in commits):
+            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
+        return rows.drop(_DELETED)
+
+    def _newest_rows(
+        self, commits: Sequence[_Commit], pick: Callable[[DataFrame], DataFrame], *fields: str
+    ) -> DataFrame:
+        """The rows of `commits` that no later one supersedes, deletions included."""
         layout = json.loads(self._folder.read_text(commits[-1].marker))
-        schema = ", ".join([layout["fields"], f"{_DELETED} boolean", "version int", *folder_fields])
+        schema = ", ".join([layout["fields"], f"{_DELETED} boolean", "version int", *fields])
         folders = [escape_glob(f"{self._folder.path}/{c.folder}") for c in commits]
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         stored = reader.parquet(*folders)
-        rows, columns = pick(stored), stored.columns[: stored.columns.index(_DELETED)]
+        rows, columns = pick(stored), stored.columns[: stored.columns.index(_DELETED) + 1]
         upserts = [commit.version for commit in commits[1:] if commit.mode == "upsert"]
         if upserts:
             changes = rows.where(F.col("version").isin(upserts))
             newest = changes.groupBy(layout["key"]).agg(F.max("version").alias("_newest"))
             rows = lookup(rows, newest, layout["key"], "left")
             rows = rows.where(F.col("version") >= F.coalesce("_newest", "version"))
-        if any(commit.mode == "upsert" for commit in commits):
-            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
         return rows.select(columns)
 
 

@@ -19,9 +19,11 @@ class Workspace:
         self.spark = spark
         self.path = str(output_dir or f"{shared_folder(spark)}/slopewise-{uuid.uuid4().hex}")
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, key: Sequence[str] = (), sorted_by: Sequence[str] = ()
+    ) -> StoredTable:
         """The table `name`, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.path}/{name}", key)
+        return StoredTable(self.spark, f"{self.path}/{name}", key, sorted_by)
 
     def area_map(self, name: str, order: Sequence[str] = ()) -> AreaMap:
         """The table `name`, laid out by study area."""

@@ -8,7 +8,8 @@ from slopewise.functions.numeric import is_finite
 from slopewise.operators.hazard import with_hazard, with_score
 from slopewise.operators.ordering import running_totals, with_pair_slices
 from slopewise.operators.revisions import latest
-from slopewise.runtime import cached, lookup, run_together
+from slopewise.runtime import lookup, run_together, stashed
+from slopewise.sources.store import StoredTable, in_key_ranges
 from slopewise.sources.tables import read_stream, read_table
 from slopewise.sources.workspace import Workspace
 from slopewise.streaming.runner import catch_up, without_copies
@@ -25,32 +26,35 @@ def stream_map_refresh(
 ) -> DataFrame:
     """Keep the map of watched cells current by rescoring each with its latest rainfall.
 
-    The stream's state holds one reading per cell, so an older one never overwrites a newer one.
-    Changed cells are upserted in `map`; invalid readings go to `quarantine` with a reason.
+    A batch meets the grid in one join, and competes with the readings that `map` holds for its
+    cells, so an older one never overwrites a newer one. Only the cells that change are upserted;
+    invalid readings go to `quarantine` with a reason.
     """
-    cells = read_table(spark, data_dir, "grid_cells", "cell_id", "area_id", *FACTORS)
-    readings = read_stream(spark, data_dir, "rain_updates", files_per_batch)
+    others = [name for name in FACTORS if name != "rainfall"]
+    cells = read_table(spark, data_dir, "grid_cells", "cell_id", "area_id", *others)
     workspace = Workspace(spark, output_dir)
     current = workspace.table("map", key=["cell_id"])
     quarantine = workspace.table("quarantine", key=["update_id"])
+    columns = ("cell_id", "area_id", "update_id", "observed_at", "rainfall", "score", "probability")
 
-    def rescore(newest: DataFrame, batch: int | None) -> None:
-        scored = with_hazard(newest.join(cells.drop("rainfall"), "cell_id"))
-        columns = ("area_id", "update_id", "observed_at", "rainfall", "score", "probability")
-        current.upsert(scored.select("cell_id", *columns), batch)
-
-    def set_aside(arrived: DataFrame, batch: int | None) -> None:
-        known = cells.select("cell_id", F.lit(True).alias("is_known"))
+    def refresh(arrived: DataFrame, batch: int | None) -> None:
+        known = cells.where(in_key_ranges(arrived, "cell_id")).withColumn("is_known", F.lit(True))
         reason = F.coalesce(_reading_problem(), F.when(F.isnull("is_known"), "cell is unknown"))
-        checked = arrived.join(known, "cell_id", "left").withColumn("reason", reason)
-        quarantine.upsert(checked.drop("is_known").dropna(subset="reason").distinct(), batch)
-
-    newest = latest(readings.where(_reading_problem().isNull()), "cell_id", _READING_ORDER)
-    run_together(
-        spark,
-        lambda: catch_up(newest, workspace, "map", rescore, "update"),
-        lambda: catch_up(readings, workspace, "quarantine", set_aside),
-    )
+        checked = stashed(arrived.join(known, "cell_id", "left").withColumn("reason", reason))
+        invalid = checked.dropna(subset="reason").select(*arrived.columns, "reason").distinct()
+        newest = latest(checked.where(F.isnull("reason")), "cell_id", _READING_ORDER)
+        if current.exists():
+            mapped = current.read_matching(arrived).select("cell_id", _place().alias("mapped"))
+            is_newer = F.isnull("mapped") | (_place() > F.col("mapped"))
+            newest = newest.join(mapped, "cell_id", "left").where(is_newer)
+        run_together(
+            spark,
+            lambda: quarantine.upsert(invalid, batch),
+            lambda: current.upsert(with_hazard(newest).select(*columns), batch),
+        )
+
+    readings = read_stream(spark, data_dir, "rain_updates", files_per_batch)
+    catch_up(readings, workspace, "refresh", refresh)
     return current.read()
 
 
@@ -63,20 +67,29 @@ def stream_rainfall_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a rainfall reading tips a cell from safe to hazardous.
 
-    Scored readings are appended to `readings`. Each batch replays its cells from their earliest
-    new reading onwards, so a late one adds, changes or withdraws rows of `alerts`.
+    Each batch replays its cells from their earliest new reading onwards, so a late one adds,
+    changes or withdraws rows of `alerts`. Every row of `readings` records the score before it, and
+    `last_scores` that after each cell's last, so nothing older than the batch is ever read again.
     """
     cells = read_table(spark, data_dir, "grid_cells", "cell_id", *FACTORS)
     cells = with_score(cells.where(is_finite(*NUMERIC_FACTORS)), name="mapped_score")
     workspace = Workspace(spark, output_dir)
-    history, alerts = workspace.table("readings"), workspace.table("alerts", key=["update_id"])
+    history = workspace.table("readings", key=["update_id"], sorted_by=["second", "update_id"])
+    last_scores = workspace.table("last_scores", key=["cell_id"])
+    alerts = workspace.table("alerts", key=["update_id"])
 
     def review(arrived: DataFrame, batch: int | None) -> None:
-        scored = with_score(arrived.join(cells.drop("rainfall"), "cell_id"))
-        history.append(scored.select("cell_id", *_READING_ORDER, "mapped_score", "score"), batch)
-        with cached(_readings_to_replay(history.read(), arrived)) as replayed:
-            was_hazardous = F.col("previous_score") > 0
-            alerts.upsert(_hazardous_readings(replayed), batch, delete_if=was_hazardous)
+        known = cells.where(in_key_ranges(arrived, "cell_id")).drop("rainfall")
+        scored = with_score(arrived.join(known, "cell_id"))
+        scored = stashed(scored.select("cell_id", *_READING_ORDER, "mapped_score", "score"))
+        replayed = stashed(_with_previous_scores(_readings_to_replay(scored, history, last_scores)))
+        was_hazardous = F.col("previous_score") > 0
+        # In this order, a replay after a stop still finds the history as it was before the batch.
+        alerts.upsert(replayed.where(F.col("score") > 0), batch, delete_if=was_hazardous)
+        # Parquet keeps no statistics of Spark's timestamps, so scans skip by a number.
+        history.upsert(replayed.withColumn("second", F.unix_seconds("observed_at")), batch)
+        last = latest(replayed, "cell_id", _READING_ORDER)
+        last_scores.upsert(last.select("cell_id", F.col("score").alias("last_score")), batch)
 
     readings = read_stream(spark, data_dir, "rain_updates", files_per_batch)
     valid = without_copies(readings.where(_reading_problem().isNull()), "update_id")
@@ -90,21 +103,37 @@ def _reading_problem() -> Column:
     )
 
 
-def _readings_to_replay(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For the cells of a batch: all readings `since` the earliest new one, and the one before."""
-    starts = arrived.groupBy("cell_id").agg(F.min("observed_at").alias("since"))
-    affected = lookup(history, starts, ["cell_id"])
-    is_settled = F.col("observed_at") < F.col("since")
-    lead_in = latest(affected.where(is_settled), "cell_id", _READING_ORDER)
-    return affected.where(~is_settled).unionByName(lead_in)
+def _place() -> Column:
+    return F.struct(*_READING_ORDER)
 
 
-def _hazardous_readings(replayed: DataFrame) -> DataFrame:
-    """The replayed readings that score above 0, each with the cell's score just before it."""
-    sliced = with_pair_slices(replayed, F.unix_micros("observed_at"), F.col("update_id"))
-    previous_score = F.coalesce("score_previous", "mapped_score").alias("previous_score")
-    return (
-        running_totals(sliced, ["cell_id"], _READING_ORDER, carry=["score"])
-        .where((F.col("observed_at") >= F.col("since")) & (F.col("score") > 0))
-        .select("update_id", "cell_id", "observed_at", previous_score, "score")
+def _readings_to_replay(
+    new: DataFrame, history: StoredTable, last_scores: StoredTable
+) -> DataFrame:
+    """The readings of a batch's cells since their earliest new one, with the score before that."""
+    columns = ("cell_id", *_READING_ORDER, "score")
+    if not last_scores.exists():
+        return new.select(*columns, F.col("mapped_score").alias("opening_score"))
+    since, mapped = F.min("observed_at").alias("since"), F.min("mapped_score").alias("mapped_score")
+    starts = stashed(new.groupBy("cell_id").agg(since, mapped))
+    (earliest,) = starts.agg(F.unix_seconds(F.min("since"))).first()
+    recent = history.read_where(F.col("second") >= earliest)
+    overtaken = recent.join(starts, "cell_id").where(F.col("observed_at") >= F.col("since"))
+    overtaken = stashed(overtaken.select(*columns, "previous_score"))
+
+    before = overtaken.groupBy("cell_id").agg(F.min_by("previous_score", _place()).alias("before"))
+    openings = (
+        starts.join(before, "cell_id", "left")
+        .join(last_scores.read_matching(starts), "cell_id", "left")
+        .withColumn("opening_score", F.coalesce("before", "last_score", "mapped_score"))
+        .select("cell_id", "opening_score")
     )
+    readings = new.select(*columns).union(overtaken.select(*columns))
+    return stashed(lookup(readings, openings, ["cell_id"]))
+
+
+def _with_previous_scores(replayed: DataFrame) -> DataFrame:
+    sliced = with_pair_slices(replayed, F.unix_micros("observed_at"), F.col("update_id"))
+    previous_score = F.coalesce("score_previous", "opening_score").alias("previous_score")
+    ordered = running_totals(sliced, ["cell_id"], _READING_ORDER, carry=["score"])
+    return ordered.select("update_id", "cell_id", "observed_at", previous_score, "score")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.runtime import shared_folder, small_frame
+from slopewise.runtime import shared_folder, small_frame, stash_scope, stashed
 from slopewise.sources.files import Folder
 from slopewise.sources.store import StoredTable
 from slopewise.sources.workspace import Workspace
@@ -30,7 +30,7 @@ def catch_up(
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # Landing the batch runs its stateful operators exactly once. Reading it back gives the
         # handler a table of known size in the job's session, where adaptive execution is on.
-        with Folder(spark, shared_folder(spark)).scratch() as folder:
+        with Folder(spark, shared_folder(spark)).scratch() as folder, stash_scope(spark):
             batch.write.parquet(f"{folder}/batch")
             handle(spark.read.schema(batch.schema).parquet(f"{folder}/batch"), batch_id)
 
@@ -67,5 +67,6 @@ def updated_totals(totals: StoredTable, changes: DataFrame) -> DataFrame:
     """For the keys in `changes`, the stored totals plus the sums of the changes' other columns."""
     sums = [F.sum(name).alias(name) for name in changes.columns if name not in totals.key]
     if totals.exists():
+        changes = stashed(changes.groupBy(totals.key).agg(*sums))
         changes = changes.unionByName(totals.read_matching(changes).select(changes.columns))
     return changes.groupBy(totals.key).agg(*sums)

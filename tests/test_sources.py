@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from slopewise import runtime
 from slopewise.functions.rules import BASIC_RULE
-from slopewise.plans import diagnostics, features, inventory, maps
-from slopewise.runtime import small_frame
+from slopewise.plans import diagnostics, features, inventory, layers, maps
+from slopewise.runtime import run_together, small_frame, stash_scope, stashed
 from slopewise.schema import SchemaError
 from slopewise.sources import store
 from slopewise.sources.files import Folder
@@ -16,7 +17,7 @@ from slopewise.sources.survey_files import read_lines
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
 from tests.odd_tables import HEADER
-from tests.support import arrow_table, session_settings, write_tables
+from tests.support import NEUTRAL, arrow_table, session_settings, write_tables
 
 
 @pytest.fixture
@@ -71,6 +72,50 @@ def test_upserts_replace_delete_and_ignore_replays_across_a_compaction(spark, ta
     assert table.read_matching(pairs(spark, (2, "x"), (2, "y"), (4, "z"))).collect() == [(2, "b")]
 
 
+def rows_scanned(result) -> int:
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    files = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+def test_small_batches_neither_rewrite_nor_scan_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(store.COMPACT_AFTER, "upsert", 3)
+    table = Workspace(spark, tmp_path).table("pairs", key=["key"])
+    everything = spark.range(200_000).selectExpr("int(id) AS key", "'old' AS value")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for batch in range(3):
+            table.upsert(pairs(spark, (batch, "early")), batch)
+        table.upsert(everything.repartition(4), 3)
+        for batch in range(4, 12):
+            changes = pairs(spark, (batch, "new"), (100 + batch, None))
+            table.upsert(changes, batch, delete_if=F.isnull("value"))
+        found = table.read_matching(pairs(spark, (3, ""), (4, ""), (11, ""), (104, "")))
+        assert sorted(found.collect()) == [(3, "old"), (4, "new"), (11, "new")]
+        assert 0 < rows_scanned(found) < 25_000
+    sizes = [len(pq.read_table(version)) for version in tmp_path.glob("pairs/version=*")]
+    assert table.read().count() == 200_000 - 8
+    assert sorted(sizes)[-2:] == [200_000] * 2 and sum(sorted(sizes)[:-2]) < 100
+
+
+def test_a_scope_removes_its_stashes_in_all_threads_but_what_it_keeps(spark):
+    with stash_scope(spark) as keep:
+        own = stashed(spark.range(3))
+        threaded = run_together(spark, lambda: stashed(own))
+        files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (own, *threaded)]
+        assert all(file.exists() for file in files)
+        kept = keep(own)
+    assert kept.count() == 3 and not any(file.exists() for file in files)
+
+
+@pytest.mark.parametrize("job", [inventory.site_file_ingest, layers.new_feature_impact])
+def test_a_job_that_stores_its_result_leaves_no_stash(spark, odd_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path / "shared"))
+    job(spark, odd_dir, tmp_path / "out").collect()
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 def test_a_reader_need_not_know_the_key(spark, tmp_path):
     keyed = Workspace(spark, tmp_path).table("pairs", key=["key"])
     keyed.replace(pairs(spark, (1, "a"), (2, "a")))
@@ -139,3 +184,32 @@ def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     assert load() == [("bad_width", None), ("ok", 1), ("ok", 3)]
     quarantine = Workspace(spark, tmp_path / "out").table("quarantine").read()
     assert quarantine.first().line_text == "2,cut"
+
+
+def test_a_corrected_file_replaces_its_lines_in_both_tables(spark, tmp_path):
+    def load(file_id, *texts):
+        numbered = enumerate([HEADER, *texts], start=1)
+        lines = [{"file_id": file_id, "line_no": no, "line_text": text} for no, text in numbered]
+        data_dir = write_tables(tmp_path, site_lines=lines)
+        loaded = inventory.site_file_ingest(spark, data_dir, tmp_path / "out")
+        return sorted(loaded.select("file_id", "line_no", "status", "slope").collect())
+
+    # The cut lines are made up for the test.
+    load(1, "1,2,3,Granite,4,1", "2,cut", "3,9,3,Granite,4,1")
+    load(2, "4,cut")
+    corrected = load(1, "1,5,3,Granite,4,1", "2,6,3,Granite,4,0")
+    assert corrected == [(1, 2, "ok", 5), (1, 3, "ok", 6), (2, 2, "bad_width", None)]
+
+
+def test_feature_impact_on_a_changed_grid_equals_a_fresh_run(spark, tmp_path):
+    def impact(folder, numbers, **changes):
+        cells = [NEUTRAL | {"cell_id": n, "area_id": 1, "x": float(n), "y": 0.0} for n in numbers]
+        data_dir = write_tables(tmp_path, grid_cells=[cells[0] | changes, *cells[1:]])
+        return sorted(layers.new_feature_impact(spark, data_dir, tmp_path / folder).collect())
+
+    fault = {"feature_id": 1, "area_id": 1, "kind": "fault", "x": 0.0, "y": 0.0}
+    write_tables(tmp_path, map_features=[fault])
+    impact("rerun", range(4))
+    rerun = impact("rerun", range(1, 20), slope=40.0)
+    assert rerun == impact("fresh", range(1, 20), slope=40.0)
+    assert [row.cell_id for row in rerun] == list(range(1, 10))

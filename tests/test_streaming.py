@@ -18,6 +18,7 @@ STREAMS = [
     (surveys.stream_factor_correlation, "site_revisions", "correlations"),
     (rainfall.stream_map_refresh, "rain_updates", "map"),
     (rainfall.stream_rainfall_alerts, "rain_updates", "alerts"),
+    (rainfall.stream_rainfall_alerts, "rain_updates", "last_scores"),
     (monitoring.stream_cell_scoring, "grid_cells", "area_totals"),
     (monitoring.stream_daily_metrics, "holdout_scores", "daily_metrics"),
 ]
@@ -79,6 +80,20 @@ def test_a_late_reading_moves_an_alert(spark, tmp_path):
     assert alerts_after((3, 90.0)) == [(3, -10, 2)]
 
 
+def test_alerts_replay_only_the_readings_that_a_batch_overtakes(spark, tmp_path):
+    data_dir = write_tables(tmp_path, grid_cells=[NEUTRAL | {"cell_id": 1}])
+    for hours in (range(0, 200, 2), [200, 202], [197]):
+        rows = (
+            {"update_id": h, "cell_id": 1, "observed_at": moment(h), "rainfall": 70.0 + h % 3 * 9}
+            for h in hours
+        )
+        deliver(tmp_path, "rain_updates", arrow_table("rain_updates", rows))
+        alerts = rainfall.stream_rainfall_alerts(spark, data_dir, tmp_path / "out")
+    assert_matches_sql(alerts, data_dir, sql_of("stream_rainfall_alerts"))
+    versions = sorted(tmp_path.glob("out/readings/version=*"))
+    assert [len(pq.read_table(version)) for version in versions] == [100, 2, 4]
+
+
 def test_invalid_readings_are_quarantined_once_with_a_reason(spark, tmp_path):
     valid = {"update_id": 0, "cell_id": 1, "observed_at": moment(0), "rainfall": 1.0}
     flaws = [{"observed_at": None}, {"rainfall": float("inf")}, {"cell_id": 2}]
