@@ -84,7 +84,7 @@ class TreeEnsemble:
     def margin(self, **pinned: float | str) -> Column:
         """The model's log-odds for a row, to six decimals; null if a factor is not finite."""
 
-        @_scoring_udf("double")
+        @scoring_udf("double")
         def ensemble_margin(features: pa.Array) -> pa.Array:
             return pa.array(self.margins(feature_matrix(features)).ravel())
 
@@ -146,7 +146,7 @@ def staged_margins(
     """For each model of a row's own fold, its margins after each of the ascending tree counts."""
     width = len(models_by_fold[0]) * len(sizes)
 
-    @_scoring_udf("array<double>")
+    @scoring_udf("array<double>")
     def fold_margins(features: pa.Array, folds: pa.Array) -> pa.Array:
         matrix, folds = feature_matrix(features), folds.to_numpy()
         margins = np.empty((len(folds), width))
@@ -188,7 +188,7 @@ def node_problems(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _scoring_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
+def scoring_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
     """An Arrow UDF that runs once per row.
 
     It is deterministic, but saying so would let the optimiser copy it into pushed-down filters.

@@ -28,7 +28,7 @@ class LeafTables:
         n_features: int,
     ):
         tree_no = np.unique(tree_id, return_inverse=True)[1]
-        leaves, low, high = _leaf_boxes(tree_no, node_no, feature_no, node_value, n_features)
+        leaves, low, high = leaf_boxes(tree_no, node_no, feature_no, node_value, n_features)
         tree_no = tree_no[leaves]
         bit = (np.arange(len(leaves)) - np.searchsorted(tree_no, tree_no)) % _WORD_BITS
         table_no, word = np.divmod(np.cumsum(bit == 0) - 1, _WORDS_PER_TABLE)
@@ -87,7 +87,7 @@ class _Table:
             subtotals[rows, stages] += np.add.reduceat(leaves, starts, axis=1)
 
 
-def _leaf_boxes(
+def leaf_boxes(
     tree_no: np.ndarray,
     node_no: np.ndarray,
     feature_no: np.ndarray,

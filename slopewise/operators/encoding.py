@@ -1,15 +1,20 @@
 """One-hot encoding against a vocabulary that is learnt from the data."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.factors import FactorSet
 from slopewise.functions.features import one_hot
 from slopewise.functions.numeric import is_finite
 from slopewise.operators.ordering import with_sorted_index
+from slopewise.runtime import collect_settings
 from slopewise.schema import require_columns
 
+MAX_ROCK_TYPES = 1_000
+
 
 def learn_vocabulary(rows: DataFrame, column: str = "lithology") -> DataFrame:
     """The column's distinct non-null values, numbered by `level_no` in code point order."""
@@ -18,6 +23,13 @@ def learn_vocabulary(rows: DataFrame, column: str = "lithology") -> DataFrame:
     return numbered.select(F.col("level_no").cast("int"), column)
 
 
+def with_learnt_rocks(factors: FactorSet, rows: DataFrame) -> FactorSet:
+    """`factors` with one indicator for each lithology in `rows`, in code point order."""
+    found = rows.select("lithology").dropna().distinct()
+    rocks = collect_settings(found, MAX_ROCK_TYPES, "a model's vocabulary of rocks")
+    return replace(factors, rock_types=tuple(sorted(rock for (rock,) in rocks)))
+
+
 def encode(rows: DataFrame, vocabulary: DataFrame, column: str = "lithology") -> DataFrame:
     """Add `level_no` and one of `indicators` per level; null and unseen values give zeros."""
     indicators = one_hot(F.col("level_no"), vocabulary.count())

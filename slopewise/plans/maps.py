@@ -11,7 +11,7 @@ from slopewise.functions.rules import EXTENDED_RULE, Rule
 from slopewise.operators import breaks, hazard, map_statistics, rasters
 from slopewise.operators.ordering import top_per_group
 from slopewise.operators.zones import with_zone_ids
-from slopewise.plans.steps import CELL_POSITION, rule_scored_cells
+from slopewise.plans.steps import CELL_POSITION, rule_scored_cells, write_rasters
 from slopewise.runtime import small_frame
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
@@ -44,9 +44,7 @@ def raster_rows(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Writes `rasters`, by area and in row order.
     """
     cells = read_table(spark, data_dir, "grid_cells", *CELL_POSITION, *FACTORS)
-    rows = rasters.dense_rows(hazard.with_hazard(cells), "probability")
-    named = rows.withColumnsRenamed({"n_values": "n_scored", "values": "probabilities"})
-    return Workspace(spark, output_dir).area_map("rasters", order=["grid_row"]).replace(named)
+    return write_rasters(Workspace(spark, output_dir), hazard.with_hazard(cells))
 
 
 def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

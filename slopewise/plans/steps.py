@@ -13,13 +13,16 @@ from slopewise.models.ensemble import TreeEnsemble
 from slopewise.models.histograms import BoostSettings
 from slopewise.operators import metrics, roc
 from slopewise.operators.hazard import scored_rows
+from slopewise.operators.rasters import dense_rows
 from slopewise.operators.sampling import SEED, Split, split_classes
 from slopewise.operators.validation import usable_sites
-from slopewise.runtime import run_together, spread
+from slopewise.runtime import run_together, spread, stash_scope, stashed
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
 
 CELL_POSITION = ("cell_id", "area_id", "grid_row", "grid_col")
+# The tables under which a study, and any other job, saves its final boosted model.
+_SAVED_MODELS = ("tuned_model", "model")
 
 
 def read_sites(
@@ -47,6 +50,14 @@ def stored_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     return TreeEnsemble.from_nodes(read_table(spark, data_dir, "tree_nodes"))
 
 
+def saved_model(spark: SparkSession, model_dir: str) -> TreeEnsemble:
+    """The boosted model that a job saved in its output folder; of a study, the tuned one."""
+    for name in _SAVED_MODELS:
+        if (table := Workspace(spark, model_dir).table(name)).exists():
+            return TreeEnsemble.from_nodes(table.read())
+    raise FileNotFoundError(f"no model has been saved in {model_dir}")
+
+
 def staged_model(
     workspace: Workspace,
     name: str,
@@ -72,6 +83,13 @@ def model_map(cells: DataFrame, model: TreeEnsemble) -> DataFrame:
     )
 
 
+def write_rasters(workspace: Workspace, scored_cells: DataFrame) -> DataFrame:
+    """Fold the cells' `probability` into dense rows, and store them as `rasters` in row order."""
+    rows = dense_rows(scored_cells, "probability")
+    named = rows.withColumnsRenamed({"n_values": "n_scored", "values": "probabilities"})
+    return workspace.area_map("rasters", order=["grid_row"]).replace(named)
+
+
 def write_evaluation(
     scored: DataFrame,
     by: Sequence[str],
@@ -82,13 +100,18 @@ def write_evaluation(
     `store` is `Workspace.stage` or `Workspace.rebuild`. The tables are `metrics`, which is
     returned, `confusion_matrix`, `classification_report` and `roc_points`.
     """
-    counts = roc.score_tally(scored, by)
-    confusion = metrics.confusion_counts(scored, by)
-    reports = {
-        "metrics": partial(roc.summarise, counts, by),
-        "roc_points": partial(roc.curve_points, counts, by),
-        "confusion_matrix": partial(metrics.confusion_cells, confusion, by),
-        "classification_report": partial(metrics.class_report, confusion, by),
-    }
-    writes = (partial(store, name, build) for name, build in reports.items())
-    return run_together(scored.sparkSession, *writes)[0]
+    spark = scored.sparkSession
+    with stash_scope(spark):
+        counts, confusion = run_together(
+            spark,
+            lambda: stashed(roc.score_tally(scored, by)),
+            lambda: stashed(metrics.confusion_counts(scored, by)),
+        )
+        reports = {
+            "metrics": partial(roc.summarise, counts, by),
+            "roc_points": partial(roc.curve_points, counts, by),
+            "confusion_matrix": partial(metrics.confusion_cells, confusion, by),
+            "classification_report": partial(metrics.class_report, confusion, by),
+        }
+        writes = (partial(store, name, build) for name, build in reports.items())
+        return run_together(spark, *writes)[0]

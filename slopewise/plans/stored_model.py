@@ -7,6 +7,7 @@ from slopewise.factors import FACTORS, NUMERIC_FACTORS, WEAKEST_ROCK
 from slopewise.functions.labels import CONFUSION_COUNTS, class_counters
 from slopewise.functions.numeric import is_finite, logistic
 from slopewise.models.ensemble import node_problems
+from slopewise.models.explanations import tipping_point, with_effects
 from slopewise.models.inspection import pinned_means, shuffled_aucs
 from slopewise.operators.roc import margin_summary
 from slopewise.operators.sampling import SEED, require_both_classes
@@ -58,6 +59,41 @@ def mudstone_scenario_map(
     )
 
 
+def cell_hazard_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each complete cell's margin into what each factor adds to that of a typical site."""
+    is_complete = is_finite(*NUMERIC_FACTORS)
+    cells = read_table(spark, data_dir, "grid_cells", "cell_id", "area_id", *FACTORS)
+    sites = read_table(spark, data_dir, "sites", "site_id", *FACTORS)
+    explained = with_effects(
+        spread(cells, "cell_id").where(is_complete),
+        stored_model(spark, data_dir),
+        spread(sites, "site_id").where(is_complete),
+    )
+    effects = (f"{name}_effect" for name in FACTORS)
+    return explained.select("cell_id", "area_id", "base_margin", "margin", *effects)
+
+
+def critical_rainfall_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Map the rainfall at which the stored model first calls each complete cell hazardous.
+
+    A cell that is hazardous already keeps its rainfall, and one that no rain would tip gets null.
+    Writes `thresholds`, by area.
+    """
+    cells = read_table(spark, data_dir, "grid_cells", "cell_id", "area_id", *FACTORS)
+    complete = spread(cells, "cell_id").where(is_finite(*NUMERIC_FACTORS))
+    tipped = complete.withColumn("tip", tipping_point(stored_model(spark, data_dir), "rainfall"))
+    thresholds = tipped.select(
+        "cell_id",
+        "area_id",
+        "rainfall",
+        F.col("tip.value").alias("critical_rainfall"),
+        F.col("tip.margin").alias("critical_margin"),
+    )
+    return Workspace(spark, output_dir).area_map("thresholds").replace(thresholds)
+
+
 def stored_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the stored model against all usable sites before mapping with it."""
     sites = usable_sites(spread(read_sites(spark, data_dir), "site_id"))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from slopewise.factors import BASIC, EXTENDED, WEAKEST_ROCK, FactorSet
 from slopewise.functions.labels import CONFUSION_COUNTS, prior_corrected
+from slopewise.functions.numeric import is_finite
 from slopewise.models.boosting import fit_model
 from slopewise.models.ensemble import TreeEnsemble
 from slopewise.models.forest import fit_forest
 from slopewise.models.groves import ForestSettings
 from slopewise.models.histograms import BoostSettings
 from slopewise.models.inspection import loss_curve
+from slopewise.operators.encoding import with_learnt_rocks
 from slopewise.operators.rasters import GRID_SIDE, Terrain, regular_grid
 from slopewise.operators.revisions import is_active
 from slopewise.operators.roc import margin_summary
@@ -23,9 +25,11 @@ from slopewise.plans.steps import (
     balanced_split,
     model_map,
     read_sites,
+    saved_model,
     write_evaluation,
+    write_rasters,
 )
-from slopewise.runtime import run_together, spread
+from slopewise.runtime import run_together, spread, stash_scope
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
 
@@ -76,12 +80,14 @@ def forest_model_evaluation(
     """
     split = balanced_split(spark, data_dir, factors, seed)
     workspace = Workspace(spark, output_dir)
-    forest = fit_forest(split.train, factors, settings, seed).save(workspace, "forest")
-    result, _ = run_together(
-        spark,
-        lambda: _evaluate(workspace, split, forest.score(split.test)),
-        lambda: workspace.write("importances", forest.importances()),
-    )
+    with stash_scope(spark):
+        forest = fit_forest(split.train, factors, settings, seed)
+        result, *_ = run_together(
+            spark,
+            lambda: _evaluate(workspace, split, forest.score(split.test)),
+            lambda: forest.save(workspace, "forest"),
+            lambda: workspace.write("importances", forest.importances()),
+        )
     return result
 
 
@@ -163,23 +169,27 @@ def susceptibility_map(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     factors: FactorSet = EXTENDED,
     settings: BoostSettings = BoostSettings(),
     seed: int = SEED,
 ) -> DataFrame:
     """Train on the inventory and map every cell's probability, as it is and as all mudstone.
 
-    Writes `map`, by area. Pass the winner of a grid search as `settings` for a tuned map.
+    Writes `map`, by area. With `model_dir`, the model that a study or search saved there is used,
+    on its own factors, and nothing is trained.
     """
-    cells = read_table(spark, data_dir, "grid_cells", *CELL_POSITION, *factors.columns)
-    model = fit_model(balanced_split(spark, data_dir, factors, seed).train, factors, settings, seed)
+    model = _mapping_model(spark, data_dir, model_dir, factors, settings, seed)
+    cells = read_table(spark, data_dir, "grid_cells", *CELL_POSITION, *model.factors.columns)
     return Workspace(spark, output_dir).area_map("map").replace(model_map(cells, model))
 
 
 def extent_susceptibility_map(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     terrain: Terrain = Terrain(),
     side: int = GRID_SIDE,
     factors: FactorSet = EXTENDED,
@@ -189,13 +199,62 @@ def extent_susceptibility_map(
     """Map whole study areas from their extents alone, for ground that has no raster yet.
 
     A regular grid gets its factors from the `terrain` sketch, with no curvature and, to be on the
-    safe side, the weakest rock. A model trained on the inventory scores it.
+    safe side, the weakest rock. The model saved in `model_dir` scores it, or else one trained on
+    the inventory. Writes the points as `map`, which is returned, and as `rasters`.
     """
     grid = regular_grid(spread(read_table(spark, data_dir, "study_areas"), "area_id"), side)
     assumed = {"curvature": F.lit(0.0), "lithology": F.lit(WEAKEST_ROCK)}
-    model = fit_model(balanced_split(spark, data_dir, factors, seed).train, factors, settings, seed)
+    model = _mapping_model(spark, data_dir, model_dir, factors, settings, seed)
     scored = model.score(grid.withColumns(terrain.layers() | assumed))
-    return scored.select(*grid.columns, "probability")
+    workspace = Workspace(spark, output_dir)
+    mapped = workspace.area_map("map").replace(scored.select(*grid.columns, "probability"))
+    write_rasters(workspace, mapped)
+    return mapped
+
+
+def rock_type_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    factors: FactorSet = EXTENDED,
+    settings: BoostSettings = BoostSettings(),
+    seed: int = SEED,
+) -> DataFrame:
+    """Train on every rock type that the balanced sites have, and report each rock's hazard.
+
+    Writes `model` with the learnt vocabulary, its `importances` and test `metrics`, and the `map`
+    of all complete cells. Rocks that only cells have get no indicator, and so no `level_no`.
+    """
+    cells = read_table(spark, data_dir, "grid_cells", "cell_id", "area_id", *factors.columns)
+    split = balanced_split(spark, data_dir, factors, seed)
+    factors = with_learnt_rocks(factors, split.kept)
+    model = fit_model(split.train, factors, settings, seed)
+    scored = model.score(spread(cells, "cell_id").where(is_finite(*factors.numeric)))
+    workspace = Workspace(spark, output_dir)
+    mapped, *_ = run_together(
+        spark,
+        lambda: workspace.area_map("map").replace(scored.drop(*factors.numeric)),
+        lambda: workspace.write("model", model.to_nodes(spark)),
+        lambda: workspace.write("importances", model.importances(spark)),
+        lambda: workspace.write("metrics", margin_summary(model.score(split.test))),
+    )
+
+    rocks = F.lit(list(factors.rock_types)).cast("array<string>")
+    level_no = F.nullifzero(F.array_position(rocks, F.col("lithology"))).cast("int") - 1
+    return (
+        split.rows.select("lithology", "subset")
+        .unionByName(mapped.select("lithology", "probability"), allowMissingColumns=True)
+        .dropna(subset="lithology")
+        .groupBy("lithology")
+        .agg(
+            F.count("subset").alias("n_sites"),
+            F.count_if(F.col("subset") != "dropped").alias("n_balanced"),
+            F.count("probability").alias("n_cells"),
+            level_no.alias("level_no"),
+            F.avg("probability").alias("mean_probability"),
+        )
+    )
 
 
 def saved_model_scoring(
@@ -215,8 +274,8 @@ def saved_model_scoring(
 
 
 def score_revisions(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
-    """Score each delivered survey once with the `model` saved in `model_dir`; never refits."""
-    model = TreeEnsemble.from_nodes(Workspace(spark, model_dir).table("model").read())
+    """Score each delivered survey once with the model saved in `model_dir`; never refits."""
+    model = saved_model(spark, model_dir)
     keys = ("revision_id", "site_id", "label")
     revisions = read_table(
         spark, data_dir, "site_revisions", *keys, "withdrawn", *model.factors.columns
@@ -226,6 +285,19 @@ def score_revisions(spark: SparkSession, data_dir: str, *, model_dir: str) -> Da
     )
 
 
+def _mapping_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    factors: FactorSet,
+    settings: BoostSettings,
+    seed: int,
+) -> TreeEnsemble:
+    if model_dir:
+        return saved_model(spark, model_dir)
+    return fit_model(balanced_split(spark, data_dir, factors, seed).train, factors, settings, seed)
+
+
 def _evaluate(workspace: Workspace, split: Split, scored_test: DataFrame) -> DataFrame:
     columns = (*_MEMBERSHIP, "probability", "prediction")
     stored = workspace.write("test_scores", scored_test.select(*columns))

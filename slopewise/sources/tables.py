@@ -1,6 +1,7 @@
 """Input tables: `<data_dir>/<table>.parquet`, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.runtime import core_count
 from slopewise.schema import declared_types, require_columns
@@ -17,10 +18,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) ->
     return rows.selectExpr(*(f"CAST(`{name}` AS {to}) AS `{name}`" for name, to in types.items()))
 
 
-def table_sizes(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, int]:
-    """Each table's size in bytes, by which a resumed job notices that its input has changed."""
-    folder = Folder(spark, data_dir)
-    return {table: folder.size(f"{table}.parquet") for table in tables}
+def table_versions(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, int]:
+    """A hash of each table's file names, sizes and times, by which a rerun notices changes."""
+    versions = {}
+    for table in tables:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(escape_glob(f"{data_dir}/{table}.parquet"))
+        name = F.substring_index("path", f"{table}.parquet", -1)
+        versions[table] = files.agg(F.bit_xor(F.xxhash64(name, "length", "modificationTime")))
+    return {table: version.first()[0] for table, version in versions.items()}
 
 
 def read_stream(

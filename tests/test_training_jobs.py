@@ -134,6 +134,26 @@ def test_a_saved_model_scores_each_survey_once_from_its_own_factors(spark, mediu
         )
 
 
+def test_rocks_are_learnt_from_the_balanced_sites_alone(spark, medium_dir, tmp_path):
+    rocks = training.rock_type_study(spark, medium_dir, tmp_path).toPandas().set_index("lithology")
+    sites, cells = usable_frame(medium_dir), input_frame(medium_dir, "grid_cells")
+    cells = cells[np.isfinite(cells[list(EXTENDED.numeric)]).all(axis=1)]
+    assert rocks.n_sites[rocks.n_sites > 0].to_dict() == sites.lithology.value_counts().to_dict()
+    assert rocks.n_cells[rocks.n_cells > 0].to_dict() == cells.lithology.value_counts().to_dict()
+    learnt = sorted(rocks.index[rocks.n_balanced > 0])
+    assert rocks.level_no.dropna().to_dict() == {rock: no for no, rock in enumerate(learnt)}
+    assert rocks.mean_probability[["Granite", "Limestone", "Mudstone"]].is_monotonic_increasing
+
+    stored = Workspace(spark, tmp_path).table
+    nodes = stored("model").read()
+    assert TreeEnsemble.from_nodes(nodes).factors.rock_types == tuple(learnt) and len(learnt) > 3
+    assert stored("importances").read().count() == 7 + len(learnt)
+    assert 0.70 < stored("metrics").read().first().auc < 0.90
+    chances = 1 / (1 + np.exp(-walk_trees(nodes.toPandas(), cells)))
+    means = cells.assign(chance=chances).groupby("lithology").chance.mean()
+    assert rocks.mean_probability.dropna().to_dict() == pytest.approx(means.to_dict())
+
+
 def test_out_of_fold_scores_are_honest_and_calibrated(spark, medium_dir):
     rows = tuning.out_of_fold_scores(spark, medium_dir).toPandas()
     assert sorted(rows.site_id) == sorted(usable_frame(medium_dir).site_id)
