@@ -208,13 +208,8 @@ def _searched(
         meetings = _by_meeting(visits).cogroup(_by_meeting(copies))
         found = meetings.applyInArrow(answer, "query_id bigint, id bigint, score double")
 
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-        merged = (
-            found.groupBy("query_id", "id")
-            .agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(nearest_first))
-            .where(F.col("rank") <= count)
-        )
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        merged = found.withColumn("rank", rank).where(F.col("rank") <= count)
         return keep(merged.select("query_id", "rank", F.col("id").alias(key), "score"))
 
 
@@ -229,9 +224,12 @@ def _best_rows(
     sizes = np.minimum(np.diff(shard["id_starts"])[nodes], count + 1)
     shifts = np.repeat(shard["id_starts"][nodes] - (sizes.cumsum() - sizes), sizes)
     ids = shard["ids"][np.arange(len(shifts)) + shifts]
-    query, scores = np.repeat(query, sizes), np.repeat(scores, sizes)
-
-    order = np.lexsort([ids, -scores, query])
-    order = order[ids[order] != query_ids[query[order]]]
-    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
-    return pa.table({"query_id": query_ids[query[best]], "id": ids[best], "score": scores[best]})
+    query_ids, scores = np.repeat(query_ids[query], sizes), np.repeat(scores, sizes)
+
+    pairs = pa.table({"query_id": query_ids, "id": ids, "score": scores}).filter(ids != query_ids)
+    pairs = pairs.group_by(["query_id", "id"], use_threads=False).aggregate([("score", "max")])
+    pairs = pairs.rename_columns({"score_max": "score"}).sort_by(
+        [("query_id", "ascending"), ("score", "descending"), ("id", "ascending")]
+    )
+    in_order = pairs["query_id"].to_numpy()
+    return pairs.filter(np.arange(len(pairs)) - np.searchsorted(in_order, in_order) < count)

@@ -56,8 +56,8 @@ def test_markup_and_suffix_decide_an_ambiguous_text_but_not_a_clear_one(spark, m
 
 
 def test_a_host_informs_its_pages_and_a_domain_its_new_hosts(spark, model):
-    known = [("http://www.german.example/", GERMAN)] * 30 + [("http://other.example/", ENGLISH)] * 80
-    known += [("http://en.german.example/", ENGLISH)] * 15
+    known = [("http://www.german.example/", GERMAN)] * 30
+    known += [("http://en.german.example/", ENGLISH)] * 15 + [("http://a.example/", ENGLISH)] * 80
     hosts = ["www.german.example", "new.german.example", "en.german.example", "unseen.example"]
     pages = [(f"http://{host}/", "hotel") for host in hosts]
     assert languages_of(spark, model, pages + known)[:4] == ["de", "de", "en", "en"]

@@ -25,10 +25,10 @@ KINDS = (
 )
 IDENTIFIERS = """
     getElementsByTagName AbstractSingletonProxyFactoryBean maximum_retry_attempts
-    XMLHttpRequestUpload
+    XMLHttpRequestUpload isEligibleForDiscount
     DEFAULT_TIMEOUT_SECONDS internationalization src/main/resources/templates onBeforeUnloadListener
     release-notes-2024-03-15 4000123412341234 sha256_checksum_verifier Donaudampfschifffahrt
-    background-attachment ArrayIndexOutOfBoundsException quarterly_revenue_2023 isEligibleForDiscount
+    background-attachment ArrayIndexOutOfBoundsException quarterly_revenue_2023
 """.split()
 
 
