@@ -17,8 +17,8 @@ MAX_LANGUAGES = 250
 _BUCKET_BITS = 16
 _GRAM = 3
 _GRAMS_AT_ONCE = 2**16
-# The share of a language's trigrams that are foreign to it, as in names and quotations.
-_FOREIGN_SHARE = 0.02
+# The share of a text's trigrams that may be unlike the sample's, as in names and other subjects.
+_FOREIGN_SHARE = 0.2
 _NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_NON_LETTERS, b" " * len(_NON_LETTERS))
 

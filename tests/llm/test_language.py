@@ -35,6 +35,14 @@ def test_held_out_documents_get_their_labels(spark, medium_dir):
     is_right = (F.col("language") == F.col("lang")) & F.col("is_accepted")
     assert found.join(docs, "doc_id").agg(F.avg(is_right.cast("int"))).first()[0] > 0.99
 
+    # Plain prose is far from the sample's invented words, but no unknown language.
+    texts = [
+        "The committee published its annual report on Monday, saying that growth would slow.",
+        "Die Regierung hat am Montag ein neues Gesetz beschlossen, das die Steuern senken soll.",
+    ]
+    found = identify_languages(documents(spark, texts), model).collect()
+    assert [row.language for row in sorted(found)] == ["en", "de"]
+
 
 def test_every_page_and_document_is_identified(spark, medium_dir):
     found = jobs.corpus_languages(spark, medium_dir).collect()
