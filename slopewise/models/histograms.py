@@ -6,8 +6,10 @@ model is the same however the rows are divided into blocks.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 
@@ -113,18 +115,18 @@ class Booster:
 
     def __init__(self, settings: BoostSettings, seed: int, edges: Edges, prior: float):
         self._settings, self._edges, self.prior = settings, edges, prior
-        self._bins = [[(column, n) for n in range(len(e) + 1)] for column, e in enumerate(edges)]
         self._random = np.random.default_rng(seed % 2**64)
         self.finished: list[Tree] = []
         self.growing = [self._new_tree()]
 
     def grow(self, histograms: np.ndarray) -> None:
         """Add a level to each growing tree. Once none is left, the model is done."""
-        settings, sums = self._settings, histograms.T.astype(float, order="C")
+        settings = self._settings
         for tree in self.growing:
-            size = len(tree.leaves) * sum(len(self._bins[column]) for column in tree.columns)
-            self._split_leaves(tree, sums[:, :size].reshape(2, -1, len(tree.leaves)))
-            sums = sums[:, size:]
+            starts = list(accumulate((len(self._edges[c]) + 1 for c in tree.columns), initial=0))
+            size = starts.pop() * len(tree.leaves)
+            own, histograms = histograms[:size].reshape(-1, len(tree.leaves), 2), histograms[size:]
+            self._split_leaves(tree, own.T.astype(float, order="C"), starts)
         if self.growing[0].n_levels == settings.max_depth:
             self.finished.append(self.growing.pop(0))
         is_due = settings.staggered or not self.growing
@@ -153,27 +155,27 @@ class Booster:
             leaves=[1],
         )
 
-    def _split_leaves(self, tree: Tree, sums: np.ndarray) -> None:
+    def _split_leaves(self, tree: Tree, sums: np.ndarray, starts: list[int]) -> None:
+        """Split on curvatures and gradients by leaf and bin; the columns' bins are at `starts`."""
         rate, penalty = self._settings.learning_rate, self._settings.l2_penalty * _UNIT
-        n_bins = [len(self._bins[column]) for column in tree.columns]
-        whole = sums[:, : n_bins[0]].sum(axis=1, keepdims=True)
+        whole = sums.sum(axis=2, keepdims=True) / len(starts)
         # Each column's bins add up to the whole leaf, so taking that off restarts the running sum.
-        sums[:, np.cumsum(n_bins)[:-1]] -= whole
-        left = sums.cumsum(axis=1)
+        sums[:, :, starts[1:]] -= whole
+        left = sums.cumsum(axis=2)
         right = whole - left
         quality = left[1] ** 2 / (left[0] + penalty) + right[1] ** 2 / (right[0] + penalty)
         quality *= np.minimum(left[0], right[0]) >= self._settings.min_child_weight * _UNIT
 
-        best, slots = quality.argmax(axis=0), np.arange(len(tree.leaves))
-        family = whole[:, 0], left[:, best, slots], right[:, best, slots]
-        curvature, gradient = np.stack(family, axis=1)
-        steps = gradient / (curvature + penalty)
-        gains = (quality[best, slots] - gradient[0] * steps[0]) / _UNIT
-        options = sum((self._bins[column] for column in tree.columns), [])
-        decisions = zip(tree.leaves, best.tolist(), gains.tolist(), -rate * steps.T, strict=True)
-        tree.leaves, tree.n_levels = [], tree.n_levels + 1
-        for node, option, gain, values in decisions:
-            tree.values[node], tree.values[2 * node : 2 * node + 2] = values[0], values[1:]
+        parents, tree.leaves, tree.n_levels = tree.leaves, [], tree.n_levels + 1
+        for slot, (node, best) in enumerate(zip(parents, quality.argmax(1).tolist(), strict=True)):
+            leaves = {node: whole[:, slot, 0].tolist()}
+            curvature, gradient = leaves[node]
+            gain = (quality.item(slot, best) - gradient**2 / (curvature + penalty)) / _UNIT
             if gain > _MIN_GAIN:
-                tree.splits.append((node, *options[option], gain))
-            tree.leaves += (2 * node, 2 * node + 1) if gain > _MIN_GAIN else (node,)
+                place = bisect_right(starts, best) - 1
+                tree.splits.append((node, tree.columns[place], best - starts[place], gain))
+                halves = left[:, slot, best].tolist(), right[:, slot, best].tolist()
+                leaves = dict(enumerate(halves, start=2 * node))
+            for leaf, (curvature, gradient) in leaves.items():
+                tree.values[leaf] = -rate * gradient / (curvature + penalty)
+            tree.leaves += leaves

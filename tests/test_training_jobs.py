@@ -1,10 +1,12 @@
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from slopewise.cli import run_job
 from slopewise.factors import BASIC, EXTENDED
 from slopewise.models.ensemble import TreeEnsemble
 from slopewise.models.histograms import BoostSettings
@@ -21,10 +23,43 @@ from tests.support import (
     write_tables,
 )
 
+FULL_SIZE_JOBS = (
+    "base_model_evaluation",
+    "forest_model_evaluation",
+    "factor_importance",
+    "boosting_loss_curve",
+    "factor_set_comparison",
+    "prior_corrected_scores",
+    "susceptibility_map",
+    "rock_type_study",
+    "out_of_fold_scores",
+    "area_holdout_validation",
+    "per_area_models",
+)
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, medium_dir, tmp_path_factory):
+    """A job's output folder. They run a few at a time, because each mostly waits for its passes."""
+    folder = tmp_path_factory.mktemp("outputs")
+
+    def finished(name):
+        runs[name].result()
+        return Workspace(spark, folder / name)
+
+    pool = ThreadPoolExecutor(4)
+    runs = {n: pool.submit(run_job, spark, n, medium_dir, folder / n) for n in FULL_SIZE_JOBS}
+    yield finished
+    pool.shutdown(cancel_futures=True)
+
+
+def result(workspace: Workspace) -> pd.DataFrame:
+    return workspace.table("result").read().toPandas()
+
 
-@pytest.mark.parametrize("job", [training.base_model_evaluation, training.forest_model_evaluation])
-def test_held_out_quality_and_reports_agree_with_the_test_rows(spark, medium_dir, tmp_path, job):
-    rows, usable = job(spark, medium_dir, tmp_path).toPandas(), usable_frame(medium_dir)
+@pytest.mark.parametrize("job", ["base_model_evaluation", "forest_model_evaluation"])
+def test_held_out_quality_and_reports_agree_with_the_test_rows(outputs, medium_dir, job):
+    rows, usable = result(outputs(job)), usable_frame(medium_dir)
     test, n_balanced = rows[rows.subset == "test"], 2 * usable.label.value_counts().min()
     assert sorted(rows.site_id) == sorted(usable.site_id)
     assert (rows.subset != "dropped").sum() == n_balanced
@@ -34,7 +69,7 @@ def test_held_out_quality_and_reports_agree_with_the_test_rows(spark, medium_dir
     assert 0.70 < auc < 0.90
 
     def stored(name):
-        return Workspace(spark, tmp_path).table(name).read().toPandas()
+        return outputs(job).table(name).read().toPandas()
 
     quality = stored("metrics").iloc[0]
     assert (quality.auc, quality.accuracy) == pytest.approx(
@@ -47,8 +82,8 @@ def test_held_out_quality_and_reports_agree_with_the_test_rows(spark, medium_dir
     assert stored("importances").importance.sum() == pytest.approx(1)
 
 
-def test_rock_type_is_the_most_important_factor(spark, medium_dir):
-    ranked = training.factor_importance(spark, medium_dir).toPandas()
+def test_rock_type_is_the_most_important_factor(outputs):
+    ranked = result(outputs("factor_importance")).sort_values("place", ignore_index=True)
     assert sorted(ranked.feature) == sorted(EXTENDED.features)
     assert list(ranked.place) == list(range(1, 11)) and ranked.importance.is_monotonic_decreasing
     assert ranked.feature[0].startswith("lithology_")
@@ -61,16 +96,16 @@ def test_a_model_without_splits_gives_no_factor_any_importance(spark, tmp_path):
     assert set(ranked.importance) == {0} and set(ranked.n_train) == {1}
 
 
-def test_loss_curve_falls_and_marks_its_lowest_test_loss(spark, medium_dir):
-    curve = training.boosting_loss_curve(spark, medium_dir).toPandas().set_index("round_no")
+def test_loss_curve_falls_and_marks_its_lowest_test_loss(outputs):
+    curve = result(outputs("boosting_loss_curve")).set_index("round_no")
     assert sorted(curve.index) == list(range(1, 201))
     assert curve.train_loss[200] < curve.train_loss[20] < curve.train_loss[1] < math.log(2)
     assert list(curve.index[curve.is_best]) == [curve.test_loss.idxmin()]
     assert 0.42 < curve.test_loss.min() < 0.65
 
 
-def test_factor_sets_are_compared_on_the_same_rows(spark, medium_dir):
-    basic, extended = sorted(training.factor_set_comparison(spark, medium_dir).collect())
+def test_factor_sets_are_compared_on_the_same_rows(outputs):
+    basic, extended = sorted(outputs("factor_set_comparison").table("result").read().collect())
     assert (basic[:2], extended[:2]) == (("basic", 6), ("extended", 10))
     assert basic.tp + basic.fn == extended.tp + extended.fn
     for row in (basic, extended):
@@ -78,8 +113,8 @@ def test_factor_sets_are_compared_on_the_same_rows(spark, medium_dir):
         assert 0.70 < row.auc < 0.90
 
 
-def test_prior_correction_restores_the_landslide_share(spark, medium_dir):
-    rows = training.prior_corrected_scores(spark, medium_dir).toPandas()
+def test_prior_correction_restores_the_landslide_share(outputs):
+    rows = result(outputs("prior_corrected_scores"))
     test, rest = rows[rows.subset == "test"], rows[rows.subset != "test"]
     assert len(test) == math.ceil(3 * len(rows) / 10)
     assert rows.label[rows.subset == "train"].mean() == 0.5
@@ -89,9 +124,9 @@ def test_prior_correction_restores_the_landslide_share(spark, medium_dir):
     assert test.label.mean() - p.mean() > 0.03
 
 
-def test_trained_map_covers_every_cell_and_follows_the_terrain(spark, medium_dir):
+def test_trained_map_covers_every_cell_and_follows_the_terrain(outputs, medium_dir):
     cells = input_frame(medium_dir, "grid_cells")
-    mapped = training.susceptibility_map(spark, medium_dir).toPandas().merge(cells)
+    mapped = result(outputs("susceptibility_map")).merge(cells)
     assert len(mapped) == len(cells)
     assert mapped.is_scored.equals(np.isfinite(mapped[list(EXTENDED.numeric)]).all(axis=1))
     assert mapped.mudstone_probability.notna().equals(mapped.is_scored)
@@ -134,8 +169,8 @@ def test_a_saved_model_scores_each_survey_once_from_its_own_factors(spark, mediu
         )
 
 
-def test_rocks_are_learnt_from_the_balanced_sites_alone(spark, medium_dir, tmp_path):
-    rocks = training.rock_type_study(spark, medium_dir, tmp_path).toPandas().set_index("lithology")
+def test_rocks_are_learnt_from_the_balanced_sites_alone(outputs, medium_dir):
+    rocks = result(outputs("rock_type_study")).set_index("lithology")
     sites, cells = usable_frame(medium_dir), input_frame(medium_dir, "grid_cells")
     cells = cells[np.isfinite(cells[list(EXTENDED.numeric)]).all(axis=1)]
     assert rocks.n_sites[rocks.n_sites > 0].to_dict() == sites.lithology.value_counts().to_dict()
@@ -144,7 +179,7 @@ def test_rocks_are_learnt_from_the_balanced_sites_alone(spark, medium_dir, tmp_p
     assert rocks.level_no.dropna().to_dict() == {rock: no for no, rock in enumerate(learnt)}
     assert rocks.mean_probability[["Granite", "Limestone", "Mudstone"]].is_monotonic_increasing
 
-    stored = Workspace(spark, tmp_path).table
+    stored = outputs("rock_type_study").table
     nodes = stored("model").read()
     assert TreeEnsemble.from_nodes(nodes).factors.rock_types == tuple(learnt) and len(learnt) > 3
     assert stored("importances").read().count() == 7 + len(learnt)
@@ -154,16 +189,16 @@ def test_rocks_are_learnt_from_the_balanced_sites_alone(spark, medium_dir, tmp_p
     assert rocks.mean_probability.dropna().to_dict() == pytest.approx(means.to_dict())
 
 
-def test_out_of_fold_scores_are_honest_and_calibrated(spark, medium_dir):
-    rows = tuning.out_of_fold_scores(spark, medium_dir).toPandas()
+def test_out_of_fold_scores_are_honest_and_calibrated(outputs, medium_dir):
+    rows = result(outputs("out_of_fold_scores"))
     assert sorted(rows.site_id) == sorted(usable_frame(medium_dir).site_id)
     assert np.ptp(pd.crosstab(rows.label, rows.fold).to_numpy(), axis=1).max() <= 1
     assert 0.70 < pairwise_auc(rows.label, rows.probability) < 0.85
     assert rows.probability.mean() == pytest.approx(rows.label.mean(), abs=0.02)
 
 
-def test_whole_areas_are_held_out(spark, medium_dir):
-    areas = tuning.area_holdout_validation(spark, medium_dir).toPandas().set_index("area_id")
+def test_whole_areas_are_held_out(outputs, medium_dir):
+    areas = result(outputs("area_holdout_validation")).set_index("area_id")
     labels = usable_frame(medium_dir).groupby("area_id").label
     assert areas.n_sites.to_dict() == labels.size().to_dict()
     assert areas.auc.notna().to_dict() == (labels.nunique() == 2).to_dict()
@@ -177,8 +212,8 @@ def test_holding_out_areas_needs_one_per_fold(spark, odd_dir):
         tuning.area_holdout_validation(spark, odd_dir, folds=9)
 
 
-def test_areas_with_enough_sites_get_a_saved_model(spark, medium_dir, tmp_path):
-    areas = tuning.per_area_models(spark, medium_dir, tmp_path).toPandas()
+def test_areas_with_enough_sites_get_a_saved_model(outputs):
+    areas = result(outputs("per_area_models"))
     smaller = areas[["n_safe", "n_landslide"]].min(axis=1)
     assert areas.is_fitted.equals(smaller >= 20) and areas.is_fitted.equals(areas.auc.notna())
     assert list(areas.n_train + areas.n_test) == list(2 * smaller * areas.is_fitted)
@@ -186,7 +221,7 @@ def test_areas_with_enough_sites_get_a_saved_model(spark, medium_dir, tmp_path):
     fitted = areas[areas.is_fitted]
     assert 0.62 < np.average(fitted.auc, weights=fitted.n_test) < 0.90
 
-    stored = Workspace(spark, tmp_path).table
+    stored = outputs("per_area_models").table
     tested = stored("samples").read().where("subset = 'test'").groupBy("area_id").count()
     assert dict(tested.collect()) == fitted.set_index("area_id").n_test.to_dict()
     nodes = stored("area_models").read()
