@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from slopewise.llm.decontamination import drop_contaminated
 from slopewise.llm.jobs import DOCUMENT_EVIDENCE, SOURCE_WEIGHTS, export_tokens, read_corpus_table
 from slopewise.llm.language import filter_languages
-from slopewise.llm.language_model import train_language_model
+from slopewise.llm.language_model import UNDETERMINED, train_language_model
 from slopewise.llm.mixing import cycled_weights, mix_sources
 from slopewise.llm.simhash import drop_near_duplicates
-from slopewise.runtime import spread, stash_scope, stashed
+from slopewise.runtime import spread, stash_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in none of the corpus's labelled languages, or have no letters."""
+    """Drop documents that are in none of the corpus's labelled languages, or have no letters.
+
+    If the corpus has no labelled text at all, nothing can be judged and all documents stay.
+    """
     model = train_language_model(read_corpus_table(spark, sf_dir, "documents"))
+    if model.languages == (UNDETERMINED,):
+        return docs
     return filter_languages(spread(docs, "doc_id"), model, DOCUMENT_EVIDENCE)
 
 
@@ -53,9 +58,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *earlier, last = (stage for _, stage in STAGES)
+    return _result_after(spark, sf_dir, len(STAGES))
+
+
+def _result_after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """The stored result of the first stages. The one before it is then removed."""
+    if not n_stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[n_stages - 1]
     with stash_scope(spark) as keep:
-        for stage in earlier:
-            docs = stashed(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        return keep(stage(spark, _result_after(spark, sf_dir, n_stages - 1), sf_dir))
