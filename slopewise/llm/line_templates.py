@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.rows import packed
+from slopewise.llm.rows import packed, with_decisions
 from slopewise.runtime import lookup, stash_scope, stashed
 
 WILDCARD = "<*>"
@@ -73,7 +73,7 @@ def drop_template_lines(
         drops = keep(found.groupBy("document").agg(numbers))
 
     original = F.col("row")[text]
-    rows = packed(docs, document).join(drops, "document", "left")
+    rows = with_decisions(packed(docs, document), drops, "document", "left")
     rows = rows.withColumn("lines", F.when(F.isnotnull("dropped"), F.split(original, "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     cleaned = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
