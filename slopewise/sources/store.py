@@ -114,7 +114,7 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add `rows`, which in a table with a key must have new keys."""
+        """Add `rows`."""
         self._commit(rows, "append", batch)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -149,18 +149,19 @@ class StoredTable:
             self._compact()
 
     def _compact(self) -> None:
-        older = self._live_commits()
-        merged = [older.pop()]
-        size = self._folder.size(merged[0].folder)
+        live = self._live_commits()
+        sizes = [self._folder.size(commit.folder) for commit in live]
         # At least half are merged, or a table of ever smaller versions would be merged every time.
-        while older and (len(merged) <= len(older) or self._folder.size(older[-1].folder) <= size):
-            merged.insert(0, older.pop())
-            size += self._folder.size(merged[0].folder)
-        rows = self._newest_rows(merged, lambda stored: stored) if older else self.read()
-        if self._sorted_by:
-            rows = rows.orderBy(self._sorted_by)
-        mode = "upsert" if any(commit.mode == "upsert" for commit in merged) else "append"
-        self._commit(rows, mode if older else "replace", None, merged[0].first_version)
+        n_kept = (len(live) - 1) // 2
+        while n_kept and sizes[n_kept - 1] <= sum(sizes[n_kept:]):
+            n_kept -= 1
+        merged, mode = live[n_kept:], live[-1].mode
+        if n_kept and all(commit.mode == mode for commit in merged):
+            rows = self._newest_rows(merged, lambda stored: stored)
+        else:
+            rows, merged, mode = self.read(), live, "replace"
+        rows = rows.orderBy(self._sorted_by) if self._sorted_by else rows
+        self._commit(rows, mode, None, merged[0].first_version)
 
     def _history(self) -> Iterator[_Commit]:
         """The commits, newest first."""
