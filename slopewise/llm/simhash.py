@@ -68,12 +68,15 @@ def drop_near_duplicates(
     with stash_scope(docs.sparkSession) as keep:
         members = _members(docs, settings, key, text)
         firsts = members.where(F.col("id").eqNullSafe(F.col("component_id")))
-        chosen = firsts.groupBy("component", "id").agg(F.min("text_hash").alias("text_hash"))
-        survivors = keep(chosen.select(row_key("id", "text_hash")))
+        chosen = firsts.groupBy("component", "id").agg(
+            F.min("text_hash").alias("text_hash"), (F.count("*") > 1).alias("is_repeated")
+        )
+        survivors = keep(chosen.select(row_key("id", "text_hash"), "is_repeated"))
     keyed = packed(docs, row_key(key, F.xxhash64(text)))
     kept = with_decisions(keyed, survivors, "key", "left_semi")
-    repeat_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return kept.withColumn("repeat_no", repeat_no).where("repeat_no = 1").select("row.*")
+    if not survivors.where("is_repeated").isEmpty():
+        kept = kept.dropDuplicates(["key"])
+    return kept.select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
