@@ -38,6 +38,7 @@ _MIN_BLOCKS, _WORTHWHILE_ROWS = 2, 16_000
 _PASSES_PER_CACHE = 4
 _PASSES_PER_CHECKPOINT = 40
 _SUMS_PER_TASK = 16
+_OBJECTS_OF_IMPORTS = 40_000
 _PACKED = "group bigint, fit_no bigint, " + ", ".join(
     f"{name} array<{kind}>" for name, kind in NODE_FIELDS.items()
 )
@@ -354,7 +355,7 @@ def _margins(requests: Mapping[FitId, _Request], partition: Iterable) -> Iterato
 
 def _histograms(requests: Mapping[FitId, _Request], partition: Iterable) -> Iterator[dict]:
     # A worker collects garbage after every task, and scanning its imports takes longer than a pass.
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _OBJECTS_OF_IMPORTS:
         gc.freeze()
     for _, fits in _caught_up(requests, partition):
         yield {f: b.histograms(margins, requests[f].growing) for f, (b, margins) in fits.items()}
