@@ -21,14 +21,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from slopewise.llm.rows import packed, with_decisions
-from slopewise.runtime import lookup, stash_scope, stashed
+from slopewise.llm.rows import encoded_texts, packed, with_decisions
+from slopewise.runtime import lookup, shuffle_width, stash_scope, stashed
 
-WILDCARD = "<*>"
-_FIELD = r"(?<!\S)[^\s0-9@/]*+[0-9@/]\S*"
+WILDCARD = b"<*>"
+_FIELD_MARKS = b"0123456789@/"
 _TEMPLATES = "line binary, template binary"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -84,30 +85,35 @@ def drop_template_lines(
 
 def _parsed(docs: DataFrame, settings: TemplateTree) -> DataFrame:
     """Every line that is not blank: `document`, `line_no`, the masked `line` and its `leaf`."""
-    docs = docs.toDF("document", "text")
-    lines = docs.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line", _masked(F.col("line")))
-    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    leading = F.substring_index("line", " ", settings.leading_tokens)
-    return lines.withColumn("leaf", F.xxhash64(n_spaces, leading))
+    leading_tokens = settings.leading_tokens
+    kind = pa.list_(pa.struct({"line_no": pa.int32(), "line": pa.binary(), "leaf": pa.int64()}))
 
+    @F.arrow_udf("array<struct<line_no: int, line: binary, leaf: bigint>>")
+    def parsed_lines(texts: pa.Array) -> pa.Array:
+        return pa.array([list(_lines(text, leading_tokens)) for text in encoded_texts(texts)], kind)
 
-def _masked(line: Column) -> Column:
-    spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
-    masked = F.regexp_replace(spaced, _FIELD, WILDCARD)
-    has_constant = line.rlike(r"(?<!\S)[^\s0-9@/]++(?!\S)")
-    # Most lines of prose need no rewriting, which is far cheaper to test than to do.
-    is_plain = ~line.rlike(r"[\t-\r/-9@]") & ~line.contains("  ") & (F.trim(line) == line)
-    return F.when(is_plain, line).when(has_constant, masked).otherwise(spaced)
+    return docs.toDF("document", "text").select("document", F.inline(parsed_lines("text")))
+
+
+def _lines(text: bytes, leading_tokens: int) -> Iterator[tuple[int, bytes, int]]:
+    for line_no, line in enumerate(text.split(b"\n")):
+        tokens = line.split()
+        if _has_mark(line) and not all(map(_has_mark, tokens)):
+            tokens = [WILDCARD if _has_mark(token) else token for token in tokens]
+        if tokens:
+            leaf = xxh64_intdigest(b" ".join(tokens[:leading_tokens]), len(tokens)) >> 1
+            yield line_no, b" ".join(tokens), leaf
+
+
+def _has_mark(text: bytes) -> bool:
+    return len(text.translate(None, _FIELD_MARKS)) < len(text)
 
 
 def _boilerplate(lines: DataFrame, settings: TemplateTree) -> DataFrame:
     """The `document` and `line_no` of every line whose template recurs."""
     size = F.octet_length("line").alias("bytes")
     seen = stashed(lines.select("document", "line_no", "leaf", size, _hashed("line")))
-    general = _generalised(lines, seen, settings).select(_hashed("line"), _hashed("template"))
-    with _shuffle_files_released(lines.sparkSession):
-        general = stashed(general)
+    general = _generalised(lines, seen, settings)
     template = F.coalesce("template", "line").alias("template")
     uses = stashed(seen.join(general, "line", "left").select("document", "line_no", template))
     spreads = uses.groupBy("template").agg(F.count_distinct("document").alias("n_documents"))
@@ -131,35 +137,51 @@ def _hashed(name: str) -> Column:
 
 
 def _generalised(lines: DataFrame, seen: DataFrame, settings: TemplateTree) -> DataFrame:
-    """Each distinct `line` that has a variable field, with its `template`."""
-    leaves = stashed(seen.groupBy("leaf").agg(F.sum("bytes").alias("bytes")))
-    large = stashed(leaves.where(F.col("bytes") > settings.task_bytes).select("leaf"))
-    n_tasks = math.ceil((leaves.agg(F.sum("bytes")).first()[0] or 1) / settings.task_bytes)
+    """The hashes of each distinct `line` that has a variable field, and of its `template`."""
 
-    def count_and_generalise(rows: pa.Table) -> pa.Table:
-        return _templates(*_supports(rows), settings)
+    def generalise_whole_leaves(rows: pa.Table) -> pa.Table:
+        is_whole = rows["is_large"].is_null()
+        templates = _templates(*_supports(rows.filter(is_whole)), settings)
+        parts = _distinct(rows.filter(pc.invert(is_whole)))
+        return pa.concat_tables([parts, templates], promote_options="default")
 
     def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, supports = pc.split_pattern(batch["line"], " "), batch["supports"].flatten()
             yield from _templates(tokens, supports.to_numpy(), settings).to_batches()
 
-    lines = lines.select("leaf", F.col("line").cast("binary"))
-    templates = (
-        lines.join(large, "leaf", "left_anti")
-        .withColumn("task", F.pmod("leaf", F.lit(n_tasks)))
-        .groupBy("task")
-        .applyInArrow(count_and_generalise, _TEMPLATES)
+    tasks = _in_tasks(lines, seen, settings.task_bytes)
+    with _shuffle_files_released(lines.sparkSession):
+        found = stashed(tasks.applyInArrow(generalise_whole_leaves, f"leaf bigint, {_TEMPLATES}"))
+    of_large_leaves = found.where(F.isnull("template")).select("leaf", "line").distinct()
+    more = _shuffled_supports(stashed(of_large_leaves)).mapInArrow(generalise, _TEMPLATES)
+    templates = found.dropna(subset="template").drop("leaf").unionByName(more)
+    return stashed(templates.select(_hashed("line"), _hashed("template")))
+
+
+def _in_tasks(lines: DataFrame, seen: DataFrame, task_bytes: int) -> GroupedData:
+    """Group whole leaves into tasks. The lines of a leaf that `is_large` are dealt over all."""
+    leaves = stashed(seen.groupBy("leaf").agg(F.sum("bytes").alias("bytes")))
+    n_tasks = math.ceil((leaves.agg(F.sum("bytes")).first()[0] or 1) / task_bytes)
+    large = leaves.where(F.col("bytes") > task_bytes).select("leaf", F.lit(True).alias("is_large"))
+    lot = F.when(F.col("is_large"), F.xxhash64("document", "line_no")).otherwise(F.col("leaf"))
+    width = min(n_tasks, shuffle_width(lines.sparkSession))
+    return (
+        lines.join(stashed(large), "leaf", "left")
+        .select("leaf", "line", "is_large", F.pmod(lot, F.lit(n_tasks)).alias("task"))
+        .withColumn("part", (F.col("task") % width).cast("int"))
+        .repartitionById(width, "part")
+        .groupBy("part", "task")
     )
-    if large.isEmpty():
-        return templates
-    counted = _shuffled_supports(stashed(lines.join(large, "leaf", "left_semi").distinct()))
-    return templates.unionByName(counted.mapInArrow(generalise, _TEMPLATES))
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(["leaf", "line"], use_threads=False).aggregate([])
 
 
 def _supports(rows: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
     """The tokens and supports of the distinct lines in whole leaves, but for lone lines."""
-    distinct = rows.group_by(["leaf", "line"], use_threads=False).aggregate([])
+    distinct = _distinct(rows)
     _, leaf, n_lines = np.unique(distinct["leaf"], return_inverse=True, return_counts=True)
     has_company = n_lines[leaf] > 1
     tokens = pc.split_pattern(distinct["line"].combine_chunks().filter(has_company), " ")
@@ -196,7 +218,7 @@ def _templates(tokens: pa.ListArray, supports: np.ndarray, settings: TemplateTre
 
     is_changed = np.bincount(line_no[is_variable], minlength=len(lengths)) > 0
     changed = tokens.filter(is_changed)
-    general = pc.if_else(is_variable[is_changed[line_no]], WILDCARD.encode(), changed.flatten())
+    general = pc.if_else(is_variable[is_changed[line_no]], WILDCARD, changed.flatten())
     templates = pa.ListArray.from_arrays(changed.offsets, general)
     joined = (pc.binary_join(parts, b" ") for parts in (changed, templates))
     return pa.table(list(joined), names=["line", "template"])
