@@ -3,7 +3,8 @@
 Pairing all cells of an area with all its features would be quadratic. Instead the area is cut
 into ever smaller tiles, and each tile keeps only the features that can be nearest somewhere
 inside it (the filtering test of Kanungo et al., 2002). Cutting stops where few features or few
-cells are left, and a cell is then measured against its own tile's features only.
+cells are left, and a cell is then measured against its own tile's features only. Features are
+filtered in bundles of a bounded size, so those that a tile drops are never shuffled or stored.
 
 A line has one null coordinate. Its tiles are strips, cut along the other axis only.
 """
@@ -11,6 +12,7 @@ A line has one null coordinate. Its tiles are strips, cut along the other axis o
 import math
 import operator
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.geometry import METRES_PER_UNIT
 from slopewise.functions.numeric import is_finite, quotient, rounded
-from slopewise.runtime import checkpointed, lookup, shuffle_width, stashed
+from slopewise.runtime import lookup, shuffle_width, stash_scope, stashed
 
 DISTANCE_DECIMALS = 3
 FEW = 64
@@ -31,9 +33,12 @@ _TIE_SLACK = 2 * 10.0**-DISTANCE_DECIMALS / METRES_PER_UNIT
 _AXES = ("x", "y")
 _GRID = ["area_id", "x_parts", "y_parts"]
 _TILE = [*_GRID, "x_tile", "y_tile"]
-_RIVALS = [*_TILE, "kind", "has_x", "has_y"]
-_FEATURE = ["kind", "has_x", "has_y", "feature_id", "feature_x", "feature_y"]
+_SHAPE = ["kind", "has_x", "has_y"]
+_RIVALS = [*_TILE, *_SHAPE]
+_FEATURE = ["feature_id", "feature_x", "feature_y"]
 _EXTENT = ["x_origin", "x_span", "y_origin", "y_span"]
+_BOX = ["n_cells", "x_low", "y_low", "x_high", "y_high"]
+_CANDIDATE = [*_RIVALS, *_FEATURE, *_EXTENT]
 
 
 def is_point() -> Column:
@@ -57,23 +62,20 @@ def with_nearest(
     """
     placed = cells.where(is_point()).select("area_id", *_AXES)
     usable = features.where(F.col("kind").isin(*kinds) & (is_point() | is_line()))
-    candidates = stashed(tile_candidates(placed, usable, few))
+    candidates = tile_candidates(placed, usable, few)
 
-    probes = _in_tiles(cells, candidates, "left")
-    to_feature, to_favourite = _distance_to("feature_"), _distance_to("favourite.feature_")
-    is_beaten = to_feature > to_favourite + _TIE_SLACK
+    squared = _squared_length(lambda axis: F.col(axis) - F.col(f"feature_{axis}"))
     measured = (
-        probes.join(candidates.select(*_TILE, *_FEATURE, "favourite"), _TILE, "left")
-        .where(~is_beaten.eqNullSafe(True))
-        .withColumn("_metres", F.when(is_point(), METRES_PER_UNIT * to_feature))
+        _in_tiles(cells, candidates, "left")
+        .join(candidates.select(*_TILE, "kind", *_FEATURE), _TILE, "left")
+        .withColumn("_metres", F.when(is_point(), METRES_PER_UNIT * F.sqrt(squared)))
     )
-    ranking = F.struct(F.floor(F.col("_metres") * 10**DISTANCE_DECIMALS + 0.5), "feature_id")
     nearest = []
     for kind in kinds:
-        counts = (F.col("kind") == kind) & F.col("_metres").isNotNull()
+        metres = F.when(F.col("kind") == kind, F.col("_metres"))
         nearest += [
-            rounded(F.min(F.when(counts, F.col("_metres"))), DISTANCE_DECIMALS).alias(f"{kind}_m"),
-            F.min(F.when(counts, ranking)).feature_id.alias(f"{kind}_id"),
+            rounded(F.min(metres), DISTANCE_DECIMALS).alias(f"{kind}_m"),
+            _nearest_id(metres).alias(f"{kind}_id"),
         ]
     return measured.groupBy(cells.columns).agg(*nearest)
 
@@ -83,7 +85,7 @@ def tile_candidates(cells: DataFrame, features: DataFrame, few: int = FEW) -> Da
     distinct = features.groupBy("area_id", "kind", *_AXES).agg(
         F.min("feature_id").alias("feature_id")
     )
-    whole_area = {}
+    whole_area = {"n_offered": F.lit(None).cast("bigint")}
     for axis in _AXES:
         whole_area |= {
             f"has_{axis}": F.col(axis).isNotNull(),
@@ -96,14 +98,26 @@ def tile_candidates(cells: DataFrame, features: DataFrame, few: int = FEW) -> Da
     pairs = lookup(distinct, _boxes(cells, ["area_id"]), ["area_id"]).withColumns(whole_area)
 
     settled = []
-    while True:
-        pairs = checkpointed(_without_hopeless(pairs))
-        crowded = stashed(_crowded_tiles(pairs, few))
-        if crowded.isEmpty():
-            columns = [*_TILE, *_FEATURE, *_EXTENT, "favourite"]
-            return reduce(DataFrame.union, (part.select(columns) for part in [*settled, pairs]))
-        settled.append(pairs.join(crowded, _RIVALS, "left_anti"))
-        pairs = _cut(pairs, crowded, cells)
+    with stash_scope(cells.sparkSession) as keep:
+        while True:
+            pairs = stashed(pairs.select(*_CANDIDATE, *_BOX, "n_offered"))
+            crowded = stashed(_crowded_tiles(pairs, few))
+            if crowded.isEmpty():
+                parts = (part.select(_CANDIDATE) for part in [*settled, pairs])
+                return keep(reduce(DataFrame.union, parts))
+            settled.append(pairs.join(crowded, _RIVALS, "left_anti"))
+            pairs = _cut(pairs, crowded, cells)
+
+
+def _nearest_id(metres: Column) -> Column:
+    """The least `feature_id` at the least rounded distance.
+
+    Both are packed into one decimal, which unlike a struct is aggregated without sorting the rows.
+    """
+    steps = F.floor(metres * 10**DISTANCE_DECIMALS + 0.5)
+    n_ids, least_id = F.lit(Decimal(2**64)), F.lit(Decimal(-(2**63)))
+    least = F.min((steps - 2**62) * n_ids + (F.col("feature_id") - least_id))
+    return (F.pmod(least, n_ids) + least_id).cast("bigint")
 
 
 def _boxes(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -127,15 +141,22 @@ def _in_tiles(cells: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
 
 
 def _crowded_tiles(pairs: DataFrame, few: int) -> DataFrame:
-    """The tiles that hold many cells and many rival features, and whose cells can be told apart."""
-    x_can_be_cut, y_can_be_cut = (
-        F.col(f"has_{axis}")
-        & (F.col(f"{axis}_low") < F.col(f"{axis}_high"))
-        & (F.col(f"{axis}_parts") < _FINEST)
-        for axis in _AXES
+    """The tiles that hold many cells and many rival features, of which a cut may drop some.
+
+    That is so if the cells can be told apart, and otherwise for as long as filtering in new bundles
+    halves the `n_offered` features that a tile got from its parent.
+    """
+    x_differs, y_differs = (
+        F.col(f"has_{axis}") & (F.col(f"{axis}_low") < F.col(f"{axis}_high")) for axis in _AXES
+    )
+    is_shrinking = F.isnull("n_offered") | (2 * F.col("count") <= F.col("n_offered"))
+    return (
+        pairs.where((F.col("n_cells") > few) & (F.greatest("x_parts", "y_parts") < _FINEST))
+        .groupBy(*_RIVALS, *_EXTENT, *_BOX, "n_offered")
+        .count()
+        .where((F.col("count") > few) & (x_differs | y_differs | is_shrinking))
+        .select(*_RIVALS, *_EXTENT, "count")
     )
-    worth_cutting = pairs.where((F.col("n_cells") > few) & (x_can_be_cut | y_can_be_cut))
-    return worth_cutting.groupBy(*_RIVALS, *_EXTENT).count().where(F.col("count") > few)
 
 
 def _cut(pairs: DataFrame, crowded: DataFrame, cells: DataFrame) -> DataFrame:
@@ -150,55 +171,59 @@ def _cut(pairs: DataFrame, crowded: DataFrame, cells: DataFrame) -> DataFrame:
         as_parent[f"{axis}_tile"] = f"{axis}_parent"
         parent_of[f"{axis}_parent"] = quotient(F.col(f"{axis}_tile"), _FAN_OUT)
     family = [*_GRID, *parent_of]
+    bundle = [*family, *_SHAPE, "bundle"]
     n_bundles = F.ceil(F.col("count") / _BUNDLE_SIZE)
 
     parents = crowded.withColumns(finer).withColumnsRenamed(as_parent)
-    children = checkpointed(
+    children = (
         _boxes(_in_tiles(cells, parents, "inner"), _TILE)
         .withColumns(parent_of)
-        .join(parents.groupBy(family).agg(F.max("count").alias("count")), family)
+        .join(parents, family)
         .withColumn("bundle", F.explode(F.sequence(F.lit(0), n_bundles - 1)))
+        .withColumnRenamed("count", "n_offered")
     )
-    return (
-        pairs.select(*_TILE, *_FEATURE)
+    bundles = (
+        pairs.select(*_RIVALS, *_FEATURE)
         .join(crowded, _RIVALS)
         .withColumns({**finer, "bundle": F.pmod(F.xxhash64("feature_id"), n_bundles)})
         .withColumnsRenamed(as_parent)
-        .repartition(shuffle_width(cells.sparkSession), *family, "bundle")
-        .join(children, [*family, "bundle"])
+        .repartition(shuffle_width(cells.sparkSession), *bundle)
+        .groupBy(bundle)
+        .agg(F.collect_list(F.struct(*_FEATURE)).alias("features"))
     )
+    return _without_hopeless(children.join(bundles.hint("merge"), bundle))
+
 
+def _without_hopeless(bundles: DataFrame) -> DataFrame:
+    """A row for each of a bundle's `features` that may beat its favourite somewhere in the tile.
 
-def _without_hopeless(pairs: DataFrame) -> DataFrame:
-    """Add the `favourite`, nearest the tile's centre, and drop features it beats everywhere."""
+    The favourite is the one nearest to the tile's centre.
+    """
 
     def sides(axis: str) -> list[Column]:
         return [F.col(f"{axis}_low"), F.col(f"{axis}_high")]
 
-    def feature(axis: str) -> Column:
-        return F.col(f"feature_{axis}")
+    def from_centre(feature: Column) -> Column:
+        squared = _squared_length(lambda axis: feature[f"feature_{axis}"] - sum(sides(axis)) / 2)
+        return F.struct(squared, *(feature[f"feature_{axis}"].alias(axis) for axis in _AXES))
 
-    def smallest_lag(axis: str) -> Column:
-        rival = F.col(f"favourite.feature_{axis}")
-        lags = ((feature(axis) - rival) * (feature(axis) + rival - 2 * s) for s in sides(axis))
-        return F.zeroifnull(F.least(*lags))
+    def has_hope(feature: Column) -> Column:
+        own = {axis: feature[f"feature_{axis}"] for axis in _AXES}
 
-    from_centre = _squared_length(lambda axis: feature(axis) - sum(sides(axis)) / 2)
-    favourites = pairs.groupBy(_RIVALS).agg(
-        F.min(F.struct(from_centre, "feature_x", "feature_y")).alias("favourite")
-    )
-    # The difference of two squared distances is linear in the position, so a corner minimises it.
-    lag = smallest_lag("x") + smallest_lag("y")
-    farthest = F.sqrt(
-        _squared_length(lambda axis: F.greatest(*(F.abs(feature(axis) - s) for s in sides(axis))))
-    )
-    is_hopeless = (lag > 2 * farthest * _TIE_SLACK) & (lag < math.inf)
-    return lookup(pairs, favourites, _RIVALS).where(~is_hopeless)
+        def smallest_lag(axis: str) -> Column:
+            rival = F.col("favourite")[axis]
+            lags = ((own[axis] - rival) * (own[axis] + rival - 2 * s) for s in sides(axis))
+            return F.zeroifnull(F.least(*lags))
 
+        # A difference of two squared distances is linear in the position, so a corner minimises it.
+        lag = smallest_lag("x") + smallest_lag("y")
+        farthest = F.sqrt(
+            _squared_length(lambda axis: F.greatest(*(F.abs(own[axis] - s) for s in sides(axis))))
+        )
+        return ~((lag > 2 * farthest * _TIE_SLACK) & (lag < math.inf))
 
-def _distance_to(prefix: str) -> Column:
-    """A cell's distance, in map units, to the feature whose coordinates start with `prefix`."""
-    return F.sqrt(_squared_length(lambda axis: F.col(axis) - F.col(prefix + axis)))
+    favoured = bundles.withColumn("favourite", F.array_min(F.transform("features", from_centre)))
+    return favoured.select("*", F.inline(F.filter("features", has_hope)))
 
 
 def _squared_length(offset: Callable[[str], Column]) -> Column:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slopewise.operators import nearest
-from tests.support import arrow_table
+from tests.support import arrow_table, final_plan
 
 
 def raster(area_id, side, first_id=0):
@@ -74,3 +74,32 @@ def test_a_cell_meets_few_of_its_areas_features(spark, spread):
     candidates = nearest.tile_candidates(frame_of(spark, "grid_cells", raster(1, 60)), features)
     share_of_area = 1 / (F.col("x_parts") * F.col("y_parts"))
     assert candidates.agg(F.sum(share_of_area)).first()[0] < len(points) / 8
+
+
+def test_a_single_row_of_cells_meets_few_of_the_lines_along_it(spark):
+    cells = [{"cell_id": n, "area_id": 1, "x": float(n), "y": 0.0} for n in range(200)]
+    lines = numbered((1, "road", None, float(y)) for y in range(3, 3000))
+    candidates = nearest.tile_candidates(
+        frame_of(spark, "grid_cells", cells), frame_of(spark, "map_features", lines), few=4
+    )
+    assert [row.feature_y for row in candidates.collect()] == [3.0]
+
+
+def test_ids_of_any_size_break_ties_without_a_sort(spark):
+    least, greatest = -(2**63), 2**63 - 1
+    faults = [
+        *((1, least, 1.0), (1, greatest, -1.0)),
+        *((2, least + 1, 1.0001), (2, greatest - 1, 1.0)),
+        *((3, -7, 1e200), (4, greatest - 2, 0.0)),
+    ]
+    features = [
+        {"feature_id": feature_id, "area_id": area_id, "kind": "fault", "x": x, "y": 0.0}
+        for area_id, feature_id, x in faults
+    ]
+    cells = [cell for area_id in range(1, 6) for cell in raster(area_id, 1, area_id)]
+    found = nearest.with_nearest(
+        frame_of(spark, "grid_cells", cells), frame_of(spark, "map_features", features), ["fault"]
+    )
+    winners = [row.fault_id for row in sorted(found.collect())]
+    assert winners == [least, greatest - 1, -7, greatest - 2, None]
+    assert "SortAggregate" not in final_plan(found)
