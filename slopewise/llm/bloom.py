@@ -26,6 +26,10 @@ MAX_CASCADE_BYTES = 256 * 2**20
 ERROR_RATE = 1 / 64
 
 
+class CascadeTooLarge(ValueError):
+    """The filters would be too large to send to every executor."""
+
+
 @dataclass(frozen=True, eq=False)
 class BloomFilter:
     """One level of a cascade, with its bits in 64-bit words."""
@@ -89,7 +93,7 @@ def build_cascade(
             n_probes = math.ceil(-math.log2(rate))
             n_words = math.ceil(n_inside * n_probes / math.log(2) / 64)
             if 8 * n_words + sum(level.words.nbytes for level in levels) > max_bytes:
-                raise ValueError(f"the cascade would take more than {max_bytes} bytes")
+                raise CascadeTooLarge(f"the cascade would take more than {max_bytes} bytes")
             levels.append(_encoded(inside, len(levels), n_probes, n_words))
             newest = Cascade(sent_to_executors(spark, levels[-1:]))
             inside, outside = stashed(outside.where(newest.contains(F.col("key")))), inside

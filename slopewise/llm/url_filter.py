@@ -7,8 +7,10 @@ another verdict are ignored, and a null path fits every path.
 
 Each URL yields the few keys that a rule for it could have. The keys of all URLs are the universe
 over which a Bloom filter cascade tells exactly which are rules; a second cascade tells which rules
-block. A null URL, or one without `://`, has an empty host and path, which no rule fits. Repeated
-rows are each judged.
+block. A list whose cascade is too large to broadcast is joined instead, with the same verdicts.
+
+A null URL, or one without `://`, has an empty host and path, which no rule fits. Repeated rows are
+each judged.
 """
 
 from collections.abc import Iterable
@@ -16,10 +18,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.bloom import ERROR_RATE, build_cascade
+from slopewise.llm.bloom import ERROR_RATE, MAX_CASCADE_BYTES, CascadeTooLarge, build_cascade
 from slopewise.llm.rows import packed
 from slopewise.llm.web import ascii_lower, url_host, url_path
-from slopewise.runtime import collect_settings, small_frame
+from slopewise.runtime import lookup, small_frame
 
 ALLOW, BLOCK = "allow", "block"
 MAX_RULE_SHAPES = 10_000
@@ -40,14 +42,15 @@ def judge_urls(
     key: str = "page_id",
     url: str = "url",
     error_rate: float = ERROR_RATE,
+    max_bytes: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
     """One row per page: `key`, `host`, `path`, the winning `rule` or null, and the `verdict`.
 
     A page that no rule fits gets the `default`. The filters' `error_rate` trades their size against
-    their number, and never changes a verdict.
+    their number, and no cascade over `max_bytes` is broadcast. Neither changes a verdict.
     """
     addresses = pages.select(F.col(key).alias("id"), F.col(url).alias("url"))
-    judged = _judged(addresses, rules, default, error_rate)
+    judged = _judged(addresses, rules, default, error_rate, max_bytes)
     return judged.select(F.col("id").alias(key), "host", "path", "rule", "verdict")
 
 
@@ -55,28 +58,54 @@ def filter_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, *, url: str = "url"
 ) -> DataFrame:
     """The pages that `judge_urls` allows, unchanged."""
-    judged = _judged(packed(pages, F.col(url).alias("url")), rules, default, ERROR_RATE)
+    rows = packed(pages, F.col(url).alias("url"))
+    judged = _judged(rows, rules, default, ERROR_RATE, MAX_CASCADE_BYTES)
     return judged.where(F.col("verdict") == ALLOW).select("row.*")
 
 
-def _judged(rows: DataFrame, rules: DataFrame, default: str, error_rate: float) -> DataFrame:
+def _judged(
+    rows: DataFrame, rules: DataFrame, default: str, error_rate: float, max_bytes: int
+) -> DataFrame:
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW} or {BLOCK}")
     rules = _usable(rules)
     rows = rows.withColumns({"host": url_host("url"), "path": url_path("url")})
     rows = rows.withColumn("keys", _candidate_keys(rules))
-    listed = build_cascade(rules.select("key"), rows.select(F.explode_outer("keys")), error_rate)
+    try:
+        ruled = _ruled_by_cascades(rows, rules, error_rate, max_bytes)
+    except CascadeTooLarge:
+        ruled = _ruled_by_join(rows, rules)
+    verdict = F.when(F.isnull("rule"), default).when(F.col("blocks"), BLOCK)
+    return ruled.withColumn("verdict", verdict.otherwise(ALLOW))
+
+
+def _ruled_by_cascades(
+    rows: DataFrame, rules: DataFrame, error_rate: float, max_bytes: int
+) -> DataFrame:
+    """Add the winning `rule` among a row's `keys`, and whether it `blocks`."""
+    universe = rows.select(F.explode_outer("keys"))
     blocking = rules.where(F.col("verdict") == BLOCK).select("key")
-    blocked = build_cascade(blocking, rules.select("key"), error_rate)
+    listed = build_cascade(rules.select("key"), universe, error_rate, max_bytes)
+    blocked = build_cascade(blocking, rules.select("key"), error_rate, max_bytes)
+    return (
+        rows.withColumn("fitting", listed.members(F.col("keys")))
+        .withColumn("rule", F.array_max(F.transform("fitting", _precedence))["rule"])
+        .withColumn("blocks", blocked.contains(F.col("rule")))
+    )
 
-    def precedence(rule: Column) -> Column:
-        host = F.substring_index(rule, "/", 1)
-        return F.struct(F.length(rule), F.length(host), rule.alias("rule"))
 
-    winner = F.array_max(F.transform("fitting", precedence))["rule"]
-    ruled = rows.withColumn("fitting", listed.members(F.col("keys"))).withColumn("rule", winner)
-    verdict = F.when(F.isnull("rule"), default).when(blocked.contains(F.col("rule")), BLOCK)
-    return ruled.withColumn("verdict", verdict.otherwise(ALLOW))
+def _ruled_by_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """`_ruled_by_cascades` for any number of rules. URLs with equal `keys` are judged once."""
+    asked = rows.select("keys").distinct().withColumn("key", F.explode("keys"))
+    ruling = _precedence(F.col("key")).withField("blocks", F.col("verdict") == BLOCK)
+    fitting = lookup(asked, rules.select("key", "verdict").distinct(), ["key"])
+    winners = fitting.groupBy("keys").agg(F.max(ruling).alias("winner"))
+    return lookup(rows, winners.select("keys", "winner.rule", "winner.blocks"), ["keys"], "left")
+
+
+def _precedence(rule: Column) -> Column:
+    host = F.substring_index(rule, "/", 1)
+    return F.struct(F.length(rule), F.length(host), rule.alias("rule"))
 
 
 def _usable(rules: DataFrame) -> DataFrame:
@@ -92,11 +121,20 @@ def _usable(rules: DataFrame) -> DataFrame:
 
 def _candidate_keys(rules: DataFrame) -> Column:
     """A URL's host and path cut down to each shape, in labels and characters, that a rule has."""
-    shapes = rules.select("n_labels", "path_length").distinct()
-    pairs = [list(shape) for shape in collect_settings(shapes, MAX_RULE_SHAPES, "rule shapes")]
 
     def cut(shape: Column) -> Column:
         suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
         return F.concat(suffix, F.left("path", shape[1]))
 
-    return F.array_distinct(F.transform(F.from_json(F.lit(str(pairs)), "array<array<int>>"), cut))
+    return F.array_distinct(F.transform(_shapes(rules), cut))
+
+
+def _shapes(rules: DataFrame) -> Column:
+    """The rules' shapes, or beyond `MAX_RULE_SHAPES` all shapes of the URL up to their largest."""
+    listed = rules.select("n_labels", "path_length").distinct().take(MAX_RULE_SHAPES + 1)
+    if len(listed) <= MAX_RULE_SHAPES:
+        return F.from_json(F.lit(str(list(map(list, listed)))), "array<array<int>>")
+    most_labels, longest_path = rules.agg(F.max("n_labels"), F.max("path_length")).first()
+    labels = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels)))
+    lengths = F.sequence(F.lit(0), F.least(F.length("path"), F.lit(longest_path)))
+    return F.flatten(F.transform(labels, lambda n: F.transform(lengths, lambda k: F.array(n, k))))

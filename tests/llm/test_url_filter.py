@@ -6,10 +6,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from slopewise.llm import jobs
-from slopewise.llm.bloom import build_cascade
+from slopewise.llm import jobs, url_filter
+from slopewise.llm.bloom import MAX_CASCADE_BYTES, build_cascade
 from slopewise.llm.jobs_sql import URL_VERDICTS
-from slopewise.llm.url_filter import filter_urls, judge_urls, rule_table
+from slopewise.llm.url_filter import MAX_RULE_SHAPES, filter_urls, judge_urls, rule_table
 from slopewise.runtime import small_frame
 from tests.llm.corpus import in_any_order, with_clashing_columns
 from tests.support import assert_same_rows, final_plan
@@ -38,6 +38,16 @@ ODD_URLS = [
 ]
 
 
+@pytest.fixture(
+    params=[(MAX_CASCADE_BYTES, MAX_RULE_SHAPES), (MAX_CASCADE_BYTES, 1), (1, MAX_RULE_SHAPES)],
+    ids=["within_limits", "too_many_shapes", "cascade_too_large"],
+)
+def max_bytes(request, monkeypatch):
+    n_bytes, n_shapes = request.param
+    monkeypatch.setattr(url_filter, "MAX_RULE_SHAPES", n_shapes)
+    return n_bytes
+
+
 def assert_matches_sql(result, pages):
     with duckdb.connect() as connection:
         connection.register("pages", pages.toArrow())
@@ -50,10 +60,10 @@ def test_verdicts_of_a_crawl_match_sql_without_a_join(spark, medium_dir):
     assert not {"Join", "Exchange"} & set(final_plan(result).replace("Join", " Join ").split())
 
 
-def test_odd_urls_match_sql(spark):
+def test_odd_urls_match_sql(spark, max_bytes):
     pages = small_frame(spark, enumerate(ODD_URLS), PAGES)
     rules = rule_table(spark, jobs.URL_RULES)
-    assert_matches_sql(judge_urls(with_clashing_columns(pages), rules), pages)
+    assert_matches_sql(judge_urls(with_clashing_columns(pages), rules, max_bytes=max_bytes), pages)
 
 
 def test_a_cascade_of_leaky_filters_is_exact_over_its_universe(spark):
@@ -66,7 +76,7 @@ def test_a_cascade_of_leaky_filters_is_exact_over_its_universe(spark):
         build_cascade(listed, universe.select("key"), max_bytes=100)
 
 
-def test_the_longest_of_many_rules_wins(spark):
+def test_the_longest_of_many_rules_wins(spark, max_bytes):
     draw = random.Random(0)
 
     def address():
@@ -84,7 +94,8 @@ def test_the_longest_of_many_rules_wins(spark):
         )
         expected.append(max(fitting, default=(None, "block"))[-2:])
     pages = small_frame(spark, enumerate(f"https://{h}{p}" for h, p in addresses), PAGES)
-    found = judge_urls(pages, small_frame(spark, rules, RULES), "block", error_rate=0.25)
+    table = small_frame(spark, rules, RULES)
+    found = judge_urls(pages, table, "block", error_rate=0.25, max_bytes=max_bytes)
     assert [row[-2:] for row in sorted(found.collect())] == expected
 
 
