@@ -103,6 +103,17 @@ def write_shards(
     return rows.sparkSession.read.schema(sharded.schema).parquet(escape_glob(folder))
 
 
+def rows_of_key(stored: DataFrame, value: object, *, key: str = "doc_id") -> DataFrame:
+    """The rows with one `value` of the key, null included, in a folder of `write_shards`.
+
+    The shards' names are the directory: only those whose prefix the value's hash has are opened.
+    """
+    wanted = F.lit(value).cast(stored.schema[key].dataType)
+    bits = F.concat(F.lit("b"), F.lpad(F.bin(F.xxhash64(wanted)), _HASH_BITS, "0"))
+    is_home = bits.startswith(F.substring_index("shard", "-", 1))
+    return stored.where(is_home & F.col(key).eqNullSafe(wanted))
+
+
 def _bytes(size: Column) -> Column:
     return F.greatest(size.cast("bigint"), F.lit(0))
 

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from slopewise.llm import jobs
-from slopewise.llm.sharding import assign_shards, build_directory, text_bytes, write_shards
+from slopewise.llm.sharding import (
+    assign_shards,
+    build_directory,
+    rows_of_key,
+    text_bytes,
+    write_shards,
+)
 from slopewise.runtime import small_frame
 from tests.llm.corpus import documents, in_any_order, odd_documents, odd_rows, table_rows
 from tests.support import final_plan
@@ -55,6 +61,21 @@ def test_a_corpus_is_written_as_one_file_per_shard(spark, medium_dir, tmp_path):
     assert len(list(tmp_path.glob("shards/shard=b*/*.parquet"))) == len(totals)
 
 
+def test_a_key_is_found_in_its_own_shards_alone(spark, tmp_path):
+    rows = [(n, 10) for n in range(-20, 20)] + [(None, 60)] * 5
+    stored = write_shards(small_frame(spark, rows, SIZES), f"{tmp_path}/all", F.col("size"), 100)
+    for doc_id in (-3, 7, None, 99):
+        found = rows_of_key(stored, doc_id).collect()
+        assert [row[:2] for row in found] == [row for row in rows if row[0] == doc_id]
+
+    found = rows_of_key(stored, 7).collect()
+    # The other shards are corrupted for the test, so that opening any of them would fail.
+    for file in tmp_path.glob("all/*/*.parquet"):
+        if file.parent.name != f"shard={found[0].shard}":
+            file.write_bytes(b"broken")
+    assert rows_of_key(stored, 7).collect() == found
+
+
 def test_odd_rows_are_all_written_and_no_python_runs(spark, tmp_path):
     docs = odd_documents(spark).withColumn("shard", F.lit(7))
     stored = write_shards(docs, str(tmp_path / "odd"), text_bytes(), 1_000).collect()
