@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.language_model import UNDETERMINED, LanguageModel
 from slopewise.llm.rows import row_key, without_keys
-from slopewise.llm.web import declared_language, url_host, visible_text
+from slopewise.llm.web import declared_language, host_name, registered_domain, visible_text
 from slopewise.runtime import stash_scope, stashed
 
 # Country suffixes under which most pages are in one language.
@@ -69,7 +69,7 @@ class Evidence:
     @classmethod
     def of_page(cls, url: str = "url", html: str = "html") -> "Evidence":
         """The evidence in a raw web page."""
-        return cls(visible_text(html), url_host(url), declared_language(html))
+        return cls(visible_text(html), host_name(url), declared_language(html))
 
     def context(self) -> list[Column]:
         """The columns `host` and `declared`, which are empty where nothing is known."""
@@ -162,7 +162,7 @@ def _host_statistics(pages: DataFrame, corpus_prior: list[float], smoothing: flo
     size = len(corpus_prior)
     known = pages.where((F.col("host") != "") & F.col("text").isNotNull())
     hosts = known.groupBy("host").agg(_summed("text", size).alias("host_counts"))
-    hosts = stashed(hosts.withColumn("domain", F.substring_index("host", ".", -2)))
+    hosts = stashed(hosts.withColumn("domain", registered_domain(F.col("host"))))
     domains = stashed(hosts.groupBy("domain").agg(_summed("host_counts", size).alias("counts")))
     prior = _smoothed("counts", "host_counts", F.lit(corpus_prior), smoothing).alias("domain_prior")
     return stashed(hosts.join(domains, "domain").select("host", "host_counts", prior))

@@ -14,6 +14,9 @@ _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
 )
+# Second levels under which country registries hand out names, as in `example.co.uk`.
+_SHARED_LEVEL = r"\.(?:ac|co|com|edu|go|gob|gouv|gov|gv|ne|net|or|org)\.[a-z]{2}\z"
+_NUMERIC_HOST = r"\A(?:[0-9.]+|\[.*)\z"
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -26,6 +29,20 @@ def url_host(url: Column | str) -> Column:
     return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 1))
 
 
+def host_name(url: Column | str) -> Column:
+    """The `url_host` without a user, a port or a final dot."""
+    return F.regexp_replace(F.substring_index(url_host(url), "@", -1), r"\.?(?::[0-9]*)?\z", "")
+
+
+def registered_domain(host: Column) -> Column:
+    """The part of a host's name that one owner holds. A numeric address stands for itself."""
+    return (
+        F.when(host.rlike(_NUMERIC_HOST), host)
+        .when(host.rlike(_SHARED_LEVEL), F.substring_index(host, ".", -3))
+        .otherwise(F.substring_index(host, ".", -2))
+    )
+
+
 def url_path(url: Column | str) -> Column:
     """What follows the host up to `?` or `#`; empty without `://`."""
     return F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 2)

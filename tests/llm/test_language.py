@@ -71,6 +71,18 @@ def test_a_host_informs_its_pages_and_a_domain_its_new_hosts(spark, model):
     assert languages_of(spark, model, pages + known)[:4] == ["de", "de", "en", "en"]
 
 
+def test_a_user_a_port_or_a_final_dot_does_not_hide_the_suffix(spark, model):
+    urls = ["http://a.uk:8080/", "http://b.uk./", "http://ann@c.uk.:/", "http://d.de:80/"]
+    assert languages_of(spark, model, [(url, "hotel") for url in urls]) == ["en", "en", "en", "de"]
+
+
+def test_sites_of_different_owners_share_no_domain(spark, model):
+    known = [("http://www.german.co.za/", GERMAN), ("http://10.0.3.4/", GERMAN)] * 20
+    known += [("http://www.english.co.za/", ENGLISH)] * 90
+    pages = [("http://new.german.co.za/", "hotel"), ("http://192.168.3.4/", "hotel")]
+    assert languages_of(spark, model, pages + known)[:2] == ["de", "en"]
+
+
 def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, model):
     docs = documents(spark, [ENGLISH, GERMAN, "это совсем другой язык", "12 + 34", "", None])
     assert model.languages == ("de", "en", "und")
