@@ -2,8 +2,9 @@
 
 An item that may differ by k words is split into k + 1 pieces. By pigeonhole, every occurrence holds
 one piece unchanged, so one Aho-Corasick scan for all pieces finds every candidate, and Myers'
-bit-parallel edit distance (1999) verifies it. Documents are never shuffled: the benchmark is sent
-to them, in blocks of a bounded size.
+bit-parallel edit distance (1999) verifies it. Several pieces in a row make a passage, which the
+same hits lead to, so quoting a long item's question without its answer is a leak too. Documents are
+never shuffled: the benchmark is sent to them, in blocks of a bounded size.
 
 Words are runs of letters and digits, compared without case, so punctuation and line breaks do not
 count. Null and empty texts match nothing. Repeated items count once, while repeated documents are
@@ -15,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import ahocorasick
 import pyarrow as pa
@@ -25,27 +27,36 @@ from slopewise.llm.rows import decoded_texts, row_key, without_keys
 from slopewise.runtime import sent_to_executors, stash_scope, stashed
 
 _WORD = re.compile(r"[^\W_]+")
-_MATCH_FIELDS = ("item_id", "item_words", "distance", "start", "end")
+_MATCH_FIELDS = ("item_id", "item_words", "distance", "start", "end", "item_start", "item_end")
 
-Item = tuple[int | None, Sequence[str]]
+# By the number of an item's piece, the words of a text at which its hits put the item's start.
+Hits = dict[int, set[int]]
+# An edit distance, and the bounds in words of what was matched: in the text, then in the item.
+Match = tuple[int, int, int, int, int]
 
 
 @dataclass(frozen=True)
 class EditMatching:
-    """When a passage counts as a benchmark item.
+    """When a text counts as holding a benchmark item.
 
     One word in `words_per_error` may be inserted, deleted or replaced. Items under `min_words`
     words are ignored, since any text may hold them by chance. A scan takes `block_words` words of
     the benchmark, which affects the work and not the result.
+
+    Of a longer item, `passage_pieces` pieces in a row suffice, with fewer edits than pieces. By
+    default, any 25 unchanged words thus give an item away. With None, only whole items count.
     """
 
     words_per_error: int = 5
     min_words: int = 5
     block_words: int = 500_000
+    passage_pieces: int | None = 6
 
     def __post_init__(self) -> None:
         if self.words_per_error < 2 or min(self.min_words, self.block_words) < 1:
             raise ValueError(f"invalid settings: {self}")
+        if self.passage_pieces is not None and self.passage_pieces < 2:
+            raise ValueError("a passage must have at least two pieces")
 
 
 def benchmark_matches(
@@ -59,7 +70,8 @@ def benchmark_matches(
     """One row per document and item of `benchmark` (`item_id`, `text`) that it holds.
 
     `distance` is the least number of word edits. `start` and `end` (exclusive) locate the first
-    passage with that distance, in code points.
+    place with that distance, in code points. The item's words from `item_start` up to `item_end`
+    were found there: all of them if the document holds the whole item, else its closest passage.
     """
     with stash_scope(docs.sparkSession) as keep:
         found = _scanned(docs.select(F.col(key).alias("key"), text), benchmark, settings)
@@ -74,7 +86,7 @@ def drop_contaminated(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The documents that hold no item of `benchmark`."""
+    """The documents that hold no item of `benchmark`, nor a passage of one."""
     identity = row_key(key, F.xxhash64(text))
     with stash_scope(docs.sparkSession) as keep:
         found = _scanned(docs.select(identity, text), benchmark, settings)
@@ -101,16 +113,48 @@ def best_ending(pattern: Sequence[str], words: Iterable[str]) -> tuple[int, int]
     return best
 
 
+class _Item:
+    """A benchmark item, with the `cuts` that split it into one piece more than its error budget."""
+
+    def __init__(self, item_id: int | None, words: list[str], words_per_error: int):
+        self.item_id, self.words = item_id, words
+        n_pieces = len(words) // words_per_error + 1
+        self.cuts = [len(words) * number // n_pieces for number in range(n_pieces + 1)]
+
+    def closest(self, text: list[str], hits: Hits, passage_pieces: int | None) -> Match | None:
+        """The whole item's match in the words of a text, or else that of its closest passage."""
+        pieces = range(len(self.cuts) - 1)
+        whole = self._verified(pieces, text, hits)
+        if whole or passage_pieces is None or len(pieces) <= passage_pieces:
+            return whole
+        passages = (pieces[n : n + passage_pieces] for n in pieces[: 1 - passage_pieces])
+        return min(filter(None, (self._verified(p, text, hits) for p in passages)), default=None)
+
+    def _verified(self, pieces: range, text: list[str], hits: Hits) -> Match | None:
+        first, last = self.cuts[pieces.start], self.cuts[pieces.stop]
+        starts = sorted({start for number in pieces for start in hits.get(number, ())})
+        if not starts:
+            return None
+        pattern, budget = self.words[first:last], len(pieces) - 1
+        windows = _merged((max(0, s + first - budget), s + last + budget) for s in starts)
+        endings = ((best_ending(pattern, text[low:high]), low) for low, high in windows)
+        distance, end = min((distance, low + end) for (distance, end), low in endings)
+        if distance > budget:
+            return None
+        before = text[max(0, end - len(pattern) - budget) : end]
+        _, length = best_ending(pattern[::-1], reversed(before))
+        return distance, end - length, end, first, last
+
+
 class _Matcher:
     """A block of items, with an automaton that finds their pieces."""
 
-    def __init__(self, items: Sequence[Item], words_per_error: int):
-        self._items = [(item_id, words, len(words) // words_per_error) for item_id, words in items]
+    def __init__(self, items: Sequence[_Item], passage_pieces: int | None):
+        self._passage_pieces = passage_pieces
         owners = defaultdict(list)
-        for number, (_, words, budget) in enumerate(self._items):
-            cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
-            for start, end in zip(cuts, cuts[1:], strict=False):
-                owners[_spaced(words[start:end])].append((number, end))
+        for item in items:
+            for number, (start, end) in enumerate(pairwise(item.cuts)):
+                owners[_spaced(item.words[start:end])].append((item, number))
         self._pieces = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         self._owners = list(owners.values())
         for number, piece in enumerate(owners):
@@ -120,32 +164,25 @@ class _Matcher:
     def matches(self, text: str) -> list[tuple]:
         """The items in a text, as tuples of `_MATCH_FIELDS`."""
         spaced = _spaced(_WORD.findall(text)).casefold()
-        starts = self._likely_starts(spaced)
-        words = spaced.split() if starts else []
-        found = [match for n in starts if (match := self._verified(n, starts[n], words))]
+        hits = self._hits(spaced)
+        words = spaced.split() if hits else []
+        closest = {item: item.closest(words, hits[item], self._passage_pieces) for item in hits}
+        found = [(item, *match) for item, match in closest.items() if match]
         spans = [word.span() for word in _WORD.finditer(text)] if found else []
-        return [(*item, spans[first][0], spans[end - 1][1]) for *item, first, end in found]
+        return [
+            (item.item_id, len(item.words), distance, spans[start][0], spans[end - 1][1], *part)
+            for item, distance, start, end, *part in found
+        ]
 
-    def _likely_starts(self, spaced: str) -> dict[int, set[int]]:
-        """For each item with a piece in the text, the words at which the pieces put its start."""
-        starts = defaultdict(set)
+    def _hits(self, spaced: str) -> dict[_Item, Hits]:
+        hits = defaultdict(lambda: defaultdict(set))
         n_words = counted = 0
         for position, piece in self._pieces.iter(spaced):
             n_words += spaced.count(" ", counted, position)
             counted = position
-            for number, piece_end in self._owners[piece]:
-                starts[number].add(n_words - piece_end)
-        return starts
-
-    def _verified(self, number: int, starts: set[int], words: list[str]) -> tuple | None:
-        item_id, item, budget = self._items[number]
-        windows = _merged((max(0, s - budget), s + len(item) + budget) for s in sorted(starts))
-        endings = ((best_ending(item, words[low:high]), low) for low, high in windows)
-        distance, end = min((distance, low + end) for (distance, end), low in endings)
-        if distance > budget:
-            return None
-        _, length = best_ending(item[::-1], reversed(words[max(0, end - len(item) - budget) : end]))
-        return item_id, len(item), distance, end - length, end
+            for item, number in self._owners[piece]:
+                hits[item][number].add(n_words - item.cuts[number + 1])
+        return hits
 
 
 def _spaced(words: Sequence[str]) -> str:
@@ -163,13 +200,13 @@ def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
-def _item_blocks(benchmark: DataFrame, settings: EditMatching) -> Iterator[list[Item]]:
+def _item_blocks(benchmark: DataFrame, settings: EditMatching) -> Iterator[list[_Item]]:
     items = stashed(benchmark.select("item_id", "text").dropna(subset="text").distinct())
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
         words = [word.casefold() for word in _WORD.findall(text)]
         if len(words) >= settings.min_words:
-            block.append((item_id, words))
+            block.append(_Item(item_id, words, settings.words_per_error))
             size += len(words)
         if size >= settings.block_words:
             yield block
@@ -183,7 +220,7 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, settings: EditMatching) -> D
     docs = docs.toDF("key", "text")
     blanks = (F.lit(None).cast("bigint").alias(name) for name in _MATCH_FIELDS)
     scans = (
-        _scanned_for(docs, _Matcher(block, settings.words_per_error))
+        _scanned_for(docs, _Matcher(block, settings.passage_pieces))
         for block in _item_blocks(benchmark, settings)
     )
     return reduce(DataFrame.unionByName, scans, docs.select("key", *blanks).limit(0))

@@ -1,7 +1,9 @@
 """Benchmark matching, against the textbook edit distance table."""
 
 import random
+from itertools import product
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -57,7 +59,50 @@ def test_the_span_covers_an_edited_passage_whatever_its_case_and_punctuation(spa
     passage = "WHICH river\nflows (slowly) through the town of KÖLN—and Bonn"
     docs = documents(spark, [f"😀 Quiz: {passage}? Say.", "Which river flows through Paris?"])
     (match,) = benchmark_matches(docs, small_frame(spark, [(7, item)], ITEMS)).collect()
-    assert match == (0, 7, 11, 2, 8, 8 + len(passage))
+    assert match == (0, 7, 11, 2, 8, 8 + len(passage), 0, 11)
+
+
+def test_any_passage_of_a_long_item_gives_it_away_and_a_phrase_does_not(spark):
+    item = prose(0, 100).split()
+    quotes = [item[first : first + size] for size in (25, 12) for first in range(76)]
+    texts = [f"{prose(1, 30)} {' '.join(quote)} {prose(2, 30)}" for quote in quotes]
+    docs, benchmark = documents(spark, texts), small_frame(spark, [(7, " ".join(item))], ITEMS)
+    found = sorted(benchmark_matches(docs, benchmark).collect())
+    assert [row.doc_id for row in found] == list(range(76))
+    for row in found:
+        quoted = texts[row.doc_id][row.start : row.end].split()
+        assert table_ending(item[row.item_start : row.item_end], quoted)[0] == row.distance
+    assert benchmark_matches(docs, benchmark, EditMatching(passage_pieces=None)).isEmpty()
+
+
+def table_match(item, words, passage_pieces):
+    """The distance and word bounds of the whole item, or else those of its closest passages."""
+    n_pieces = len(item) // 5 + 1
+    cuts = [len(item) * number // n_pieces for number in range(n_pieces + 1)]
+    for size in (n_pieces, passage_pieces):
+        bounds = zip(cuts, cuts[size:], strict=False)
+        fits = [(table_ending(item[first:last], words)[0], first, last) for first, last in bounds]
+        if near := [fit for fit in fits if fit[0] < size]:
+            return {fit for fit in near if fit[0] == min(near)[0]}
+    return set()
+
+
+def test_the_whole_item_is_reported_or_else_its_closest_passage(spark):
+    draw, settings = random.Random(1), EditMatching(passage_pieces=3, block_words=200)
+    items = [draw.choices("abc", k=draw.randrange(8, 40)) for _ in range(15)]
+    texts = [draw.choices("abc", k=draw.randrange(90)) for _ in range(40)]
+    docs = documents(spark, map(" ".join, texts))
+    benchmark = small_frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = {row[:2]: row for row in benchmark_matches(docs, benchmark, settings).collect()}
+    for (doc_id, words), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        closest, row = table_match(item, words, 3), found.get((doc_id, item_id))
+        assert (row.distance, row.item_start, row.item_end) in closest if row else not closest
+    assert len({row.item_end - row.item_start == row.item_words for row in found.values()}) == 2
+
+
+def test_one_piece_is_no_passage():
+    with pytest.raises(ValueError, match="passage"):
+        EditMatching(passage_pieces=1)
 
 
 def test_a_corpus_loses_exactly_the_documents_with_items(spark, medium_dir):
