@@ -4,7 +4,8 @@ import argparse
 import ast
 import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,24 +46,28 @@ JOB_MODULES = (
     retraining,
 )
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The jobs by name: the public functions of the job modules that take a `data_dir`."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_") and "data_dir" in inspect.signature(member).parameters
     }
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, **options) -> DataFrame:
-    """Run a job, and store what it returns as the table `result` beside its other tables.
+def run_job(
+    spark: SparkSession, job: Job | str, data_dir: str, output_dir: str, **options
+) -> DataFrame:
+    """Run a job, or that of a name, and store what it returns as the table `result`.
 
     An option such as `settings.trees` changes one field of a parameter's default.
     """
-    job = jobs()[name]
+    job = jobs()[job] if isinstance(job, str) else job
     parameters = inspect.signature(job).parameters
     arguments = {"output_dir": output_dir} if "output_dir" in parameters else {}
     for option, value in options.items():
@@ -75,16 +80,24 @@ def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, **op
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """The command line of the landslide jobs."""
+    run_command("slopewise", "Landslide susceptibility jobs.", jobs(), arguments)
+
+
+def run_command(
+    program: str, purpose: str, offered: Mapping[str, Job], arguments: Sequence[str] | None = None
+) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
-    given = _parser().parse_args(arguments)
+    given = _parser(program, purpose, offered).parse_args(arguments)
     spark = build_session(given.master)
-    run_job(spark, given.job, given.data, given.output, **dict(given.set)).show()
+    result = run_job(spark, offered[given.job], given.data, given.output, **dict(given.set))
+    result.show(truncate=100)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="slopewise", description="Landslide susceptibility jobs.")
+def _parser(program: str, purpose: str, offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -10,6 +10,7 @@ from slopewise.sources.files import Folder
 from slopewise.sources.store import AreaMap, StoredTable
 
 _SETTINGS_FILE = "_settings.txt"
+_FINISHED_FILE = "_finished.txt"
 
 
 class Workspace:
@@ -43,6 +44,19 @@ class Workspace:
             table = self.table(table)
         return table.read() if table.exists() else table.replace(build())
 
+    def folder_stage(self, name: str, fill: Callable[[str], object]) -> str:
+        """`stage` for plain files: the path of a folder that `fill` has written to the end.
+
+        Each attempt gets a new folder under `name`, so what a stopped one left is never read.
+        """
+        folder = Folder(self.spark, f"{self.path}/{name}")
+        if not folder.is_file(_FINISHED_FILE):
+            last_begun = next(folder.last_names("attempt-*"), "0").removeprefix("attempt-")
+            attempt = f"attempt-{int(last_begun) + 1:04}"
+            fill(f"{folder.path}/{attempt}")
+            folder.create_text(_FINISHED_FILE, attempt)
+        return f"{folder.path}/{folder.read_text(_FINISHED_FILE)}"
+
     def pin_settings(self, **settings: object) -> None:
         """Record a resumable job's settings, and refuse to resume it with different ones."""
         text = "".join(f"{name} = {value!r}\n" for name, value in sorted(settings.items()))

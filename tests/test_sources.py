@@ -213,3 +213,16 @@ def test_feature_impact_on_a_changed_grid_equals_a_fresh_run(spark, tmp_path):
     rerun = impact("rerun", range(1, 20), slope=40.0)
     assert rerun == impact("fresh", range(1, 20), slope=40.0)
     assert [row.cell_id for row in rerun] == list(range(1, 10))
+
+
+def test_a_folder_stage_skips_a_stopped_attempt_and_is_filled_once(spark, tmp_path):
+    def stop_midway(folder):
+        spark.range(1).write.parquet(folder)
+        raise InterruptedError
+
+    workspace = Workspace(spark, tmp_path)
+    with pytest.raises(InterruptedError):
+        workspace.folder_stage("numbers", stop_midway)
+    folder = workspace.folder_stage("numbers", spark.range(3).write.parquet)
+    assert spark.read.parquet(folder).count() == 3
+    assert workspace.folder_stage("numbers", stop_midway) == folder
