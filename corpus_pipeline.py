@@ -3,17 +3,39 @@
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but the
 last return rows of `docs` unchanged, with any extra columns. An empty table stays empty. The
 operators' modules say more on nulls, ties and repeated rows.
+
+To keep the results, run `python corpus_pipeline.py build_corpus --data DIR --output DIR`.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slopewise.cli import run_command
 from slopewise.llm.decontamination import drop_contaminated
-from slopewise.llm.jobs import DOCUMENT_EVIDENCE, SOURCE_WEIGHTS, export_tokens, read_corpus_table
+from slopewise.llm.jobs import (
+    DOCUMENT_EVIDENCE,
+    END_OF_DOCUMENT,
+    SOURCE_WEIGHTS,
+    default_tokenizer,
+    export_tokens,
+    read_corpus_table,
+)
 from slopewise.llm.language import filter_languages
 from slopewise.llm.language_model import UNDETERMINED, train_language_model
 from slopewise.llm.mixing import cycled_weights, mix_sources
 from slopewise.llm.simhash import drop_near_duplicates
-from slopewise.runtime import spread, stash_scope
+from slopewise.llm.token_files import read_manifest, write_token_files
+from slopewise.runtime import small_frame, spread, stash_scope
+from slopewise.sources.files import escape_glob
+from slopewise.sources.tables import table_versions
+from slopewise.sources.workspace import Workspace
+
+_REPORT = "stage_no int, stage string, n_documents bigint, n_tokens bigint, folder string"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +55,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop documents that hold a benchmark item or a passage of one. Null and empty texts stay."""
     return drop_contaminated(spread(docs, "doc_id"), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -61,6 +83,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _result_after(spark, sf_dir, len(STAGES))
 
 
+def build_corpus(
+    spark: SparkSession, data_dir: str, output_dir: str, *, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Run the stages into `output_dir`, and report what each kept and in which `folder`.
+
+    Every stage's result stays, as plain Parquet or as token files. A stopped run goes on after its
+    last finished stage when it is started again, and is refused if the input tables have changed.
+    """
+    workspace, tokenizer_path = Workspace(spark, output_dir), tokenizer_path or default_tokenizer()
+    inputs = table_versions(spark, data_dir, "documents", "benchmark")
+    workspace.pin_settings(inputs=inputs, tokenizer=tokenizer_path)
+    *selections, (export_name, _) = STAGES
+
+    docs, report = read_corpus_table(spark, data_dir, "documents"), []
+    for name, stage in selections:
+        folder = workspace.folder_stage(name, partial(_write_stage, stage, docs, data_dir))
+        docs = spark.read.parquet(escape_glob(folder))
+        report.append((name, docs.count(), None, folder))
+
+    export = partial(write_token_files, docs, tokenizer_path=tokenizer_path, end_id=END_OF_DOCUMENT)
+    folder = workspace.folder_stage(export_name, export)
+    totals = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_documents", "n_tokens"))
+    report.append((export_name, *read_manifest(spark, folder).agg(*totals).first(), folder))
+    return small_frame(spark, ((no, *row) for no, row in enumerate(report, 1)), _REPORT).coalesce(1)
+
+
+def _write_stage(stage: Stage, docs: DataFrame, data_dir: str, folder: str) -> None:
+    with stash_scope(docs.sparkSession):
+        stage(docs.sparkSession, docs, data_dir).write.parquet(folder)
+
+
 def _result_after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
     """The stored result of the first stages. The one before it is then removed."""
     if not n_stages:
@@ -68,3 +121,7 @@ def _result_after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
     _, stage = STAGES[n_stages - 1]
     with stash_scope(spark) as keep:
         return keep(stage(spark, _result_after(spark, sf_dir, n_stages - 1), sf_dir))
+
+
+if __name__ == "__main__":
+    run_command("corpus_pipeline", "From documents to token files.", {"build_corpus": build_corpus})

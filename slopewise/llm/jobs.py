@@ -53,6 +53,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(escape_glob(f"{data_dir}/{table}.parquet"))
 
 
+def default_tokenizer() -> str:
+    """The path of `TOKENIZER_FILE`, in the folder that the variable `TOKENIZER_DIR` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def document_shards(
     spark: SparkSession,
     data_dir: str,
@@ -113,13 +118,9 @@ def token_digests(
 def export_tokens(
     docs: DataFrame, output_dir: str | None = None, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Write token files, and return from them each document's `start`, `n_tokens` and `ids_crc32`.
-
-    The tokenizer is by default `TOKENIZER_FILE` in the folder that `TOKENIZER_DIR` names.
-    """
-    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    """Write token files, and read back each document's `start`, `n_tokens` and `ids_crc32`."""
     folder = f"{Workspace(docs.sparkSession, output_dir).path}/tokens"
-    write_token_files(docs, folder, tokenizer_path, END_OF_DOCUMENT)
+    write_token_files(docs, folder, tokenizer_path or default_tokenizer(), END_OF_DOCUMENT)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
