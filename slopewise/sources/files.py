@@ -22,6 +22,16 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path_class(self.path).getFileSystem(settings)
 
+    def real_uri(self) -> str:
+        """The folder's address for programs other than Spark. The folder is made if it is missing.
+
+        A relative path, the default file system and mount tables are all resolved.
+        """
+        path = self._path_class(self.path)
+        if not self._system.exists(path):
+            self._system.mkdirs(path)
+        return self._system.resolvePath(path).toUri().toASCIIString()
+
     def is_file(self, name: str) -> bool:
         """Whether `name` exists and is not a folder."""
         return self._system.isFile(self._resolve(name))
