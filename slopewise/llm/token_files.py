@@ -13,7 +13,7 @@ harm. A file is little-endian:
     token ids   patched frame-of-reference blocks, as `pfor` describes them
 """
 
-import os
+import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -78,8 +78,10 @@ def write_token_files(
     A file is closed after the document with which it reaches `file_tokens`.
     """
     spark = docs.sparkSession
-    if any(Folder(spark, folder).last_names("*")):
+    target = Folder(spark, folder)
+    if any(target.last_names("*")):
         raise FileExistsError(f"{folder} is not empty")
+    uri = target.real_uri()
     # A broadcast value lives as long as the Python worker, and so does the encoder's word cache.
     encoder = sent_to_executors(spark, TextEncoder(tokenizer_path, end_id))
     listing = pa.schema({"file": pa.string()} | dict.fromkeys(_LISTED, pa.int64()))
@@ -93,7 +95,7 @@ def write_token_files(
         )
         for file_no, chunk in enumerate(_chunks(documents, file_tokens * id_type.itemsize)):
             name = f"tokens-{part_no:07}-{file_no:05}.bin"
-            n_tokens = _write_file(folder, name, chunk, id_type, percentile)
+            n_tokens = _write_file(uri, name, chunk, id_type, percentile)
             entry = name, part_no, len(chunk), n_tokens, chunk[0][0], chunk[-1][0]
             yield pa.record_batch([[value] for value in entry], listing)
 
@@ -120,13 +122,14 @@ def read_token_files(spark: SparkSession, folder: str, *, key: str = "doc_id") -
 
     `ids` holds little-endian unsigned 32-bit integers, ready for `numpy.frombuffer`.
     """
+    files = read_manifest(spark, folder).select("file", "start").repartition(shuffle_width(spark))
+    uri = Folder(spark, folder).real_uri()
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield _read_file(folder, entry["file"], entry["start"])
+                yield _read_file(uri, entry["file"], entry["start"])
 
-    files = read_manifest(spark, folder).select("file", "start").repartition(shuffle_width(spark))
     documents = files.mapInArrow(read_files, "id bigint, start bigint, n_tokens bigint, ids binary")
     return documents.withColumnRenamed("id", key)
 
@@ -143,17 +146,13 @@ def _chunks(documents: Iterable[Document], n_bytes: int) -> Iterator[list[Docume
         yield chunk
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    if rest.startswith("/"):
-        return fs.FileSystem.from_uri(folder)
-    return fs.LocalFileSystem(), os.path.abspath(folder)
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    # Hadoop and Arrow have different names for the scheme of S3.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def _write_file(
-    folder: str, name: str, documents: Sequence[Document], id_type: np.dtype, percentile: float
+    uri: str, name: str, documents: Sequence[Document], id_type: np.dtype, percentile: float
 ) -> int:
     doc_ids, encoded = zip(*documents, strict=True)
     table = np.zeros(len(documents), _DOCUMENT)
@@ -162,8 +161,7 @@ def _write_file(
     table["end"] = np.cumsum([len(ids) for ids in encoded]) // id_type.itemsize
     token_ids = np.frombuffer(b"".join(encoded), id_type)
 
-    system, path = _file_system(folder)
-    system.create_dir(path)
+    system, path = _file_system(uri)
     draft = f"{path}/.draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as sink:
         sink.write(struct.pack(_HEADER, _MAGIC, len(table)) + table.tobytes())
@@ -172,8 +170,8 @@ def _write_file(
     return len(token_ids)
 
 
-def _read_file(folder: str, name: str, start: int) -> pa.RecordBatch:
-    system, path = _file_system(folder)
+def _read_file(uri: str, name: str, start: int) -> pa.RecordBatch:
+    system, path = _file_system(uri)
     with system.open_input_file(f"{path}/{name}") as source:
         file = TokenFile(source)
         token_ids = file.token_ids(0, len(file.doc_ids)).astype("<u4", copy=False)

@@ -16,6 +16,7 @@ from slopewise.llm import jobs, pfor
 from slopewise.llm.token_files import TokenFile, read_token_files, write_token_files
 from slopewise.llm.tokenizing import TextEncoder
 from tests.llm.corpus import documents, in_any_order, odd_documents, odd_rows, prose, table_rows
+from tests.support import session_settings
 
 AWKWARD = [*"aZéßµª's1.,<| \n\x1c\x85\xa0\u0301İΣ", "<|endoftext|>"]
 
@@ -118,5 +119,15 @@ def test_files_are_read_in_name_order_without_spark(spark, tmp_path, word_tokeni
         write_token_files(docs, str(folder), word_tokenizer, 1)
 
 
+def test_tasks_write_to_the_place_that_spark_means_by_a_path(spark, tmp_path):
+    docs = documents(spark, ["one text", "and one more"])
+    expected = in_any_order(jobs.export_tokens(docs).collect())
+    mount = {"fs.viewfs.mounttable.corpus.link./results": tmp_path.as_uri()}
+    with session_settings(spark, mount):
+        exported = jobs.export_tokens(docs, "viewfs://corpus/results/run #1 é").collect()
+    assert in_any_order(exported) == expected
+    assert any((tmp_path / "run #1 é" / "tokens").glob("tokens-*.bin"))
+
+
 def test_an_empty_table_has_no_files(spark):
     assert jobs.export_tokens(documents(spark, [])).isEmpty()
