@@ -102,8 +102,7 @@ def nearest_neighbours(
     def walk_graph(shard: Shard, degree: int, points: np.ndarray) -> np.ndarray:
         vectors = working_copy(shard["vectors"])
         graph = Graph(vectors, degree, shard["layer_sizes"], shard["neighbours"])
-        # Twice as many nodes as needed are scored exactly, as the walk is in single precision.
-        return graph.search(points, max(beam, count + 1))[:, : 2 * (count + 1)]
+        return graph.search(points, max(beam, count + 1))
 
     return _searched(index, _usable(queries, key, vector), walk_graph, count, key, block_rows)
 
@@ -119,9 +118,11 @@ def exact_neighbours(
     """The true answer to `nearest_neighbours`, by brute force, to measure its `recall`."""
 
     def scan(shard: Shard, degree: int, points: np.ndarray) -> np.ndarray:
-        vectors = shard["vectors"]
+        by_id = np.argsort(_least_ids(shard))
+        vectors = shard["vectors"][by_id]
         parts = np.array_split(points, len(points) * len(vectors) // _PRODUCTS_AT_ONCE + 1)
-        return np.vstack([np.argsort(-p @ vectors.T)[:, : 2 * (count + 1)].copy() for p in parts])
+        orders = (np.argsort(-part @ vectors.T, kind="stable") for part in parts)
+        return np.vstack([by_id[order[:, : _shortlist(count)]] for order in orders])
 
     return _searched(index, _usable(queries, key, vector), scan, count, key, QUERIES_PER_BLOCK)
 
@@ -213,11 +214,22 @@ def _searched(
         return keep(merged.select("query_id", "rank", F.col("id").alias(key), "score"))
 
 
+def _least_ids(shard: Shard) -> np.ndarray:
+    return shard["ids"][shard["id_starts"][:-1]]
+
+
+def _shortlist(count: int) -> int:
+    """How many nodes are kept for `count` rows, with room for the query's own and repeated ids."""
+    return 2 * (count + 1)
+
+
 def _best_rows(
     shard: Shard, query_ids: np.ndarray, points: np.ndarray, nodes: np.ndarray, count: int
 ) -> pa.Table:
     """Each query's `count` best rows among those that its `nodes` stand for."""
     scores = np.stack([(shard["vectors"][column] * points).sum(axis=1) for column in nodes.T], 1)
+    best = np.lexsort((_least_ids(shard)[nodes], -scores, nodes == NO_NODE))[:, : _shortlist(count)]
+    nodes, scores = (np.take_along_axis(values, best, axis=1) for values in (nodes, scores))
     is_found = nodes != NO_NODE
     query, nodes, scores = np.nonzero(is_found)[0], nodes[is_found], scores[is_found]
 

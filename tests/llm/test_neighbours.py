@@ -77,6 +77,15 @@ def test_a_vector_on_a_third_of_the_rows_ties_by_id_across_shards_and_blocks(spa
     assert [row.vec_id for row in sorted(found.collect())[:5]] == [3, 6, 9, 12, 15]
 
 
+@pytest.mark.parametrize("search", [exact_neighbours, nearest_neighbours])
+def test_different_vectors_with_equal_scores_tie_by_id(spark, tmp_path, search):
+    rows = [(0, [1.0, 0.0]), *((n, [1.0, n / 128]) for n in range(1, 30))]
+    table = small_frame(spark, rows, EMBEDDINGS)
+    index = write_index(table, str(tmp_path / "index"), GraphSettings(min_shards=1))
+    found = sorted(search(index, table.where("vec_id = 0"), 3).collect())
+    assert [row.vec_id for row in found] == [1, 2, 3]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (3, [2.0**100, 0.0])]
