@@ -3,8 +3,46 @@
 from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
+
 N_CONSTRAINTS = 2
 _TOLERANCE = 1e-12
+_LEAST_SPEED = 1e-7
+
+
+def flight_of_longest(
+    chances: Sequence[float],
+    rows: Sequence[int],
+    words: Sequence[int],
+    draws: Sequence[float],
+    *,
+    will_land: bool = False,
+) -> list[float]:
+    """Begin a flight with one step per draw, each led by the longest unit that can still move.
+
+    All shorter units make up for the leader, a little each. Long units are thus decided while short
+    ones are still free, and those left for the landing cost few words to round.
+
+    No unit's expectation changes, unless the flight `will_land`. Then a leader is steered away from
+    an outcome that all the others together could not make up for.
+    """
+    chances, rows, words = (np.array(values, float) for values in (chances, rows, words))
+    moving, draws = np.argsort(-words, kind="stable"), list(draws)
+    while draws and len(moving := moving[chances[moving] % 1 > 0]) > N_CONSTRAINTS:
+        now, sizes = chances[moving], words[moving]
+        speeds = _led_by_first(now, rows[moving], sizes)
+        if speeds[0] < _LEAST_SPEED:
+            moving = moving[1:]
+            continue
+        ahead = 1 / np.max(speeds / ((speeds > 0) - now))
+        back = 1 / np.max(speeds / (now - (speeds < 0)))
+        goes_ahead = draws.pop() * (ahead + back) < back
+        taken, left_out = now @ sizes, (1 - now) @ sizes
+        if will_land and sizes[0] > min(taken, left_out):
+            goes_ahead = taken > left_out
+        now += speeds * (ahead if goes_ahead else -back)
+        chances[moving] = np.where(np.minimum(now, 1 - now) < _TOLERANCE, np.rint(now), now)
+    return chances.tolist()
 
 
 def flight(
@@ -47,6 +85,19 @@ def landing(chances: Sequence[float], rows: Sequence[int], words: Sequence[int])
     return [best.get(unit, chance) for unit, chance in enumerate(chances)]
 
 
+def _led_by_first(chances: np.ndarray, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The first unit's axis projected onto the null space. Nearly decided units move least."""
+    slack, speeds = chances * (1 - chances), np.zeros(len(chances))
+    speeds[0] = 1.0
+    # In whole numbers, this is exactly zero where the constraints are parallel.
+    excess = words * rows[-1] - rows * words[-1]
+    excess -= rows * (slack @ (excess * rows)) / (slack @ rows**2)
+    for constraint in (rows, excess):
+        if norm := slack @ constraint**2:
+            speeds -= slack * constraint * (constraint[0] / norm)
+    return speeds
+
+
 def _null_vector(units: Sequence[int], rows: Sequence[int], words: Sequence[int]) -> dict[int, int]:
     """The cross product of the constraints, or an exchange of two units if they are parallel."""
     a, b, c = units

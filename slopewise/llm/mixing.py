@@ -4,7 +4,8 @@ A source whose target is 1.4 times its size gives every document once, and a sec
 probability 0.4. The cube method (Deville and Tillé, 2004) makes those draws so that the source's
 words and documents both come out as planned, where independent draws would be thrown off by a few
 long texts. Blocks of a bounded size fly on their own and leave two documents undecided each; these
-are pooled into new blocks until a source has one block left, which lands.
+are pooled into new blocks until a source has one block left, which lands. In that block the target
+comes before equal chances, for the few documents that are too long for the rest to make up for.
 
 A null text has no words, and the null source is a source like any other. Rows that agree in id and
 source, null or not, are drawn together. The draw depends on the seed, not on the partitioning.
@@ -14,15 +15,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.cube import N_CONSTRAINTS, flight, landing
+from slopewise.llm.cube import N_CONSTRAINTS, flight, flight_of_longest, landing
 from slopewise.llm.rows import packed, row_key, with_decisions
 from slopewise.operators.ordering import with_sorted_index
 from slopewise.runtime import stash_scope, stashed
 
+# So many steps of a flight move the whole block; the others move three documents each.
+_WIDE_STEPS = 256
+
 Weigher = Callable[[DataFrame], DataFrame]
 
 
@@ -175,9 +180,12 @@ def _flown(units: DataFrame, rows_per_block: int, seed: int, level: int) -> Data
         # Long documents go first, so that those left for the landing tend to be short.
         block = block.sort_by([("n_words", "descending"), ("lot", "ascending")])
         balance = block["n_rows"].to_pylist(), block["n_words"].to_pylist()
-        draws = (block["lot"].to_numpy() / 2**64 + 0.5).tolist()
-        chances = flight(block["chance"].to_pylist(), *balance, draws)
-        if block["n_blocks"][0].as_py() == 1:
+        will_land = block["n_blocks"][0].as_py() == 1
+        draw = np.random.default_rng(block["lot"].to_numpy().view(np.uint64).sum()).random
+        chances = block["chance"].to_pylist()
+        chances = flight_of_longest(chances, *balance, draw(_WIDE_STEPS), will_land=will_land)
+        chances = flight(chances, *balance, draw(len(block)).tolist())
+        if will_land:
             chances = landing(chances, *balance)
         return block.drop_columns("chance").append_column("chance", [chances]).select(names)
 

@@ -6,9 +6,11 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from slopewise.llm import jobs
-from slopewise.llm.cube import flight, landing
+from slopewise.llm.cube import flight, flight_of_longest, landing
 from slopewise.llm.mixing import Mix, cycled_weights, mix_sources, named_weights, plan_mix
 from slopewise.runtime import small_frame
 from tests.llm.corpus import documents, in_any_order, odd_documents, odd_rows, table_rows
@@ -53,13 +55,46 @@ def test_a_flight_keeps_both_totals_and_every_units_chance():
     assert np.allclose(np.mean(flights, axis=0), chances, atol=0.035)
 
 
+def test_the_longest_units_are_decided_first_and_keep_their_chances():
+    draw = np.random.default_rng(0)
+    words, rows, chances = [900, 700, *draw.integers(300, size=38)], [1] * 40, [0.4] * 40
+    flights = [flight_of_longest(chances, rows, words, draw.random(8)) for _ in range(3_000)]
+    assert {chance for flown in flights for chance in flown[:2]} == {0.0, 1.0}
+    assert np.allclose(np.mean(flights, axis=0), chances, atol=0.035)
+
+
+@given(
+    st.lists(
+        st.tuples(st.floats(0, 1, width=32), st.integers(1, 3), st.integers(0, 10**6)), min_size=1
+    ),
+    st.booleans(),
+)
+def test_any_flight_of_the_longest_keeps_both_totals(units, will_land):
+    chances, rows, words = zip(*units, strict=True)
+    draws = np.random.default_rng(0).random(len(units))
+    flown = flight_of_longest(chances, rows, words, draws, will_land=will_land)
+    assert all(0 <= chance <= 1 for chance in flown)
+    assert np.allclose(np.dot([rows, words], flown), np.dot([rows, words], chances), atol=0.01)
+
+
+@pytest.mark.parametrize(("chance", "outcome"), [(0.2, 0.0), (0.8, 1.0)])
+def test_a_unit_that_the_rest_cannot_make_up_for_is_steered(chance, outcome):
+    words = [2_000, *range(0, 300, 10)]
+    for draw in (0.0, 0.999):
+        flown = flight_of_longest([chance] * 31, [1] * 31, words, [draw] * 31, will_land=True)
+        assert flown[0] == outcome
+
+
 def test_the_landing_keeps_nearest_to_the_words():
     assert landing([1.0, 0.3, 0.6, 0.0], [1] * 4, [50, 100, 40, 9]) == [1.0, 0.0, 1.0, 0.0]
 
 
 def test_a_corpus_meets_its_targets(spark, medium_dir):
     texts = [(row["source"], row["text"]) for row in table_rows(medium_dir, "documents")]
-    assert_meets_targets(jobs.source_mix(spark, medium_dir).collect(), texts)
+    plan = jobs.source_mix(spark, medium_dir).collect()
+    assert_meets_targets(plan, texts)
+    for source, target in {(row.source, row.target) for row in plan}:
+        assert sum(row.taken for row in plan if row.source == source) == pytest.approx(target, 0.03)
 
 
 def test_a_hot_source_flies_in_blocks_and_is_balanced_however_it_is_partitioned(spark):
