@@ -18,18 +18,18 @@ from slopewise.llm.rows import packed
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """A secret is the `group` of a match of `regex`, if it has at least `min_length` characters."""
+    """A whole match of `regex` is reported if its `group` has `min_length` characters or more."""
 
     regex: str
     group: int = 0
     min_length: int = 1
 
     def secret(self, match: Column) -> Column:
-        """The secret part of a whole match, with which the match must end."""
+        """The part of a whole match by which it is judged."""
         return F.regexp_extract(match, self.regex, self.group) if self.group else match
 
 
-# A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
+# A telling name with its assigned value, a cloud access key id, and a long hexadecimal string.
 PATTERNS = {
     "assign": SecretPattern(
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -88,14 +88,14 @@ def _with_spans(
 ) -> DataFrame:
     """Add the column `kind`. Matches are located by summing their lengths and those of the gaps."""
 
-    def secret_length(match: Column) -> Column:
-        return F.when(is_secret(pattern.secret(match)), F.length(pattern.secret(match)))
+    def length_if_secret(match: Column) -> Column:
+        return F.when(is_secret(pattern.secret(match)), F.length(match))
 
     def span(end: Column, length: Column) -> Column:
         return F.struct(end - length, F.lit(kind_no), end, F.lit(kind))
 
     rows = rows.withColumn("matches", F.regexp_extract_all("text", F.lit(pattern.regex), 0))
-    rows = rows.withColumn("lengths", F.transform("matches", secret_length))
+    rows = rows.withColumn("lengths", F.transform("matches", length_if_secret))
     gaps = F.split("text", pattern.regex)
     steps = F.zip_with(gaps, "matches", lambda gap, match: F.length(gap) + F.length(match))
     located = F.zip_with(_running_sums(steps, F.size("matches")), "lengths", span).cast(_SPANS)

@@ -40,7 +40,7 @@ def model(spark, medium_dir):
 
 def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in KINDS
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -77,6 +77,11 @@ def test_tangled_matches_are_placed_by_code_point(spark, model):
     assert found == list(map(plain_spans, texts))
 
 
+def test_an_assignment_is_spanned_from_its_name_but_judged_by_its_value(spark, model):
+    texts = ['é token = "hunter22" end', "password = short"]
+    assert spans_of(spark, model, texts) == [[("assign", 2, 19)], []]
+
+
 def test_held_out_keys_are_found_and_identifiers_are_not(spark, model):
     draw = random.Random(1)
     alphabets = [string.ascii_letters + string.digits + more for more in ("", "+/", "-_")]
