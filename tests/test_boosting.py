@@ -11,6 +11,7 @@ from slopewise.models.boosting import Fit
 from slopewise.models.ensemble import NODE_FIELDS, TreeEnsemble
 from slopewise.models.histograms import BoostSettings
 from slopewise.models.leaf_tables import LEAF
+from slopewise.models.tallies import cross_sums
 from slopewise.operators.validation import usable_sites
 from slopewise.plans import training
 from slopewise.plans.steps import read_sites
@@ -101,6 +102,36 @@ def test_the_base_job_sums_over_several_partitions_once_per_tree(spark, medium_d
     assert widths == [2] * 13
 
 
+def test_a_pass_has_one_task_per_core_and_each_sums_for_few_folds(sites, monkeypatch):
+    def record_fits(histograms, *arguments):
+        passes.append(histograms.mapPartitions(lambda sums: [set().union(*sums)]).collect())
+        return tree_reduce(histograms, *arguments)
+
+    passes, tree_reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", record_fits)
+    monkeypatch.setattr(boosting, "core_count", lambda spark: 3)
+    fits = [Fit(BoostSettings(trees=1, max_depth=1), fold) for fold in range(3)]
+    boosting.fit_models(sites, BASIC, fits, block_rows=150)
+    assert [list(map(len, tasks)) for tasks in passes] == [[1, 1, 1]]
+
+
+@pytest.mark.parametrize("n_rows", [0, 50, 70_000])
+def test_sums_taken_for_many_trees_at_once_equal_those_taken_singly(n_rows):
+    rng = np.random.default_rng(2)
+    trees, columns = (
+        [(rng.integers(size, size=n_rows, dtype=np.uint8), size) for size in sizes]
+        for sizes in ((17, 8, 5, 3, 1), (64, 1, 256, 7, 2, 2, 2))
+    )
+    values = rng.integers(-(2**40), 2**40, n_rows)
+    wanted = [sorted(rng.permutation(len(columns))[:5]) for _ in trees]
+    found = cross_sums(values, trees, columns, wanted)
+    for sums, (slots, n_slots), own in zip(found, trees, wanted, strict=True):
+        tables = [np.zeros((n_slots, columns[column][1]), np.int64) for column in own]
+        for table, column in zip(tables, own, strict=True):
+            np.add.at(table, (slots, columns[column][0]), values)
+        np.testing.assert_array_equal(sums, np.hstack(tables))
+
+
 def test_bins_limit_the_split_bounds(sites):
     model = boosting.fit_model(sites, BASIC, BoostSettings(trees=10, bins=4, edge_sample_rows=100))
     assert len(set(model.node_value[model.feature_no == 0])) in (2, 3)
