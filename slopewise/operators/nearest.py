@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions.geometry import METRES_PER_UNIT
@@ -26,7 +26,9 @@ DISTANCE_DECIMALS = 3
 FEW = 64
 _FAN_OUT = 8
 _BUNDLE_SIZE = 256
+_ABREAST = 4
 _FINEST = _FAN_OUT**16
+_N_IDS, _LEAST_ID = Decimal(2**64), Decimal(-(2**63))
 # A feature survives if it could tie with the nearest one once distances are rounded.
 _TIE_SLACK = 2 * 10.0**-DISTANCE_DECIMALS / METRES_PER_UNIT
 
@@ -62,22 +64,25 @@ def with_nearest(
     """
     placed = cells.where(is_point()).select("area_id", *_AXES)
     usable = features.where(F.col("kind").isin(*kinds) & (is_point() | is_line()))
-    candidates = tile_candidates(placed, usable, few)
+    with stash_scope(cells.sparkSession) as keep:
+        candidates = keep(_abreast(tile_candidates(placed, usable, few)))
 
-    squared = _squared_length(lambda axis: F.col(axis) - F.col(f"feature_{axis}"))
-    measured = (
-        _in_tiles(cells, candidates, "left")
-        .join(candidates.select(*_TILE, "kind", *_FEATURE), _TILE, "left")
-        .withColumn("_metres", F.when(is_point(), METRES_PER_UNIT * F.sqrt(squared)))
-    )
+    def squared(number: int) -> Column:
+        is_present = F.coalesce(*(f"feature_{axis}_{number}" for axis in _AXES)).isNotNull()
+        length = _squared_length(lambda axis: F.col(axis) - F.col(f"feature_{axis}_{number}"))
+        return F.when(is_present, length)
+
+    def metres(length: Column) -> Column:
+        return F.when(is_point(), METRES_PER_UNIT * F.sqrt(length))
+
+    ranks = (_rank(metres(squared(n)), F.col(f"feature_id_{n}")) for n in range(_ABREAST))
+    least = {"_metres": metres(F.least(*map(squared, range(_ABREAST)))), "_rank": F.least(*ranks)}
+    pairs = _in_tiles(cells, candidates, "left").join(candidates.drop(*_EXTENT), _TILE, "left")
     nearest = []
     for kind in kinds:
-        metres = F.when(F.col("kind") == kind, F.col("_metres"))
-        nearest += [
-            rounded(F.min(metres), DISTANCE_DECIMALS).alias(f"{kind}_m"),
-            _nearest_id(metres).alias(f"{kind}_id"),
-        ]
-    return measured.groupBy(cells.columns).agg(*nearest)
+        distance, rank = (F.min(F.when(F.col("kind") == kind, F.col(name))) for name in least)
+        nearest += [_rounded_metres(distance).alias(f"{kind}_m"), _id_of(rank).alias(f"{kind}_id")]
+    return pairs.withColumns(least).groupBy(cells.columns).agg(*nearest)
 
 
 def tile_candidates(cells: DataFrame, features: DataFrame, few: int = FEW) -> DataFrame:
@@ -109,15 +114,38 @@ def tile_candidates(cells: DataFrame, features: DataFrame, few: int = FEW) -> Da
             pairs = _cut(pairs, crowded, cells)
 
 
-def _nearest_id(metres: Column) -> Column:
-    """The least `feature_id` at the least rounded distance.
+def _abreast(candidates: DataFrame) -> DataFrame:
+    """Several candidates of a tile and kind per row, as a row costs more than a distance."""
+    place = F.row_number().over(Window.partitionBy(*_TILE, "kind").orderBy("feature_id")) - 1
+    keys = [*_TILE, *_EXTENT, "kind"]
+    fields = (F.get("own", n)[f].alias(f"{f}_{n}") for n in range(_ABREAST) for f in _FEATURE)
+    return (
+        candidates.withColumn("row_no", quotient(place, _ABREAST))
+        .groupBy(*keys, "row_no")
+        .agg(F.collect_list(F.struct(*_FEATURE)).alias("own"))
+        .select(*keys, *fields)
+    )
+
+
+def _rounded_metres(metres: Column) -> Column:
+    """`rounded`, which goes through decimal digits only where the distance is close to a tie."""
+    steps = metres * 10**DISTANCE_DECIMALS
+    is_clear = (F.abs(steps - F.rint(steps)) < 0.49) & (steps < 2.0**40)
+    exact = rounded(metres, DISTANCE_DECIMALS)
+    return F.when(is_clear, F.rint(steps) / 10**DISTANCE_DECIMALS).otherwise(exact)
+
+
+def _rank(metres: Column, feature_id: Column) -> Column:
+    """A number that is least for the least `feature_id` at the least rounded distance.
 
     Both are packed into one decimal, which unlike a struct is aggregated without sorting the rows.
     """
     steps = F.floor(metres * 10**DISTANCE_DECIMALS + 0.5)
-    n_ids, least_id = F.lit(Decimal(2**64)), F.lit(Decimal(-(2**63)))
-    least = F.min((steps - 2**62) * n_ids + (F.col("feature_id") - least_id))
-    return (F.pmod(least, n_ids) + least_id).cast("bigint")
+    return (steps - 2**62) * F.lit(_N_IDS) + (feature_id - F.lit(_LEAST_ID))
+
+
+def _id_of(rank: Column) -> Column:
+    return (F.pmod(rank, F.lit(_N_IDS)) + F.lit(_LEAST_ID)).cast("bigint")
 
 
 def _boxes(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

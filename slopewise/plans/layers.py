@@ -77,7 +77,7 @@ def new_feature_impact(
     is_closer = count_true(distance < F.col(name) for name, distance in lowered.items()) > 0
     with stash_scope(spark):
         nearest = with_nearest(positions, features, FEATURE_KINDS)
-        measured = cells.join(nearest.drop("area_id", "x", "y"), "cell_id")
+        measured = cells.join(nearest.drop("area_id", "x", "y").hint("shuffle_hash"), "cell_id")
         layers.upsert(measured.where(is_closer).withColumns(lowered).select(cells.columns))
 
     after = F.col("score_after")

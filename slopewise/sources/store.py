@@ -201,8 +201,11 @@ class StoredTable:
         if upserts:
             changes = rows.where(F.col("version").isin(upserts))
             newest = changes.groupBy(layout["key"]).agg(F.max("version").alias("_newest"))
-            rows = lookup(rows, newest, layout["key"], "left")
-            rows = rows.where(F.col("version") >= F.coalesce("_newest", "version"))
+            # Nothing supersedes the last upsert, so its rows are spared the join.
+            is_final = F.col("version") >= upserts[-1]
+            older = lookup(rows.where(~is_final), newest, layout["key"], "left")
+            older = older.where(F.col("version") >= F.coalesce("_newest", "version"))
+            rows = older.select(columns).union(rows.where(is_final).select(columns))
         return rows.select(columns)
 
 

@@ -103,3 +103,14 @@ def test_ids_of_any_size_break_ties_without_a_sort(spark):
     winners = [row.fault_id for row in sorted(found.collect())]
     assert winners == [least, greatest - 1, -7, greatest - 2, None]
     assert "SortAggregate" not in final_plan(found)
+
+
+def test_candidates_share_rows_and_ties_still_round_up(spark):
+    offsets = [0.00001 * odd for odd in (1, 3, 5, 7, 9)] + [0.1234567, 3e12]
+    cells = frame_of(spark, "grid_cells", [raster(n, 1, n)[0] for n in range(len(offsets))])
+    lines = numbered((n, "road", x + far, None) for n, x in enumerate(offsets) for far in range(5))
+    features = frame_of(spark, "map_features", lines)
+    assert nearest._abreast(nearest.tile_candidates(cells, features)).count() == 2 * len(offsets)
+    found = nearest.with_nearest(cells, features, ["road"]).select("area_id", "road_m")
+    expected = features.groupBy("area_id").agg(F.round(50 * F.min("x"), 3))
+    assert sorted(found.collect()) == sorted(expected.collect())
