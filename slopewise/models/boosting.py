@@ -27,12 +27,14 @@ from slopewise.models.binning import Binning, Edges, per_group, sampled_edges, t
 from slopewise.models.blocks import BLOCK_ROWS, feature_matrix, score_per_group
 from slopewise.models.ensemble import NODE_FIELDS, TreeEnsemble, with_feature_names
 from slopewise.models.histograms import MAX_BLOCK_ROWS, Block, Booster, BoostSettings, Tree
+from slopewise.models.small_groups import boost_side_by_side
 from slopewise.models.training_rows import training_rows, training_size
 from slopewise.operators.sampling import SEED
 from slopewise.runtime import core_count, run_concurrently, shuffle_width, stash_scope, stashed
 
 GROUPS_PER_WAVE = 64
 CONCURRENT_WAVES = 4
+_SMALL_GROUPS_PER_BATCH, _ROWS_PER_BATCH = 48, 20_000
 # Idle cores get blocks of their own as long as these stay large enough to be worth a task.
 _MIN_BLOCKS, _WORTHWHILE_ROWS = 2, 16_000
 # A pass has one task per core, since starting a task costs more than summing a block. A task holds
@@ -124,7 +126,7 @@ def fit_group_models(
     """Train a model for each value of the integer column `group`: one row of node arrays each.
 
     Groups within one block are too many to be steered from one place, and have no sums to exchange,
-    so each runs its passes in the task that holds it. Larger ones are trained like any model.
+    so a batch of them runs its passes in one task. Larger ones are trained like any model.
     """
     spark, fit = rows.sparkSession, Fit(settings)
 
@@ -132,15 +134,19 @@ def fit_group_models(
         with _Blocks(prepared, sizes, [fit], block_rows) as blocks:
             return stashed(spark.createDataFrame(blocks.fit([fit], seed)))
 
-    def fit_in_task(block: pa.Table) -> pa.Table:
-        return _fit_lone_block(block, fit, seed)
+    def fit_in_task(batch: pa.Table) -> pa.Table:
+        return _fit_small_groups(batch, fit, seed)
 
     with stash_scope(spark) as keep:
         prepared = training_rows(rows, factors, key, seed, group)
-        large = stashed(prepared.groupBy("group").count().where(F.col("count") > block_rows))
-        small = prepared.join(large, "group", "left_anti")
-        by_group = small.repartition(shuffle_width(spark), "group").groupBy("group")
-        models = by_group.applyInArrow(fit_in_task, _PACKED)
+        sizes = stashed(prepared.groupBy("group").count())
+        large = sizes.where(F.col("count") > block_rows)
+        load = F.greatest(F.col("count") / _ROWS_PER_BATCH, F.lit(1 / _SMALL_GROUPS_PER_BATCH))
+        needed = sizes.where(F.col("count") <= block_rows).agg(F.ceil(F.sum(load))).first()[0]
+        batch_no = F.pmod(F.xxhash64("group"), F.lit(max(core_count(spark), needed or 0)))
+        small = prepared.join(large, "group", "left_anti").withColumn("batch_no", batch_no)
+        by_batch = small.repartition(shuffle_width(spark), "batch_no").groupBy("batch_no")
+        models = by_batch.applyInArrow(fit_in_task, _PACKED)
         waves = batched(large.toLocalIterator(), GROUPS_PER_WAVE)
         actions = [partial(fit_wave, dict(wave)) for wave in waves]
         for more in run_concurrently(spark, actions, CONCURRENT_WAVES):
@@ -260,16 +266,20 @@ def _block(view: Mapping) -> Block:
     return Block(bins, view["n_bins"], labels, draws)
 
 
-def _fit_lone_block(rows: pa.Table, fit: Fit, seed: int) -> pa.Table:
-    edges = fit.binning.edges(rows, len(rows))
-    block = _block(next(_views(rows, {fit.binning: edges})))
-    margins = _prior(*np.bincount(block.labels, minlength=2).tolist())
-    booster, n_added = Booster(fit.settings, seed, edges, margins), 0
-    while booster.growing:
-        margins = block.advanced(margins, booster.finished[n_added:])
-        n_added = len(booster.finished)
-        booster.grow(block.histograms(margins, booster.growing))
-    return _packed((rows["group"][0].as_py(), 0), booster)
+def _fit_small_groups(rows: pa.Table, fit: Fit, seed: int) -> pa.Table:
+    """One row of node arrays for each group in `rows`."""
+    groups = rows["group"].combine_chunks().dictionary_encode("encode")
+    numbers, blocks, edges = groups.indices.to_numpy(), [], []
+    for number in range(len(groups.dictionary)):
+        own = rows.filter(numbers == number)
+        edges.append(fit.binning.edges(own, len(own)))
+        blocks.append(_block(next(_views(own, {fit.binning: edges[-1]}))))
+    priors = [_prior(*np.bincount(block.labels, minlength=2).tolist()) for block in blocks]
+    owners, *fields = boost_side_by_side(blocks, edges, priors, fit.settings, seed)
+    offsets = np.searchsorted(owners, range(len(blocks) + 1)).astype(np.int32)
+    arrays = [pa.ListArray.from_arrays(offsets, values) for values in fields]
+    columns = [groups.dictionary, pa.repeat(0, len(blocks)), *arrays]
+    return pa.table(columns, names=["group", "fit_no", *NODE_FIELDS])
 
 
 def _binned_blocks(

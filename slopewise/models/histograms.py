@@ -7,9 +7,9 @@ model is the same however the rows are divided into blocks.
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 
@@ -134,9 +134,9 @@ class Booster:
 
     def __init__(self, settings: BoostSettings, seed: int, edges: Edges, prior: float):
         self._settings, self._edges, self.prior = settings, edges, prior
-        self._random = np.random.default_rng(seed % 2**64)
+        self._new_trees = new_trees(settings, seed, len(edges))
         self.finished: list[Tree] = []
-        self.growing = [self._new_tree()]
+        self.growing = [next(self._new_trees)]
 
     def grow(self, histograms: np.ndarray) -> None:
         """Add a level to each growing tree. Once none is left, the model is done."""
@@ -148,9 +148,8 @@ class Booster:
             self._split_leaves(tree, own.T.astype(float, order="C"), starts)
         if self.growing[0].n_levels == settings.max_depth:
             self.finished.append(self.growing.pop(0))
-        is_due = settings.staggered or not self.growing
-        if is_due and len(self.finished) + len(self.growing) < settings.trees:
-            self.growing.append(self._new_tree())
+        if settings.staggered or not self.growing:
+            self.growing += islice(self._new_trees, 1)
 
     def nodes(self) -> list[tuple[int, int, int, float, float]]:
         """The model as `(tree, node, feature, value, gain)`; the first tree includes the prior."""
@@ -163,38 +162,63 @@ class Booster:
             nodes += [(number, node, *found[node]) for node in sorted(found)]
         return nodes
 
-    def _new_tree(self) -> Tree:
-        settings, n_columns = self._settings, len(self._edges)
-        count = max(1, math.floor(settings.column_share * n_columns + 1e-9))
-        return Tree(
-            columns=sorted(self._random.permutation(n_columns)[:count].tolist()),
-            salt=int(self._random.integers(2**32)) | 1,
+    def _split_leaves(self, tree: Tree, sums: np.ndarray, starts: list[int]) -> None:
+        best, gains, whole, left = best_splits(sums, starts, self._settings)
+        values = leaf_values(np.stack([whole, left, whole - left], axis=2), self._settings)
+        found = zip(tree.leaves, best.tolist(), gains.tolist(), values.tolist(), strict=True)
+        tree.leaves, tree.n_levels = [], tree.n_levels + 1
+        for node, cell, gain, (own, *halves) in found:
+            leaves = {node: own}
+            if gain:
+                place = bisect_right(starts, cell) - 1
+                tree.splits.append((node, tree.columns[place], cell - starts[place], gain))
+                leaves = dict(enumerate(halves, start=2 * node))
+            for leaf, value in leaves.items():
+                tree.values[leaf] = value
+            tree.leaves += leaves
+
+
+def new_trees(settings: BoostSettings, seed: int, n_columns: int) -> Iterator[Tree]:
+    """A model's trees before their first split."""
+    random = np.random.default_rng(seed % 2**64)
+    count = max(1, math.floor(settings.column_share * n_columns + 1e-9))
+    for _ in range(settings.trees):
+        yield Tree(
+            columns=sorted(random.permutation(n_columns)[:count].tolist()),
+            salt=int(random.integers(2**32)) | 1,
             last_draw=int(settings.row_share * 2**32) - 1,
             values=np.zeros(2 << settings.max_depth, dtype=np.float32),
             leaves=[1],
         )
 
-    def _split_leaves(self, tree: Tree, sums: np.ndarray, starts: list[int]) -> None:
-        """Split on curvatures and gradients by leaf and bin; the columns' bins are at `starts`."""
-        rate, penalty = self._settings.learning_rate, self._settings.l2_penalty * _UNIT
-        whole = sums.sum(axis=2, keepdims=True) / len(starts)
-        # Each column's bins add up to the whole leaf, so taking that off restarts the running sum.
-        sums[:, :, starts[1:]] -= whole
-        left = sums.cumsum(axis=2)
-        right = whole - left
-        quality = left[1] ** 2 / (left[0] + penalty) + right[1] ** 2 / (right[0] + penalty)
-        quality *= np.minimum(left[0], right[0]) >= self._settings.min_child_weight * _UNIT
-
-        parents, tree.leaves, tree.n_levels = tree.leaves, [], tree.n_levels + 1
-        for slot, (node, best) in enumerate(zip(parents, quality.argmax(1).tolist(), strict=True)):
-            leaves = {node: whole[:, slot, 0].tolist()}
-            curvature, gradient = leaves[node]
-            gain = (quality.item(slot, best) - gradient**2 / (curvature + penalty)) / _UNIT
-            if gain > _MIN_GAIN:
-                place = bisect_right(starts, best) - 1
-                tree.splits.append((node, tree.columns[place], best - starts[place], gain))
-                halves = left[:, slot, best].tolist(), right[:, slot, best].tolist()
-                leaves = dict(enumerate(halves, start=2 * node))
-            for leaf, (curvature, gradient) in leaves.items():
-                tree.values[leaf] = -rate * gradient / (curvature + penalty)
-            tree.leaves += leaves
+
+def best_splits(
+    sums: np.ndarray, starts: list[int], settings: BoostSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each leaf's last bin on the left, its gain or 0, and its sums in all and on the left.
+
+    Uses up `sums`: curvatures and gradients by leaf and bin, with the columns' bins at `starts`.
+    """
+    penalty = settings.l2_penalty * _UNIT
+    whole = sums.sum(axis=2, keepdims=True) / len(starts)
+    # Each column's bins add up to the whole leaf, so taking that off restarts the running sum.
+    sums[:, :, starts[1:]] -= whole
+    left = sums.cumsum(axis=2)
+    right = whole - left
+    quality = left[1] ** 2 / (left[0] + penalty) + right[1] ** 2 / (right[0] + penalty)
+    quality *= np.minimum(left[0], right[0]) >= settings.min_child_weight * _UNIT
+
+    slots, best, whole = np.arange(len(quality)), quality.argmax(axis=1), whole[:, :, 0]
+    gains = (quality[slots, best] - whole[1] ** 2 / (whole[0] + penalty)) / _UNIT
+    return best, np.where(gains > _MIN_GAIN, gains, 0.0), whole, left[:, slots, best]
+
+
+def can_split(sums: np.ndarray, settings: BoostSettings) -> np.ndarray:
+    """Whether leaves with these curvatures and gradients are heavy enough for two children."""
+    return sums[0] >= 2 * settings.min_child_weight * _UNIT
+
+
+def leaf_values(sums: np.ndarray, settings: BoostSettings) -> np.ndarray:
+    """The values of leaves with these curvatures and gradients."""
+    steps = -settings.learning_rate * sums[1] / (sums[0] + settings.l2_penalty * _UNIT)
+    return steps.astype(np.float32)
