@@ -1,18 +1,22 @@
 """Questions about a fitted ensemble: what it depends on, and how it learnt."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.functions.labels import log_loss
+from slopewise.functions.features import feature_array
 from slopewise.functions.numeric import SCORE_DECIMALS, is_finite
-from slopewise.models.ensemble import TreeEnsemble, staged_margins
+from slopewise.models.blocks import feature_matrix
+from slopewise.models.ensemble import TreeEnsemble
 from slopewise.operators.roc import margin_summary
 from slopewise.operators.sampling import SEED, shuffled_index
 from slopewise.runtime import shuffle_width
 
 _UNSHUFFLED = ""
+_SUBSETS = ["train", "test"]
 
 
 def pinned_means(rows: DataFrame, model: TreeEnsemble, steps: int = 5) -> DataFrame:
@@ -72,13 +76,30 @@ def shuffled_aucs(
 
 
 def loss_curve(rows: DataFrame, model: TreeEnsemble, trees: int) -> DataFrame:
-    """The log loss of the `train` and `test` subsets after each of the first `trees` trees."""
-    margins = staged_margins([[model]], range(1, trees + 1), fold=F.lit(0))
+    """The log loss of the `train` and `test` subsets after each of the first `trees` trees.
+
+    A batch's losses are summed where it is scored, so no row is repeated for every tree.
+    """
+    rounds = np.arange(1, trees + 1, dtype=np.int32)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for subset in _SUBSETS:
+                own, total = batch.filter(batch[subset]), np.zeros(trees)
+                if len(own):
+                    against = model.margins(feature_matrix(own["features"]), rounds)
+                    against *= 1 - 2 * own["label"].to_numpy()[:, None]
+                    total = (against.clip(0) + np.log1p(np.exp(-np.abs(against)))).sum(axis=0)
+                sizes = {"subset": [subset] * trees, "n_rows": [len(own)] * trees}
+                yield pa.record_batch({**sizes, "round_no": rounds, "total": total})
+
+    members = (((F.col("subset") == name) & F.isnotnull("label")).alias(name) for name in _SUBSETS)
     losses = (
-        rows.select("subset", "label", F.posexplode(margins).alias("position", "margin"))
-        .groupBy((F.col("position") + 1).alias("round_no"))
-        .pivot("subset", ["train", "test"])
-        .agg(F.avg(log_loss("margin")))
+        rows.select("label", feature_array(model.factors), *members)
+        .mapInArrow(summed, "subset string, n_rows bigint, round_no int, total double")
+        .groupBy("round_no")
+        .pivot("subset", _SUBSETS)
+        .agg(F.try_divide(F.sum("total"), F.sum("n_rows")))
         .withColumnsRenamed({"train": "train_loss", "test": "test_loss"})
     )
     return losses.withColumn(
