@@ -115,6 +115,19 @@ def test_a_pass_has_one_task_per_core_and_each_sums_for_few_folds(sites, monkeyp
     assert [list(map(len, tasks)) for tasks in passes] == [[1, 1, 1]]
 
 
+def test_passes_go_to_the_executor_that_caches_their_blocks(sites, monkeypatch):
+    def record_location(histograms, *arguments):
+        # The scheduler learns where blocks are cached when a job starts, so it is asked afterwards.
+        sums, context = tree_reduce(histograms, *arguments), histograms.context._jsc.sc()
+        locations.append(context.getPreferredLocs(histograms._jrdd.rdd(), 0).mkString())
+        return sums
+
+    locations, tree_reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", record_location)
+    boosting.fit_model(sites, BASIC, BoostSettings(trees=9, max_depth=1))
+    assert [location.partition("_")[0] for location in locations[1:]] == ["executor"] * 8
+
+
 @pytest.mark.parametrize("n_rows", [0, 50, 70_000])
 def test_sums_taken_for_many_trees_at_once_equal_those_taken_singly(n_rows):
     rng = np.random.default_rng(2)
