@@ -1,3 +1,6 @@
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +12,7 @@ from slopewise.factors import BASIC, EXTENDED, FactorSet
 from slopewise.models import boosting
 from slopewise.models.boosting import Fit
 from slopewise.models.ensemble import NODE_FIELDS, TreeEnsemble
-from slopewise.models.histograms import BoostSettings
+from slopewise.models.histograms import Block, BoostSettings, Tree
 from slopewise.models.leaf_tables import LEAF
 from slopewise.models.tallies import cross_sums
 from slopewise.operators.validation import usable_sites
@@ -145,6 +148,37 @@ def test_sums_taken_for_many_trees_at_once_equal_those_taken_singly(n_rows):
         np.testing.assert_array_equal(sums, np.hstack(tables))
 
 
+@pytest.mark.parametrize("n_splits", [0, 1, 7, 254, 255, 300])
+def test_rows_reach_their_leaves_in_lopsided_trees(n_splits):
+    rng = np.random.default_rng(4)
+    bins, nodes = rng.integers(64, size=(12, 2000), dtype=np.uint8), np.ones(2000, int)
+    tree = Tree([], 1, 0, np.arange(2**16, dtype=np.float32), [1])
+    for _ in range(n_splits):
+        place = rng.choice(np.flatnonzero(np.array(tree.leaves) < 2**15))
+        node, column, last_bin = tree.leaves[place], *rng.integers([12, 64]).tolist()
+        tree.leaves[place : place + 1] = 2 * node, 2 * node + 1
+        tree.splits.append((node, column, last_bin, 1.0))
+        nodes = np.where(nodes == node, 2 * node + (bins[column] > last_bin), nodes)
+    block = Block(bins, [64] * 12, np.zeros(2000, np.uint8), np.zeros(2000, np.uint32))
+    np.testing.assert_array_equal(block.advanced(0.0, [tree]), nodes)
+
+
+def test_a_worker_reuses_the_memory_of_its_arrays(pytestconfig):
+    worker = """
+import resource
+import numpy as np
+from slopewise.models import boosting
+
+list(boosting._histograms({}, []))
+before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+for _ in range(100):
+    [np.ones(80_000) for _ in range(20)]
+print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+"""
+    page_faults = subprocess.check_output([sys.executable, "-c", worker], cwd=pytestconfig.rootpath)
+    assert int(page_faults) < 20_000
+
+
 def test_bins_limit_the_split_bounds(sites):
     model = boosting.fit_model(sites, BASIC, BoostSettings(trees=10, bins=4, edge_sample_rows=100))
     assert len(set(model.node_value[model.feature_no == 0])) in (2, 3)
