@@ -131,6 +131,18 @@ def test_passes_go_to_the_executor_that_caches_their_blocks(sites, monkeypatch):
     assert [location.partition("_")[0] for location in locations[1:]] == ["executor"] * 8
 
 
+def test_a_pass_reads_its_blocks_and_margins_without_a_second_worker(sites, monkeypatch):
+    def record_inputs(histograms, *arguments):
+        inputs = histograms._jrdd.rdd().dependencies().head().rdd().dependencies()
+        levels[:] = (inputs.apply(n).rdd().getStorageLevel() for n in range(inputs.size()))
+        return tree_reduce(histograms, *arguments)
+
+    levels, tree_reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", record_inputs)
+    boosting.fit_model(sites, BASIC, SHORT)
+    assert [level.useMemory() for level in levels] == [True, True]
+
+
 @pytest.mark.parametrize("n_rows", [0, 50, 70_000])
 def test_sums_taken_for_many_trees_at_once_equal_those_taken_singly(n_rows):
     rng = np.random.default_rng(2)
