@@ -13,7 +13,7 @@ from slopewise.operators.roc import margin_summary
 from slopewise.operators.sampling import SEED, TEST_SHARE, random_draw, split_classes
 from slopewise.operators.validation import usable_sites
 from slopewise.plans.steps import staged_model
-from slopewise.runtime import cached, small_frame
+from slopewise.runtime import small_frame, stash_scope, stashed
 from slopewise.sources.tables import read_stream, read_table
 from slopewise.sources.workspace import Workspace
 from slopewise.streaming.runner import catch_up, without_copies
@@ -111,7 +111,10 @@ class _Trainer:
     def _challenge(self, model_no: int, n_new_labels: int, incumbent_no: int | None) -> _LogEntry:
         factors, seed = self._factors, self._seed
         is_held_out = random_draw("site_id", seed, "holdout") / 2.0**64 + 0.5 < TEST_SHARE
-        with cached(usable_sites(self._sites.read().where(is_active()), factors)) as sites:
+        usable = usable_sites(self._sites.read().where(is_active()), factors)
+        with stash_scope(self._workspace.spark):
+            # Cached sites would compete for memory with the blocks that every boosting pass reads.
+            sites = stashed(usable.select("site_id", "label", *factors.columns))
             split = split_classes(sites.where(~is_held_out), "site_id", seed, test_share=0)
             challenger = staged_model(
                 self._workspace, f"models/{model_no}", split.train, factors, self._settings, seed

@@ -110,6 +110,17 @@ def test_invalid_readings_are_quarantined_once_with_a_reason(spark, tmp_path):
     ]
 
 
+def test_retraining_leaves_the_cache_to_the_training_blocks(spark, small_dir, monkeypatch):
+    def record_plan(workspace, name, train, *arguments):
+        plans.append(train._jdf.queryExecution().optimizedPlan().toString())
+        return staged_model(workspace, name, train, *arguments)
+
+    plans, staged_model = [], retraining.staged_model
+    monkeypatch.setattr(retraining, "staged_model", record_plan)
+    retraining.stream_model_retraining(spark, small_dir, settings=BoostSettings(1, 1))
+    assert ["InMemoryRelation" in plan for plan in plans] == [False, False]
+
+
 def test_retraining_waits_for_labels_and_promotes_only_better_models(
     spark, medium_dir, tmp_path, monkeypatch
 ):
