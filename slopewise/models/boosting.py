@@ -50,7 +50,7 @@ _OBJECTS_OF_IMPORTS = 40_000
 _CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 _VIEWS = (
     "number bigint, group bigint, view_no bigint, n_bins array<bigint>,"
-    " bins binary, label binary, draw binary"
+    " bins binary, flags binary, draw binary"
 )
 _PACKED = "group bigint, fit_no bigint, " + ", ".join(
     f"{name} array<{kind}>" for name, kind in NODE_FIELDS.items()
@@ -242,6 +242,7 @@ def _views(rows: pa.Table, edges: Mapping[Binning, Edges]) -> Iterator[dict]:
     """A block's rows as each binning sees them: in its own bins, and without its held-out fold.
 
     The rows are put in an order that a recomputed block would have too, as its margins rely on it.
+    Every pass reads them, so indicators and labels take one bit each, as `flags`.
     """
     if len(rows) > MAX_BLOCK_ROWS:
         raise ValueError(f"a block holds at most {MAX_BLOCK_ROWS} rows")
@@ -254,18 +255,25 @@ def _views(rows: pa.Table, edges: Mapping[Binning, Edges]) -> Iterator[dict]:
     for view_no, (binning, own) in enumerate(edges.items()):
         kept = order[columns["fold"][order] != binning.held_out]
         coarser = [to_bins([values], [e])[0] for values, e in zip(starts, own, strict=True)]
+        own_bins = np.array([c.take(b.take(kept)) for c, b in zip(coarser, bins, strict=True)])
+        n_bins = np.array([len(e) + 1 for e in own])
         yield {
             "view_no": view_no,
-            "n_bins": [len(e) + 1 for e in own],
-            "bins": b"".join(c[b[kept]].tobytes() for c, b in zip(coarser, bins, strict=True)),
-            **{name: columns[name][kept].tobytes() for name in ("label", "draw")},
+            "n_bins": n_bins.tolist(),
+            "bins": own_bins[n_bins > 2].tobytes(),
+            "flags": np.packbits([*own_bins[n_bins <= 2], columns["label"][kept]]).tobytes(),
+            "draw": columns["draw"][kept].tobytes(),
         }
 
 
 def _block(view: Mapping) -> Block:
-    labels, draws = np.frombuffer(view["label"], "u1"), np.frombuffer(view["draw"], "<u4")
-    bins = np.frombuffer(view["bins"], "u1").reshape(len(view["n_bins"]), len(labels))
-    return Block(bins, view["n_bins"], labels, draws)
+    draws, is_wide = np.frombuffer(view["draw"], "<u4"), np.append(view["n_bins"], 2) > 2
+    rows = np.empty((len(is_wide), len(draws)), np.uint8)
+    wide = np.frombuffer(view["bins"], "u1")
+    flags = np.unpackbits(np.frombuffer(view["flags"], "u1"), count=rows.size - wide.size)
+    for is_own, values in ((is_wide, wide), (~is_wide, flags)):
+        rows[is_own] = values.reshape(is_own.sum(), len(draws))
+    return Block(rows[:-1], view["n_bins"], rows[-1], draws)
 
 
 def _fit_small_groups(rows: pa.Table, fit: Fit, seed: int) -> pa.Table:

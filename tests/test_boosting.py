@@ -3,6 +3,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.errors import PySparkException
@@ -191,6 +192,20 @@ print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
     assert int(page_faults) < 20_000
 
 
+@pytest.mark.parametrize("n_kept", [0, 803])
+def test_rock_indicators_are_cached_as_bits(n_kept):
+    numbers = np.arange(1000)
+    features = np.column_stack([numbers % 50, np.eye(31)[numbers % 31]])
+    columns = {"label": numbers % 2, "fold": (numbers < n_kept).astype(int), "draw": numbers}
+    rows = pa.table({"features": list(features), **columns})
+    edges = [np.arange(1.0, 50), *[np.ones(1)] * 31]
+    (view,) = boosting._views(rows, {Fit(SHORT, held_out=0).binning: edges})
+    assert sum(len(part) for part in view.values() if isinstance(part, bytes)) == 9 * n_kept
+    block = boosting._block(view)
+    np.testing.assert_array_equal(block.bins.T, features[:n_kept])
+    np.testing.assert_array_equal(block.labels, columns["label"][:n_kept])
+
+
 def test_bins_limit_the_split_bounds(sites):
     model = boosting.fit_model(sites, BASIC, BoostSettings(trees=10, bins=4, edge_sample_rows=100))
     assert len(set(model.node_value[model.feature_no == 0])) in (2, 3)
