@@ -106,6 +106,17 @@ def test_the_base_job_sums_over_several_partitions_once_per_tree(spark, medium_d
     assert widths == [2] * 13
 
 
+def test_the_base_job_deals_its_blocks_without_a_shuffle_in_python(spark, small_dir, monkeypatch):
+    def record_lineage(histograms, *arguments):
+        lineages.append(histograms.toDebugString())
+        return tree_reduce(histograms, *arguments)
+
+    lineages, tree_reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", record_lineage)
+    training.base_model_evaluation(spark, small_dir, settings=BoostSettings(trees=1, max_depth=1))
+    assert [b"PairwiseRDD" in lineage for lineage in lineages] == [False]
+
+
 def test_a_pass_has_one_task_per_core_and_each_sums_for_few_folds(sites, monkeypatch):
     def record_fits(histograms, *arguments):
         passes.append(histograms.mapPartitions(lambda sums: [set().union(*sums)]).collect())
