@@ -99,8 +99,25 @@ class TreeEnsemble:
     def score_pinned(self, rows: DataFrame, factor: str, value: float | str) -> DataFrame:
         """`score`, plus the `pinned_margin` that each row would have with `factor` at `value`."""
         require_factors(rows, self.factors)
-        margins = {"margin": self.margin(), "pinned_margin": self.margin(**{factor: value})}
-        return with_probability(rows.withColumns(margins))
+        pinned, numeric = feature_array(self.factors, **{factor: value}), self.factors.numeric
+        owners = [*numeric, *["lithology"] * len(self.factors.rock_types)]
+        places = [place for place, owner in enumerate(owners) if owner == factor]
+
+        @scoring_udf("array<double>")
+        def both_margins(features: pa.Array, pins: pa.Array) -> pa.Array:
+            features, pins = feature_matrix(features), feature_matrix(pins)
+            margins = self.margins(features).repeat(2, axis=1)
+            changed = np.flatnonzero((features[places] != pins).any(axis=0))
+            features = features.take(changed, axis=1)
+            features[places] = pins.take(changed, axis=1)
+            margins[changed, 1:] = self.margins(features)
+            return list_column(margins)
+
+        pins = F.array(*(pinned[place] for place in places)).cast("array<double>")
+        both = F.when(is_finite(*numeric), both_margins(feature_array(self.factors), pins))
+        margins = {"margin": F.col("_margins")[0], "pinned_margin": F.col("_margins")[1]}
+        scored = rows.withColumn("_margins", both).withColumns(margins).drop("_margins")
+        return with_probability(scored)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's mean gain per split, scaled to sum to 1, and its `place`."""

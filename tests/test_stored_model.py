@@ -58,6 +58,17 @@ def test_margins_after_some_trees_are_right_across_several_tables(spark, small_d
         np.testing.assert_allclose(margins, walk_trees(first_trees, sites), atol=1e-9)
 
 
+@pytest.mark.parametrize("pin", [("lithology", "Mudstone"), ("lithology", "Chalk"), ("slope", 5)])
+def test_one_call_gives_the_margins_as_mapped_and_as_pinned(spark, odd_dir, pin):
+    model = ensemble.TreeEnsemble.from_nodes(read_table(spark, odd_dir, "tree_nodes"))
+    cells = read_table(spark, odd_dir, "grid_cells")
+    scored = model.score_pinned(cells, *pin).select("cell_id", "margin", "pinned_margin")
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("both_margins(") == 1
+    apart = cells.select("cell_id", model.margin(), model.margin(**dict([pin])))
+    assert sorted(scored.collect()) == sorted(apart.collect())
+
+
 def test_a_numeric_factor_can_be_pinned(spark, odd_dir):
     pinned = stored_model.mudstone_scenario_map(spark, odd_dir, factor="slope", value=5).toPandas()
     cells = pinned.merge(input_frame(odd_dir, "grid_cells")).assign(slope=5.0)
