@@ -44,7 +44,8 @@ _MIN_BLOCKS, _WORTHWHILE_ROWS = 2, 16_000
 _BLOCKS_PER_TASK = 64
 _PASSES_PER_CACHE = 4
 _PASSES_PER_CHECKPOINT = 40
-_SUMS_PER_TASK = 16
+# The results of so many tasks are added in one place, or of more if they have so few sums in all.
+_RESULTS_PER_MERGE, _SUMS_PER_MERGE = 16, 2_000_000
 _OBJECTS_OF_IMPORTS = 40_000
 # Kept as they are: the serialised levels would be decompressed again in every pass.
 _CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
@@ -338,8 +339,7 @@ def _one_by_one(records: RDD) -> RDD:
 
 def _boost(blocks: RDD, boosters: Mapping[FitId, Booster], view_nos: Sequence[int]) -> None:
     """Run passes until every booster is done."""
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_TASK)))
-    n_cached, n_passes = dict.fromkeys(boosters, 0), 0
+    n_cached, n_passes, n_tasks = dict.fromkeys(boosters, 0), 0, blocks.getNumPartitions()
     state, generations = blocks.map(lambda view: (view, {})), []
     try:
         while growing := {fit: booster for fit, booster in boosters.items() if booster.growing}:
@@ -358,6 +358,7 @@ def _boost(blocks: RDD, boosters: Mapping[FitId, Booster], view_nos: Sequence[in
                 for fit, booster in growing.items():
                     n_cached[fit] = len(booster.finished)
                     requests[fit] = _Request(view_nos[fit[1]], booster.prior, [], booster.growing)
+            depth = _merge_depth(n_tasks, sum(booster.n_sums() for booster in growing.values()))
             sums = state.mapPartitions(partial(_histograms, requests)).treeReduce(_added, depth)
             while len(generations) > 1:
                 generations.pop(0).unpersist()
@@ -368,6 +369,12 @@ def _boost(blocks: RDD, boosters: Mapping[FitId, Booster], view_nos: Sequence[in
             generation.unpersist()
 
 
+def _merge_depth(n_tasks: int, n_sums: int) -> int:
+    """In how many steps the results of a pass are added up. All but the last cost a shuffle."""
+    at_once = max(_RESULTS_PER_MERGE, _SUMS_PER_MERGE // n_sums)
+    return max(1, math.ceil(math.log(n_tasks, at_once)))
+
+
 def _caught_up(
     requests: Mapping[FitId, _Request], partition: Iterable[tuple[dict, dict]]
 ) -> Iterator[dict[FitId, tuple[Block, np.ndarray]]]:

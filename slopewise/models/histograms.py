@@ -15,7 +15,7 @@ import numpy as np
 
 from slopewise.models.binning import EDGE_SAMPLE_ROWS, Edges
 from slopewise.models.leaf_tables import LEAF
-from slopewise.models.tallies import Codes, cross_sums
+from slopewise.models.tallies import Codes, Pairs, cross_sums
 
 # A block sums a gradient and a curvature in the halves of one integer, with room for so many rows.
 MAX_BLOCK_ROWS = 2**17 - 1
@@ -90,7 +90,7 @@ class Block:
     def histograms(self, margins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
         """A row of summed curvature and gradient for every tree, column, bin and leaf."""
         sums = cross_sums(
-            packed_gradients(margins, self.labels),
+            self._gradients(margins),
             [self._drawn_slots(tree) for tree in trees],
             list(zip(self.bins, self.n_bins, strict=True)),
             [tree.columns for tree in trees],
@@ -98,6 +98,12 @@ class Block:
         drawn = [own[-len(tree.leaves) :].T.ravel() for own, tree in zip(sums, trees, strict=True)]
         return np.concatenate(drawn).view("<i4").reshape(-1, 2)
 
+    def _gradients(self, margins: np.ndarray) -> np.ndarray | Pairs:
+        """Indicators with no wide column to join crowd into few cells, which need all 64 bits."""
+        if 2 * sum(n <= 2 for n in self.n_bins) > len(self.n_bins):
+            return packed_gradients(margins, self.labels)
+        return Pairs(*_rounded_gradients(margins, self.labels))
+
     def _drawn_slots(self, tree: Tree) -> Codes:
         """The rows' slots, after one more for those that the tree does not draw, if it samples."""
         if tree.last_draw == _LAST_DRAW:
@@ -124,15 +130,24 @@ class Block:
         return below.get(1, leaf)[0]
 
 
-def packed_gradients(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Each row's curvature and gradient, rounded, as the halves of one integer."""
+def _rounded_gradients(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's curvature and gradient, in whole units."""
     chance = np.tanh(0.5 * margins)
     chance *= 0.5
     chance += 0.5
-    halves = np.empty((len(labels), 2), "<i4")
-    for half, exact in zip(halves.T, (chance * (1 - chance), chance - labels), strict=True):
+    curvature = 1 - chance
+    curvature *= chance
+    gradient = np.subtract(chance, labels, out=chance)
+    for exact in (curvature, gradient):
         exact *= _UNIT
-        half[:] = np.rint(exact, out=exact)
+        np.rint(exact, out=exact)
+    return curvature, gradient
+
+
+def packed_gradients(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each row's curvature and gradient, rounded, as the halves of one integer."""
+    halves = np.empty((len(labels), 2), "<i4")
+    halves[:, 0], halves[:, 1] = _rounded_gradients(margins, labels)
     return halves.view("<i8").ravel()
 
 
@@ -145,6 +160,14 @@ class Booster:
         self.finished: list[Tree] = []
         self.growing = [next(self._new_trees)]
 
+    def n_sums(self) -> int:
+        """How many rows the histograms of the next pass have."""
+        return sum(
+            len(tree.leaves) * (len(self._edges[column]) + 1)
+            for tree in self.growing
+            for column in tree.columns
+        )
+
     def grow(self, histograms: np.ndarray) -> None:
         """Add a level to each growing tree. Once none is left, the model is done."""
         settings = self._settings

@@ -1,22 +1,59 @@
 """Summing one value per row by leaf and bin, for several trees and columns at once.
 
 Scattering the rows into a table is the costly step. So the leaves of several trees are joined into
-one code, and so are the bins of narrow columns. The rows are scattered once for each pair of joint
-codes, and the sums of a single tree and column are margins of that table.
+one code, and narrow columns are joined to wider ones. The rows are scattered once for each pair of
+joint codes, and the sums of a single tree and column are margins of that table.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 
 _MAX_CELLS = 2**16
 _CELLS_PER_VALUE = 4
+_EXACT_BITS = 53
 
 # A number for every row, or one for all rows, and how many numbers there can be.
 Codes = tuple[np.ndarray, int]
 
 
+class Pairs:
+    """Two whole numbers per row, summed as one float because `bincount` is the fastest scatter.
+
+    The `lows` are below 2**20 and not negative, and either kind adds up to less than 2**31. The
+    `highs` get the bits that their largest possible sum needs, so nothing is ever rounded.
+    """
+
+    def __init__(self, lows: np.ndarray, highs: np.ndarray):
+        # The spare room covers the rounding of this bound, and all that the lows can carry over.
+        largest = int(1.01 * np.abs(highs).sum()) + 2**11
+        self._low_bits = _EXACT_BITS - largest.bit_length()
+        self._lows, self._both = lows, lows.astype(float)
+        self._low_total = self._both.sum()
+        self._both += highs * 2.0**self._low_bits
+
+    def __len__(self) -> int:
+        return len(self._both)
+
+    def tally(self, joint: np.ndarray, sizes: Sequence[int], runs: Sequence[Codes]) -> np.ndarray:
+        """The `_tally` of both numbers, as the halves of one integer.
+
+        In a crowded cell the lows carry over into the highs. Their total over its run then falls
+        short, and they are summed again by themselves.
+        """
+        both = _tally(self._both, joint, sizes, runs).astype(np.int64)
+        lows, widths = both & (2**self._low_bits - 1), [width for _, width in runs]
+        totals = np.add.reduceat(lows.sum(axis=0), [0, *accumulate(widths[:-1])])
+        if (is_crowded := totals < len(sizes) * self._low_total).any():
+            alone = _tally(self._lows.astype(float), joint, sizes, list(compress(runs, is_crowded)))
+            lows[:, is_crowded.repeat(widths)] = alone
+        both -= lows
+        return (both >> self._low_bits << 32) + lows
+
+
 def sums_by_code(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """The sum of the `values` for each of `size` codes. Unlike `bincount`, integers stay exact."""
     sums = np.zeros(size, values.dtype)
@@ -45,30 +82,50 @@ def both_halves(packed: np.ndarray) -> np.ndarray:
 
 
 def cross_sums(
-    values: np.ndarray,
+    values: np.ndarray | Pairs,
     trees: Sequence[Codes],
     columns: Sequence[Codes],
     wanted: Sequence[Sequence[int]],
 ) -> list[np.ndarray]:
     """For each tree, the sums of `values` by its code and by the bins of its `wanted` columns."""
-    width = max(size for _, size in columns)
+    widest, n_cells = max(size for _, size in columns), min(_MAX_CELLS, len(values))
+    tally = values.tally if isinstance(values, Pairs) else partial(_tally, values)
     found = {}
-    for bundle in _tree_bundles([size for _, size in trees], min(_MAX_CELLS, len(values)) // width):
+    for bundle in _tree_bundles([size for _, size in trees], n_cells // widest):
+        sizes = [trees[number][1] for number in bundle]
         joint, height = _joined([trees[number] for number in bundle])
-        offsets = np.multiply(joint, width, dtype=np.min_scalar_type(height * width))
-        runs = list(_column_runs(columns, {c for number in bundle for c in wanted[number]}, width))
-        table = np.zeros((len(runs), height * width), values.dtype)
-        for cells, run in zip(table, runs, strict=True):
-            places = offsets + _joined([columns[column] for column in run])[0]
-            np.add.at(cells, places.astype(np.intp), values)
-        for number in bundle:
-            table = table.reshape(len(runs), trees[number][1], -1, width)
-            by_column = dict(_by_column(table.sum(axis=2), runs, columns))
-            found[number] = np.hstack([by_column[column] for column in wanted[number]])
-            table = table.sum(axis=1)
+        used = {column for number in bundle for column in wanted[number]}
+        runs = _column_runs(columns, used, max(widest, min(2 * widest, n_cells // height)))
+        codes = [_joined([columns[column] for column in run]) for run in runs]
+        by_column = dict(_by_column(tally(joint, sizes, codes), runs, columns))
+        for number, (start, end) in zip(bundle, pairwise([0, *accumulate(sizes)]), strict=True):
+            found[number] = np.hstack([by_column[column][start:end] for column in wanted[number]])
     return [found[number] for number in range(len(trees))]
 
 
+def _tally(
+    values: np.ndarray, joint: np.ndarray, sizes: Sequence[int], runs: Sequence[Codes]
+) -> np.ndarray:
+    """Sums with a row for each code of each tree in `joint`, and a column for each of each run."""
+    height, scatter = math.prod(sizes), np.bincount if values.dtype == float else sums_by_code
+    offsets = {
+        width: np.multiply(joint, width, dtype=np.min_scalar_type(height * width))
+        for width in {width for _, width in runs}
+    }
+    places, margins = np.empty(len(values), np.intp), []
+    for codes, width in runs:
+        places[:] = offsets[width] + codes
+        table = scatter(places, values, height * width).reshape(sizes[0], -1, width)
+        # The first margins are taken while the table is still in the processor's cache.
+        margins.append((table.sum(axis=1), table.sum(axis=0)))
+    *by_tree, rest = map(np.hstack, zip(*margins, strict=True))
+    for size in sizes[1:]:
+        rest = rest.reshape(size, -1, rest.shape[1])
+        by_tree.append(rest.sum(axis=1))
+        rest = rest.sum(axis=0)
+    return np.vstack(by_tree)
+
+
 def _tree_bundles(sizes: Sequence[int], limit: int) -> list[range]:
     """The trees dealt into the fewest bundles that have at most `limit` joint codes, or singly."""
     count = 1
@@ -77,16 +134,14 @@ def _tree_bundles(sizes: Sequence[int], limit: int) -> list[range]:
     return [range(first, len(sizes), count) for first in range(count)]
 
 
-def _column_runs(columns: Sequence[Codes], used: set[int], limit: int) -> Iterator[list[int]]:
-    """The `used` columns in runs that have at most `limit` joint codes."""
-    run, size = [], 1
-    for column in sorted(used):
-        if size * columns[column][1] > limit:
-            yield run
-            run, size = [], 1
-        run.append(column)
-        size *= columns[column][1]
-    yield run
+def _column_runs(columns: Sequence[Codes], used: set[int], limit: int) -> list[list[int]]:
+    """The `used` columns in runs of at most `limit` joint codes; narrow ones fill up the wide."""
+    waiting, runs = sorted(used, key=lambda column: columns[column][1]), []
+    while waiting:
+        runs.append(run := [waiting.pop()])
+        while waiting and math.prod(columns[column][1] for column in [waiting[0], *run]) <= limit:
+            run.insert(0, waiting.pop(0))
+    return runs
 
 
 def _joined(parts: Sequence[Codes]) -> Codes:
@@ -101,8 +156,9 @@ def _joined(parts: Sequence[Codes]) -> Codes:
 def _by_column(
     table: np.ndarray, runs: Sequence[Sequence[int]], columns: Sequence[Codes]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    for sums, run in zip(table, runs, strict=True):
-        sums = sums[:, : math.prod(columns[column][1] for column in run)]
+    for run in runs:
+        width = math.prod(columns[column][1] for column in run)
+        sums, table = table[:, :width], table[:, width:]
         for column in run[:-1]:
             sums = sums.reshape(len(sums), columns[column][1], -1)
             yield column, sums.sum(axis=2)

@@ -13,9 +13,9 @@ from slopewise.factors import BASIC, EXTENDED, FactorSet
 from slopewise.models import boosting
 from slopewise.models.boosting import Fit
 from slopewise.models.ensemble import NODE_FIELDS, TreeEnsemble
-from slopewise.models.histograms import Block, BoostSettings, Tree
+from slopewise.models.histograms import MAX_BLOCK_ROWS, Block, BoostSettings, Tree, new_trees
 from slopewise.models.leaf_tables import LEAF
-from slopewise.models.tallies import cross_sums
+from slopewise.models.tallies import Pairs, cross_sums
 from slopewise.operators.validation import usable_sites
 from slopewise.plans import training
 from slopewise.plans.steps import read_sites
@@ -172,6 +172,58 @@ def test_sums_taken_for_many_trees_at_once_equal_those_taken_singly(n_rows):
         np.testing.assert_array_equal(sums, np.hstack(tables))
 
 
+@pytest.mark.parametrize("n_rows", [0, 50, MAX_BLOCK_ROWS])
+@pytest.mark.parametrize("highs", [(0, 0), (-(2**14), 2**14), (2**14, 2**14), (-(2**14), -16_000)])
+def test_pairs_are_summed_exactly_even_in_crowded_cells(n_rows, highs):
+    rng = np.random.default_rng(3)
+    trees, columns = (
+        [(rng.integers(used, size=n_rows, dtype=np.uint8), size) for used, size in sizes]
+        for sizes in ([(17, 17), (2, 9), (5, 5), (1, 1)], [(64, 64), (1, 64), (256, 256), (2, 2)])
+    )
+    lows, highs = (rng.integers(*ends, n_rows, endpoint=True) for ends in ((0, 2**12), highs))
+    pairs, wanted = Pairs(lows.astype(np.float32), highs.astype(np.float32)), [range(4)] * 4
+    found = cross_sums(pairs, trees, columns, wanted)
+    for sums, (slots, n_slots) in zip(found, trees, strict=True):
+        tables = [np.zeros((n_slots, size), np.int64) for _, size in columns]
+        for table, (bins, _) in zip(tables, columns, strict=True):
+            np.add.at(table, (slots, bins), (highs << 32) + lows)
+        np.testing.assert_array_equal(sums, np.hstack(tables), strict=True)
+
+
+def test_rock_indicators_are_summed_along_with_the_numeric_factors(monkeypatch):
+    def record_scatter(places, *arguments):
+        scattered.append(len(places))
+        return bincount(places, *arguments)
+
+    rng, n_bins, n_rows = np.random.default_rng(5), [64] * 7 + [2] * 3, 1000
+    *bins, labels = (rng.integers(size, size=n_rows, dtype=np.uint8) for size in [*n_bins, 2])
+    block = Block(np.array(bins), n_bins, labels, rng.integers(2**32, size=n_rows, dtype=np.uint32))
+    tree = next(new_trees(BoostSettings(column_share=1), 0, len(n_bins)))
+    scattered, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", record_scatter)
+    block.histograms(block.advanced(0.0, []), [tree])
+    assert scattered == [n_rows] * 7
+
+
+def test_the_sums_of_many_tasks_are_shuffled_only_if_they_are_large(sites, monkeypatch):
+    def record_depth(histograms, add, depth):
+        passes.append((histograms.getNumPartitions(), depth))
+        return tree_reduce(histograms, add, depth)
+
+    passes, tree_reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", record_depth)
+    monkeypatch.setattr(boosting, "core_count", lambda spark: 20)
+    fits = [Fit(BoostSettings(trees=1, max_depth=1), fold) for fold in range(3)]
+    with boosting.trainer(sites, BASIC, fits, block_rows=100) as train:
+        direct = train(fits)
+        assert passes == [(20, 1)]
+        monkeypatch.setattr(boosting, "_SUMS_PER_MERGE", 100)
+        shuffled = train(fits)
+    assert passes == [(20, 1), (20, 2)]
+    for pair in zip(direct, shuffled, strict=True):
+        assert_same_model(*pair)
+
+
 @pytest.mark.parametrize("n_splits", [0, 1, 7, 254, 255, 300])
 def test_rows_reach_their_leaves_in_lopsided_trees(n_splits):
     rng = np.random.default_rng(4)
